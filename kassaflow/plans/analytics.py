@@ -95,3 +95,52 @@ def basket_pairs(order_details: DataFrame, products: DataFrame, min_orders: int
     pairs = a.join(b, "order_id", "inner").where(F.col("name_a") < F.col("name_b"))
     return (pairs.groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("orders"))
             .where(F.col("orders") >= min_orders))
+
+
+# Reference SQL (DuckDB) for the tests: the same results stated directly.
+REVENUE_BY_MONTH_SQL = """
+SELECT date_trunc('month', order_date)::DATE AS month, count(*)::BIGINT AS orders,
+       sum(total_amount)::DECIMAL(38,2) AS revenue, count(*) FILTER (WHERE status = 'Paid')::BIGINT AS paid_orders
+FROM order_headers WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+DAILY_STATUS_COUNTS_SQL = """
+SELECT order_date::DATE AS day, status, count(*)::BIGINT AS orders
+FROM order_headers WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+PRODUCT_SALES_SQL = """
+SELECT d.product_id, p.name, count(*)::BIGINT AS lines, coalesce(sum(d.quantity), 0)::BIGINT AS units,
+       sum(d.line_total)::DECIMAL(38,2) AS revenue, count(DISTINCT d.order_id)::BIGINT AS orders
+FROM order_details d LEFT JOIN products p ON d.product_id = p.product_id
+WHERE d.product_id IS NOT NULL GROUP BY d.product_id, p.name
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+SELECT c.customer_id, count(o.order_id)::BIGINT AS orders, coalesce(sum(o.total_amount), 0)::DECIMAL(38,2) AS spend,
+       min(o.order_date) AS first_order, max(o.order_date) AS last_order
+FROM customers c LEFT JOIN order_headers o ON o.customer_id = c.customer_id
+GROUP BY c.customer_id
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH cohorts AS (
+  SELECT customer_id, date_trunc('month', created_at)::DATE AS cohort_month FROM customers WHERE created_at IS NOT NULL),
+sizes AS (SELECT cohort_month, count(*)::BIGINT AS cohort_size FROM cohorts GROUP BY 1),
+active AS (
+  SELECT DISTINCT o.customer_id, date_trunc('month', o.order_date)::DATE AS order_month
+  FROM order_headers o WHERE o.order_date IS NOT NULL)
+SELECT c.cohort_month, date_diff('month', c.cohort_month, a.order_month)::INTEGER AS months_since,
+       s.cohort_size, count(*)::BIGINT AS active_customers
+FROM active a JOIN cohorts c ON a.customer_id = c.customer_id JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY 1, 2, 3
+"""
+
+BASKET_PAIRS_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT d.order_id, p.name FROM order_details d JOIN products p ON d.product_id = p.product_id
+  WHERE p.name IS NOT NULL)
+SELECT a.name AS name_a, b.name AS name_b, count(*)::BIGINT AS orders
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.name < b.name
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -101,3 +101,18 @@ def order_total_outliers(order_headers: DataFrame, factor: int = 10) -> DataFram
     ratio = F.when(F.col("month_median") != 0,
                    F.col("total_amount").cast("double") / F.col("month_median").cast("double"))
     return flagged.select("order_id", "month", "total_amount", "month_median", ratio.alias("ratio"))
+
+
+# Reference SQL (DuckDB) for the tests: the same results stated directly.
+ORDER_TOTAL_OUTLIERS_SQL = """
+WITH t AS (
+  SELECT order_id, date_trunc('month', order_date)::DATE AS month, total_amount
+  FROM order_headers WHERE order_date IS NOT NULL AND total_amount IS NOT NULL),
+r AS (SELECT month, total_amount, row_number() OVER (PARTITION BY month ORDER BY total_amount) AS rn,
+             count(*) OVER (PARTITION BY month) AS n FROM t),
+m AS (SELECT month, total_amount AS month_median FROM r WHERE rn = ceil(n / 2))
+SELECT t.order_id, t.month, t.total_amount, m.month_median,
+       CASE WHEN m.month_median <> 0 THEN t.total_amount::DOUBLE / m.month_median::DOUBLE END AS ratio
+FROM t JOIN m ON t.month = m.month
+WHERE t.total_amount > m.month_median * 10 AND t.total_amount > 0
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassaflow.sources.requests import decode_purchases, distinct_requests
+from kassaflow.sources.requests import PARSE_PURCHASE_REQUESTS_SQL, decode_purchases, distinct_requests
 
 SESSION_GAP = "30 minutes"
 REPEAT_WINDOW_SECONDS = 5
@@ -54,3 +54,31 @@ def repeated_purchase_requests(purchase_feed: DataFrame, seconds: int = REPEAT_W
               .otherwise((F.col("__us") - F.col("__e.__us")) / F.lit(1_000_000.0)))
     return flagged.where(chosen_id.isNotNull()).select(
         "request_id", chosen_id.alias("earlier_request_id"), apart.alias("seconds_apart"))
+
+
+# Reference SQL (DuckDB) for the tests: the same results stated directly.
+def _sessions_sql(parsed: str) -> str:
+    return f"""
+WITH p AS (SELECT * FROM ({parsed}) WHERE customer_id IS NOT NULL AND requested_at IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(requested_at) OVER w IS NULL
+                       OR requested_at - lag(requested_at) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+      FROM p WINDOW w AS (PARTITION BY customer_id ORDER BY requested_at, request_id)),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY requested_at, request_id
+                                  ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT customer_id, min(requested_at) AS session_start, max(requested_at) AS session_end,
+       count(*)::BIGINT AS requests, count(DISTINCT product_id)::BIGINT AS products
+FROM s GROUP BY customer_id, sid
+"""
+
+
+PURCHASE_SESSIONS_SQL = _sessions_sql(PARSE_PURCHASE_REQUESTS_SQL)
+
+REPEATED_PURCHASE_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, received_at, body FROM purchase_requests WHERE body IS NOT NULL)
+SELECT a.request_id, min(b.request_id) AS earlier_request_id,
+       arg_min((epoch_us(a.received_at) - epoch_us(b.received_at)) / 1000000.0, b.request_id) AS seconds_apart
+FROM r a JOIN r b ON a.body = b.body AND a.request_id <> b.request_id
+ AND (b.received_at < a.received_at OR (b.received_at = a.received_at AND b.request_id < a.request_id))
+ AND b.received_at >= a.received_at - INTERVAL 5 SECOND
+GROUP BY a.request_id
+"""

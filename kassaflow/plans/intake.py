@@ -168,3 +168,45 @@ def checkout(store: Store, purchase_feed: DataFrame) -> CheckoutResult:
         payments=store.payments.unionByName(payments, allowMissingColumns=True))
     rejected = validated.where(F.col("reason").isNotNull())
     return CheckoutResult(receipts, orders, lines, payments, after, rejected)
+
+
+# Reference SQL (DuckDB) for the tests: request outcomes stated directly.
+def _numbered_sql(parsed: str, key: str, table: str) -> str:
+    return f"""
+SELECT request_id,
+       CASE WHEN reason IS NULL THEN
+         (SELECT coalesce(max({key}), 0) FROM {table})
+         + row_number() OVER (PARTITION BY reason IS NULL ORDER BY request_id) END AS {key},
+       reason
+FROM ({parsed})
+"""
+
+
+ADD_CUSTOMERS_SQL = _numbered_sql(rq.PARSE_SIGNUP_REQUESTS_SQL, "customer_id", "customers")
+
+ADD_PRODUCTS_SQL = _numbered_sql(rq.PARSE_PRODUCT_REQUESTS_SQL, "product_id", "products")
+
+DELETE_PRODUCTS_SQL = f"""
+SELECT request_id, product_id,
+       CASE WHEN reason IS NOT NULL THEN 'bad_id'
+            WHEN product_id NOT IN (SELECT product_id FROM products) THEN 'not_found'
+            WHEN product_id IN (SELECT product_id FROM order_details WHERE product_id IS NOT NULL) THEN 'in_use'
+            ELSE 'deleted' END AS outcome
+FROM ({rq.PARSE_DELETE_REQUESTS_SQL})
+"""
+
+_VALIDATED_PURCHASES_SQL = f"""
+SELECT request_id,
+       CASE WHEN reason IS NOT NULL THEN reason
+            WHEN method IS NULL OR method = '' THEN 'missing_method'
+            WHEN lower(method) NOT IN ('kaspi', 'card', 'cash') THEN 'bad_method'
+            WHEN price IS NULL THEN 'bad_price'
+            WHEN customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customers) THEN 'unknown_customer'
+            WHEN product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products) THEN 'unknown_product'
+       END AS reason
+FROM ({rq.PARSE_PURCHASE_REQUESTS_SQL})
+"""
+
+CHECKOUT_BATCH_SQL = f"""
+SELECT request_id, order_id, reason FROM ({_numbered_sql(_VALIDATED_PURCHASES_SQL, "order_id", "order_headers")})
+"""

@@ -35,3 +35,25 @@ def customer_info_for(customers: DataFrame, ids: DataFrame) -> DataFrame:
 def products_by_price(products: DataFrame) -> DataFrame:
     """Catalogue with all columns and ``position``: cheapest first, NULL prices first, ties by id."""
     return with_position(products, [F.col("price").asc_nulls_first(), F.col("product_id").asc()])
+
+
+# Reference SQL (DuckDB) for the tests: the same results stated directly.
+CUSTOMERS_NEWEST_FIRST_SQL = """
+SELECT *, row_number() OVER (ORDER BY created_at DESC NULLS LAST, customer_id) AS position
+FROM customers
+"""
+
+CUSTOMER_DIRECTORY_SQL = """
+SELECT customer_id, first_name, last_name,
+       row_number() OVER (ORDER BY last_name ASC NULLS FIRST, customer_id) AS position
+FROM customers
+"""
+
+CUSTOMER_INFO_SQL = """
+SELECT * FROM customers WHERE customer_id IN (1, 2, 3, 999999999999)
+"""
+
+PRODUCTS_BY_PRICE_SQL = """
+SELECT *, row_number() OVER (ORDER BY price ASC NULLS FIRST, product_id) AS position
+FROM products
+"""

@@ -84,3 +84,18 @@ def refresh_order_summary(store: Store, stored: DataFrame) -> tuple[DataFrame, D
         *[F.when(F.col("change").isNull(), F.col(f"old_{c}")).otherwise(F.col(c)).alias(c) for c in SUMMARY_COLUMNS])
     refreshed = with_position(kept, [F.col("order_date").desc_nulls_last(), F.col("order_id").asc()])
     return refreshed, changes
+
+
+# Reference SQL (DuckDB) for the tests: the same results stated directly (every order chosen).
+RECOMPUTE_ORDER_TOTALS_SQL = """
+SELECT o.order_id, o.total_amount AS old_total, s.line_sum::DECIMAL(18,2) AS new_total
+FROM order_headers o
+LEFT JOIN (SELECT order_id, sum(line_total) AS line_sum FROM order_details GROUP BY order_id) s
+  ON s.order_id = o.order_id
+"""
+
+MARK_ORDERS_PAID_SQL = """
+SELECT order_id, status AS old_status,
+       CASE WHEN order_id IN (SELECT order_id FROM payments) THEN 'Paid' ELSE status END AS new_status
+FROM order_headers
+"""

@@ -135,3 +135,74 @@ def running_spend_per_customer(order_headers: DataFrame) -> DataFrame:
                               name="order_number", running={"running_spend": F.col("total_amount")})
     return out.select("customer_id", "order_id", "order_number",
                       F.col("running_spend").cast(MONEY_SUM).alias("running_spend"))
+
+
+# Reference SQL (DuckDB) for the tests: the same results stated directly.
+_NAME_LINES_SQL = """
+SELECT p.name, count(*)::BIGINT AS line_count
+FROM order_details d JOIN products p ON d.product_id = p.product_id
+GROUP BY p.name
+"""
+
+_PRODUCT_LISTS_SQL = """
+SELECT d.order_id, string_agg(p.name, ', ' ORDER BY p.name) AS product_list
+FROM order_details d JOIN products p ON d.product_id = p.product_id
+WHERE p.name IS NOT NULL
+GROUP BY d.order_id
+"""
+
+TOP_PRODUCT_SQL = f"""
+SELECT name, line_count FROM ({_NAME_LINES_SQL}) ORDER BY line_count DESC, name ASC NULLS FIRST LIMIT 1
+"""
+
+TOP_PRODUCTS_K_SQL = f"""
+SELECT rank, name, line_count FROM (
+  SELECT row_number() OVER (ORDER BY line_count DESC, name ASC NULLS FIRST)::INTEGER AS rank, name, line_count
+  FROM ({_NAME_LINES_SQL})) WHERE rank <= 10
+"""
+
+DASHBOARD_STATS_SQL = f"""
+SELECT (SELECT count(*) FROM customers)::BIGINT AS clients_count,
+       (SELECT count(*) FROM order_headers)::BIGINT AS orders_count,
+       (SELECT sum(total_amount) FROM order_headers)::DECIMAL(38,2) AS total_revenue,
+       (SELECT name FROM ({_NAME_LINES_SQL}) ORDER BY line_count DESC, name ASC NULLS FIRST LIMIT 1) AS top_product
+"""
+
+ORDER_STATUS_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE status = 'New')::BIGINT AS new_count,
+       count(*) FILTER (WHERE status = 'Paid')::BIGINT AS paid_count
+FROM order_headers WHERE customer_id IN (SELECT customer_id FROM customers)
+"""
+
+DASHBOARD_REFRESH_SQL = f"""
+SELECT s.*, c.new_count, c.paid_count FROM ({DASHBOARD_STATS_SQL}) s, ({ORDER_STATUS_COUNTS_SQL}) c
+"""
+
+ORDER_SUMMARY_SQL = f"""
+SELECT o.order_id, c.first_name, c.last_name, o.order_date, o.total_amount, o.status, l.product_list,
+       row_number() OVER (ORDER BY o.order_date DESC NULLS LAST, o.order_id) AS position
+FROM order_headers o
+JOIN customers c ON o.customer_id = c.customer_id
+LEFT JOIN ({_PRODUCT_LISTS_SQL}) l ON l.order_id = o.order_id
+"""
+
+CUSTOMER_ORDERS_SQL = f"""
+SELECT o.customer_id, o.order_id, o.order_date, o.total_amount, o.status, l.product_list,
+       row_number() OVER (PARTITION BY o.customer_id ORDER BY o.order_date DESC NULLS LAST, o.order_id) AS position
+FROM order_headers o LEFT JOIN ({_PRODUCT_LISTS_SQL}) l ON l.order_id = o.order_id
+WHERE o.customer_id IS NOT NULL
+"""
+
+LATEST_ORDER_PER_CUSTOMER_SQL = """
+SELECT customer_id, order_id, order_date, status, total_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC NULLS LAST, order_id) AS rn
+  FROM order_headers WHERE customer_id IS NOT NULL) WHERE rn = 1
+"""
+
+RUNNING_SPEND_PER_CUSTOMER_SQL = """
+SELECT customer_id, order_id, row_number() OVER w AS order_number,
+       coalesce(sum(total_amount) OVER w, 0)::DECIMAL(38,2) AS running_spend
+FROM order_headers WHERE customer_id IS NOT NULL
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_date ASC NULLS FIRST, order_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -141,3 +141,104 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 def table_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Column profiles of several tables, one row per table and column."""
     return reduce(DataFrame.unionByName, [column_profile(df, name) for name, df in tables.items()])
+
+
+# Reference SQL (DuckDB) for the tests: the same results stated directly.
+_WHITE = "[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+
+
+def _folded_sql(x: str) -> str:
+    return f"nullif(lower(regexp_replace({x}, '^{_WHITE}+|{_WHITE}+$', '', 'g')), '')"
+
+
+ORPHAN_ROWS_SQL = """
+SELECT 'order_without_customer' AS kind, customer_id AS ref_id, count(*)::BIGINT AS referring_rows FROM order_headers
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers) GROUP BY 2
+UNION ALL
+SELECT 'line_without_order', order_id, count(*) FROM order_details
+WHERE order_id NOT IN (SELECT order_id FROM order_headers) GROUP BY 2
+UNION ALL
+SELECT 'line_without_product', product_id, count(*) FROM order_details
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products) GROUP BY 2
+UNION ALL
+SELECT 'payment_without_order', order_id, count(*) FROM payments
+WHERE order_id NOT IN (SELECT order_id FROM order_headers) GROUP BY 2
+"""
+
+UNUSED_PRODUCTS_SQL = """
+SELECT * FROM products WHERE product_id NOT IN (SELECT product_id FROM order_details WHERE product_id IS NOT NULL)
+"""
+
+OUT_OF_STOCK_SALES_SQL = """
+SELECT p.product_id, p.name, p.stock, count(*)::BIGINT AS lines
+FROM products p JOIN order_details d ON d.product_id = p.product_id
+WHERE p.stock IS NULL OR p.stock <= 0 GROUP BY 1, 2, 3
+"""
+
+PRICE_MISMATCH_LINES_SQL = """
+SELECT d.order_id, d.product_id, d.unit_price, p.price AS list_price, count(*)::BIGINT AS lines,
+       (d.unit_price - p.price)::DECIMAL(19,2) AS gap
+FROM order_details d JOIN products p ON d.product_id = p.product_id
+WHERE d.unit_price IS NOT NULL AND p.price IS NOT NULL AND d.unit_price <> p.price
+GROUP BY 1, 2, 3, 4
+"""
+
+INCOMPLETE_CHECKOUTS_SQL = """
+SELECT order_id, customer_id, order_date, status, total_amount FROM order_headers
+WHERE order_id NOT IN (SELECT order_id FROM order_details)
+"""
+
+ORDER_TOTAL_AUDIT_SQL = """
+SELECT * FROM (
+  SELECT o.order_id, o.total_amount AS stored_total, coalesce(sum(d.line_total), 0)::DECIMAL(38,2) AS line_sum,
+         count(d.order_id)::BIGINT AS line_count
+  FROM order_headers o LEFT JOIN order_details d ON d.order_id = o.order_id GROUP BY 1, 2)
+WHERE stored_total IS NULL OR stored_total <> line_sum
+"""
+
+PAYMENT_RECONCILIATION_SQL = """
+SELECT order_id, status, total_amount, payments, paid_amount,
+       CASE WHEN payments = 0 THEN 'unpaid' WHEN total_amount IS NULL THEN 'no_total'
+            WHEN paid_amount = total_amount THEN 'paid' WHEN paid_amount < total_amount THEN 'underpaid'
+            ELSE 'overpaid' END AS verdict
+FROM (SELECT o.order_id, o.status, o.total_amount, count(p.order_id)::BIGINT AS payments,
+             coalesce(sum(p.amount), 0)::DECIMAL(38,2) AS paid_amount
+      FROM order_headers o LEFT JOIN payments p ON p.order_id = o.order_id GROUP BY 1, 2, 3)
+"""
+
+PAYMENT_METHOD_MIX_SQL = """
+SELECT lower(method) AS method_key, count(*)::BIGINT AS payments, sum(amount)::DECIMAL(38,2) AS amount,
+       coalesce(lower(method) IN ('kaspi', 'card', 'cash'), false) AS accepted
+FROM payments GROUP BY 1
+"""
+
+DUPLICATE_CUSTOMER_EMAILS_SQL = f"""
+SELECT email_key, count(*)::BIGINT AS customers, list(customer_id ORDER BY customer_id) AS customer_ids,
+       min(customer_id) AS first_id
+FROM (SELECT {_folded_sql('email')} AS email_key, customer_id FROM customers)
+WHERE email_key IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+DUPLICATE_PRODUCT_NAMES_SQL = f"""
+SELECT name_key, count(*)::BIGINT AS products, list(product_id ORDER BY product_id) AS product_ids,
+       min(price) AS min_price, max(price) AS max_price
+FROM (SELECT {_folded_sql('name')} AS name_key, product_id, price FROM products)
+WHERE name_key IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+_PROFILED = {
+    "customers": ["customer_id", "first_name", "last_name", "email", "phone", "created_at"],
+    "products": ["product_id", "name", "price", "stock"],
+    "order_headers": ["order_id", "customer_id", "order_date", "status", "total_amount"],
+    "order_details": ["order_id", "product_id", "quantity", "unit_price", "line_total"],
+    "payments": ["order_id", "amount", "method"],
+    "signup_requests": ["request_id", "received_at", "requested_at", "body"],
+    "product_requests": ["request_id", "received_at", "requested_at", "body"],
+    "purchase_requests": ["request_id", "received_at", "requested_at", "body"],
+    "delete_requests": ["request_id", "received_at", "product_ref"],
+}
+
+TABLE_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*)::BIGINT AS row_count, "
+    f"(count(*) - count({c}))::BIGINT AS null_count, count(DISTINCT {c})::BIGINT AS distinct_count FROM {t}"
+    for t, cols in _PROFILED.items() for c in cols)

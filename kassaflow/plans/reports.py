@@ -112,3 +112,76 @@ def search_stock_report(products: DataFrame, term: str = "%") -> DataFrame:
 
 def search_catalog(products: DataFrame, term: str = "в наличии") -> DataFrame:
     return search_rows(catalog_availability(products), term, ["name", "price", "availability"], sep="\n")
+
+
+# Reference SQL (DuckDB) for the tests: the same results stated directly.
+def _money_sql(x: str) -> str:
+    return f"(regexp_replace(regexp_replace(format('{{:,.2f}}', {x}), '0+$', ''), '\\.$', '') || ' ₸')"
+
+
+def _plain_sql(x: str) -> str:
+    return f"(regexp_replace(regexp_replace(format('{{:.2f}}', {x}), '0+$', ''), '\\.$', '') || ' ₸')"
+
+
+CUSTOMER_LABELS_SQL = "SELECT customer_id, concat_ws(' ', last_name, first_name) AS label FROM customers"
+
+CUSTOMER_PROFILES_SQL = """
+SELECT customer_id, concat_ws(' ', first_name, last_name) AS display_name, email,
+       CASE WHEN length(first_name) > 0 THEN substring(first_name, 1, 1) END AS initial
+FROM customers
+"""
+
+CUSTOMER_REPORT_SQL = """
+SELECT customer_id, '#' || customer_id AS ref, concat_ws(' ', last_name, first_name) AS full_name, phone, email
+FROM customers
+"""
+
+ORDER_REPORT_SQL = f"""
+SELECT order_id, '#' || order_id AS ref, strftime(order_date, '%Y-%m-%d') AS day,
+       concat_ws(' ', last_name, first_name) AS full_name,
+       coalesce(nullif(product_list, ''), '-') AS products,
+       {_money_sql('coalesce(total_amount, 0)')} AS total, status
+FROM ({order_plans.ORDER_SUMMARY_SQL})
+"""
+
+ORDER_HISTORY_REPORT_SQL = f"""
+SELECT customer_id, order_id, '#' || order_id AS ref, strftime(order_date, '%Y-%m-%d') AS day,
+       coalesce(nullif(product_list, ''), 'Нет деталей') AS products,
+       {_money_sql('coalesce(total_amount, 0)')} AS total, status
+FROM ({order_plans.CUSTOMER_ORDERS_SQL})
+"""
+
+STOCK_REPORT_SQL = f"""
+SELECT product_id, name, {_plain_sql('price')} AS price, stock::VARCHAR || ' шт.' AS stock FROM products
+"""
+
+CATALOG_AVAILABILITY_SQL = f"""
+SELECT product_id, name, {_money_sql('price')} AS price,
+       CASE WHEN stock > 0 THEN 'В наличии' ELSE 'Нет' END AS availability
+FROM products
+"""
+
+DASHBOARD_REPORT_SQL = f"""
+SELECT clients_count, orders_count, {_money_sql('coalesce(total_revenue, 0)')} AS revenue,
+       coalesce(nullif(top_product, ''), 'Нет данных') AS top_product
+FROM ({order_plans.DASHBOARD_STATS_SQL})
+"""
+
+SEARCH_CUSTOMER_REPORT_SQL = f"""
+SELECT * FROM ({CUSTOMER_REPORT_SQL})
+WHERE contains(lower(concat_ws('', ref, full_name, phone, email)), lower('ЕВА'))
+"""
+
+SEARCH_ORDER_REPORT_SQL = f"""
+SELECT * FROM ({ORDER_REPORT_SQL})
+WHERE contains(lower(concat_ws('', ref, day, full_name, products, total, status)), lower('kestral'))
+"""
+
+SEARCH_STOCK_REPORT_SQL = f"""
+SELECT * FROM ({STOCK_REPORT_SQL}) WHERE contains(lower(concat_ws('', name, price, stock)), '%')
+"""
+
+SEARCH_CATALOG_SQL = f"""
+SELECT * FROM ({CATALOG_AVAILABILITY_SQL})
+WHERE contains(lower(concat_ws(chr(10), name, price, availability)), lower('в наличии'))
+"""

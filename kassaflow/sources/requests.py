@@ -112,3 +112,82 @@ def decode_deletes(feed: DataFrame) -> DataFrame:
         "request_id", "received_at",
         product_id.alias("product_id"),
         F.when(product_id.isNull(), F.lit("bad_id")).alias("reason"))
+
+
+# Reference SQL (DuckDB) for the tests: the same decoding stated with DuckDB's JSON functions.
+def _text_sql(key: str) -> str:
+    return (f"CASE json_type(body, '$.{key}') WHEN 'VARCHAR' THEN json_extract_string(body, '$.{key}') "
+            f"WHEN 'NULL' THEN NULL ELSE json_extract(body, '$.{key}')::VARCHAR END")
+
+
+def _blank_sql(key: str) -> str:
+    return (f"(json_type(body, '$.{key}') IS NULL OR json_type(body, '$.{key}') = 'NULL' OR "
+            f"(json_type(body, '$.{key}') = 'VARCHAR' AND json_extract_string(body, '$.{key}') = ''))")
+
+
+def _int_sql(key: str, sql_type: str) -> str:
+    return (f"CASE WHEN json_type(body, '$.{key}') = 'VARCHAR' THEN "
+            f"CASE WHEN regexp_full_match(json_extract_string(body, '$.{key}'), '-?[0-9]+') "
+            f"THEN TRY_CAST(json_extract_string(body, '$.{key}') AS {sql_type}) END "
+            f"WHEN json_type(body, '$.{key}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract(body, '$.{key}')::VARCHAR AS {sql_type}) END")
+
+
+def _dec_sql(key: str) -> str:
+    return (f"CASE WHEN json_type(body, '$.{key}') = 'VARCHAR' THEN "
+            f"CASE WHEN regexp_full_match(json_extract_string(body, '$.{key}'), '-?[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST(json_extract_string(body, '$.{key}') AS DECIMAL(18,2)) END "
+            f"WHEN json_type(body, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST(json_extract(body, '$.{key}')::VARCHAR AS DECIMAL(18,2)) END")
+
+
+def _objects_sql(feed: str) -> str:
+    return (f"(SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok "
+            f"FROM (SELECT DISTINCT ON (request_id) * FROM {feed}))")
+
+
+PARSE_SIGNUP_REQUESTS_SQL = f"""
+SELECT request_id, received_at, first_name, last_name, email, phone,
+       CASE WHEN NOT ok THEN 'bad_json' WHEN coalesce(length(first_name), 0) = 0 THEN 'missing_name' END AS reason
+FROM (SELECT request_id, received_at, ok,
+             CASE WHEN ok THEN {_text_sql('firstName')} END AS first_name,
+             CASE WHEN ok THEN {_text_sql('lastName')} END AS last_name,
+             CASE WHEN ok THEN {_text_sql('email')} END AS email,
+             CASE WHEN ok THEN {_text_sql('phone')} END AS phone
+      FROM {_objects_sql('signup_requests')})
+"""
+
+PARSE_PRODUCT_REQUESTS_SQL = f"""
+SELECT request_id, received_at, name, price, stock,
+       CASE WHEN NOT ok THEN 'bad_json' WHEN coalesce(length(name), 0) = 0 THEN 'missing_name'
+            WHEN bad THEN 'bad_number' END AS reason
+FROM (SELECT request_id, received_at, ok,
+             CASE WHEN ok THEN {_text_sql('name')} END AS name,
+             CASE WHEN ok THEN {_dec_sql('price')} END AS price,
+             CASE WHEN ok THEN {_int_sql('stock', 'INTEGER')} END AS stock,
+             CASE WHEN ok THEN ({_dec_sql('price')}) IS NULL AND NOT {_blank_sql('price')}
+                     OR ({_int_sql('stock', 'INTEGER')}) IS NULL AND NOT {_blank_sql('stock')} ELSE false END AS bad
+      FROM {_objects_sql('product_requests')})
+"""
+
+PARSE_PURCHASE_REQUESTS_SQL = f"""
+SELECT request_id, received_at, requested_at, customer_id, product_id, price, method,
+       CASE WHEN NOT ok THEN 'bad_json' WHEN bad THEN 'bad_number' END AS reason
+FROM (SELECT request_id, received_at, requested_at, ok,
+             CASE WHEN ok THEN {_int_sql('customerId', 'BIGINT')} END AS customer_id,
+             CASE WHEN ok THEN {_int_sql('productId', 'BIGINT')} END AS product_id,
+             CASE WHEN ok THEN {_dec_sql('price')} END AS price,
+             CASE WHEN ok THEN {_text_sql('method')} END AS method,
+             CASE WHEN ok THEN ({_int_sql('customerId', 'BIGINT')}) IS NULL AND NOT {_blank_sql('customerId')}
+                     OR ({_int_sql('productId', 'BIGINT')}) IS NULL AND NOT {_blank_sql('productId')}
+                     OR ({_dec_sql('price')}) IS NULL AND NOT {_blank_sql('price')} ELSE false END AS bad
+      FROM {_objects_sql('purchase_requests')})
+"""
+
+PARSE_DELETE_REQUESTS_SQL = """
+SELECT request_id, received_at, product_id, CASE WHEN product_id IS NULL THEN 'bad_id' END AS reason
+FROM (SELECT request_id, received_at,
+             CASE WHEN regexp_full_match(product_ref, '-?[0-9]+') THEN TRY_CAST(product_ref AS INTEGER) END::BIGINT
+               AS product_id
+      FROM (SELECT DISTINCT ON (request_id) * FROM delete_requests))
+"""
