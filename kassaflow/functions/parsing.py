@@ -7,7 +7,7 @@ can be told from one sent as a JSON number without leaving the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional minus and ASCII digits; optionally a point and more ASCII digits.
@@ -32,45 +32,69 @@ def decimal_from_text(text: Column | str, sql_type: str = "decimal(18,2)") -> Co
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(sql_type))
 
 
-class JsonBody:
-    """Typed fields of a JSON object held in a string column.
+def with_json_fields(df: DataFrame, body: str, keys: list[str], prefix: str = "__j") -> DataFrame:
+    """Parse ``body`` once and add, per key, its value as VARIANT, its JSON type and its string value.
 
-    ``is_object`` is false for NULL, malformed or non-object bodies. Field helpers
-    return a pair ``(value, bad)``: ``value`` is NULL for a missing key, JSON null,
-    empty string or unparsable value; ``bad`` is true only for an unparsable value.
+    Added columns: ``<prefix>_object`` (true for a JSON object body) and for each key
+    ``<prefix>_<key>_v`` (VARIANT or NULL), ``<prefix>_<key>_t`` (JSON type name,
+    'VOID' for JSON null, NULL if absent) and ``<prefix>_<key>_s`` (the string when
+    the value is a JSON string). Each piece is computed in its own projection, so
+    the body is parsed once per row.
+    """
+    parsed = df.withColumn(f"{prefix}_var", F.try_parse_json(F.col(body)))
+    parsed = parsed.withColumn(
+        f"{prefix}_object", F.coalesce(F.schema_of_variant(F.col(f"{prefix}_var")).startswith("OBJECT"), F.lit(False)))
+    values = [F.when(F.col(f"{prefix}_object"), F.try_variant_get(F.col(f"{prefix}_var"), f"$.{k}", "variant"))
+              .alias(f"{prefix}_{k}_v") for k in keys]
+    parsed = parsed.select("*", *values)
+    kinds = []
+    for k in keys:
+        v = F.col(f"{prefix}_{k}_v")
+        kinds.append(F.schema_of_variant(v).alias(f"{prefix}_{k}_t"))
+        kinds.append(F.try_variant_get(v, "$", "string").alias(f"{prefix}_{k}_raw"))
+    parsed = parsed.select("*", *kinds)
+    strings = [F.when(F.col(f"{prefix}_{k}_t") == "STRING", F.col(f"{prefix}_{k}_raw")).alias(f"{prefix}_{k}_s")
+               for k in keys]
+    return parsed.select("*", *strings).drop(f"{prefix}_var", *[f"{prefix}_{k}_raw" for k in keys])
+
+
+class JsonFields:
+    """Typed values of the keys added by ``with_json_fields``.
+
+    Number helpers return ``(value, bad)``: ``value`` is NULL for a missing key, JSON
+    null, empty string or unparsable value; ``bad`` is true only when unparsable.
     """
 
-    def __init__(self, body: Column | str):
-        self.variant = F.try_parse_json(_col(body))
-        self.is_object = F.coalesce(F.schema_of_variant(self.variant).startswith("OBJECT"), F.lit(False))
+    def __init__(self, prefix: str = "__j"):
+        self.prefix = prefix
+        self.is_object = F.col(f"{prefix}_object")
 
-    def _field(self, key: str) -> tuple[Column, Column]:
-        value = F.try_variant_get(self.variant, f"$.{key}", "variant")
-        return value, F.schema_of_variant(value)
+    def _parts(self, key: str) -> tuple[Column, Column, Column]:
+        p = self.prefix
+        return F.col(f"{p}_{key}_v"), F.col(f"{p}_{key}_t"), F.col(f"{p}_{key}_s")
 
     def text(self, key: str) -> Column:
         """A JSON string exactly as sent; other JSON values as their JSON text; NULL if absent or null."""
-        value, kind = self._field(key)
-        return (F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+        value, kind, string = self._parts(key)
+        return (F.when(kind == "STRING", string)
                  .when(kind.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
                  .otherwise(F.to_json(value)))
 
     def _blank(self, key: str) -> Column:
-        value, kind = self._field(key)
-        return (kind.isNull() | (kind == "VOID")
-                | ((kind == "STRING") & (F.try_variant_get(value, "$", "string") == "")))
+        _, kind, string = self._parts(key)
+        return kind.isNull() | (kind == "VOID") | ((kind == "STRING") & (string == ""))
 
     def integer(self, key: str, sql_type: str = "bigint") -> tuple[Column, Column]:
         """A JSON integer, or a string of an optional '-' and ASCII digits, within ``sql_type``."""
-        value, kind = self._field(key)
-        parsed = (F.when(kind == "STRING", integer_from_text(F.try_variant_get(value, "$", "string"), sql_type))
+        value, kind, string = self._parts(key)
+        parsed = (F.when(kind == "STRING", integer_from_text(string, sql_type))
                    .when(kind.isin(*INTEGER_JSON_TYPES), F.try_variant_get(value, "$", sql_type)))
         return parsed, parsed.isNull() & ~self._blank(key)
 
     def decimal(self, key: str, sql_type: str = "decimal(18,2)") -> tuple[Column, Column]:
         """A JSON number or plain decimal text, rounded half away from zero to ``sql_type``'s scale."""
-        value, kind = self._field(key)
+        value, kind, string = self._parts(key)
         numeric = kind.isin(*INTEGER_JSON_TYPES) | kind.startswith("DECIMAL") | (kind == "DOUBLE")
-        parsed = (F.when(kind == "STRING", decimal_from_text(F.try_variant_get(value, "$", "string"), sql_type))
+        parsed = (F.when(kind == "STRING", decimal_from_text(string, sql_type))
                    .when(numeric, F.try_variant_get(value, "$", sql_type)))
         return parsed, parsed.isNull() & ~self._blank(key)

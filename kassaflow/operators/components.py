@@ -4,7 +4,7 @@ Records sharing a key are linked; components are taken transitively. Each round
 computes, per key, the smallest label of its records, then gives each record the
 smallest label among its keys. Links are never expanded into record pairs, so a
 key held by a third of all records costs one grouped aggregate, not a quadratic
-join. Each round's labels are checkpointed to cut lineage, and rounds continue
+join. Each round's labels are written out (``materialize``) to cut lineage, and rounds continue
 until no label changes (no iteration cap: the answer is always exact).
 """
 
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kassaflow.operators.sequence import materialize
+
 
 def connected_components(records: DataFrame, edges: DataFrame, record: str = "id") -> DataFrame:
     """``record, component`` where component is the smallest record id in its component.
@@ -22,9 +24,9 @@ def connected_components(records: DataFrame, edges: DataFrame, record: str = "id
     own components.
     """
     edges = edges.select(F.col(record).alias("__r"), F.col("key").alias("__k")).distinct()
-    edges = edges.checkpoint(eager=True)
+    edges = materialize(edges, "edges")
     labels = records.select(F.col(record).alias("__r"), F.col(record).alias("__label")).distinct()
-    labels = labels.checkpoint(eager=True)
+    labels = materialize(labels, "labels")
     while True:
         key_labels = (edges.join(labels, "__r", "inner").groupBy("__k")
                       .agg(F.min("__label").alias("__key_label")))
@@ -33,7 +35,7 @@ def connected_components(records: DataFrame, edges: DataFrame, record: str = "id
         step = labels.join(offered, "__r", "left").select(
             "__r", F.least("__label", F.coalesce("__offer", "__label")).alias("__new"),
             "__label")
-        step = step.checkpoint(eager=True)
+        step = materialize(step, "labels")
         changed = step.where(F.col("__new") < F.col("__label")).limit(1).count()
         labels = step.select("__r", F.col("__new").alias("__label"))
         if changed == 0:

@@ -8,8 +8,9 @@ like ``zipWithIndex`` on DataFrames:
 1. A global sort range-partitions the rows. The sort key always ends in a unique
    column, so range boundaries can fall inside a hot group and split it.
 2. ``monotonically_increasing_id`` tags each row with (partition, offset). The
-   tagged rows are checkpointed to the session's checkpoint folder, so the tags
-   are fixed and later stages read them back instead of re-running the sort.
+   tagged rows are written once as parquet under the session's checkpoint folder
+   (``materialize``), so the tags are fixed, lineage is cut, and later stages read
+   them back instead of re-running the sort.
 3. A tiny table with one row per partition (rows per partition, and for grouped
    numbering the carry-over of the group that continues from earlier partitions)
    is built from the tags. Its size is bounded by the partition count, so it is
@@ -18,6 +19,7 @@ like ``zipWithIndex`` on DataFrames:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,10 +41,20 @@ def checkpoint_folder(df: DataFrame) -> str:
     return folder
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as parquet to a new folder under the checkpoint folder and read it back.
+
+    Like ``checkpoint()`` this fixes non-deterministic values and cuts lineage, so a
+    lost executor re-reads files instead of recomputing upstream stages; it runs a
+    single job and stores columnar, compressed data.
+    """
+    path = f"{checkpoint_folder(df).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _tag_sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    checkpoint_folder(df)
-    tagged = df.sort(*order).withColumn(_TAG, F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(df.sort(*order).withColumn(_TAG, F.monotonically_increasing_id()), "sorted")
     return tagged.withColumn(_PART, F.shiftright(F.col(_TAG), _LOCAL_BITS))
 
 

@@ -5,29 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassaflow.operators.sequence import materialize
+from kassaflow.operators.sessions import label_sessions
 from kassaflow.sources.requests import PARSE_PURCHASE_REQUESTS_SQL, decode_purchases, distinct_requests
 
-SESSION_GAP = "30 minutes"
+SESSION_GAP_SECONDS = 30 * 60
 REPEAT_WINDOW_SECONDS = 5
 
 
-def purchase_sessions(purchase_feed: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Each customer's purchase requests split into sessions at gaps longer than ``gap``.
+def purchase_sessions(purchase_feed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each customer's purchase requests split into sessions at gaps longer than ``gap_seconds``.
 
-    Returns ``customer_id, session_start, session_end, requests, products``. Built on
-    Spark's ``session_window``; its window end is exclusive, so the gap is widened
-    by one microsecond to let a gap of exactly ``gap`` continue a session.
+    Returns ``customer_id, session_start, session_end, requests, products``. Requests
+    are labelled with their session's start by ``label_sessions``, which splits a
+    customer with a large share of all requests across tasks; sessions are then a
+    grouped aggregate.
     """
-    decoded = decode_purchases(purchase_feed).where(
-        F.col("customer_id").isNotNull() & F.col("requested_at").isNotNull())
-    ts = F.col("requested_at").cast("timestamp")
-    window = F.session_window(ts, f"{gap} 1 microsecond")
-    sessions = decoded.withColumn("__ts", ts).groupBy("customer_id", window.alias("__w")).agg(
-        F.min("requested_at").alias("session_start"),
+    # Decode once and keep the typed rows: a filter on decoded fields would otherwise be
+    # pushed below the decoding and re-parse every body inside the filter.
+    decoded = materialize(decode_purchases(purchase_feed).select(
+        "request_id", "customer_id", "product_id", "requested_at"), "purchases")
+    decoded = decoded.where(F.col("customer_id").isNotNull() & F.col("requested_at").isNotNull())
+    labelled = label_sessions(decoded, "customer_id", "requested_at", "request_id", gap_seconds)
+    return labelled.groupBy("customer_id", "session_start").agg(
         F.max("requested_at").alias("session_end"),
         F.count(F.lit(1)).alias("requests"),
         F.countDistinct("product_id").alias("products"))
-    return sessions.select("customer_id", "session_start", "session_end", "requests", "products")
 
 
 def repeated_purchase_requests(purchase_feed: DataFrame, seconds: int = REPEAT_WINDOW_SECONDS) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassaflow.functions.keys import ACCEPTED_METHODS, method_key
-from kassaflow.operators.sequence import assign_ids
+from kassaflow.operators.sequence import assign_ids, materialize
 from kassaflow.sources import requests as rq
 from kassaflow.sources.store import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, PAYMENTS, PRODUCTS, Store
 
@@ -27,7 +27,12 @@ def _largest(df: DataFrame, key: str):
 
 
 def _with_new_ids(decoded: DataFrame, key: str, base) -> DataFrame:
-    """Accepted rows numbered after ``base`` by request id; rejected rows get a NULL ``key``."""
+    """Accepted rows numbered after ``base`` by request id; rejected rows get a NULL ``key``.
+
+    The decoded requests are checkpointed first: they feed several outputs
+    (outcomes, rejections, appended rows) and are decoded only once.
+    """
+    decoded = materialize(decoded, "requests")
     accepted = decoded.where(F.col("reason").isNull())
     numbered = assign_ids(accepted, [F.col("request_id").asc()], base, key)
     rejected = decoded.where(F.col("reason").isNotNull()).withColumn(key, F.lit(None).cast("bigint"))
@@ -133,8 +138,8 @@ class CheckoutResult:
     rejected: DataFrame
 
 
-def checkout_rows(validated: DataFrame, base_order_id) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Receipts and the new order, line and payment rows for validated purchases.
+def checkout_rows(validated: DataFrame, base_order_id) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Receipts, the new order, line and payment rows, and the rejected requests.
 
     Every accepted request makes one order (status 'Paid', total = price), one
     line (quantity 1 at the sent price) and one payment (the sent method). Stock
@@ -150,7 +155,8 @@ def checkout_rows(validated: DataFrame, base_order_id) -> tuple[DataFrame, DataF
         F.col("price").alias("unit_price"), F.col("price").alias("line_total"))
     payments = accepted.select("order_id", F.col("price").alias("amount"), "method")
     receipts = numbered.select("request_id", "order_id", "reason")
-    return receipts, orders, lines, payments
+    rejected = numbered.where(F.col("reason").isNotNull()).drop("order_id")
+    return receipts, orders, lines, payments, rejected
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:
@@ -160,13 +166,12 @@ def _typed(df: DataFrame, schema) -> DataFrame:
 def checkout(store: Store, purchase_feed: DataFrame) -> CheckoutResult:
     """Turn a batch of purchase requests into orders, lines and payments."""
     validated = validate_purchases(purchase_feed, store.customers, store.products)
-    receipts, orders, lines, payments = checkout_rows(validated, _largest(store.order_headers, "order_id"))
+    receipts, orders, lines, payments, rejected = checkout_rows(validated, _largest(store.order_headers, "order_id"))
     orders, lines, payments = _typed(orders, ORDER_HEADERS), _typed(lines, ORDER_DETAILS), _typed(payments, PAYMENTS)
     after = store.replace(
         order_headers=store.order_headers.unionByName(orders, allowMissingColumns=True),
         order_details=store.order_details.unionByName(lines, allowMissingColumns=True),
         payments=store.payments.unionByName(payments, allowMissingColumns=True))
-    rejected = validated.where(F.col("reason").isNotNull())
     return CheckoutResult(receipts, orders, lines, payments, after, rejected)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassaflow.functions.parsing import JsonBody, integer_from_text
+from kassaflow.functions.parsing import JsonFields, integer_from_text, with_json_fields
 
 
 def distinct_requests(feed: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def decode_signups(feed: DataFrame) -> DataFrame:
     ``reason``: 'bad_json' for a NULL or non-object body, 'missing_name' for a NULL
     or empty first name (names of only spaces pass), else NULL.
     """
-    body = JsonBody("body")
+    body = JsonFields()
     fields = {
         "first_name": body.text("firstName"),
         "last_name": body.text("lastName"),
@@ -41,7 +41,8 @@ def decode_signups(feed: DataFrame) -> DataFrame:
         "phone": body.text("phone"),
     }
     ok = body.is_object
-    typed = distinct_requests(feed).select(
+    parsed = with_json_fields(distinct_requests(feed), "body", ["firstName", "lastName", "email", "phone"])
+    typed = parsed.select(
         "request_id", "received_at",
         *[F.when(ok, value).alias(name) for name, value in fields.items()],
         ok.alias("__ok"))
@@ -58,11 +59,12 @@ def decode_products(feed: DataFrame) -> DataFrame:
     else NULL. Unparsable numbers are NULL; missing, null or empty ones are NULL
     without a rejection.
     """
-    body = JsonBody("body")
+    body = JsonFields()
     price, bad_price = body.decimal("price")
     stock, bad_stock = body.integer("stock", "int")
     ok = body.is_object
-    typed = distinct_requests(feed).select(
+    parsed = with_json_fields(distinct_requests(feed), "body", ["name", "price", "stock"])
+    typed = parsed.select(
         "request_id", "received_at",
         F.when(ok, body.text("name")).alias("name"),
         F.when(ok, price).alias("price"),
@@ -88,12 +90,13 @@ def decode_purchases_rows(feed: DataFrame) -> DataFrame:
     or plain decimal text rounded to cents; method is kept exactly as sent.
     ``reason``: 'bad_json', 'bad_number', else NULL (business checks come later).
     """
-    body = JsonBody("body")
+    body = JsonFields()
     customer, bad_customer = body.integer("customerId")
     product, bad_product = body.integer("productId")
     price, bad_price = body.decimal("price")
     ok = body.is_object
-    typed = feed.select(
+    parsed = with_json_fields(feed, "body", ["customerId", "productId", "price", "method"])
+    typed = parsed.select(
         "request_id", "received_at", "requested_at",
         F.when(ok, customer).alias("customer_id"),
         F.when(ok, product).alias("product_id"),

@@ -79,10 +79,10 @@ def checkout_batch_writer(store: Store, ledger: BatchLedger):
         decoded = rq.decode_purchases(fresh)
         validated = batch_intake.validate_decoded_purchases(decoded, store.customers, store.products)
         base = _largest_so_far(ledger, batch_id, store.order_headers, "order_id", "order_id")
-        receipts, orders, lines, payments = batch_intake.checkout_rows(validated, base)
+        receipts, orders, lines, payments, rejected = batch_intake.checkout_rows(validated, base)
         ledger.commit(batch_id, {
             "receipts": receipts,
-            "rejected": validated.where(F.col("reason").isNotNull()),
+            "rejected": rejected,
             "order_headers": _typed(orders, ORDER_HEADERS),
             "order_details": _typed(lines, ORDER_DETAILS),
             "payments": _typed(payments, PAYMENTS),

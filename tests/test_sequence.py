@@ -44,3 +44,29 @@ def test_ids_continue_after_base(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "id long")
     assert with_position(df, [F.col("id")]).count() == 0
+
+
+def test_sessions_match_gap_rule_with_hot_key(spark):
+    from datetime import datetime, timedelta
+
+    from kassaflow.operators.sessions import label_sessions
+
+    rnd = random.Random(11)
+    base = datetime(2025, 1, 1)
+    rows, t = [], {}
+    for i in range(4000):
+        key = 0 if rnd.random() < 0.5 else rnd.randint(1, 30)
+        step = rnd.choice([0, 60, 1799, 1800, 1801, 4000])
+        t[key] = t.get(key, base) + timedelta(seconds=step)
+        rows.append((i, key, t[key]))
+    df = spark.createDataFrame(rows, "id long, k long, ts timestamp_ntz").repartition(5)
+    got = {r.id: r.session_start for r in label_sessions(df, "k", "ts", "id", 1800).collect()}
+    want = {}
+    for key in {k for _, k, _ in rows}:
+        start, prev = None, None
+        for i, _, ts in sorted((r for r in rows if r[1] == key), key=lambda r: (r[2], r[0])):
+            if prev is None or (ts - prev).total_seconds() > 1800:
+                start = ts
+            want[i] = start
+            prev = ts
+    assert got == want
