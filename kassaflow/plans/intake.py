@@ -138,25 +138,42 @@ class CheckoutResult:
     rejected: DataFrame
 
 
+def open_orders(purchases: DataFrame) -> DataFrame:
+    """Orders for purchases that already carry their ``order_id``.
+
+    One order per purchase: the buyer, ``order_date`` = arrival time, and status
+    'Paid' with total = the sent price, which is what the payment step and the
+    total recomputation leave behind for a one-line order.
+    """
+    return purchases.select(
+        "order_id", "customer_id", F.col("received_at").alias("order_date"),
+        F.lit("Paid").alias("status"), F.col("price").alias("total_amount"))
+
+
+def add_order_lines(purchases: DataFrame) -> DataFrame:
+    """One line per purchase: quantity 1 at the sent price (checkout never rechecks it)."""
+    return purchases.select(
+        "order_id", "product_id", F.lit(1).alias("quantity"),
+        F.col("price").alias("unit_price"), (F.lit(1) * F.col("price")).cast("decimal(18,2)").alias("line_total"))
+
+
+def record_payments(purchases: DataFrame) -> DataFrame:
+    """One payment per purchase for the sent price, with the method exactly as sent."""
+    return purchases.select("order_id", F.col("price").alias("amount"), "method")
+
+
 def checkout_rows(validated: DataFrame, base_order_id) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
     """Receipts, the new order, line and payment rows, and the rejected requests.
 
-    Every accepted request makes one order (status 'Paid', total = price), one
-    line (quantity 1 at the sent price) and one payment (the sent method). Stock
-    is neither checked nor changed.
+    Accepted purchases are numbered once; orders, lines and payments are all derived
+    from those same numbered rows. Stock is neither checked nor changed, and
+    identical bodies under different request ids make separate orders.
     """
     numbered = _with_new_ids(validated, "order_id", base_order_id)
     accepted = numbered.where(F.col("reason").isNull())
-    orders = accepted.select(
-        "order_id", "customer_id", F.col("received_at").alias("order_date"),
-        F.lit("Paid").alias("status"), F.col("price").alias("total_amount"))
-    lines = accepted.select(
-        "order_id", "product_id", F.lit(1).alias("quantity"),
-        F.col("price").alias("unit_price"), F.col("price").alias("line_total"))
-    payments = accepted.select("order_id", F.col("price").alias("amount"), "method")
     receipts = numbered.select("request_id", "order_id", "reason")
     rejected = numbered.where(F.col("reason").isNotNull()).drop("order_id")
-    return receipts, orders, lines, payments, rejected
+    return receipts, open_orders(accepted), add_order_lines(accepted), record_payments(accepted), rejected
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CUSTOMERS = T.StructType([
@@ -121,3 +122,42 @@ class Store:
 def load_store(spark: SparkSession, folder: str, keep_extra: bool = False) -> Store:
     """Read the five store tables from ``folder``."""
     return Store(**{name: load(spark, folder, name, keep_extra) for name in STORE_TABLES})
+
+
+def conform_columns(df: DataFrame, name: str) -> DataFrame:
+    """Rename columns to table ``name``'s declared names and cast them to its types.
+
+    Matching ignores case and underscores, so a database's ``CustomerID`` or
+    ``TotalAmount`` maps to ``customer_id`` and ``total_amount``. Declared columns
+    that are missing become NULL; other columns are kept as they are.
+    """
+    def norm(c: str) -> str:
+        return c.lower().replace("_", "")
+
+    by_norm = {norm(c): c for c in df.columns}
+    used = set()
+    declared = []
+    for field in SCHEMAS[name].fields:
+        source = by_norm.get(norm(field.name))
+        used.add(source)
+        value = df[source] if source else F.lit(None)
+        declared.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*declared, *[df[c] for c in df.columns if c not in used])
+
+
+def load_jdbc(spark: SparkSession, url: str, table: str, name: str, properties: dict[str, str],
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int | None = None) -> DataFrame:
+    """Read store table ``name`` from a relational database table over JDBC.
+
+    With ``partition_column`` (an integer key such as the table's id) and its bounds,
+    Spark reads ``partitions`` key ranges in parallel instead of through one
+    connection. Columns are conformed with ``conform_columns``.
+    """
+    reader = spark.read.options(**properties)
+    if partition_column is not None:
+        df = reader.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                         numPartitions=partitions)
+    else:
+        df = reader.jdbc(url, table)
+    return conform_columns(df, name)
