@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassaflow.plans import analytics, approx, feeds, identity, intake, listings, maintenance, orders, quality, reports
+from kassaflow.plans import analytics, approx, feeds, identity, intake, listings, maintenance, models, orders, quality, reports
 from kassaflow.sources import requests as rq
 from kassaflow.sources.sinks import export_json_lines, fresh_folder, write_parquet
 from kassaflow.sources.store import FEEDS, STORE_TABLES, Store, load, load_store, table_path
@@ -208,6 +208,21 @@ def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     return identity.customer_identity_clusters(load(spark, source, "customers"))
 
 
+def customer_segments(spark: SparkSession, source: str) -> DataFrame:
+    s = _store(spark, source)
+    return models.customer_segments(s.customers, s.order_headers)
+
+
+def product_recommendations(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    s = _store(spark, source)
+    return models.product_recommendations(s.order_headers, s.order_details, s.products, k)
+
+
+def repeat_purchase_model(spark: SparkSession, source: str) -> DataFrame:
+    s = _store(spark, source)
+    return models.repeat_purchase_model(s.customers, s.order_headers, s.payments)
+
+
 # ---------------------------------------------------------------- data quality
 
 def orphan_rows(spark: SparkSession, source: str) -> DataFrame:
