@@ -2,9 +2,10 @@
 
 Records sharing a key are linked; components are taken transitively. Each round
 computes, per key, the smallest label of its records, then gives each record the
-smallest label among its keys. Links are never expanded into record pairs, so a
-key held by a third of all records costs one grouped aggregate, not a quadratic
-join. Each round's labels are written out (``materialize``) to cut lineage, and rounds continue
+smallest label among its keys, and then the label of that label (pointer jumping),
+so a long chain of links collapses in a logarithmic number of rounds. Links are
+never expanded into record pairs, so a key held by a third of all records costs
+one grouped aggregate, not a quadratic join. Each round's labels are written out (``materialize``) to cut lineage, and rounds continue
 until no label changes (no iteration cap: the answer is always exact).
 """
 
@@ -32,9 +33,13 @@ def connected_components(records: DataFrame, edges: DataFrame, record: str = "id
                       .agg(F.min("__label").alias("__key_label")))
         offered = (edges.join(key_labels, "__k", "inner").groupBy("__r")
                    .agg(F.min("__key_label").alias("__offer")))
-        step = labels.join(offered, "__r", "left").select(
-            "__r", F.least("__label", F.coalesce("__offer", "__label")).alias("__new"),
-            "__label")
+        proposed = labels.join(offered, "__r", "left").select(
+            "__r", F.least("__label", F.coalesce("__offer", "__label")).alias("__prop"), "__label")
+        # Pointer jumping: a record's label is a record of the same component, so
+        # taking that record's proposed label is also safe and halves chain lengths.
+        jump = proposed.select(F.col("__r").alias("__target"), F.col("__prop").alias("__jump"))
+        step = (proposed.join(jump, proposed["__prop"] == jump["__target"], "left")
+                .select("__r", F.least("__prop", F.coalesce("__jump", "__prop")).alias("__new"), "__label"))
         step = materialize(step, "labels")
         changed = step.where(F.col("__new") < F.col("__label")).limit(1).count()
         labels = step.select("__r", F.col("__new").alias("__label"))

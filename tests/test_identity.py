@@ -46,3 +46,18 @@ def test_clusters_match_union_find(spark):
     want = brute_clusters(rows)
     got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in jobs.customer_identity_clusters(spark, folder).collect()}
     assert got == want
+
+
+def test_long_chain_converges_to_smallest_id(spark):
+    from kassaflow.operators.components import connected_components
+
+    n = 200
+    records = spark.createDataFrame([(i,) for i in range(n)], "id long")
+    # Record i and i+1 share key k<i>: one chain through all records, in shuffled id order.
+    order = list(range(n))
+    order = order[::2] + order[1::2][::-1]
+    edges = spark.createDataFrame(
+        [(order[i], f"k{i}") for i in range(n - 1)] + [(order[i + 1], f"k{i}") for i in range(n - 1)],
+        "id long, key string")
+    got = {r.id: r.component for r in connected_components(records, edges, "id").collect()}
+    assert set(got.values()) == {0} and len(got) == n
