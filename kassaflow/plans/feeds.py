@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassaflow.operators.sequence import materialize
+from kassaflow.operators.sequence import _PART, _tag_sorted, materialize
 from kassaflow.operators.sessions import label_sessions
 from kassaflow.sources.requests import PARSE_PURCHASE_REQUESTS_SQL, decode_purchases, distinct_requests
 
@@ -38,20 +38,34 @@ def repeated_purchase_requests(purchase_feed: DataFrame, seconds: int = REPEAT_W
 
     Returns ``request_id, earlier_request_id, seconds_apart``: the smallest id among
     requests with the same non-NULL body received at most ``seconds`` earlier (equal
-    arrival times ordered by id). A sliding range frame over each body's arrivals
-    finds candidates without pairing requests.
+    arrival times ordered by id).
+
+    Requests are range-sorted by (body, arrival, id), so a body sent very often is
+    split across tasks. Each partition also receives copies of the rows of its first
+    body that arrived in the ``seconds`` before that body's first row there (found
+    through a table with one row per partition), so a sliding window over each
+    (body, partition) slice sees every candidate without pairing requests.
     """
+    window_us = seconds * 1_000_000
     rows = distinct_requests(purchase_feed).where(F.col("body").isNotNull()).select(
-        "request_id", "received_at", "body",
-        F.unix_micros(F.col("received_at").cast("timestamp")).alias("__us"))
-    by_body = Window.partitionBy("body").orderBy("__us")
-    # Strictly earlier arrivals within the window: smallest id and its arrival time.
-    earlier = F.min(F.struct(F.col("request_id"), F.col("__us"))).over(
-        by_body.rangeBetween(-seconds * 1_000_000, -1))
-    # Same arrival time, smaller id.
-    same_time = F.min("request_id").over(Window.partitionBy("body", "__us"))
-    flagged = rows.select("request_id", "__us", earlier.alias("__e"),
-                          F.when(same_time < F.col("request_id"), same_time).alias("__s"))
+        "request_id", "body", F.unix_micros(F.col("received_at").cast("timestamp")).alias("__us"))
+    tagged = _tag_sorted(rows, [F.col("body"), F.col("__us"), F.col("request_id")])
+
+    firsts = tagged.groupBy("body", _PART).agg(F.min("__us").alias("__first_us"))
+    spanning = (firsts.withColumn("__prev_part", F.lag(_PART).over(Window.partitionBy("body").orderBy(_PART)))
+                .where(F.col("__prev_part").isNotNull())
+                .select("body", F.col(_PART).alias("__target"), "__first_us"))
+    halo = (tagged.join(F.broadcast(spanning), "body", "inner")
+            .where((F.col(_PART) < F.col("__target")) & (F.col("__us") >= F.col("__first_us") - window_us))
+            .select("request_id", "body", "__us", "__target", F.lit(True).alias("__halo")))
+    own = tagged.select("request_id", "body", "__us", F.col(_PART).alias("__target"), F.lit(False).alias("__halo"))
+    both = own.unionByName(halo)
+
+    by_time = Window.partitionBy("body", "__target").orderBy("__us")
+    earlier = F.min(F.struct(F.col("request_id"), F.col("__us"))).over(by_time.rangeBetween(-window_us, -1))
+    same_time = F.min("request_id").over(Window.partitionBy("body", "__target", "__us"))
+    flagged = both.select("request_id", "__us", "__halo", earlier.alias("__e"),
+                          F.when(same_time < F.col("request_id"), same_time).alias("__s")).where(~F.col("__halo"))
     chosen_id = F.least(F.col("__e.request_id"), F.col("__s"))
     apart = (F.when(chosen_id == F.col("__s"), F.lit(0.0))
               .otherwise((F.col("__us") - F.col("__e.__us")) / F.lit(1_000_000.0)))

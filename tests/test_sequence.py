@@ -70,3 +70,31 @@ def test_sessions_match_gap_rule_with_hot_key(spark):
             want[i] = start
             prev = ts
     assert got == want
+
+
+def test_repeats_with_hot_body_across_partitions(spark):
+    from datetime import datetime, timedelta
+
+    from kassaflow.plans.feeds import repeated_purchase_requests
+    from kassaflow.sources.store import REQUEST_FEED
+
+    rnd = random.Random(5)
+    base = datetime(2025, 11, 1)
+    rows, t = [], base
+    for i in range(3000):
+        t += timedelta(milliseconds=rnd.choice([0, 400, 1500, 4999, 5000, 5001, 9000]))
+        # Made-up purchase bodies; most requests share one body.
+        body = '{"customerId": 1}' if rnd.random() < 0.6 else f'{{"customerId": {rnd.randint(2, 40)}}}'
+        rows.append((i, t, t, body))
+    feed = spark.createDataFrame(rows, REQUEST_FEED).repartition(6)
+    got = {r.request_id: (r.earlier_request_id, round(r.seconds_apart, 6))
+           for r in repeated_purchase_requests(feed).collect()}
+    want = {}
+    for rid, recv, _, body in rows:
+        cands = [(o, (recv - orecv).total_seconds()) for o, orecv, _, ob in rows
+                 if ob == body and o != rid and (orecv < recv or (orecv == recv and o < rid))
+                 and (recv - orecv).total_seconds() <= 5]
+        if cands:
+            best = min(cands)
+            want[rid] = (best[0], round(best[1], 6))
+    assert got == want
