@@ -208,6 +208,10 @@ def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     return identity.customer_identity_clusters(load(spark, source, "customers"))
 
 
+def fuzzy_customer_matches(spark: SparkSession, source: str) -> DataFrame:
+    return identity.fuzzy_customer_matches(load(spark, source, "customers"))
+
+
 def customer_segments(spark: SparkSession, source: str) -> DataFrame:
     s = _store(spark, source)
     return models.customer_segments(s.customers, s.order_headers)

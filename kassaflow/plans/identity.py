@@ -1,4 +1,4 @@
-"""Customer identity: records linked by a shared contact."""
+"""Customer identity: records linked by a shared contact, and probable duplicates by name and contact."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassaflow.functions.keys import folded_key, phone_key
+from kassaflow.functions.names import deletion_variants, latin_letters, name_key
 from kassaflow.operators.components import connected_components
 
 
@@ -27,3 +28,33 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return clusters.join(sizes, "component", "inner").select(
         "customer_id", F.col("component").alias("cluster_id"), "cluster_size")
+
+
+def fuzzy_customer_matches(customers: DataFrame) -> DataFrame:
+    """Customer records that are probably the same person: ``customer_id, match_id, matches``.
+
+    Two records match when their names agree up to one typo after transliteration
+    to Latin letters and word order is ignored, and they share a contact: the
+    normalised email, the email's local part (transliterated, digits kept), or the
+    phone's last ten digits. Each
+    record emits one key per (name variant, contact) combination and groups are
+    connected components over those keys, so no record pairs are ever formed.
+    ``match_id`` is the smallest id of the group; only groups of two or more
+    records are returned.
+    """
+    email = folded_key("email")
+    local = F.nullif(latin_letters(F.substring_index(email, "@", 1), keep_digits=True), F.lit(""))
+    contacts = F.filter(F.array(F.concat(F.lit("e:"), email), F.concat(F.lit("l:"), local),
+                                F.concat(F.lit("p:"), phone_key("phone"))), lambda c: c.isNotNull())
+    keyed = customers.select(
+        "customer_id",
+        deletion_variants(name_key("first_name", "last_name")).alias("__names"),
+        contacts.alias("__contacts"))
+    edges = (keyed.where(F.col("__names").isNotNull())
+             .select("customer_id", F.explode("__names").alias("__n"), "__contacts")
+             .select("customer_id", F.explode("__contacts").alias("__c"), "__n")
+             .select("customer_id", F.concat_ws("|", "__n", "__c").alias("key")))
+    groups = connected_components(customers.select("customer_id"), edges, record="customer_id")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("matches"))
+    return (groups.join(sizes.where(F.col("matches") >= 2), "component", "inner")
+            .select("customer_id", F.col("component").alias("match_id"), "matches"))

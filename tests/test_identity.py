@@ -61,3 +61,66 @@ def test_long_chain_converges_to_smallest_id(spark):
         "id long, key string")
     got = {r.id: r.component for r in connected_components(records, edges, "id").collect()}
     assert set(got.values()) == {0} and len(got) == n
+
+
+def test_fuzzy_matches_on_made_up_records(spark):
+    from kassaflow.plans.identity import fuzzy_customer_matches
+
+    # Made-up customers: 1-2 differ by transliteration, 1-3 by a typo and a new email domain,
+    # 4 shares 1's name but no contact, 5-6 share a phone but not a name.
+    rows = [
+        (1, "Арман", "Қасымов", "arman.kasymov77@mail.test", "+7 701 111 22 33"),
+        (2, "Arman", "Kasymov", "ARMAN.KASYMOV77@mail.test ", "87011112233"),
+        (3, "Armann", "Kasymov", "arman.kasymov77@corp.test", None),
+        (4, "Arman", "Kasymov", "other@mail.test", "+7 777 000 00 00"),
+        (5, "Dana", "Ospan", "d@x.test", "+7 705 555 44 33"),
+        (6, "Aigul", "Sarsen", "a@x.test", "87055554433"),
+        (7, None, None, "arman.kasymov77@mail.test", None),
+    ]
+    df = spark.createDataFrame(rows, "customer_id long, first_name string, last_name string, email string, phone string")
+    got = {r.customer_id: (r.match_id, r.matches) for r in fuzzy_customer_matches(df).collect()}
+    assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3)}
+
+
+def test_fuzzy_groups_equal_pairwise_rule(spark):
+    from pyspark.sql import functions as F
+
+    from kassaflow.functions.keys import folded_key, phone_key
+    from kassaflow.functions.names import deletion_variants, latin_letters, name_key
+    from kassaflow.plans.identity import fuzzy_customer_matches
+    from kassaflow.sources.store import load
+
+    customers = load(spark, data_dir("odd"), "customers")
+    email = folded_key("email")
+    keys = customers.select(
+        "customer_id",
+        deletion_variants(name_key("first_name", "last_name")).alias("names"),
+        F.array(F.concat(F.lit("e:"), email),
+                F.concat(F.lit("l:"), F.nullif(latin_letters(F.substring_index(email, "@", 1), keep_digits=True), F.lit(""))),
+                F.concat(F.lit("p:"), phone_key("phone"))).alias("contacts")).collect()
+    names = {r.customer_id: set(r.names or []) for r in keys}
+    contacts = {r.customer_id: {c for c in r.contacts if c is not None} for r in keys}
+    by_contact = {}
+    for cid, cs in contacts.items():
+        for c in cs:
+            by_contact.setdefault(c, []).append(cid)
+    parent = {cid: cid for cid in names}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for members in by_contact.values():
+        for i, a in enumerate(members):
+            for b in members[i + 1:]:
+                if names[a] & names[b]:
+                    ra, rb = find(a), find(b)
+                    parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for cid in parent:
+        groups.setdefault(find(cid), []).append(cid)
+    want = {cid: (min(g), len(g)) for g in groups.values() if len(g) > 1 for cid in g}
+    got = {r.customer_id: (r.match_id, r.matches) for r in fuzzy_customer_matches(customers).collect()}
+    assert got == want
