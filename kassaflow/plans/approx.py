@@ -77,26 +77,58 @@ def sample_orders_by_status(order_headers: DataFrame, fraction: float = 0.01, se
         "order_id", "customer_id", "order_date", "status", "total_amount")
 
 
+def lower_medians(values: DataFrame, group: str, value: str, margin: float = 0.01) -> DataFrame:
+    """Exact lower median (the ceil(n/2)-th smallest ``value``) per ``group``: ``group, n, median``.
+
+    A percentile sketch first brackets the median of each group between two of its
+    values, with a margin (1% of the group's rows) far beyond the sketch's rank
+    error. Only rows inside the bracket are then counted per distinct value, and
+    the median is found from the exact count of rows below the bracket. A group
+    whose bracket misses the median (never expected) falls back to counting all
+    its distinct values. Either way, distinct values, not rows, meet in one task,
+    and only about 2% of a group's rows take part in the exact step.
+    """
+    from pyspark.sql import Window
+    stats = values.groupBy(group).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.percentile_approx(value, [min(max(0.5 - margin, 0.0), 1.0), min(max(0.5 + margin, 0.0), 1.0)],
+                            QUANTILE_ACCURACY).alias("__b"))
+    stats = stats.select(group, "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"),
+                         F.ceil(F.col("__n") / 2).alias("__rank"))
+    # One row per group (a calendar month here): small and bounded by the time span.
+    tagged = values.join(F.broadcast(stats), group)
+    below = tagged.groupBy(group).agg(F.count_if(F.col(value) < F.col("__lo")).alias("__below"),
+                                      F.count_if(F.col(value) <= F.col("__hi")).alias("__upto"))
+    checked = stats.join(below, group).select(
+        group, "__rank", "__below",
+        ((F.col("__below") < F.col("__rank")) & (F.col("__rank") <= F.col("__upto"))).alias("__ok"))
+
+    in_bracket = tagged.join(F.broadcast(checked.where("__ok").select(group, "__below")), group).where(
+        (F.col(value) >= F.col("__lo")) & (F.col(value) <= F.col("__hi"))).select(group, value, "__below")
+    fallback = values.join(F.broadcast(checked.where(~F.col("__ok")).select(group)), group).select(
+        group, value, F.lit(0).cast("bigint").alias("__below"))
+    candidates = in_bracket.unionByName(fallback)
+
+    counts = candidates.groupBy(group, value, "__below").agg(F.count(F.lit(1)).alias("__c"))
+    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = counts.withColumn("__cum", F.sum("__c").over(w) + F.col("__below"))
+    medians = (cum.join(F.broadcast(stats.select(group, "__rank", "__n")), group)
+               .where(F.col("__cum") >= F.col("__rank"))
+               .groupBy(group, "__n").agg(F.min(value).alias("median")))
+    return medians.select(group, F.col("__n").alias("n"), "median")
+
+
 def order_total_outliers(order_headers: DataFrame, factor: int = 10) -> DataFrame:
     """Orders whose total exceeds ``factor`` times their month's lower median (and 0).
 
-    The lower median (the ceil(n/2)-th smallest total) is exact: totals are first
-    counted per (month, value) with partial aggregation, and a cumulative count
-    over each month's distinct values finds the median value. Only the distinct
-    values of a month meet in one task, not its orders.
+    The lower median (the ceil(n/2)-th smallest total of the month) is exact; see
+    ``lower_medians``.
     """
     rows = order_headers.where(F.col("order_date").isNotNull() & F.col("total_amount").isNotNull()).select(
         "order_id", F.trunc("order_date", "month").alias("month"), "total_amount")
-    from pyspark.sql import Window
-    values = rows.groupBy("month", "total_amount").agg(F.count(F.lit(1)).alias("__n"))
-    by_value = Window.partitionBy("month").orderBy("total_amount").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = values.select(
-        "month", "total_amount",
-        F.sum("__n").over(by_value).alias("__cum"),
-        F.sum("__n").over(Window.partitionBy("month")).alias("__total"))
-    medians = (cumulative.where(F.col("__cum") >= F.ceil(F.col("__total") / 2))
-               .groupBy("month").agg(F.min("total_amount").alias("month_median")))
-    joined = rows.join(medians, "month", "inner")
+    medians = lower_medians(rows.select("month", "total_amount"), "month", "total_amount").select(
+        "month", F.col("median").alias("month_median"))
+    joined = rows.join(F.broadcast(medians), "month", "inner")
     flagged = joined.where((F.col("total_amount") > F.col("month_median") * factor) & (F.col("total_amount") > 0))
     ratio = F.when(F.col("month_median") != 0,
                    F.col("total_amount").cast("double") / F.col("month_median").cast("double"))

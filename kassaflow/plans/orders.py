@@ -94,12 +94,19 @@ def customer_orders(store: Store) -> DataFrame:
 
 
 def order_status_counts(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row ``new_count, paid_count`` over orders of known customers; exact, case-sensitive match."""
-    known = order_headers.select("customer_id", "status").join(
-        customers.select("customer_id"), "customer_id", "left_semi")
+    """One row ``new_count, paid_count`` over orders of known customers; exact, case-sensitive match.
+
+    Orders are counted per customer first (map-side partial aggregation), so the
+    semi-join with customers sees one row per buyer, however many orders a hot
+    account has.
+    """
+    per_customer = order_headers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count_if(F.col("status") == "New").alias("__new"),
+        F.count_if(F.col("status") == "Paid").alias("__paid"))
+    known = per_customer.join(customers.select("customer_id"), "customer_id", "left_semi")
     return known.agg(
-        F.count_if(F.col("status") == "New").cast("bigint").alias("new_count"),
-        F.count_if(F.col("status") == "Paid").cast("bigint").alias("paid_count"))
+        F.coalesce(F.sum("__new"), F.lit(0)).cast("bigint").alias("new_count"),
+        F.coalesce(F.sum("__paid"), F.lit(0)).cast("bigint").alias("paid_count"))
 
 
 def dashboard_refresh(store: Store) -> DataFrame:

@@ -59,7 +59,7 @@ def price_mismatch_lines(order_details: DataFrame, products: DataFrame) -> DataF
 
 def incomplete_checkouts(order_headers: DataFrame, order_details: DataFrame) -> DataFrame:
     """Orders with no lines at all: ``order_id, customer_id, order_date, status, total_amount``."""
-    with_lines = order_details.select("order_id")
+    with_lines = order_details.select("order_id").distinct()
     return order_headers.join(with_lines, "order_id", "left_anti").select(
         "order_id", "customer_id", "order_date", "status", "total_amount")
 

@@ -73,3 +73,22 @@ def test_stratified_sample(spark, folder):
     for status, n in duck(folder).execute("SELECT status, count(*) FROM order_headers GROUP BY 1").fetchall():
         k = kept.get(status, 0)
         assert abs(k - fraction * n) <= 4 * math.sqrt(n * fraction * (1 - fraction)) + 1
+
+
+@pytest.mark.parametrize("margin", [0.01, -0.4])
+def test_lower_medians_exact_with_ties_and_small_groups(spark, margin):
+    import random
+
+    from kassaflow.plans.approx import lower_medians
+
+    rnd = random.Random(9)
+    rows = []
+    for g in range(6):
+        n = [1, 2, 3, 10, 997, 5000][g]
+        rows += [(g, rnd.choice([rnd.randint(0, 50), rnd.randint(0, 5)])) for _ in range(n)]
+    df = spark.createDataFrame(rows, "g int, v int")
+    # A negative margin inverts the bracket and forces the fallback path.
+    got = {r.g: (r.n, r.median) for r in lower_medians(df, "g", "v", margin).collect()}
+    for g in range(6):
+        vals = sorted(v for gg, v in rows if gg == g)
+        assert got[g] == (len(vals), vals[math.ceil(len(vals) / 2) - 1])
