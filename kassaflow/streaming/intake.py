@@ -58,12 +58,21 @@ def _new_requests(ledger: BatchLedger, batch: DataFrame, batch_id: int) -> DataF
     return fresh.join(seen, "request_id", "left_anti")
 
 
-def _largest_so_far(ledger: BatchLedger, batch_id: int, base: DataFrame, key: str, receipts_key: str):
+def _largest_so_far(ledger: BatchLedger, batch_id: int, base: DataFrame, key: str):
+    """Largest id given out so far: the base table's, or a larger one committed by an earlier batch.
+
+    Each batch commits a one-row ``progress`` record with the largest id it gave
+    out, so this reads one tiny row per earlier batch, not their receipts.
+    """
     base_max = base.agg(F.max(key)).scalar()
-    earlier = ledger.read("receipts", before=batch_id)
-    if earlier is None:
+    progress = ledger.read("progress", before=batch_id)
+    if progress is None:
         return F.coalesce(base_max, F.lit(0)).cast("bigint")
-    return F.coalesce(F.greatest(base_max, earlier.agg(F.max(receipts_key)).scalar()), F.lit(0)).cast("bigint")
+    return F.coalesce(F.greatest(base_max, progress.agg(F.max("largest_id")).scalar()), F.lit(0)).cast("bigint")
+
+
+def _progress(receipts: DataFrame, key: str) -> DataFrame:
+    return receipts.agg(F.max(key).cast("bigint").alias("largest_id"))
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:
@@ -78,10 +87,11 @@ def checkout_batch_writer(store: Store, ledger: BatchLedger):
         fresh = _new_requests(ledger, batch, batch_id)
         decoded = rq.decode_purchases(fresh)
         validated = batch_intake.validate_decoded_purchases(decoded, store.customers, store.products)
-        base = _largest_so_far(ledger, batch_id, store.order_headers, "order_id", "order_id")
+        base = _largest_so_far(ledger, batch_id, store.order_headers, "order_id")
         receipts, orders, lines, payments, rejected = batch_intake.checkout_rows(validated, base)
         ledger.commit(batch_id, {
             "receipts": receipts,
+            "progress": _progress(receipts, "order_id"),
             "rejected": rejected,
             "order_headers": _typed(orders, ORDER_HEADERS),
             "order_details": _typed(lines, ORDER_DETAILS),
@@ -96,7 +106,7 @@ def signup_batch_writer(customers: DataFrame, ledger: BatchLedger):
         if ledger.is_committed(batch_id):
             return
         decoded = rq.decode_signups(_new_requests(ledger, batch, batch_id))
-        base = _largest_so_far(ledger, batch_id, customers, "customer_id", "customer_id")
+        base = _largest_so_far(ledger, batch_id, customers, "customer_id")
         accepted = decoded.where(F.col("reason").isNull())
         numbered = assign_ids(accepted, [F.col("request_id").asc()], base, "customer_id")
         rejected = decoded.where(F.col("reason").isNotNull())
@@ -104,7 +114,8 @@ def signup_batch_writer(customers: DataFrame, ledger: BatchLedger):
             rejected.select("request_id", F.lit(None).cast("bigint").alias("customer_id"), "reason"))
         added = numbered.select("customer_id", "first_name", "last_name", "email", "phone",
                                 F.col("received_at").alias("created_at"))
-        ledger.commit(batch_id, {"receipts": receipts, "rejected": rejected, "customers": _typed(added, CUSTOMERS)})
+        ledger.commit(batch_id, {"receipts": receipts, "progress": _progress(receipts, "customer_id"),
+                                 "rejected": rejected, "customers": _typed(added, CUSTOMERS)})
     return process
 
 
