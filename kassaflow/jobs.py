@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kassaflow.plans import analytics, approx, feeds, identity, intake, listings, maintenance, models, orders, quality, reports
 from kassaflow.sources import requests as rq
-from kassaflow.sources.sinks import export_json_lines, fresh_folder, write_parquet
+from kassaflow.sources.sinks import export_json_lines, fresh_folder, read_json_lines, write_parquet
 from kassaflow.sources.store import FEEDS, STORE_TABLES, Store, load, load_store, table_path
 
 DEFAULT_CUSTOMER_IDS = (1, 2, 3, 999999999999)
@@ -392,7 +392,7 @@ def order_summary_export(spark: SparkSession, source: str, output: str | None =
     out = _out(spark, output, "order_summary_export")
     summary = orders.order_summary(_store(spark, source))
     export_json_lines(summary, out)
-    return summary
+    return read_json_lines(spark, out, summary.schema)
 
 
 # ---------------------------------------------------------------- streams

@@ -108,6 +108,17 @@ def decode_purchases_rows(feed: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("__ok", "__bad")
 
 
+def parse_requests(feed: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Decode a feed of ``kind`` ('signup', 'product', 'purchase' or 'delete').
+
+    Returns ``(accepted, rejected)``: rows with a NULL ``reason`` and the others.
+    """
+    decoders = {"signup": decode_signups, "product": decode_products,
+                "purchase": decode_purchases, "delete": decode_deletes}
+    decoded = decoders[kind](feed)
+    return decoded.where(F.col("reason").isNull()), decoded.where(F.col("reason").isNotNull())
+
+
 def decode_deletes(feed: DataFrame) -> DataFrame:
     """Delete path text to a 32-bit product id; anything else is 'bad_id'."""
     product_id = integer_from_text("product_ref", "int").cast("bigint")

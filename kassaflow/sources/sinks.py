@@ -34,6 +34,13 @@ def export_json_lines(df: DataFrame, path: str) -> None:
        .json(path))
 
 
+def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read JSON Lines written by ``export_json_lines`` back with ``schema``."""
+    return (spark.read.schema(schema)
+            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            .json(path))
+
+
 def write_store(store, folder: str) -> None:
     """Write the five store tables of ``store`` as ``<folder>/<name>`` parquet folders.
 

@@ -83,3 +83,10 @@ def test_delete_refs(spark):
     df = spark.createDataFrame([(i, T0, r) for i, r in enumerate(refs, 1)], DELETE_FEED)
     got = {r.request_id: r.product_id for r in rq.decode_deletes(df).collect()}
     assert got == {1: 12, 2: None, 3: None, 4: None, 5: None, 6: None, 7: -5, 8: 0, 9: 2147483647}
+
+
+def test_parse_requests_splits_accepted_and_rejected(spark):
+    df = feed(spark, ['{"firstName": "A"}', '{"firstName": ""}', "x"])
+    accepted, rejected = rq.parse_requests(df, "signup")
+    assert [r.request_id for r in accepted.collect()] == [1]
+    assert sorted(r.reason for r in rejected.collect()) == ["bad_json", "missing_name"]
