@@ -80,22 +80,61 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return out.withColumn(name, position).drop(_TAG, _PART, "__offset")
 
 
+HOT_GROUP_ROWS = 2_000_000
+
+
 def with_group_sequence(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[Column],
     name: str = "position",
     running: dict[str, Column] | None = None,
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``name``: the 1-based place of each row within its group in ``order``.
 
     ``running`` maps output names to columns whose running sum (NULLs ignored, 0
     when all are NULL so far) is added in the same pass. ``group`` plus ``order``
-    must be a total order. Hot groups are split across tasks by the range sort;
-    counts and sums carried over from earlier partitions come from a table with
-    at most one row per partition.
+    must be a total order, and group keys must not be NULL.
+
+    Rows are first counted per group (a map-side partial aggregate). Groups with at
+    most ``hot_rows`` rows are numbered by an ordinary window, one shuffle. Larger
+    groups, which would not fit one task, go through ``_split_group_sequence``,
+    which range-splits them across tasks. The table of hot groups is broadcast; it
+    has at most (rows / ``hot_rows``) entries.
     """
     running = running or {}
+    keys = list(group)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
+    hot = materialize(sizes.where(F.col("__size") > hot_rows).select(*keys), "hot_groups")
+    any_hot = hot.limit(1).count() > 0
+    normal = df.join(F.broadcast(hot), keys, "left_anti") if any_hot else df
+
+    w = Window.partitionBy(*keys).orderBy(*order)
+    plain = normal.withColumn(name, F.row_number().over(w).cast("bigint"))
+    frame = w.rowsBetween(Window.unboundedPreceding, 0)
+    for out_name, value in running.items():
+        plain = plain.withColumn(out_name, F.coalesce(F.sum(value).over(frame), F.lit(0)))
+    if not any_hot:
+        return plain
+    heavy = df.join(F.broadcast(hot), keys, "left_semi")
+    split = _split_group_sequence(heavy, keys, order, name, running)
+    return plain.unionByName(split.select(*plain.columns))
+
+
+def _split_group_sequence(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    name: str,
+    running: dict[str, Column],
+) -> DataFrame:
+    """Group numbering that splits every group across tasks by a global range sort.
+
+    Counts and sums carried over from earlier partitions come from a table with at
+    most one row per partition: only a partition's first group can continue an
+    earlier one.
+    """
     sort_order = [F.col(g).asc_nulls_first() for g in group] + list(order)
     tagged = _tag_sorted(df, sort_order)
     for out_name, value in running.items():
@@ -108,8 +147,6 @@ def with_group_sequence(
     for out_name in running:
         local = local.withColumn(f"__s_{out_name}", F.sum(f"__v_{out_name}").over(local_w))
 
-    # Carry from earlier partitions: only a partition's first group can continue
-    # an earlier one, so at most one carry row exists per partition.
     slices = tagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__cnt"),
         *[F.sum(f"__v_{n}").alias(f"__sum_{n}") for n in running])

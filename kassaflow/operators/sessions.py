@@ -1,6 +1,7 @@
 """Sessionization of time-stamped rows per key, safe for a key holding a large share of rows.
 
-Rows are range-sorted by (key, time, tie-breaker), so a hot key is split across
+Keys with at most ``hot_rows`` rows are sessionized by an ordinary window per key.
+Larger keys are range-sorted by (key, time, tie-breaker), so they are split across
 tasks (see ``operators.sequence``). Inside each (key, partition) slice a window
 finds gaps; the first row of a slice looks back across the partition boundary
 through a carry table with at most one row per partition, which is broadcast.
@@ -13,16 +14,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassaflow.operators.sequence import _PART, _TAG, _tag_sorted
+from kassaflow.operators.sequence import _PART, _TAG, HOT_GROUP_ROWS, _tag_sorted, materialize
 
 
-def label_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int, name: str = "session_start") -> DataFrame:
+def label_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int, name: str = "session_start",
+                   hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Add ``name``: the ``ts`` of the first row of each row's session within ``key``.
 
     A new session starts at a key's first row and whenever the gap to the previous
     row (ordered by ``ts`` then ``tie``) exceeds ``gap_seconds``; a gap of exactly
-    ``gap_seconds`` continues the session. ``ts`` must not be NULL.
+    ``gap_seconds`` continues the session. ``ts`` and ``key`` must not be NULL.
     """
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("__size"))
+    hot = materialize(sizes.where(F.col("__size") > hot_rows).select(key), "hot_keys")
+    any_hot = hot.limit(1).count() > 0
+    normal = df.join(F.broadcast(hot), key, "left_anti") if any_hot else df
+    plain = _plain_sessions(normal, key, ts, tie, gap_seconds, name)
+    if not any_hot:
+        return plain
+    split = _split_sessions(df.join(F.broadcast(hot), key, "left_semi"), key, ts, tie, gap_seconds, name)
+    return plain.unionByName(split.select(*plain.columns))
+
+
+def _plain_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int, name: str) -> DataFrame:
+    us = F.unix_micros(F.col(ts).cast("timestamp"))
+    w = Window.partitionBy(key).orderBy("__us", tie)
+    flagged = df.withColumn("__us", us).withColumn("__prev", F.lag("__us").over(w))
+    start = F.when(F.col("__prev").isNull() | (F.col("__us") - F.col("__prev") > F.lit(gap_seconds * 1_000_000)),
+                   F.col("__us"))
+    opened = F.max("__start_us").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    out = flagged.withColumn("__start_us", start).withColumn(name, F.timestamp_micros(opened).cast("timestamp_ntz"))
+    return out.drop("__us", "__prev", "__start_us")
+
+
+def _split_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int, name: str) -> DataFrame:
     tagged = _tag_sorted(df, [F.col(key).asc(), F.col(ts).asc(), F.col(tie).asc()])
     us = F.unix_micros(F.col(ts).cast("timestamp"))
     tagged = tagged.withColumn("__us", us)

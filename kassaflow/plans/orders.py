@@ -82,14 +82,16 @@ def customer_orders(store: Store) -> DataFrame:
     """Purchase history of every customer id found on orders (no customer join).
 
     ``position`` numbers each customer's orders newest first, NULL dates last, ties
-    by order id. A hot customer is split across tasks (see ``with_group_sequence``).
+    by order id; a customer too large for one task is split across tasks (see
+    ``with_group_sequence``). Orders are numbered from the order table alone, then
+    joined to their product lists.
     """
     orders = store.order_headers.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "order_id", "order_date", "total_amount", "status")
+    numbered = with_group_sequence(orders, ["customer_id"],
+                                   [F.col("order_date").desc_nulls_last(), F.col("order_id").asc()])
     lists = product_lists(store.order_details, store.products)
-    rows = orders.join(lists, "order_id", "left")
-    out = with_group_sequence(rows, ["customer_id"],
-                              [F.col("order_date").desc_nulls_last(), F.col("order_id").asc()])
+    out = numbered.join(lists, "order_id", "left")
     return out.select("customer_id", "order_id", "order_date", "total_amount", "status", "product_list", "position")
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -25,10 +27,11 @@ def test_global_position_matches_sort(spark):
     assert got == {r.id: i for i, r in enumerate(rows, 1)}
 
 
-def test_group_sequence_with_hot_group(spark):
+@pytest.mark.parametrize("hot_rows", [10**9, 300, 0])
+def test_group_sequence_with_hot_group(spark, hot_rows):
     df = make_rows(spark)
     got = with_group_sequence(df, ["g"], [F.col("v").asc_nulls_first(), F.col("id")], "seq",
-                              {"run": F.col("amount")})
+                              {"run": F.col("amount")}, hot_rows=hot_rows)
     w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first(), "id")
     want = df.select("id", F.row_number().over(w).alias("seq"),
                      F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
@@ -46,7 +49,8 @@ def test_empty_input(spark):
     assert with_position(df, [F.col("id")]).count() == 0
 
 
-def test_sessions_match_gap_rule_with_hot_key(spark):
+@pytest.mark.parametrize("hot_rows", [10**9, 500, 0])
+def test_sessions_match_gap_rule_with_hot_key(spark, hot_rows):
     from datetime import datetime, timedelta
 
     from kassaflow.operators.sessions import label_sessions
@@ -60,7 +64,7 @@ def test_sessions_match_gap_rule_with_hot_key(spark):
         t[key] = t.get(key, base) + timedelta(seconds=step)
         rows.append((i, key, t[key]))
     df = spark.createDataFrame(rows, "id long, k long, ts timestamp_ntz").repartition(5)
-    got = {r.id: r.session_start for r in label_sessions(df, "k", "ts", "id", 1800).collect()}
+    got = {r.id: r.session_start for r in label_sessions(df, "k", "ts", "id", 1800, hot_rows=hot_rows).collect()}
     want = {}
     for key in {k for _, k, _ in rows}:
         start, prev = None, None
