@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassaflow.operators.sequence import _PART, _tag_sorted, materialize
+from kassaflow.operators.sequence import _PART, HOT_GROUP_ROWS, _tag_sorted, materialize
 from kassaflow.operators.sessions import label_sessions
 from kassaflow.sources.requests import PARSE_PURCHASE_REQUESTS_SQL, decode_purchases, distinct_requests
 
@@ -33,24 +33,38 @@ def purchase_sessions(purchase_feed: DataFrame, gap_seconds: int = SESSION_GAP_S
         F.countDistinct("product_id").alias("products"))
 
 
-def repeated_purchase_requests(purchase_feed: DataFrame, seconds: int = REPEAT_WINDOW_SECONDS) -> DataFrame:
+def repeated_purchase_requests(purchase_feed: DataFrame, seconds: int = REPEAT_WINDOW_SECONDS,
+                               hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Requests repeating an earlier request's exact body within ``seconds``.
 
     Returns ``request_id, earlier_request_id, seconds_apart``: the smallest id among
     requests with the same non-NULL body received at most ``seconds`` earlier (equal
-    arrival times ordered by id).
-
-    Requests are range-sorted by (body, arrival, id), so a body sent very often is
-    split across tasks. Each partition also receives copies of the rows of its first
-    body that arrived in the ``seconds`` before that body's first row there (found
-    through a table with one row per partition), so a sliding window over each
-    (body, partition) slice sees every candidate without pairing requests.
+    arrival times ordered by id). A sliding window over each body's arrivals finds
+    candidates without pairing requests.
+
+    Bodies sent at most ``hot_rows`` times are windowed whole. A body sent more
+    often is range-sorted by (arrival, id) and split across tasks; each partition
+    also receives copies of the body's rows from the ``seconds`` before its first
+    row there (found through a table with one row per partition), so every window
+    still sees all its candidates.
     """
-    window_us = seconds * 1_000_000
     rows = distinct_requests(purchase_feed).where(F.col("body").isNotNull()).select(
         "request_id", "body", F.unix_micros(F.col("received_at").cast("timestamp")).alias("__us"))
+    sizes = rows.groupBy("body").agg(F.count(F.lit(1)).alias("__size"))
+    hot = materialize(sizes.where(F.col("__size") > hot_rows).select("body"), "hot_bodies")
+    any_hot = hot.limit(1).count() > 0
+    normal = rows.join(F.broadcast(hot), "body", "left_anti") if any_hot else rows
+    plain = _first_repeats(normal.withColumn("__target", F.lit(0)).withColumn("__halo", F.lit(False)), seconds)
+    if not any_hot:
+        return plain
+    split = _first_repeats(_with_halo(rows.join(F.broadcast(hot), "body", "left_semi"), seconds), seconds)
+    return plain.unionByName(split)
+
+
+def _with_halo(rows: DataFrame, seconds: int) -> DataFrame:
+    """Range-split rows by (body, arrival, id) into ``__target`` slices plus copied boundary rows."""
+    window_us = seconds * 1_000_000
     tagged = _tag_sorted(rows, [F.col("body"), F.col("__us"), F.col("request_id")])
-
     firsts = tagged.groupBy("body", _PART).agg(F.min("__us").alias("__first_us"))
     spanning = (firsts.withColumn("__prev_part", F.lag(_PART).over(Window.partitionBy("body").orderBy(_PART)))
                 .where(F.col("__prev_part").isNotNull())
@@ -59,12 +73,16 @@ def repeated_purchase_requests(purchase_feed: DataFrame, seconds: int = REPEAT_W
             .where((F.col(_PART) < F.col("__target")) & (F.col("__us") >= F.col("__first_us") - window_us))
             .select("request_id", "body", "__us", "__target", F.lit(True).alias("__halo")))
     own = tagged.select("request_id", "body", "__us", F.col(_PART).alias("__target"), F.lit(False).alias("__halo"))
-    both = own.unionByName(halo)
+    return own.unionByName(halo)
+
 
+def _first_repeats(rows: DataFrame, seconds: int) -> DataFrame:
+    """Earliest candidate per request within each (body, ``__target``) slice; halo rows only serve as candidates."""
+    window_us = seconds * 1_000_000
     by_time = Window.partitionBy("body", "__target").orderBy("__us")
     earlier = F.min(F.struct(F.col("request_id"), F.col("__us"))).over(by_time.rangeBetween(-window_us, -1))
     same_time = F.min("request_id").over(Window.partitionBy("body", "__target", "__us"))
-    flagged = both.select("request_id", "__us", "__halo", earlier.alias("__e"),
+    flagged = rows.select("request_id", "__us", "__halo", earlier.alias("__e"),
                           F.when(same_time < F.col("request_id"), same_time).alias("__s")).where(~F.col("__halo"))
     chosen_id = F.least(F.col("__e.request_id"), F.col("__s"))
     apart = (F.when(chosen_id == F.col("__s"), F.lit(0.0))

@@ -76,7 +76,8 @@ def test_sessions_match_gap_rule_with_hot_key(spark, hot_rows):
     assert got == want
 
 
-def test_repeats_with_hot_body_across_partitions(spark):
+@pytest.mark.parametrize("hot_rows", [10**9, 100])
+def test_repeats_with_hot_body_across_partitions(spark, hot_rows):
     from datetime import datetime, timedelta
 
     from kassaflow.plans.feeds import repeated_purchase_requests
@@ -92,7 +93,7 @@ def test_repeats_with_hot_body_across_partitions(spark):
         rows.append((i, t, t, body))
     feed = spark.createDataFrame(rows, REQUEST_FEED).repartition(6)
     got = {r.request_id: (r.earlier_request_id, round(r.seconds_apart, 6))
-           for r in repeated_purchase_requests(feed).collect()}
+           for r in repeated_purchase_requests(feed, hot_rows=hot_rows).collect()}
     want = {}
     for rid, recv, _, body in rows:
         cands = [(o, (recv - orecv).total_seconds()) for o, orecv, _, ob in rows
