@@ -25,8 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_TAG = "__row_tag"
-_PART = "__part"
+TAG = "__row_tag"
+PART = "__part"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row offset in its low 33 bits
 
 
@@ -53,13 +53,13 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _tag_sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    tagged = materialize(df.sort(*order).withColumn(_TAG, F.monotonically_increasing_id()), "sorted")
-    return tagged.withColumn(_PART, F.shiftright(F.col(_TAG), _LOCAL_BITS))
+def tag_sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    tagged = materialize(df.sort(*order).withColumn(TAG, F.monotonically_increasing_id()), "sorted")
+    return tagged.withColumn(PART, F.shiftright(F.col(TAG), _LOCAL_BITS))
 
 
 def _local_index() -> Column:
-    return F.col(_TAG).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    return F.col(TAG).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
@@ -68,16 +68,16 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     ``order`` must be a total order (end it with a unique key). The result comes
     back sorted by ``order``.
     """
-    tagged = _tag_sorted(df, order)
-    per_part = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__rows"))
+    tagged = tag_sorted(df, order)
+    per_part = tagged.groupBy(PART).agg(F.count(F.lit(1)).alias("__rows"))
     # One row per partition: a single-task window here is bounded by the partition count.
     offsets = per_part.select(
-        _PART,
-        F.coalesce(F.sum("__rows").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
+        PART,
+        F.coalesce(F.sum("__rows").over(Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("__offset"))
-    out = tagged.join(F.broadcast(offsets), _PART, "left")
+    out = tagged.join(F.broadcast(offsets), PART, "left")
     position = (_local_index() + F.coalesce(F.col("__offset"), F.lit(0)) + 1).cast("bigint")
-    return out.withColumn(name, position).drop(_TAG, _PART, "__offset")
+    return out.withColumn(name, position).drop(TAG, PART, "__offset")
 
 
 HOT_GROUP_ROWS = 2_000_000
@@ -136,11 +136,11 @@ def _split_group_sequence(
     earlier one.
     """
     sort_order = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    tagged = _tag_sorted(df, sort_order)
+    tagged = tag_sorted(df, sort_order)
     for out_name, value in running.items():
         tagged = tagged.withColumn(f"__v_{out_name}", value)
 
-    keys = list(group) + [_PART]
+    keys = list(group) + [PART]
     # Numbering inside one (group, partition) slice; slices never span tasks.
     local_w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = tagged.withColumn("__n", F.count(F.lit(1)).over(local_w))
@@ -150,7 +150,7 @@ def _split_group_sequence(
     slices = tagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__cnt"),
         *[F.sum(f"__v_{n}").alias(f"__sum_{n}") for n in running])
-    before = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*group).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     carry = slices.select(
         *keys,
         F.sum("__cnt").over(before).alias("__carry_n"),

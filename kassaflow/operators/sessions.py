@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassaflow.operators.sequence import _PART, _TAG, HOT_GROUP_ROWS, _tag_sorted, materialize
+from kassaflow.operators.sequence import PART, TAG, HOT_GROUP_ROWS, tag_sorted, materialize
 
 
 def label_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int, name: str = "session_start",
@@ -48,30 +48,30 @@ def _plain_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int
 
 
 def _split_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int, name: str) -> DataFrame:
-    tagged = _tag_sorted(df, [F.col(key).asc(), F.col(ts).asc(), F.col(tie).asc()])
+    tagged = tag_sorted(df, [F.col(key).asc(), F.col(ts).asc(), F.col(tie).asc()])
     us = F.unix_micros(F.col(ts).cast("timestamp"))
     tagged = tagged.withColumn("__us", us)
-    in_slice = Window.partitionBy(key, _PART).orderBy("__us", tie)
+    in_slice = Window.partitionBy(key, PART).orderBy("__us", tie)
 
-    slices = tagged.groupBy(key, _PART).agg(F.max("__us").alias("__last_us"))
-    before = Window.partitionBy(key).orderBy(_PART)
-    carry_prev = (slices.select(key, _PART, F.lag("__last_us").over(before).alias("__carry_prev"))
+    slices = tagged.groupBy(key, PART).agg(F.max("__us").alias("__last_us"))
+    before = Window.partitionBy(key).orderBy(PART)
+    carry_prev = (slices.select(key, PART, F.lag("__last_us").over(before).alias("__carry_prev"))
                   .where(F.col("__carry_prev").isNotNull()))
 
     flagged = (tagged.withColumn("__prev", F.lag("__us").over(in_slice))
-               .join(F.broadcast(carry_prev), [key, _PART], "left"))
+               .join(F.broadcast(carry_prev), [key, PART], "left"))
     prev = F.coalesce(F.col("__prev"), F.col("__carry_prev"))
     flagged = flagged.withColumn(
         "__start_us", F.when(prev.isNull() | (F.col("__us") - prev > F.lit(gap_seconds * 1_000_000)), F.col("__us")))
 
     # Latest session start seen so far inside the slice, else the latest one of earlier slices.
     open_in_slice = F.max("__start_us").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
-    slice_starts = flagged.groupBy(key, _PART).agg(F.max("__start_us").alias("__slice_start"))
+    slice_starts = flagged.groupBy(key, PART).agg(F.max("__start_us").alias("__slice_start"))
     carry_start = (slice_starts.select(
-        key, _PART, F.max("__slice_start").over(before.rowsBetween(Window.unboundedPreceding, -1)).alias("__carry_start"))
+        key, PART, F.max("__slice_start").over(before.rowsBetween(Window.unboundedPreceding, -1)).alias("__carry_start"))
         .where(F.col("__carry_start").isNotNull()))
     labelled = (flagged.withColumn("__open", open_in_slice)
-                .join(F.broadcast(carry_start), [key, _PART], "left"))
+                .join(F.broadcast(carry_start), [key, PART], "left"))
     start_us = F.coalesce(F.col("__open"), F.col("__carry_start"))
     out = labelled.withColumn(name, F.timestamp_micros(start_us).cast("timestamp_ntz"))
-    return out.drop(_TAG, _PART, "__us", "__prev", "__carry_prev", "__start_us", "__open", "__carry_start")
+    return out.drop(TAG, PART, "__us", "__prev", "__carry_prev", "__start_us", "__open", "__carry_start")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassaflow.operators.sequence import _PART, HOT_GROUP_ROWS, _tag_sorted, materialize
+from kassaflow.operators.sequence import HOT_GROUP_ROWS, PART, materialize, tag_sorted
 from kassaflow.operators.sessions import label_sessions
 from kassaflow.sources.requests import PARSE_PURCHASE_REQUESTS_SQL, decode_purchases, distinct_requests
 
@@ -64,15 +64,15 @@ def repeated_purchase_requests(purchase_feed: DataFrame, seconds: int = REPEAT_W
 def _with_halo(rows: DataFrame, seconds: int) -> DataFrame:
     """Range-split rows by (body, arrival, id) into ``__target`` slices plus copied boundary rows."""
     window_us = seconds * 1_000_000
-    tagged = _tag_sorted(rows, [F.col("body"), F.col("__us"), F.col("request_id")])
-    firsts = tagged.groupBy("body", _PART).agg(F.min("__us").alias("__first_us"))
-    spanning = (firsts.withColumn("__prev_part", F.lag(_PART).over(Window.partitionBy("body").orderBy(_PART)))
+    tagged = tag_sorted(rows, [F.col("body"), F.col("__us"), F.col("request_id")])
+    firsts = tagged.groupBy("body", PART).agg(F.min("__us").alias("__first_us"))
+    spanning = (firsts.withColumn("__prev_part", F.lag(PART).over(Window.partitionBy("body").orderBy(PART)))
                 .where(F.col("__prev_part").isNotNull())
-                .select("body", F.col(_PART).alias("__target"), "__first_us"))
+                .select("body", F.col(PART).alias("__target"), "__first_us"))
     halo = (tagged.join(F.broadcast(spanning), "body", "inner")
-            .where((F.col(_PART) < F.col("__target")) & (F.col("__us") >= F.col("__first_us") - window_us))
+            .where((F.col(PART) < F.col("__target")) & (F.col("__us") >= F.col("__first_us") - window_us))
             .select("request_id", "body", "__us", "__target", F.lit(True).alias("__halo")))
-    own = tagged.select("request_id", "body", "__us", F.col(_PART).alias("__target"), F.lit(False).alias("__halo"))
+    own = tagged.select("request_id", "body", "__us", F.col(PART).alias("__target"), F.lit(False).alias("__halo"))
     return own.unionByName(halo)
 
 
