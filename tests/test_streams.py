@@ -107,3 +107,45 @@ def test_late_requests_job(spark, folder):
     late = jobs.late_purchase_requests(spark, folder)
     assert late.count() == late.select("request_id").distinct().count()
     assert late.where(F.col("delay_seconds") <= 3600).count() == 0
+
+
+def _run_in_two_parts(spark, scratch, feed_src, parts, start, label):
+    """Run a stream over the first half of a split feed, then restart it over the whole feed."""
+    feed = os.path.join(scratch, f"{label}-feed")
+    paths = split_feed(feed_src, feed, parts)
+    later = os.path.join(scratch, f"{label}-later")
+    os.makedirs(later)
+    # The second half arrives after the first run: keep it outside the feed folder until then.
+    for p in paths[parts // 2:]:
+        os.rename(p, os.path.join(later, os.path.basename(p)))
+    out, ckpt = os.path.join(scratch, f"{label}-out"), os.path.join(scratch, f"{label}-ckpt")
+    start(spark, feed, ckpt, out, files_per_batch=1).awaitTermination()
+    for p in paths[parts // 2:]:
+        os.rename(os.path.join(later, os.path.basename(p)), p)
+    start(spark, feed, ckpt, out, files_per_batch=1).awaitTermination()
+    return out
+
+
+def _run_whole(spark, scratch, feed_src, parts, start, label):
+    feed = os.path.join(scratch, f"{label}-feed")
+    split_feed(feed_src, feed, parts)
+    out = os.path.join(scratch, f"{label}-out")
+    start(spark, feed, os.path.join(scratch, f"{label}-ckpt"), out, files_per_batch=1).awaitTermination()
+    return out
+
+
+def test_window_counts_resume_after_restart(spark, folder, scratch):
+    src = os.path.join(folder, "purchase_requests.parquet")
+    interrupted = _run_in_two_parts(spark, scratch, src, 4, start_purchase_window_counts, "a")
+    whole = _run_whole(spark, scratch, src, 4, start_purchase_window_counts, "b")
+    assert rows(latest_window_counts(BatchLedger(spark, interrupted))) == rows(latest_window_counts(BatchLedger(spark, whole)))
+
+
+def test_late_quarantine_resumes_after_restart(spark, folder, scratch):
+    from kassaflow.streaming.monitors import start_late_request_quarantine
+
+    src = os.path.join(folder, "purchase_requests.parquet")
+    interrupted = _run_in_two_parts(spark, scratch, src, 4, start_late_request_quarantine, "a")
+    got = BatchLedger(spark, interrupted).read("quarantine")
+    assert rows(got) == rows(jobs.late_purchase_requests(spark, folder))
+    assert got.count() == got.select("request_id").distinct().count()
