@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from kassaflow.plans.orders import name_line_counts
 
-# Relative standard deviations of the HyperLogLog++ sketches. Each is a quarter of
-# the error the figure tolerates (5% per product, 2% per day), so estimates stay
-# inside the tolerance with a four-sigma margin.
-BUYERS_PER_PRODUCT_RSD = 0.0125
+# Relative standard deviations asked of the HyperLogLog++ sketches. Spark rounds
+# them to 2^14 and 2^16 registers (true deviations of about 0.8% and 0.4%), leaving
+# a margin of about six and five standard deviations against the error each figure
+# tolerates (5% per product, 2% per day), even across 20,000 products or 730 days.
+BUYERS_PER_PRODUCT_RSD = 0.01
 DAILY_BUYERS_RSD = 0.005
 # Greenwald-Khanna accuracy: relative rank error 1/accuracy, well inside 1% of n.
 QUANTILE_ACCURACY = 10_000
