@@ -21,6 +21,9 @@ from kassaflow.plans import analytics, approx, feeds, identity, intake, listings
 from kassaflow.sources import requests as rq
 from kassaflow.sources.sinks import export_json_lines, fresh_folder, read_json_lines, write_parquet
 from kassaflow.sources.store import FEEDS, STORE_TABLES, Store, load, load_store, table_path
+from kassaflow.streaming.intake import start_checkout_stream, start_signup_stream
+from kassaflow.streaming.ledger import BatchLedger
+from kassaflow.streaming.monitors import latest_window_counts, start_late_request_quarantine, start_purchase_window_counts
 
 DEFAULT_CUSTOMER_IDS = (1, 2, 3, 999999999999)
 
@@ -407,8 +410,6 @@ def _run_stream(query) -> None:
 def checkout_stream(spark: SparkSession, source: str, output: str | None = None,
                     checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Run the streaming checkout over the purchase feed until it is drained; returns receipts."""
-    from kassaflow.streaming.intake import start_checkout_stream
-    from kassaflow.streaming.ledger import BatchLedger
     out = _out(spark, output, "checkout_stream")
     ckpt = checkpoint or f"{out}/_checkpoint"
     _run_stream(start_checkout_stream(spark, table_path(source, "purchase_requests"), _store(spark, source),
@@ -420,8 +421,6 @@ def checkout_stream(spark: SparkSession, source: str, output: str | None = None,
 def signup_stream(spark: SparkSession, source: str, output: str | None = None,
                   checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Run the streaming sign-up over the sign-up feed until it is drained; returns outcomes."""
-    from kassaflow.streaming.intake import start_signup_stream
-    from kassaflow.streaming.ledger import BatchLedger
     out = _out(spark, output, "signup_stream")
     ckpt = checkpoint or f"{out}/_checkpoint"
     _run_stream(start_signup_stream(spark, table_path(source, "signup_requests"), load(spark, source, "customers"),
@@ -433,8 +432,6 @@ def signup_stream(spark: SparkSession, source: str, output: str | None = None,
 def purchase_window_counts_stream(spark: SparkSession, source: str, output: str | None = None,
                                   checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Run the ten-minute purchase monitor over the feed; returns the final count per window."""
-    from kassaflow.streaming.ledger import BatchLedger
-    from kassaflow.streaming.monitors import latest_window_counts, start_purchase_window_counts
     out = _out(spark, output, "purchase_window_counts")
     ckpt = checkpoint or f"{out}/_checkpoint"
     _run_stream(start_purchase_window_counts(spark, table_path(source, "purchase_requests"), ckpt, out, files_per_batch))
@@ -446,8 +443,6 @@ def purchase_window_counts_stream(spark: SparkSession, source: str, output: str
 def late_purchase_requests(spark: SparkSession, source: str, output: str | None = None,
                            checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Run the late-request quarantine over the purchase feed; returns the quarantined requests."""
-    from kassaflow.streaming.ledger import BatchLedger
-    from kassaflow.streaming.monitors import start_late_request_quarantine
     out = _out(spark, output, "late_purchase_requests")
     ckpt = checkpoint or f"{out}/_checkpoint"
     _run_stream(start_late_request_quarantine(spark, table_path(source, "purchase_requests"), ckpt, out, files_per_batch))

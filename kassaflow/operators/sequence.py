@@ -2,8 +2,8 @@
 
 ``row_number().over(Window.orderBy(...))`` moves every row to one task, and
 ``Window.partitionBy(key)`` puts a hot key (a corporate account holding a large
-share of all orders) into one task. Both fail at scale. The operators here work
-like ``zipWithIndex`` on DataFrames:
+share of all orders) into one task. Both fail at scale. Global positions, and the
+groups too large for one task, are numbered like ``zipWithIndex`` on DataFrames:
 
 1. A global sort range-partitions the rows. The sort key always ends in a unique
    column, so range boundaries can fall inside a hot group and split it.
@@ -15,6 +15,9 @@ like ``zipWithIndex`` on DataFrames:
    numbering the carry-over of the group that continues from earlier partitions)
    is built from the tags. Its size is bounded by the partition count, so it is
    broadcast.
+
+Groups of ordinary size are numbered by a plain window over their group, which
+costs one shuffle; only groups above ``HOT_GROUP_ROWS`` take the split path.
 """
 
 from __future__ import annotations
@@ -54,6 +57,7 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
 
 
 def tag_sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` range-sorted by ``order`` and written out, with ``TAG`` (partition and offset) and ``PART``."""
     tagged = materialize(df.sort(*order).withColumn(TAG, F.monotonically_increasing_id()), "sorted")
     return tagged.withColumn(PART, F.shiftright(F.col(TAG), _LOCAL_BITS))
 
@@ -65,8 +69,8 @@ def _local_index() -> Column:
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name``: the 1-based place of each row in ``order``.
 
-    ``order`` must be a total order (end it with a unique key). The result comes
-    back sorted by ``order``.
+    ``order`` must be a total order (end it with a unique key). Row order of the
+    result is not meaningful; ``name`` carries the order.
     """
     tagged = tag_sorted(df, order)
     per_part = tagged.groupBy(PART).agg(F.count(F.lit(1)).alias("__rows"))
@@ -162,7 +166,9 @@ def _split_group_sequence(
     for out_name in running:
         total = F.coalesce(F.col(f"__s_{out_name}"), F.lit(0)) + F.coalesce(F.col(f"__carry_{out_name}"), F.lit(0))
         out = out.withColumn(out_name, total)
-    helper = [c for c in out.columns if c.startswith("__")]
+    helper = [TAG, PART, "__n", "__carry_n"]
+    for n in running:
+        helper += [f"__v_{n}", f"__s_{n}", f"__carry_{n}"]
     return out.drop(*helper)
 
 
