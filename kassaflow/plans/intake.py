@@ -29,7 +29,7 @@ def _largest(df: DataFrame, key: str):
 def _with_new_ids(decoded: DataFrame, key: str, base) -> DataFrame:
     """Accepted rows numbered after ``base`` by request id; rejected rows get a NULL ``key``.
 
-    The decoded requests are checkpointed first: they feed several outputs
+    The decoded requests are written out first: they feed several outputs
     (outcomes, rejections, appended rows) and are decoded only once.
     """
     decoded = materialize(decoded, "requests")
@@ -91,7 +91,8 @@ def delete_products(products: DataFrame, order_details: DataFrame, delete_feed:
                 .when(F.col("__known").isNull(), F.lit("not_found"))
                 .when(F.col("__used").isNotNull(), F.lit("in_use"))
                 .otherwise(F.lit("deleted")))
-    outcomes = judged.select("request_id", "product_id", outcome.alias("outcome"))
+    # One small row per request, used twice: written once so the line table is read once.
+    outcomes = materialize(judged.select("request_id", "product_id", outcome.alias("outcome")), "outcomes")
     deleted = outcomes.where(F.col("outcome") == "deleted").select("product_id").distinct()
     table = products.join(deleted, "product_id", "left_anti")
     return IntakeResult(outcomes, table, outcomes.where(F.col("outcome") == "bad_id"))
