@@ -64,14 +64,16 @@ def customer_lifetime_value(customers: DataFrame, order_headers: DataFrame) -> D
 def customer_cohort_retention(customers: DataFrame, order_headers: DataFrame) -> DataFrame:
     """``cohort_month, months_since, cohort_size, active_customers`` for monthly sign-up cohorts.
 
-    Orders are first reduced to distinct (customer, month) pairs, then joined to the
-    customers' cohorts; both sides are grouped before the join.
+    Orders are reduced to each customer's set of active months (bounded by the time
+    span) with one shuffle by customer, which the join to the customers' cohorts
+    reuses; the corporate account contributes one row, not its orders.
     """
     cohorts = customers.where(F.col("created_at").isNotNull()).select(
         "customer_id", F.trunc("created_at", "month").alias("cohort_month"))
-    active = (order_headers.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
-              .select("customer_id", F.trunc("order_date", "month").alias("order_month")).distinct())
-    joined = active.join(cohorts, "customer_id", "inner")
+    months = (order_headers.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+              .groupBy("customer_id").agg(F.collect_set(F.trunc("order_date", "month")).alias("__months")))
+    joined = months.join(cohorts, "customer_id", "inner").select(
+        "cohort_month", F.explode("__months").alias("order_month"))
     months_since = (F.year("order_month") - F.year("cohort_month")) * 12 + F.month("order_month") - F.month("cohort_month")
     counts = joined.groupBy("cohort_month", months_since.cast("int").alias("months_since")).agg(
         F.count(F.lit(1)).alias("active_customers"))
@@ -83,17 +85,21 @@ def customer_cohort_retention(customers: DataFrame, order_headers: DataFrame) ->
 def basket_pairs(order_details: DataFrame, products: DataFrame, min_orders: int = 2) -> DataFrame:
     """Pairs of distinct product names bought in the same order: ``name_a, name_b, orders``.
 
-    Lines are first reduced to each order's set of distinct names, so repeated lines
-    and a hot product collapse before pairing; an order's pairs are bounded by the
-    number of distinct names in the catalogue, not by its line count.
+    Each order's lines are reduced to its sorted set of distinct names with one
+    shuffle by order, so repeated lines and a hot product collapse first and an
+    order's work is bounded by the catalogue, not by its line count. Pairs are then
+    generated inside each order's row by array functions, with no self-join.
     """
     names = products.select("product_id", "name").where(F.col("name").isNotNull())
     baskets = (order_details.select("order_id", "product_id").join(names, "product_id", "inner")
-               .select("order_id", "name").distinct())
-    a = baskets.select("order_id", F.col("name").alias("name_a"))
-    b = baskets.select("order_id", F.col("name").alias("name_b"))
-    pairs = a.join(b, "order_id", "inner").where(F.col("name_a") < F.col("name_b"))
-    return (pairs.groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("orders"))
+               .groupBy("order_id").agg(F.array_sort(F.collect_set("name")).alias("__names")))
+    n = F.size("__names")
+    pairs = F.flatten(F.transform(
+        "__names",
+        lambda a, i: F.transform(F.slice("__names", i + 2, F.greatest(n - i - 1, F.lit(0))),
+                                 lambda b: F.struct(a.alias("name_a"), b.alias("name_b")))))
+    exploded = baskets.select(F.explode(pairs).alias("__p")).select("__p.name_a", "__p.name_b")
+    return (exploded.groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("orders"))
             .where(F.col("orders") >= min_orders))
 
 
