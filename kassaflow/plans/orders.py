@@ -41,22 +41,39 @@ def top_product(order_details: DataFrame, products: DataFrame) -> DataFrame:
             .limit(1))
 
 
+def store_figures(store: Store) -> DataFrame:
+    """One row: ``clients_count, orders_count, total_revenue, new_count, paid_count`` from one read of each table.
+
+    Orders are aggregated per customer id (count, revenue, 'New' and 'Paid'
+    counts) and customers are counted per id; a full outer join of the two small
+    tables lines them up. Totals take every order, whatever its customer; status
+    counts only those of known customers.
+    """
+    per_customer = store.order_headers.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.sum("total_amount").alias("__revenue"),
+        F.count_if(F.col("status") == "New").alias("__new"),
+        F.count_if(F.col("status") == "Paid").alias("__paid"))
+    people = store.customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("__people"))
+    lined = per_customer.join(people, "customer_id", "full_outer")
+    known = F.col("__people").isNotNull()
+    return lined.agg(
+        F.coalesce(F.sum("__people"), F.lit(0)).cast("bigint").alias("clients_count"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("orders_count"),
+        F.sum("__revenue").cast(MONEY_SUM).alias("total_revenue"),
+        F.coalesce(F.sum(F.when(known, F.col("__new"))), F.lit(0)).cast("bigint").alias("new_count"),
+        F.coalesce(F.sum(F.when(known, F.col("__paid"))), F.lit(0)).cast("bigint").alias("paid_count"))
+
+
 def dashboard_stats(store: Store) -> DataFrame:
     """One row: ``clients_count, orders_count, total_revenue, top_product``.
 
     Revenue sums the stored totals of every order, unpaid and orphan ones
-    included. Each figure is a global aggregate; only one row reaches the driver.
+    included. Only one row reaches the driver.
     """
-    orders = store.order_headers.agg(
-        F.count(F.lit(1)).alias("orders_count"),
-        F.sum("total_amount").cast(MONEY_SUM).alias("total_revenue"))
     top = top_product(store.order_details, store.products).select("name")
-    clients = store.customers.agg(F.count(F.lit(1)).alias("clients_count"))
-    return clients.select(
-        "clients_count",
-        orders.select("orders_count").scalar().alias("orders_count"),
-        orders.select("total_revenue").scalar().alias("total_revenue"),
-        top.scalar().alias("top_product"))
+    return store_figures(store).select(
+        "clients_count", "orders_count", "total_revenue", top.scalar().alias("top_product"))
 
 
 def order_summary_rows(store: Store) -> DataFrame:
@@ -111,13 +128,11 @@ def order_status_counts(order_headers: DataFrame, customers: DataFrame) -> DataF
 
 
 def dashboard_refresh(store: Store) -> DataFrame:
-    """All six dashboard figures from one read of the tables."""
-    stats = dashboard_stats(store)
-    counts = order_status_counts(store.order_headers, store.customers)
-    return stats.select(
-        "*",
-        counts.select("new_count").scalar().alias("new_count"),
-        counts.select("paid_count").scalar().alias("paid_count"))
+    """All six dashboard figures from one read of each table (see ``store_figures``)."""
+    top = top_product(store.order_details, store.products).select("name")
+    return store_figures(store).select(
+        "clients_count", "orders_count", "total_revenue", top.scalar().alias("top_product"),
+        "new_count", "paid_count")
 
 
 def latest_order_per_customer(order_headers: DataFrame) -> DataFrame:
