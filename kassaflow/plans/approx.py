@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassaflow.operators.sequence import materialize
 from kassaflow.plans.orders import name_line_counts
 
 # Relative standard deviations asked of the HyperLogLog++ sketches. Spark rounds
@@ -61,8 +62,9 @@ def heavy_hitter_products(order_details: DataFrame, products: DataFrame, share:
     counts therefore have no error at all.
     """
     counts = name_line_counts(order_details, products)
-    total = counts.agg(F.sum("line_count")).scalar()
-    return counts.where(F.col("line_count") > total * F.lit(share)).select(
+    # One row per name (bounded by the catalogue), so a whole-table window is cheap.
+    with_total = counts.withColumn("__total", F.sum("line_count").over(Window.partitionBy()))
+    return with_total.where(F.col("line_count") > F.col("__total") * F.lit(share)).select(
         "name", F.col("line_count").alias("approx_lines"))
 
 
@@ -81,38 +83,52 @@ def sample_orders_by_status(order_headers: DataFrame, fraction: float = 0.01, se
 def lower_medians(values: DataFrame, group: str, value: str, margin: float = 0.01) -> DataFrame:
     """Exact lower median (the ceil(n/2)-th smallest ``value``) per ``group``: ``group, n, median``.
 
-    A percentile sketch first brackets the median of each group between two of its
-    values, with a margin (1% of the group's rows) far beyond the sketch's rank
-    error. Only rows inside the bracket are then counted per distinct value, and
-    the median is found from the exact count of rows below the bracket. A group
-    whose bracket misses the median (never expected) falls back to counting all
-    its distinct values. Either way, distinct values, not rows, meet in one task,
-    and only about 2% of a group's rows take part in the exact step.
+    1. A percentile sketch brackets the median of each group between two of its
+       values, with a margin (1% of the group's rows) far beyond the sketch's rank
+       error.
+    2. One pass counts, per group, the rows below the bracket and the rows of each
+       distinct value inside it. This small table is written once.
+    3. The median is the first value inside the bracket whose cumulative count,
+       added to the rows below, reaches ceil(n/2).
+
+    A group whose bracket misses the median (never expected) is recounted over all
+    its distinct values; that extra pass is only built when such a group exists.
+    Groups must be few (calendar months here), since their table is broadcast.
     """
+    lo_q, hi_q = min(max(0.5 - margin, 0.0), 1.0), min(max(0.5 + margin, 0.0), 1.0)
     stats = values.groupBy(group).agg(
         F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx(value, [min(max(0.5 - margin, 0.0), 1.0), min(max(0.5 + margin, 0.0), 1.0)],
-                            QUANTILE_ACCURACY).alias("__b"))
-    stats = stats.select(group, "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"),
-                         F.ceil(F.col("__n") / 2).alias("__rank"))
-    # One row per group (a calendar month here): small and bounded by the time span.
+        F.percentile_approx(value, [lo_q, hi_q], QUANTILE_ACCURACY).alias("__b"))
+    stats = materialize(stats.select(group, "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"),
+                                     F.ceil(F.col("__n") / 2).alias("__rank")), "bracket")
+
     tagged = values.join(F.broadcast(stats), group)
-    below = tagged.groupBy(group).agg(F.count_if(F.col(value) < F.col("__lo")).alias("__below"),
-                                      F.count_if(F.col(value) <= F.col("__hi")).alias("__upto"))
+    inside = (F.col(value) >= F.col("__lo")) & (F.col(value) <= F.col("__hi"))
+    side = F.when(F.col(value) < F.col("__lo"), F.lit("below")).when(inside, F.lit("in")).otherwise(F.lit("above"))
+    summary = materialize(
+        tagged.groupBy(group, side.alias("__side"), F.when(inside, F.col(value)).alias(value))
+        .agg(F.count(F.lit(1)).alias("__c")), "bracket_counts")
+
+    below = summary.groupBy(group).agg(
+        F.coalesce(F.sum(F.when(F.col("__side") == "below", F.col("__c"))), F.lit(0)).alias("__below"),
+        F.coalesce(F.sum(F.when(F.col("__side") != "above", F.col("__c"))), F.lit(0)).alias("__upto"))
     checked = stats.join(below, group).select(
         group, "__rank", "__below",
         ((F.col("__below") < F.col("__rank")) & (F.col("__rank") <= F.col("__upto"))).alias("__ok"))
 
-    in_bracket = tagged.join(F.broadcast(checked.where("__ok").select(group, "__below")), group).where(
-        (F.col(value) >= F.col("__lo")) & (F.col(value) <= F.col("__hi"))).select(group, value, "__below")
-    fallback = values.join(F.broadcast(checked.where(~F.col("__ok")).select(group)), group).select(
-        group, value, F.lit(0).cast("bigint").alias("__below"))
-    candidates = in_bracket.unionByName(fallback)
+    candidates = (summary.where(F.col("__side") == "in")
+                  .join(checked.where("__ok").select(group, "__below"), group)
+                  .select(group, value, "__below", "__c"))
+    missed = checked.where(~F.col("__ok")).select(group)
+    if missed.limit(1).count() > 0:
+        recount = (values.join(F.broadcast(missed), group, "left_semi")
+                   .groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
+                   .withColumn("__below", F.lit(0).cast("bigint")))
+        candidates = candidates.unionByName(recount)
 
-    counts = candidates.groupBy(group, value, "__below").agg(F.count(F.lit(1)).alias("__c"))
     w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("__cum", F.sum("__c").over(w) + F.col("__below"))
-    medians = (cum.join(F.broadcast(stats.select(group, "__rank", "__n")), group)
+    cum = candidates.withColumn("__cum", F.sum("__c").over(w) + F.col("__below"))
+    medians = (cum.join(stats.select(group, "__rank", "__n"), group)
                .where(F.col("__cum") >= F.col("__rank"))
                .groupBy(group, "__n").agg(F.min(value).alias("median")))
     return medians.select(group, F.col("__n").alias("n"), "median")
