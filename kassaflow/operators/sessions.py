@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassaflow.functions.time import from_wall_micros, wall_micros
 from kassaflow.operators.sequence import PART, TAG, HOT_GROUP_ROWS, tag_sorted, materialize
 
 
@@ -37,19 +38,19 @@ def label_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int,
 
 
 def _plain_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int, name: str) -> DataFrame:
-    us = F.unix_micros(F.col(ts).cast("timestamp"))
+    us = wall_micros(ts)
     w = Window.partitionBy(key).orderBy("__us", tie)
     flagged = df.withColumn("__us", us).withColumn("__prev", F.lag("__us").over(w))
     start = F.when(F.col("__prev").isNull() | (F.col("__us") - F.col("__prev") > F.lit(gap_seconds * 1_000_000)),
                    F.col("__us"))
     opened = F.max("__start_us").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    out = flagged.withColumn("__start_us", start).withColumn(name, F.timestamp_micros(opened).cast("timestamp_ntz"))
+    out = flagged.withColumn("__start_us", start).withColumn(name, from_wall_micros(opened))
     return out.drop("__us", "__prev", "__start_us")
 
 
 def _split_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int, name: str) -> DataFrame:
     tagged = tag_sorted(df, [F.col(key).asc(), F.col(ts).asc(), F.col(tie).asc()])
-    us = F.unix_micros(F.col(ts).cast("timestamp"))
+    us = wall_micros(ts)
     tagged = tagged.withColumn("__us", us)
     in_slice = Window.partitionBy(key, PART).orderBy("__us", tie)
 
@@ -73,5 +74,5 @@ def _split_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int
     labelled = (flagged.withColumn("__open", open_in_slice)
                 .join(F.broadcast(carry_start), [key, PART], "left"))
     start_us = F.coalesce(F.col("__open"), F.col("__carry_start"))
-    out = labelled.withColumn(name, F.timestamp_micros(start_us).cast("timestamp_ntz"))
+    out = labelled.withColumn(name, from_wall_micros(start_us))
     return out.drop(TAG, PART, "__us", "__prev", "__carry_prev", "__start_us", "__open", "__carry_start")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassaflow.functions.time import wall_micros
 from kassaflow.operators.sequence import HOT_GROUP_ROWS, PART, materialize, tag_sorted
 from kassaflow.operators.sessions import label_sessions
 from kassaflow.sources.requests import PARSE_PURCHASE_REQUESTS_SQL, decode_purchases, distinct_requests
@@ -49,7 +50,7 @@ def repeated_purchase_requests(purchase_feed: DataFrame, seconds: int = REPEAT_W
     still sees all its candidates.
     """
     rows = distinct_requests(purchase_feed).where(F.col("body").isNotNull()).select(
-        "request_id", "body", F.unix_micros(F.col("received_at").cast("timestamp")).alias("__us"))
+        "request_id", "body", wall_micros("received_at").alias("__us"))
     sizes = rows.groupBy("body").agg(F.count(F.lit(1)).alias("__size"))
     hot = materialize(sizes.where(F.col("__size") > hot_rows).select("body"), "hot_bodies")
     any_hot = hot.limit(1).count() > 0

@@ -18,6 +18,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassaflow.functions.time import days_between
 from kassaflow.operators.sequence import assign_ids, materialize
 
 SEGMENTS = 4
@@ -25,7 +26,7 @@ SEED = 7
 
 
 def _days(later, earlier):
-    return (F.unix_seconds(later.cast("timestamp")) - F.unix_seconds(earlier.cast("timestamp"))) / F.lit(86400.0)
+    return days_between(earlier, later)
 
 
 def rfm_features(customers: DataFrame, order_headers: DataFrame, as_of=None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kassaflow.functions.time import as_event_time, event_time_to_wall, micros_between
 from kassaflow.sources import requests as rq
 from kassaflow.streaming.intake import read_feed_stream
 from kassaflow.streaming.ledger import BatchLedger
@@ -24,13 +25,13 @@ def windowed_purchase_counts(feed: DataFrame, window: str = WINDOW, lateness: st
     """
     decoded = rq.decode_purchases_rows(feed)
     timed = (decoded.where(F.col("requested_at").isNotNull())
-             .withColumn("__t", F.col("requested_at").cast("timestamp"))
+             .withColumn("__t", as_event_time("requested_at"))
              .withWatermark("__t", lateness)
              .dropDuplicatesWithinWatermark(["request_id"]))
     grouped = timed.groupBy(F.window("__t", window).alias("__w")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("price").cast("decimal(38,2)").alias("amount"))
-    return grouped.select(F.col("__w.start").cast("timestamp_ntz").alias("window_start"), "requests", "amount")
+    return grouped.select(event_time_to_wall(F.col("__w.start")).alias("window_start"), "requests", "amount")
 
 
 def start_purchase_window_counts(spark: SparkSession, feed_path: str, checkpoint: str, output: str,
@@ -60,9 +61,7 @@ def latest_window_counts(ledger: BatchLedger) -> DataFrame | None:
 
 def late_requests(feed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Requests received more than ``late_after_seconds`` after the page sent them."""
-    received = F.unix_micros(F.col("received_at").cast("timestamp"))
-    requested = F.unix_micros(F.col("requested_at").cast("timestamp"))
-    delay_us = received - requested
+    delay_us = micros_between("requested_at", "received_at")
     return feed.where(F.col("requested_at").isNotNull() & (delay_us > late_after_seconds * 1_000_000)).select(
         "request_id", "requested_at", "received_at",
         F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"))
