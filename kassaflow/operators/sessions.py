@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassaflow.functions.time import from_wall_micros, wall_micros
-from kassaflow.operators.sequence import PART, TAG, HOT_GROUP_ROWS, tag_sorted, materialize
+from kassaflow.operators.sequence import HOT_GROUP_ROWS, PART, TAG, materialize, tag_sorted
 
 
 def label_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int, name: str = "session_start",
