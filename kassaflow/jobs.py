@@ -39,193 +39,237 @@ def _out(spark: SparkSession, output: str | None, label: str) -> str:
 # ---------------------------------------------------------------- listings and orders
 
 def customers_newest_first(spark: SparkSession, source: str) -> DataFrame:
+    """Every customer with all columns and its place, newest registration first."""
     return listings.customers_newest_first(load(spark, source, "customers"))
 
 
 def customer_directory(spark: SparkSession, source: str) -> DataFrame:
+    """Customer ids and names with their place in last-name order, for pickers."""
     return listings.customer_directory(load(spark, source, "customers"))
 
 
 def customer_info(spark: SparkSession, source: str, ids=DEFAULT_CUSTOMER_IDS) -> DataFrame:
+    """All columns of the customers with the given ids."""
     return listings.customer_info(load(spark, source, "customers"), ids)
 
 
 def products_by_price(spark: SparkSession, source: str) -> DataFrame:
+    """Every product with all columns and its place, cheapest first."""
     return listings.products_by_price(load(spark, source, "products"))
 
 
 def top_product(spark: SparkSession, source: str) -> DataFrame:
+    """The product name on the most order lines, with its line count."""
     s = _store(spark, source)
     return orders.top_product(s.order_details, s.products)
 
 
 def top_products_k(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """The k product names on the most order lines, ranked."""
     s = _store(spark, source)
     return orders.top_products_k(s.order_details, s.products, k)
 
 
 def dashboard_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Customer count, order count, stored revenue and best-selling name in one row."""
     return orders.dashboard_stats(_store(spark, source))
 
 
 def dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """The dashboard figures plus New and Paid order counts, in one row."""
     return orders.dashboard_refresh(_store(spark, source))
 
 
 def order_summary(spark: SparkSession, source: str) -> DataFrame:
+    """The admin order list: orders of known customers with names, product list and place."""
     return orders.order_summary(_store(spark, source))
 
 
 def customer_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Every customer's purchase history with product lists, numbered newest first."""
     return orders.customer_orders(_store(spark, source))
 
 
 def order_status_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Counts of orders of known customers with status exactly New and exactly Paid."""
     s = _store(spark, source)
     return orders.order_status_counts(s.order_headers, s.customers)
 
 
 def latest_order_per_customer(spark: SparkSession, source: str) -> DataFrame:
+    """Each customer's most recent order."""
     return orders.latest_order_per_customer(load(spark, source, "order_headers"))
 
 
 def running_spend_per_customer(spark: SparkSession, source: str) -> DataFrame:
+    """Each order's number within its customer's history and the running stored spend."""
     return orders.running_spend_per_customer(load(spark, source, "order_headers"))
 
 
 # ---------------------------------------------------------------- display text and search
 
 def customer_labels(spark: SparkSession, source: str) -> DataFrame:
+    """Picker labels: last name then first name."""
     return reports.customer_labels(load(spark, source, "customers"))
 
 
 def customer_profiles(spark: SparkSession, source: str) -> DataFrame:
+    """Profile headers: display name, email and initial."""
     return reports.customer_profiles(load(spark, source, "customers"))
 
 
 def customer_report(spark: SparkSession, source: str) -> DataFrame:
+    """The contact list as display text."""
     return reports.customer_report(load(spark, source, "customers"))
 
 
 def order_report(spark: SparkSession, source: str) -> DataFrame:
+    """The admin order list as display text."""
     return reports.order_report(_store(spark, source))
 
 
 def order_history_report(spark: SparkSession, source: str) -> DataFrame:
+    """Every purchase history as display text."""
     return reports.order_history_report(_store(spark, source))
 
 
 def stock_report(spark: SparkSession, source: str) -> DataFrame:
+    """The stock list as display text."""
     return reports.stock_report(load(spark, source, "products"))
 
 
 def catalog_availability(spark: SparkSession, source: str) -> DataFrame:
+    """The shop catalogue as display text with an in-stock label."""
     return reports.catalog_availability(load(spark, source, "products"))
 
 
 def dashboard_report(spark: SparkSession, source: str) -> DataFrame:
+    """The dashboard figures as display text with their fallbacks."""
     return reports.dashboard_report(_store(spark, source))
 
 
 def search_customer_report(spark: SparkSession, source: str, term: str = "ЕВА") -> DataFrame:
+    """Contact-list rows whose text contains the search term, ignoring case."""
     return reports.search_customer_report(load(spark, source, "customers"), term)
 
 
 def search_order_report(spark: SparkSession, source: str, term: str = "kestral") -> DataFrame:
+    """Order-list rows whose text contains the search term, ignoring case."""
     return reports.search_order_report(_store(spark, source), term)
 
 
 def search_stock_report(spark: SparkSession, source: str, term: str = "%") -> DataFrame:
+    """Stock-list rows whose text contains the search term, ignoring case."""
     return reports.search_stock_report(load(spark, source, "products"), term)
 
 
 def search_catalog(spark: SparkSession, source: str, term: str = "в наличии") -> DataFrame:
+    """Catalogue rows whose text contains the search term, ignoring case."""
     return reports.search_catalog(load(spark, source, "products"), term)
 
 
 # ---------------------------------------------------------------- analytics
 
 def revenue_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, stored revenue and paid orders per calendar month."""
     return analytics.revenue_by_month(load(spark, source, "order_headers"))
 
 
 def daily_status_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Orders per day and stored status spelling."""
     return analytics.daily_status_counts(load(spark, source, "order_headers"))
 
 
 def product_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Lines, units, line revenue and distinct orders per product id."""
     s = _store(spark, source)
     return analytics.product_sales(s.order_details, s.products)
 
 
 def customer_lifetime_value(spark: SparkSession, source: str) -> DataFrame:
+    """Order count, stored spend and first and last order per customer."""
     s = _store(spark, source)
     return analytics.customer_lifetime_value(s.customers, s.order_headers)
 
 
 def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly sign-up cohorts and their active customers in each later month."""
     s = _store(spark, source)
     return analytics.customer_cohort_retention(s.customers, s.order_headers)
 
 
 def basket_pairs(spark: SparkSession, source: str, min_orders: int = 2) -> DataFrame:
+    """Pairs of product names bought in the same order, with their order counts."""
     s = _store(spark, source)
     return analytics.basket_pairs(s.order_details, s.products, min_orders)
 
 
 def approx_buyers_per_product(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated distinct buyers per product."""
     s = _store(spark, source)
     return approx.approx_buyers_per_product(s.order_details, s.order_headers)
 
 
 def approx_daily_buyers(spark: SparkSession, source: str) -> DataFrame:
+    """Orders and estimated distinct buyers per day."""
     return approx.approx_daily_buyers(load(spark, source, "order_headers"))
 
 
 def order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order totals per month."""
     return approx.order_value_quantiles(load(spark, source, "order_headers"))
 
 
 def heavy_hitter_products(spark: SparkSession, source: str, share: float = 0.01) -> DataFrame:
+    """Product names carrying more than a share of all counted order lines."""
     s = _store(spark, source)
     return approx.heavy_hitter_products(s.order_details, s.products, share)
 
 
 def sample_orders_by_status(spark: SparkSession, source: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """A reproducible sample keeping each order with a fixed probability."""
     return approx.sample_orders_by_status(load(spark, source, "order_headers"), fraction, seed)
 
 
 def order_total_outliers(spark: SparkSession, source: str) -> DataFrame:
+    """Orders whose total is far above their month's median order."""
     return approx.order_total_outliers(load(spark, source, "order_headers"))
 
 
 def purchase_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """Each customer's purchase requests grouped into sessions split at long gaps."""
     return feeds.purchase_sessions(load(spark, source, "purchase_requests"))
 
 
 def repeated_purchase_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Purchase requests repeating an earlier body within seconds."""
     return feeds.repeated_purchase_requests(load(spark, source, "purchase_requests"))
 
 
 def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of customers linked by a shared email or phone."""
     return identity.customer_identity_clusters(load(spark, source, "customers"))
 
 
 def fuzzy_customer_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of customers that are probably one person despite typos and transliteration."""
     return identity.fuzzy_customer_matches(load(spark, source, "customers"))
 
 
 def customer_segments(spark: SparkSession, source: str) -> DataFrame:
+    """Customers clustered into spending segments by recency, frequency and spend."""
     s = _store(spark, source)
     return models.customer_segments(s.customers, s.order_headers)
 
 
 def product_recommendations(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """Top products each buyer has not bought yet, from collaborative filtering."""
     s = _store(spark, source)
     return models.product_recommendations(s.order_headers, s.order_details, s.products, k)
 
 
 def repeat_purchase_model(spark: SparkSession, source: str) -> DataFrame:
+    """Each customer's chance of ordering again within 90 days."""
     s = _store(spark, source)
     return models.repeat_purchase_model(s.customers, s.order_headers, s.payments)
 
@@ -233,52 +277,63 @@ def repeat_purchase_model(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 def orphan_rows(spark: SparkSession, source: str) -> DataFrame:
+    """References to customers, orders or products that do not exist."""
     return quality.orphan_rows(_store(spark, source))
 
 
 def unused_products(spark: SparkSession, source: str) -> DataFrame:
+    """Products no order line uses."""
     s = _store(spark, source)
     return quality.unused_products(s.products, s.order_details)
 
 
 def out_of_stock_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Products shown as unavailable that still appear on order lines."""
     s = _store(spark, source)
     return quality.out_of_stock_sales(s.products, s.order_details)
 
 
 def price_mismatch_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Order lines whose sent price differs from the catalogue price."""
     s = _store(spark, source)
     return quality.price_mismatch_lines(s.order_details, s.products)
 
 
 def incomplete_checkouts(spark: SparkSession, source: str) -> DataFrame:
+    """Orders without any line."""
     s = _store(spark, source)
     return quality.incomplete_checkouts(s.order_headers, s.order_details)
 
 
 def order_total_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Orders whose stored total differs from the sum of their lines."""
     s = _store(spark, source)
     return quality.order_total_audit(s.order_headers, s.order_details)
 
 
 def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Every order against its payments, with a verdict."""
     s = _store(spark, source)
     return quality.payment_reconciliation(s.order_headers, s.payments)
 
 
 def payment_method_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Payments and amounts per payment method, case ignored."""
     return quality.payment_method_mix(load(spark, source, "payments"))
 
 
 def duplicate_customer_emails(spark: SparkSession, source: str) -> DataFrame:
+    """Emails registered by several customers, ignoring case and outer spaces."""
     return quality.duplicate_customer_emails(load(spark, source, "customers"))
 
 
 def duplicate_product_names(spark: SparkSession, source: str) -> DataFrame:
+    """Product names used by several products, with their price range."""
     return quality.duplicate_product_names(load(spark, source, "products"))
 
 
 def table_quality_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Rows, NULLs and distinct values per column of the nine tables."""
     tables = {name: load(spark, source, name, keep_extra=False) for name in STORE_TABLES + FEEDS}
     return quality.table_quality_profile(tables)
 
@@ -286,18 +341,22 @@ def table_quality_profile(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- request decoding
 
 def parse_signup_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Sign-up bodies decoded to customer fields, with a reject reason."""
     return rq.decode_signups(load(spark, source, "signup_requests"))
 
 
 def parse_product_requests(spark: SparkSession, source: str) -> DataFrame:
+    """New-product bodies decoded to name, price and stock, with a reject reason."""
     return rq.decode_products(load(spark, source, "product_requests"))
 
 
 def parse_purchase_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Checkout bodies decoded to ids, price and method, with a reject reason."""
     return rq.decode_purchases(load(spark, source, "purchase_requests"))
 
 
 def parse_delete_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Delete path text bound to a product id, with a reject reason."""
     return rq.decode_deletes(load(spark, source, "delete_requests"))
 
 
