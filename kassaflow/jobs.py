@@ -511,6 +511,7 @@ def late_purchase_requests(spark: SparkSession, source: str, output: str | None
 
 
 def main(argv: list[str]) -> int:
+    """Run job ``argv[1]`` over the tables in folder ``argv[2]`` and show its first rows."""
     if len(argv) < 3:
         print("usage: python -m kassaflow.jobs NAME SOURCE [OUTPUT]", file=sys.stderr)
         return 2

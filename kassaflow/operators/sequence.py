@@ -33,10 +33,20 @@ PART = "__part"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row offset in its low 33 bits
 
 
-def checkpoint_folder(df: DataFrame) -> str:
-    """The shared checkpoint folder configured for the session (``spark.checkpoint.dir``)."""
-    sc = df.sparkSession.sparkContext
-    folder = sc.getCheckpointDir()
+def checkpoint_folder(df_or_spark) -> str:
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
+
+    Accepts a DataFrame or a SparkSession. Uses the running context's folder when
+    there is one, else the setting itself (sessions without a local context).
+    """
+    spark = df_or_spark.sparkSession if isinstance(df_or_spark, DataFrame) else df_or_spark
+    folder = None
+    try:
+        folder = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        folder = None
+    if not folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         raise RuntimeError(
             "No checkpoint folder is set. Set spark.checkpoint.dir to a folder every "

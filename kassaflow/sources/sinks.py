@@ -6,15 +6,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kassaflow.operators.sequence import checkpoint_folder
+
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder for job output under the session's shared checkpoint folder.
 
     Jobs never write where they read, and reruns never overwrite earlier output.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("Set spark.checkpoint.dir (a folder shared by the cluster) or pass output folders explicitly.")
+    root = checkpoint_folder(spark)
     return f"{root.rstrip('/')}/outputs/{label}-{uuid.uuid4().hex[:12]}"
 
 
