@@ -5,8 +5,13 @@ computes, per key, the smallest label of its records, then gives each record the
 smallest label among its keys, and then the label of that label (pointer jumping),
 so a long chain of links collapses in a logarithmic number of rounds. Links are
 never expanded into record pairs, so a key held by a third of all records costs
-one grouped aggregate, not a quadratic join. Each round's labels are written out (``materialize``) to cut lineage, and rounds continue
-until no label changes (no iteration cap: the answer is always exact).
+one grouped aggregate, not a quadratic join.
+
+Keys held by a single record cannot link anything and are dropped before the
+rounds start, so the rounds only touch records that share a key with another;
+all other records are their own components. Each round's labels are written out
+(``materialize``) to cut lineage, and rounds continue until no label changes (no
+iteration cap: the answer is always exact).
 """
 
 from __future__ import annotations
@@ -25,8 +30,9 @@ def connected_components(records: DataFrame, edges: DataFrame, record: str = "id
     own components.
     """
     edges = edges.select(F.col(record).alias("__r"), F.col("key").alias("__k")).distinct()
-    edges = materialize(edges, "edges")
-    labels = records.select(F.col(record).alias("__r"), F.col(record).alias("__label")).distinct()
+    shared = edges.groupBy("__k").agg(F.count(F.lit(1)).alias("__holders")).where(F.col("__holders") >= 2)
+    edges = materialize(edges.join(shared.select("__k"), "__k", "left_semi"), "edges")
+    labels = edges.select("__r").distinct().select("__r", F.col("__r").alias("__label"))
     labels = materialize(labels, "labels")
     while True:
         key_labels = (edges.join(labels, "__r", "inner").groupBy("__k")
@@ -45,4 +51,6 @@ def connected_components(records: DataFrame, edges: DataFrame, record: str = "id
         labels = step.select("__r", F.col("__new").alias("__label"))
         if changed == 0:
             break
-    return labels.select(F.col("__r").alias(record), F.col("__label").alias("component"))
+    everyone = records.select(F.col(record).alias("__r")).distinct()
+    found = everyone.join(labels, "__r", "left")
+    return found.select(F.col("__r").alias(record), F.coalesce("__label", "__r").alias("component"))
