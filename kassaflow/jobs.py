@@ -6,11 +6,12 @@ is omitted they write to a new folder under the session's ``spark.checkpoint.dir
 Their returned DataFrame is read back from what they wrote, so collecting it does
 not run the job a second time.
 
-Run one from the command line with ``python -m kassaflow.jobs NAME SOURCE [OUTPUT]``.
+Run one from the command line with ``python -m kassaflow.jobs NAME SOURCE [key=value ...]``.
 """
 
 from __future__ import annotations
 
+import ast
 import sys
 from functools import reduce
 
@@ -85,9 +86,9 @@ def order_summary(spark: SparkSession, source: str) -> DataFrame:
     return orders.order_summary(_store(spark, source))
 
 
-def customer_orders(spark: SparkSession, source: str) -> DataFrame:
-    """Every customer's purchase history with product lists, numbered newest first."""
-    return orders.customer_orders(_store(spark, source))
+def customer_orders(spark: SparkSession, source: str, ids=None) -> DataFrame:
+    """Every customer's purchase history with product lists, numbered newest first (or only ``ids``')."""
+    return orders.customer_orders(_store(spark, source), ids)
 
 
 def order_status_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -511,14 +512,24 @@ def late_purchase_requests(spark: SparkSession, source: str, output: str | None
 
 
 def main(argv: list[str]) -> int:
-    """Run job ``argv[1]`` over the tables in folder ``argv[2]`` and show its first rows."""
+    """Run job ``argv[1]`` over the tables in folder ``argv[2]`` and show its first rows.
+
+    Further arguments are ``key=value`` parameters of the job (Python literals, or
+    plain text), e.g. ``term=kestral``, ``k=5``, ``ids=[1,2]`` or ``output=/data/out``.
+    """
     if len(argv) < 3:
-        print("usage: python -m kassaflow.jobs NAME SOURCE [OUTPUT]", file=sys.stderr)
+        print("usage: python -m kassaflow.jobs NAME SOURCE [key=value ...]", file=sys.stderr)
         return 2
     name, source = argv[1], argv[2]
+    params = {}
+    for arg in argv[3:]:
+        key, _, text = arg.partition("=")
+        try:
+            params[key] = ast.literal_eval(text)
+        except (ValueError, SyntaxError):
+            params[key] = text
     spark = SparkSession.builder.appName(f"kassaflow-{name}").getOrCreate()
-    job = globals()[name]
-    df = job(spark, source, output=argv[3]) if len(argv) > 3 else job(spark, source)
+    df = globals()[name](spark, source, **params)
     df.show(20, truncate=False)
     return 0
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,16 +96,19 @@ def order_summary(store: Store) -> DataFrame:
                          [F.col("order_date").desc_nulls_last(), F.col("order_id").asc()])
 
 
-def customer_orders(store: Store) -> DataFrame:
-    """Purchase history of every customer id found on orders (no customer join).
+def customer_orders(store: Store, ids: Iterable[int] | None = None) -> DataFrame:
+    """Purchase history of every customer id found on orders (no customer join), or of ``ids`` only.
 
     ``position`` numbers each customer's orders newest first, NULL dates last, ties
     by order id; a customer too large for one task is split across tasks (see
     ``with_group_sequence``). Orders are numbered from the order table alone, then
-    joined to their product lists.
+    joined to their product lists. With ``ids`` the filter reaches the order scan,
+    and since positions are per customer the numbers are the same as without it.
     """
-    orders = store.order_headers.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "order_id", "order_date", "total_amount", "status")
+    orders = store.order_headers.where(F.col("customer_id").isNotNull())
+    if ids is not None:
+        orders = orders.where(F.col("customer_id").isin(sorted({int(i) for i in ids})))
+    orders = orders.select("customer_id", "order_id", "order_date", "total_amount", "status")
     numbered = with_group_sequence(orders, ["customer_id"],
                                    [F.col("order_date").desc_nulls_last(), F.col("order_id").asc()])
     lists = product_lists(store.order_details, store.products)

@@ -173,3 +173,10 @@ def test_summary_refresh_equals_rebuild(spark):
     assert sorted(tuple(r) for r in refreshed.collect()) == expected
     kinds = {r.order_id: r.change for r in changes.collect()}
     assert kinds[104] == "insert" and kinds[100] == "update"
+
+
+def test_history_of_chosen_customers_keeps_positions(spark):
+    s = fx.store(spark)
+    every = {r.order_id: r.position for r in orders.customer_orders(s).collect()}
+    chosen = {r.order_id: r.position for r in orders.customer_orders(s, [1, 42]).collect()}
+    assert chosen == {100: every[100], 101: every[101]}
