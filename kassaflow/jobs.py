@@ -37,6 +37,11 @@ def _out(spark: SparkSession, output: str | None, label: str) -> str:
     return output if output else fresh_folder(spark, label)
 
 
+def _write_table(after: DataFrame, added: DataFrame, path: str, full_copy: bool) -> None:
+    """Write the table after an append job: in full, or only its added rows as ``<path>_added``."""
+    write_parquet(after if full_copy else added, path if full_copy else f"{path}_added")
+
+
 # ---------------------------------------------------------------- listings and orders
 
 def customers_newest_first(spark: SparkSession, source: str) -> DataFrame:
@@ -363,22 +368,29 @@ def parse_delete_requests(spark: SparkSession, source: str) -> DataFrame:
 
 # ---------------------------------------------------------------- writes
 
-def add_customers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Writes ``customers``, ``rejected`` and ``outcomes`` under ``output``; returns the outcomes."""
+def add_customers(spark: SparkSession, source: str, output: str | None = None, full_copy: bool = True) -> DataFrame:
+    """Writes ``customers``, ``rejected`` and ``outcomes`` under ``output``; returns the outcomes.
+
+    With ``full_copy=False`` only the appended rows are written, as ``customers_added``:
+    the table is then the source table plus that folder, and no existing row is copied.
+    """
     out = _out(spark, output, "add_customers")
     result = intake.add_customers(load(spark, source, "customers"), load(spark, source, "signup_requests"))
     write_parquet(result.outcomes, f"{out}/outcomes")
-    write_parquet(result.table, f"{out}/customers")
+    _write_table(result.table, result.added, f"{out}/customers", full_copy)
     write_parquet(result.rejected, f"{out}/rejected")
     return spark.read.parquet(f"{out}/outcomes")
 
 
-def add_products(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Writes ``products``, ``rejected`` and ``outcomes`` under ``output``; returns the outcomes."""
+def add_products(spark: SparkSession, source: str, output: str | None = None, full_copy: bool = True) -> DataFrame:
+    """Writes ``products``, ``rejected`` and ``outcomes`` under ``output``; returns the outcomes.
+
+    ``full_copy=False`` writes only the appended rows, as ``products_added``.
+    """
     out = _out(spark, output, "add_products")
     result = intake.add_products(load(spark, source, "products"), load(spark, source, "product_requests"))
     write_parquet(result.outcomes, f"{out}/outcomes")
-    write_parquet(result.table, f"{out}/products")
+    _write_table(result.table, result.added, f"{out}/products", full_copy)
     write_parquet(result.rejected, f"{out}/rejected")
     return spark.read.parquet(f"{out}/outcomes")
 
@@ -393,15 +405,19 @@ def delete_products(spark: SparkSession, source: str, output: str | None = None)
     return spark.read.parquet(f"{out}/outcomes")
 
 
-def checkout_batch(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Writes ``order_headers``, ``order_details``, ``payments``, ``receipts`` and ``rejected``."""
+def checkout_batch(spark: SparkSession, source: str, output: str | None = None, full_copy: bool = True) -> DataFrame:
+    """Writes ``order_headers``, ``order_details``, ``payments``, ``receipts`` and ``rejected``.
+
+    ``full_copy=False`` writes only the new orders, lines and payments (as
+    ``order_headers_added`` and so on), so a large order history is not copied.
+    """
     out = _out(spark, output, "checkout_batch")
     result = intake.checkout(_store(spark, source), load(spark, source, "purchase_requests"))
     write_parquet(result.receipts, f"{out}/receipts")
     receipts = spark.read.parquet(f"{out}/receipts")
-    write_parquet(result.store.order_headers, f"{out}/order_headers")
-    write_parquet(result.store.order_details, f"{out}/order_details")
-    write_parquet(result.store.payments, f"{out}/payments")
+    _write_table(result.store.order_headers, result.new_orders, f"{out}/order_headers", full_copy)
+    _write_table(result.store.order_details, result.new_lines, f"{out}/order_details", full_copy)
+    _write_table(result.store.payments, result.new_payments, f"{out}/payments", full_copy)
     write_parquet(result.rejected, f"{out}/rejected")
     return receipts
 

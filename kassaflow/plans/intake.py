@@ -41,11 +41,13 @@ def _with_new_ids(decoded: DataFrame, key: str, base) -> DataFrame:
 
 @dataclass(frozen=True)
 class IntakeResult:
-    """``outcomes``: one row per distinct request; ``table``: the table after the job."""
+    """``outcomes``: one row per distinct request; ``table``: the table after the job;
+    ``added``: the rows the job appended (empty for deletes)."""
 
     outcomes: DataFrame
     table: DataFrame
     rejected: DataFrame
+    added: DataFrame | None = None
 
 
 def add_customers(customers: DataFrame, signup_feed: DataFrame) -> IntakeResult:
@@ -58,9 +60,10 @@ def add_customers(customers: DataFrame, signup_feed: DataFrame) -> IntakeResult:
     added = rows.where(F.col("reason").isNull()).select(
         "customer_id", "first_name", "last_name", "email", "phone",
         F.col("received_at").alias("created_at"))
-    table = customers.unionByName(added.select([f.name for f in CUSTOMERS.fields]), allowMissingColumns=True)
+    added = added.select([f.name for f in CUSTOMERS.fields])
+    table = customers.unionByName(added, allowMissingColumns=True)
     return IntakeResult(rows.select("request_id", "customer_id", "reason"), table,
-                        rows.where(F.col("reason").isNotNull()).drop("customer_id"))
+                        rows.where(F.col("reason").isNotNull()).drop("customer_id"), added)
 
 
 def add_products(products: DataFrame, product_feed: DataFrame) -> IntakeResult:
@@ -68,9 +71,10 @@ def add_products(products: DataFrame, product_feed: DataFrame) -> IntakeResult:
     decoded = rq.decode_products(product_feed)
     rows = _with_new_ids(decoded, "product_id", _largest(products, "product_id"))
     added = rows.where(F.col("reason").isNull()).select("product_id", "name", "price", "stock")
-    table = products.unionByName(added.select([f.name for f in PRODUCTS.fields]), allowMissingColumns=True)
+    added = added.select([f.name for f in PRODUCTS.fields])
+    table = products.unionByName(added, allowMissingColumns=True)
     return IntakeResult(rows.select("request_id", "product_id", "reason"), table,
-                        rows.where(F.col("reason").isNotNull()).drop("product_id"))
+                        rows.where(F.col("reason").isNotNull()).drop("product_id"), added)
 
 
 def delete_products(products: DataFrame, order_details: DataFrame, delete_feed: DataFrame) -> IntakeResult:

@@ -81,3 +81,17 @@ def test_recompute_and_mark_paid_are_idempotent(spark, scratch):
     os.symlink(os.path.join(out, "order_headers"), os.path.join(scratch, "second", "order_headers.parquet"))
     again = jobs.recompute_order_totals(spark, os.path.join(scratch, "second"), output=os.path.join(scratch, "fix2"))
     assert again.where(~F.col("old_total").eqNullSafe(F.col("new_total"))).count() == 0
+
+
+def test_append_only_outputs_hold_just_the_new_rows(spark, scratch):
+    folder = data_dir("sf0.001")
+    out = os.path.join(scratch, "append")
+    receipts = jobs.checkout_batch(spark, folder, out, full_copy=False)
+    accepted = receipts.where(F.col("reason").isNull()).count()
+    for name in ("order_headers", "order_details", "payments"):
+        assert not os.path.exists(os.path.join(out, name))
+        assert spark.read.parquet(os.path.join(out, f"{name}_added")).count() == accepted
+    signups = jobs.add_customers(spark, folder, os.path.join(scratch, "signup"), full_copy=False)
+    added = spark.read.parquet(os.path.join(scratch, "signup", "customers_added"))
+    assert added.count() == signups.where(F.col("reason").isNull()).count()
+    assert added.columns == load(spark, folder, "customers").columns
