@@ -60,3 +60,9 @@ def test_repeat_model_ranks_held_out_customers(spark, store):
     out = models.repeat_purchase_model(store.customers, store.order_headers, store.payments)
     assert out.count() == store.customers.count()
     assert out.where((F.col("probability") < 0) | (F.col("probability") > 1) | F.col("probability").isNull()).count() == 0
+
+
+def test_segments_are_reproducible(store):
+    a = models.customer_segments(store.customers, store.order_headers).select("customer_id", "segment")
+    b = models.customer_segments(store.customers, store.order_headers).select("customer_id", "segment")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
