@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from kassaflow.llm.byte_bpe import encode_documents
 from kassaflow.llm.decontamination import find_passages
+from kassaflow.llm.html_text import extract_text
+from kassaflow.llm.licenses import find_licenses
 from kassaflow.llm.near_duplicates import near_duplicate_groups
+from kassaflow.llm.sharding import shuffle_into_shards
 from kassaflow.llm.token_counts import count_tokens
+from kassaflow.llm.winnowing import compare_with_next, likeness
 
 TOKEN_LIMIT = 2048
 
@@ -53,3 +57,40 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
     """Bytes and tokens of each document, and whether it exceeds the context length."""
     counts = count_tokens(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shard and its place there after a full shuffle; shards hold equal numbers of rows."""
+    text = F.coalesce("text", F.lit(""))
+    return shuffle_into_shards(read(spark, folder, "documents")).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and statements in each document."""
+    found = find_licenses(read(spark, folder, "documents"))
+    labels = F.array_union("phrase_labels", F.transform("matches", lambda m: m["label"]))
+    best = F.coalesce(F.array_max(F.transform("matches", lambda m: m["containment"])), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places")["start"].alias("first_word"), F.array_max("places")["start"].alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join(F.array_sort(labels), ",").alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(best).alias("score"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_text(read(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Winnowed fingerprints of each document and of an edited copy, and how alike they are."""
+    def text_of(kept: str):
+        return F.array_join(F.transform(f"{kept}.hash", lambda h: F.hex(h)), " ")
+
+    return compare_with_next(read(spark, folder, "documents")).select(
+        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), text_of("kept").alias("fingerprint"),
+        text_of("edited_kept").alias("edited_fingerprint"),
+        likeness(F.col("kept.hash"), F.col("edited_kept.hash")).alias("near_edited"),
+        likeness(F.col("kept.hash"), F.col("next_hashes")).alias("near_next"))
