@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow.llm.byte_bpe import encode_documents
 from kassaflow.llm.decontamination import find_passages
 from kassaflow.llm.html_text import extract_text
+from kassaflow.llm.language_model import score_texts, train_language_model
 from kassaflow.llm.licenses import find_licenses
 from kassaflow.llm.near_duplicates import near_duplicate_groups
 from kassaflow.llm.sharding import shuffle_into_shards
 from kassaflow.llm.token_counts import count_tokens
+from kassaflow.llm.toxicity import fit_toxicity, score_toxicity
 from kassaflow.llm.winnowing import compare_with_next, likeness
 
 TOKEN_LIMIT = 2048
@@ -32,6 +34,29 @@ def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
     return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
 
 
+def id_remainder(divisor: int) -> Column:
+    """A fixed pseudo-random fold of a document by its id; a null id counts as an empty one."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % divisor
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of each document by a neural model and by word frequencies; one fold in seven is held out."""
+    documents = read(spark, folder, "documents")
+    model = train_language_model(documents.where(id_remainder(7) != 2))
+    return score_texts(documents, model).select(
+        "doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.vocabulary.value.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; labels of one fold in five are held out."""
+    documents, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    model = fit_toxicity(documents, labels.where(id_remainder(5) != 0))
+    return score_toxicity(documents, model).select(
+        "doc_id", (id_remainder(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's near-duplicate group, and whether it is the one that stays."""
     return near_duplicate_groups(read(spark, folder, "documents")).select(
