@@ -28,11 +28,11 @@ GRAM_CHARS = (3, 4, 5, 6)
 SLOTS = 1 << 17
 SIZE = 8
 LEAST_TEXTS = 5
-EPOCHS = 14
-WARM_UP = 5  # epochs in which whole documents stand for themselves
-BATCH = 100
-RATE = 1.0
-SCORE_EVERY = 6  # batches between fresh scores for the choice of passages
+EPOCHS = 12
+WARM_UP = 4  # epochs in which whole documents stand for themselves
+BATCH = 32
+RATE = 0.5
+SCORE_EVERY = 20  # steps between fresh scores for the choice of passages
 MEMO_WORDS = 500_000
 
 
@@ -87,11 +87,13 @@ class ToxicityModel:
             order = rng.permutation(len(docs))
             for step, start in enumerate(range(0, len(order), BATCH)):
                 chosen = order[start:start + BATCH]
-                if step % SCORE_EVERY == 0:
-                    scores = self._word_scores(flat, ends - sizes, sizes)
-                passages = [docs[i] if epoch < WARM_UP else self._passage(docs[i], scores) for i in chosen]
-                self._step(passages, np.array([labels[i] for i in chosen]), flat, ends, sizes, squares,
-                           shared)
+                if epoch < WARM_UP:
+                    passages = [docs[i] for i in chosen]
+                else:
+                    if step % SCORE_EVERY == 0:
+                        scores = self._word_scores(flat, ends - sizes, sizes)
+                    passages = [self._passage(docs[i], scores) for i in chosen]
+                self._step(passages, np.array([labels[i] for i in chosen]), flat, ends, sizes, squares, shared)
         return self
 
     @staticmethod

@@ -49,7 +49,8 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
 
     def lowest(own: Column) -> Column:
         windows = F.greatest(F.size(own) - window, F.lit(0))
-        return F.transform(F.sequence(F.lit(1), windows + 1), lambda i: F.array_min(F.slice(own, i, window)))
+        return F.when(F.size(own) > 0, F.transform(
+            F.sequence(F.lit(1), windows + 1), lambda i: F.array_min(F.slice(own, i, window))))
 
     def changes(own: Column) -> Column:
         return F.filter(own, lambda x, i: (i == 0) | (x["back"] != F.get(own, i - 1)["back"]))
@@ -83,19 +84,21 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     Only ids and lengths are sorted. A document then receives the start of the next text and its hashes, so
     each text moves once and about a quarter of it a second time.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # A key that is never null lets the grouping and the join after it share one shuffle.
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    texts = documents.select("doc_id", key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     ids = with_position(
         documents.groupBy("doc_id").agg(F.floor(F.max(F.coalesce(F.char_length("text"), F.lit(0))) / 4).alias("quarter")),
-        [F.col("doc_id").asc_nulls_first()])
+        [F.col("doc_id").asc_nulls_first()]).withColumn("key", key)
     count = ids.count()
-    before = ids.select(F.col("doc_id").alias("previous"), "quarter", (F.col("position") % F.lit(max(count, 1)) + 1).alias("position"))
-    pairs = ids.select(F.col("doc_id").alias("following"), "position").join(before, "position").drop("position")
-    starts = (texts.join(pairs, F.col("doc_id").eqNullSafe(F.col("following")))
+    before = ids.select(F.col("key").alias("previous"), "quarter",
+                        (F.col("position") % F.lit(max(count, 1)) + 1).alias("position"))
+    starts = (texts.join(ids.select("key", "position").join(before, "position").drop("position"), "key")
               .select("previous", F.struct(
                   F.left("text", F.col("quarter").cast("int")).alias("start"),
                   fingerprint(F.col("text"))["hash"].alias("hashes")).alias("next"))
               .groupBy("previous").agg(F.min("next").alias("next")))
-    return (texts.join(starts, F.col("doc_id").eqNullSafe(F.col("previous")))
+    return (texts.join(starts, F.col("key") == F.col("previous"))
             .select("doc_id", "text", edited_text(F.col("text"), F.col("next.start")).alias("edited_text"),
                     F.col("next.hashes").alias("next_hashes"))
             .select("doc_id", F.char_length("text").cast("long").alias("n_chars"), "edited_text",
