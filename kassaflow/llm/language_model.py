@@ -32,13 +32,14 @@ from kassaflow.llm.shingles import words_of
 from kassaflow.operators.sequence import materialize
 
 END = b""
-CONTEXT = 4
-WORDS = 320
-BUCKETS = 96
-SIZE = 32
+CONTEXT = 3
+WORDS = 256
+BUCKETS = 64
+SIZE = 16
 KNOWN_WORDS = 200_000
-NOISE = 48
-BATCH = 1024
+NOISE = 32
+BATCH = 2048
+SCORE_BATCH = 512
 RATE = 0.15
 PASSES = 2
 COUNTER_WORDS = 300_000
@@ -144,7 +145,7 @@ class LogBilinear:
             rows = order[start:start + BATCH]
             target, history = symbols[rows], histories[:, rows]
             drawn = np.minimum(np.searchsorted(cumulative, rng.random(NOISE)), self.SYMBOLS - 1)
-            hidden = sum((self.context @ self.turns[i])[history[i]] for i in range(CONTEXT))
+            hidden = sum((self.context @ turn)[places] for turn, places in zip(self.turns, history))
             real = (hidden * self.output[target]).sum(axis=1) + self.bias[target] - log_noise[target]
             false = hidden @ self.output[drawn].T + self.bias[drawn] - log_noise[drawn]
             real = -1 / (1 + np.exp(np.clip(real, -30, 30)))
@@ -168,9 +169,10 @@ class LogBilinear:
     def _sums(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
         """Sums of ``rows`` by group number."""
         order = np.argsort(groups.astype(np.int16), kind="stable")
-        found, starts = np.unique(groups[order], return_index=True)
+        counts = np.bincount(groups, minlength=size)
+        found = np.flatnonzero(counts)
         out = np.zeros((size, rows.shape[1]), np.float32)
-        out[found] = np.add.reduceat(rows[order], starts)
+        out[found] = np.add.reduceat(rows[order], (np.cumsum(counts) - counts)[found])
         return out
 
     def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -178,16 +180,16 @@ class LogBilinear:
         histories = self.histories(symbols, lengths)
         tables = [self.context @ turn for turn in self.turns]
         out = np.empty(len(symbols))
-        output = np.ascontiguousarray(self.output.T)
-        for start in range(0, len(symbols), BATCH):
-            stop = min(start + BATCH, len(symbols))
-            hidden = sum(t[h[start:stop]] for t, h in zip(tables, histories))
+        output = np.ascontiguousarray(np.c_[self.output, self.bias].T)  # the bias as weight of a constant input
+        ones = np.ones(self.SYMBOLS, np.float32)
+        for start in range(0, len(symbols), SCORE_BATCH):
+            stop = min(start + SCORE_BATCH, len(symbols))
+            hidden = np.ones((stop - start, SIZE + 1), np.float32)
+            hidden[:, :SIZE] = sum(t[h[start:stop]] for t, h in zip(tables, histories))
             scores = hidden @ output
-            scores += self.bias
-            scores -= scores.max(axis=1, keepdims=True)
+            np.clip(scores, -80, 80, out=scores)  # within the range of exp; trained scores lie far inside
             own = scores[np.arange(stop - start), symbols[start:stop]]
-            np.exp(scores, out=scores)
-            out[start:stop] = own - np.log(scores.sum(axis=1))
+            out[start:stop] = own - np.log(np.exp(scores, out=scores) @ ones)
         return out
 
 
