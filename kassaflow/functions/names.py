@@ -49,13 +49,26 @@ def name_key(*parts: Column | str) -> Column:
     return F.nullif(key, F.lit(""))
 
 
-def deletion_variants(key: Column) -> Column:
-    """The key and every string made by deleting one of its characters.
+def typo_keys(key: Column) -> Column:
+    """Strings that two keys share exactly when one typo parts them: an array of structs (text, needs_whole).
 
-    Two keys within one typo (insertion, deletion, substitution or swap of
-    neighbours) share at least one entry.
+    A substitution leaves the same key with that letter blanked, a swap of neighbours the same key with the
+    two in order. A missing letter makes the shorter key equal to the longer one without that letter; such
+    texts (``needs_whole``) only count where some record has the text as its whole key, else two keys that
+    each lost a different letter would meet.
     """
     n = F.length(key)
-    dropped = F.transform(F.sequence(F.lit(1), n),
-                          lambda i: F.concat(F.substr(key, F.lit(1), i - 1), F.substr(key, i + 1)))
-    return F.array_distinct(F.array_union(F.array(key), dropped))
+    places = F.sequence(F.lit(1), n)
+
+    def around(i: Column, middle: Column, length: int) -> Column:
+        return F.concat(F.substr(key, F.lit(1), i - 1), middle, F.substr(key, i + length))
+
+    def entry(text: Column, needs_whole: bool) -> Column:
+        return F.struct(text.alias("text"), F.lit(needs_whole).alias("needs_whole"))
+
+    blanked = F.transform(places, lambda i: entry(around(i, F.lit("?"), 1), False))
+    dropped = F.transform(places, lambda i: entry(around(i, F.lit(""), 1), True))
+    swapped = F.transform(F.filter(places, lambda i: i < n), lambda i: entry(around(i, F.concat(
+        F.lit("("), F.array_join(F.array_sort(F.array(F.substr(key, i, F.lit(1)), F.substr(key, i + 1, F.lit(1)))), ""),
+        F.lit(")")), 2), False))
+    return F.array_distinct(F.concat(F.array(entry(key, False)), blanked, dropped, swapped))

@@ -19,6 +19,9 @@ INTEGER_JSON_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
+END_MARK = "~end"
+DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def integer_from_text(text: Column | str, sql_type: str = "bigint") -> Column:
     """Integer value of text of an optional '-' and ASCII digits within ``sql_type``'s range, else NULL."""
@@ -33,20 +36,33 @@ def decimal_from_text(text: Column | str, sql_type: str = "decimal(18,2)") -> Co
 
 
 def with_json_fields(df: DataFrame, body: str, keys: list[str], prefix: str = "__j") -> DataFrame:
-    """Parse ``body`` once and add, per key, its value as VARIANT, its JSON type and its string value.
+    """Parse ``body`` and add, per key, its value as VARIANT, its JSON type and its text.
+
+    The body must be one JSON object and nothing else. It is parsed inside an array that ends with a
+    mark: text after the object, or a second object, moves or hides the mark. Of a repeated key the last
+    value counts.
 
     Added columns: ``<prefix>_object`` (true for a JSON object body) and for each key
     ``<prefix>_<key>_v`` (VARIANT or NULL), ``<prefix>_<key>_t`` (JSON type name,
     'VOID' for JSON null, NULL if absent) and ``<prefix>_<key>_s`` (the string when
-    the value is a JSON string). Each piece is computed in its own projection, so
-    the body is parsed once per row.
+    the value is a JSON string) and ``<prefix>_<key>_j`` (any value as its JSON text). Each piece is
+    computed in its own projection, so the body is parsed once for values and once for texts.
     """
-    parsed = df.withColumn(f"{prefix}_var", F.try_parse_json(F.col(body)))
-    parsed = parsed.withColumn(
-        f"{prefix}_object", F.coalesce(F.schema_of_variant(F.col(f"{prefix}_var")).startswith("OBJECT"), F.lit(False)))
-    values = [F.when(F.col(f"{prefix}_object"), F.try_variant_get(F.col(f"{prefix}_var"), f"$.{k}", "variant"))
+    conf = df.sparkSession.conf
+    before = conf.get(DUPLICATE_KEYS)
+    conf.set(DUPLICATE_KEYS, "true")  # read when the expression is resolved, so it is needed only here
+    try:
+        parsed = df.withColumn(f"{prefix}_var", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{END_MARK}"]'))))
+    finally:
+        conf.set(DUPLICATE_KEYS, before)
+    var = F.col(f"{prefix}_var")
+    parsed = parsed.withColumn(f"{prefix}_object", F.coalesce(
+        F.schema_of_variant(F.try_variant_get(var, "$[0]", "variant")).startswith("OBJECT")
+        & (F.try_variant_get(var, "$[1]", "string") == END_MARK), F.lit(False)))
+    parsed = parsed.withColumn(f"{prefix}_texts", F.from_json(F.col(body), ", ".join(f"`{k}` string" for k in keys)))
+    values = [F.when(F.col(f"{prefix}_object"), F.try_variant_get(var, f"$[0].{k}", "variant"))
               .alias(f"{prefix}_{k}_v") for k in keys]
-    parsed = parsed.select("*", *values)
+    parsed = parsed.select("*", *values, *[F.col(f"{prefix}_texts")[k].alias(f"{prefix}_{k}_j") for k in keys])
     kinds = []
     for k in keys:
         v = F.col(f"{prefix}_{k}_v")
@@ -55,7 +71,7 @@ def with_json_fields(df: DataFrame, body: str, keys: list[str], prefix: str = "_
     parsed = parsed.select("*", *kinds)
     strings = [F.when(F.col(f"{prefix}_{k}_t") == "STRING", F.col(f"{prefix}_{k}_raw")).alias(f"{prefix}_{k}_s")
                for k in keys]
-    return parsed.select("*", *strings).drop(f"{prefix}_var", *[f"{prefix}_{k}_raw" for k in keys])
+    return parsed.select("*", *strings).drop(f"{prefix}_var", f"{prefix}_texts", *[f"{prefix}_{k}_raw" for k in keys])
 
 
 class JsonFields:
@@ -75,10 +91,10 @@ class JsonFields:
 
     def text(self, key: str) -> Column:
         """A JSON string exactly as sent; other JSON values as their JSON text; NULL if absent or null."""
-        value, kind, string = self._parts(key)
+        _, kind, string = self._parts(key)
         return (F.when(kind == "STRING", string)
                  .when(kind.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
-                 .otherwise(F.to_json(value)))
+                 .otherwise(F.col(f"{self.prefix}_{key}_j")))
 
     def _blank(self, key: str) -> Column:
         _, kind, string = self._parts(key)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassaflow.functions.keys import folded_key, phone_key
-from kassaflow.functions.names import deletion_variants, latin_letters, name_key
+from kassaflow.functions.names import typo_keys, latin_letters, name_key
 from kassaflow.operators.components import connected_components
+from kassaflow.operators.sequence import materialize
 
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def fuzzy_customer_matches(customers: DataFrame) -> DataFrame:
     to Latin letters and word order is ignored, and they share a contact: the
     normalised email, the email's local part (transliterated, digits kept), or the
     phone's last ten digits. Each
-    record emits one key per (name variant, contact) combination and groups are
+    record emits one key per (name variant, contact) combination for contacts held by several, and groups are
     connected components over those keys, so no record pairs are ever formed.
     ``match_id`` is the smallest id of the group; only groups of two or more
     records are returned.
@@ -46,14 +47,16 @@ def fuzzy_customer_matches(customers: DataFrame) -> DataFrame:
     local = F.nullif(latin_letters(F.substring_index(email, "@", 1), keep_digits=True), F.lit(""))
     contacts = F.filter(F.array(F.concat(F.lit("e:"), email), F.concat(F.lit("l:"), local),
                                 F.concat(F.lit("p:"), phone_key("phone"))), lambda c: c.isNotNull())
-    keyed = customers.select(
-        "customer_id",
-        deletion_variants(name_key("first_name", "last_name")).alias("__names"),
-        contacts.alias("__contacts"))
-    edges = (keyed.where(F.col("__names").isNotNull())
-             .select("customer_id", F.explode("__names").alias("__n"), "__contacts")
-             .select("customer_id", F.explode("__contacts").alias("__c"), "__n")
-             .select("customer_id", F.concat_ws("|", "__n", "__c").alias("key")))
+    keyed = (customers.select("customer_id", name_key("first_name", "last_name").alias("__name"), contacts.alias("__contacts"))
+             .where(F.col("__name").isNotNull()).select("customer_id", "__name", F.explode("__contacts").alias("__c")))
+    shared = keyed.groupBy("__c").agg(F.countDistinct("customer_id").alias("__holders")).where("__holders > 1")
+    # Name variants are only made for contacts that can link anything.
+    keyed = materialize(keyed.join(shared.select("__c"), "__c", "left_semi"), "shared_contacts")
+    variants = (keyed.select("customer_id", "__c", F.explode(typo_keys(F.col("__name"))).alias("__v"))
+                .select("customer_id", "__v.needs_whole", F.concat_ws("|", "__v.text", "__c").alias("key")))
+    whole = keyed.select(F.concat_ws("|", "__name", "__c").alias("key")).distinct()
+    edges = (variants.where("not needs_whole").select("customer_id", "key")
+             .unionByName(variants.where("needs_whole").join(whole, "key", "left_semi").select("customer_id", "key")))
     groups = connected_components(customers.select("customer_id"), edges, record="customer_id")
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("matches"))
     return (groups.join(sizes.where(F.col("matches") >= 2), "component", "inner")

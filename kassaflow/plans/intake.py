@@ -118,8 +118,8 @@ def validate_purchases(purchase_feed: DataFrame, customers: DataFrame, products:
 
 
 def validate_decoded_purchases(decoded: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    people = customers.select("customer_id").distinct().withColumn("__customer", F.lit(True))
-    items = products.select("product_id").distinct().withColumn("__product", F.lit(True))
+    people = customers.select("customer_id").withColumn("__customer", F.lit(True))
+    items = products.select("product_id").withColumn("__product", F.lit(True))
     checked = decoded.join(people, "customer_id", "left").join(items, "product_id", "left")
     method = F.col("method")
     reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))

@@ -161,9 +161,13 @@ FEATURES = ["f_orders", "f_spend", "f_recency", "f_age", "f_tenure", "f_paid_sha
 
 def repeat_purchase_training_set(customers: DataFrame, order_headers: DataFrame, payments: DataFrame,
                                  cutoff) -> DataFrame:
-    """Features as of ``cutoff`` and ``label`` = 1 when the customer orders in the following 90 days."""
+    """Features as of ``cutoff`` and ``label`` = 1 when the customer orders in the following 90 days.
+
+    Only customers registered by ``cutoff``, or at an unknown time, take part.
+    """
     orders = order_headers.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    feats = _history_features(customers, orders, payments, cutoff)
+    registered = customers.where(F.col("created_at").isNull() | (F.col("created_at") <= cutoff))
+    feats = _history_features(registered, orders, payments, cutoff)
     future = (orders.where((F.col("order_date") > cutoff)
                            & (F.col("order_date") <= cutoff + F.expr(f"INTERVAL {HORIZON_DAYS} DAYS")))
               .select("customer_id").distinct().withColumn("label", F.lit(1.0)))

@@ -74,8 +74,10 @@ def dashboard_stats(store: Store) -> DataFrame:
     included. Only one row reaches the driver.
     """
     top = top_product(store.order_details, store.products).select("name")
-    return store_figures(store).select(
-        "clients_count", "orders_count", "total_revenue", top.scalar().alias("top_product"))
+    clients = store.customers.agg(F.count(F.lit(1)))
+    return store.order_headers.agg(
+        F.count(F.lit(1)).alias("orders_count"), F.sum("total_amount").cast(MONEY_SUM).alias("total_revenue")).select(
+        clients.scalar().alias("clients_count"), "orders_count", "total_revenue", top.scalar().alias("top_product"))
 
 
 def order_summary_rows(store: Store) -> DataFrame:

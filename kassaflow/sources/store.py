@@ -119,7 +119,7 @@ class Store:
         return Store(**values)
 
 
-def load_store(spark: SparkSession, folder: str, keep_extra: bool = False) -> Store:
+def load_store(spark: SparkSession, folder: str, keep_extra: bool = True) -> Store:
     """Read the five store tables from ``folder``."""
     return Store(**{name: load(spark, folder, name, keep_extra) for name in STORE_TABLES})
 

@@ -90,3 +90,13 @@ def test_parse_requests_splits_accepted_and_rejected(spark):
     accepted, rejected = rq.parse_requests(df, "signup")
     assert [r.request_id for r in accepted.collect()] == [1]
     assert sorted(r.reason for r in rejected.collect()) == ["bad_json", "missing_name"]
+
+
+def test_a_body_is_one_json_object_and_nothing_else(spark):
+    rows = by_id(rq.decode_signups(feed(spark, [
+        '{"firstName":"A"} trailing', '{"firstName":"A"}{"x":1}', '{"firstName":"A"},{"x":1}', ' {"firstName":"A"} ',
+        '{"firstName":"A","firstName":"B"}', '{"firstName":12345678901234567890123456789012345678901234567890}',
+        '{"firstName":{"b":1,"a":2}}', '{"firstName":100.0}', "", '"~end"'])))
+    assert [rows[i].reason for i in (1, 2, 3, 9, 10)] == ["bad_json"] * 5
+    assert [rows[i].first_name for i in (4, 5, 6, 7, 8)] == [
+        "A", "B", "12345678901234567890123456789012345678901234567890", '{"b":1,"a":2}', "100.0"]

@@ -82,11 +82,32 @@ def test_fuzzy_matches_on_made_up_records(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3)}
 
 
+def within_one_typo(a, b):
+    """At most one insertion, deletion, substitution or swap of neighbours parts the strings."""
+    if len(a) > len(b):
+        a, b = b, a
+    if len(b) > len(a):
+        return any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+    wrong = [i for i in range(len(a)) if a[i] != b[i]]
+    return len(wrong) < 2 or (len(wrong) == 2 and wrong[1] == wrong[0] + 1
+                              and a[wrong[0]] == b[wrong[1]] and a[wrong[1]] == b[wrong[0]])
+
+
+def test_names_two_typos_apart_do_not_match(spark):
+    rows = [(i, name, None, "same@mail.test", None) for i, name in enumerate(
+        ["Abcd", "Bcde", "Kemal", "Kmeal", "Kemall", "Timur", "Tumur", "Timu"])]
+    from kassaflow.plans.identity import fuzzy_customer_matches
+
+    df = spark.createDataFrame(rows, "customer_id long, first_name string, last_name string, email string, phone string")
+    got = {r.customer_id: r.match_id for r in fuzzy_customer_matches(df).collect()}
+    assert got == {2: 2, 3: 2, 4: 2, 5: 5, 6: 5, 7: 5}
+
+
 def test_fuzzy_groups_equal_pairwise_rule(spark):
     from pyspark.sql import functions as F
 
     from kassaflow.functions.keys import folded_key, phone_key
-    from kassaflow.functions.names import deletion_variants, latin_letters, name_key
+    from kassaflow.functions.names import latin_letters, name_key
     from kassaflow.plans.identity import fuzzy_customer_matches
     from kassaflow.sources.store import load
 
@@ -94,11 +115,11 @@ def test_fuzzy_groups_equal_pairwise_rule(spark):
     email = folded_key("email")
     keys = customers.select(
         "customer_id",
-        deletion_variants(name_key("first_name", "last_name")).alias("names"),
+        name_key("first_name", "last_name").alias("name"),
         F.array(F.concat(F.lit("e:"), email),
                 F.concat(F.lit("l:"), F.nullif(latin_letters(F.substring_index(email, "@", 1), keep_digits=True), F.lit(""))),
                 F.concat(F.lit("p:"), phone_key("phone"))).alias("contacts")).collect()
-    names = {r.customer_id: set(r.names or []) for r in keys}
+    names = {r.customer_id: r.name for r in keys}
     contacts = {r.customer_id: {c for c in r.contacts if c is not None} for r in keys}
     by_contact = {}
     for cid, cs in contacts.items():
@@ -115,7 +136,7 @@ def test_fuzzy_groups_equal_pairwise_rule(spark):
     for members in by_contact.values():
         for i, a in enumerate(members):
             for b in members[i + 1:]:
-                if names[a] & names[b]:
+                if names[a] and names[b] and within_one_typo(names[a], names[b]):
                     ra, rb = find(a), find(b)
                     parent[max(ra, rb)] = min(ra, rb)
     groups = {}
