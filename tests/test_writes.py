@@ -95,3 +95,20 @@ def test_append_only_outputs_hold_just_the_new_rows(spark, scratch):
     added = spark.read.parquet(os.path.join(scratch, "signup", "customers_added"))
     assert added.count() == signups.where(F.col("reason").isNull()).count()
     assert added.columns == load(spark, folder, "customers").columns
+
+
+def test_write_jobs_keep_columns_the_schema_does_not_know(spark, scratch):
+    folder = data_dir("sf0.001")
+    source = os.path.join(scratch, "wide")
+    for name in ("customers", "products", "order_headers", "order_details", "payments", "purchase_requests"):
+        table = load(spark, folder, name)
+        if name != "purchase_requests":
+            table = table.withColumn("note", F.lit(name))
+        table.write.parquet(f"{source}/{name}.parquet")
+    out = os.path.join(scratch, "out")
+    jobs.checkout_batch(spark, source, out)
+    for name in ("order_headers", "order_details", "payments"):
+        written = spark.read.parquet(os.path.join(out, name))
+        assert written.where(F.col("note") == name).count() == load(spark, folder, name).count()
+    unused = jobs.unused_products(spark, source)
+    assert "note" in unused.columns and unused.where("note is null").count() == 0
