@@ -40,7 +40,7 @@ KNOWN_WORDS = 200_000
 NOISE = 32
 BATCH = 2048
 SCORE_BATCH = 512
-RATE = 0.15
+RATE = 0.05
 PASSES = 2
 COUNTER_WORDS = 300_000
 
@@ -118,7 +118,7 @@ class LogBilinear:
         ends = np.cumsum([int(np.prod(s)) for s in self.SHAPES])
         self.context, self.turns, self.output, self.bias = (
             x.reshape(s).astype(np.float32) for x, s in zip(np.split(flat, ends[:-1]), self.SHAPES))
-        self.slopes = [np.full_like(x, 1e-3) for x in self.parameters()]
+        self.slopes = [np.full_like(x, 1e-6) for x in self.parameters()]
 
     def parameters(self) -> list[np.ndarray]:
         return [self.context, self.turns, self.output, self.bias]
