@@ -86,7 +86,8 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     """
     # A key that is never null lets the grouping and the join after it share one shuffle.
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    texts = documents.select("doc_id", key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    # Both joins below read the same two columns, so the texts are shuffled once for both.
+    texts = documents.select(key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     ids = with_position(
         documents.groupBy("doc_id").agg(F.floor(F.max(F.coalesce(F.char_length("text"), F.lit(0))) / 4).alias("quarter")),
         [F.col("doc_id").asc_nulls_first()]).withColumn("key", key)
@@ -99,7 +100,8 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
                   fingerprint(F.col("text"))["hash"].alias("hashes")).alias("next"))
               .groupBy("previous").agg(F.min("next").alias("next")))
     return (texts.join(starts, F.col("key") == F.col("previous"))
-            .select("doc_id", "text", edited_text(F.col("text"), F.col("next.start")).alias("edited_text"),
+            .select(F.nullif("key", F.lit("")).cast(documents.schema["doc_id"].dataType).alias("doc_id"), "text",
+                    edited_text(F.col("text"), F.col("next.start")).alias("edited_text"),
                     F.col("next.hashes").alias("next_hashes"))
             .select("doc_id", F.char_length("text").cast("long").alias("n_chars"), "edited_text",
                     fingerprint(F.col("text")).alias("kept"), fingerprint(F.col("edited_text")).alias("edited_kept"),
