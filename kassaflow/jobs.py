@@ -484,23 +484,33 @@ def _run_stream(query) -> None:
 
 
 def checkout_stream(spark: SparkSession, source: str, output: str | None = None,
-                    checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Run the streaming checkout over the purchase feed until it is drained; returns receipts."""
+                    checkpoint: str | None = None, files_per_batch: int | None = None,
+                    continuous: bool = False) -> DataFrame:
+    """Run the streaming checkout over the purchase feed and return its receipts.
+
+    The job ends when the feed is drained. With ``continuous`` it goes on taking new requests until its query is
+    stopped, and a restart with the same ``output`` and ``checkpoint`` resumes it.
+    """
     out = _out(spark, output, "checkout_stream")
     ckpt = checkpoint or f"{out}/_checkpoint"
     _run_stream(start_checkout_stream(spark, table_path(source, "purchase_requests"), _store(spark, source),
-                                      ckpt, out, files_per_batch))
+                                      ckpt, out, files_per_batch, available_now=not continuous))
     receipts = BatchLedger(spark, out).read("receipts")
     return receipts if receipts is not None else spark.createDataFrame([], "request_id bigint, order_id bigint, reason string")
 
 
 def signup_stream(spark: SparkSession, source: str, output: str | None = None,
-                  checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Run the streaming sign-up over the sign-up feed until it is drained; returns outcomes."""
+                  checkpoint: str | None = None, files_per_batch: int | None = None,
+                  continuous: bool = False) -> DataFrame:
+    """Run the streaming sign-up over the sign-up feed and return its outcomes.
+
+    The job ends when the feed is drained. With ``continuous`` it goes on taking new requests until its query is
+    stopped, and a restart with the same ``output`` and ``checkpoint`` resumes it.
+    """
     out = _out(spark, output, "signup_stream")
     ckpt = checkpoint or f"{out}/_checkpoint"
     _run_stream(start_signup_stream(spark, table_path(source, "signup_requests"), load(spark, source, "customers"),
-                                    ckpt, out, files_per_batch))
+                                    ckpt, out, files_per_batch, available_now=not continuous))
     receipts = BatchLedger(spark, out).read("receipts")
     return receipts if receipts is not None else spark.createDataFrame([], "request_id bigint, customer_id bigint, reason string")
 

@@ -4,10 +4,9 @@ The feed folder is read as a stream of parquet files in arrival order, with an
 explicit schema. Each micro-batch:
 
 1. keeps one row per ``request_id`` and drops ids already handled by an earlier
-   committed batch (an anti-join against earlier receipts, restricted to the
-   batch's id range so parquet statistics skip most files);
-2. numbers accepted requests after the largest id so far (the base table's, or
-   the largest one committed by earlier batches), exactly as the batch job does;
+   batch (an anti-join against the recorded ids near those of the batch);
+2. numbers accepted requests after the largest id so far (the base table's for the
+   first batch, then the one that the batch before recorded), as the batch job does;
 3. commits its receipts, rejections and appended rows through a ``BatchLedger``.
 
 No watermark is used: a request is never dropped for arriving late, and
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kassaflow.operators.sequence import assign_ids
+from kassaflow.operators.sequence import assign_ids, materialize
 from kassaflow.plans import intake as batch_intake
 from kassaflow.sources import requests as rq
 from kassaflow.sources.store import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, PAYMENTS, REQUEST_FEED, Store
@@ -47,32 +46,14 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
-def _new_requests(ledger: BatchLedger, batch: DataFrame, batch_id: int) -> DataFrame:
-    fresh = rq.distinct_requests(batch)
-    earlier = ledger.read("receipts", before=batch_id)
-    if earlier is None:
-        return fresh
-    bounds = fresh.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi"))
-    seen = earlier.select("request_id").where(
-        F.col("request_id").between(bounds.select("lo").scalar(), bounds.select("hi").scalar()))
-    return fresh.join(seen, "request_id", "left_anti")
+def _largest_so_far(ledger: BatchLedger, batch_id: int, base: DataFrame, key: str) -> int:
+    """Largest id given out so far, from the base table or from the record of the batch before."""
+    known = (base.agg(F.max(key).alias("largest_id")) if batch_id == 0 else ledger.read_batch("progress", batch_id - 1))
+    return known.first().largest_id or 0
 
 
-def _largest_so_far(ledger: BatchLedger, batch_id: int, base: DataFrame, key: str):
-    """Largest id given out so far: the base table's, or a larger one committed by an earlier batch.
-
-    Each batch commits a one-row ``progress`` record with the largest id it gave
-    out, so this reads one tiny row per earlier batch, not their receipts.
-    """
-    base_max = base.agg(F.max(key)).scalar()
-    progress = ledger.read("progress", before=batch_id)
-    if progress is None:
-        return F.coalesce(base_max, F.lit(0)).cast("bigint")
-    return F.coalesce(F.greatest(base_max, progress.agg(F.max("largest_id")).scalar()), F.lit(0)).cast("bigint")
-
-
-def _progress(receipts: DataFrame, key: str) -> DataFrame:
-    return receipts.agg(F.max(key).cast("bigint").alias("largest_id"))
+def _progress(receipts: DataFrame, key: str, base: int) -> DataFrame:
+    return receipts.agg(F.coalesce(F.max(key), F.lit(base)).cast("bigint").alias("largest_id"))
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:
@@ -84,19 +65,18 @@ def checkout_batch_writer(store: Store, ledger: BatchLedger):
     def process(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
             return
-        fresh = _new_requests(ledger, batch, batch_id)
-        decoded = rq.decode_purchases(fresh)
+        decoded = rq.decode_purchases(ledger.not_handled(rq.distinct_requests(batch), batch_id))
         validated = batch_intake.validate_decoded_purchases(decoded, store.customers, store.products)
         base = _largest_so_far(ledger, batch_id, store.order_headers, "order_id")
         receipts, orders, lines, payments, rejected = batch_intake.checkout_rows(validated, base)
         ledger.commit(batch_id, {
             "receipts": receipts,
-            "progress": _progress(receipts, "order_id"),
+            "progress": _progress(receipts, "order_id", base),
             "rejected": rejected,
             "order_headers": _typed(orders, ORDER_HEADERS),
             "order_details": _typed(lines, ORDER_DETAILS),
             "payments": _typed(payments, PAYMENTS),
-        })
+        }, handled="receipts")
     return process
 
 
@@ -105,7 +85,8 @@ def signup_batch_writer(customers: DataFrame, ledger: BatchLedger):
     def process(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
             return
-        decoded = rq.decode_signups(_new_requests(ledger, batch, batch_id))
+        fresh = ledger.not_handled(rq.distinct_requests(batch), batch_id)
+        decoded = materialize(rq.decode_signups(fresh), "signups")
         base = _largest_so_far(ledger, batch_id, customers, "customer_id")
         accepted = decoded.where(F.col("reason").isNull())
         numbered = assign_ids(accepted, [F.col("request_id").asc()], base, "customer_id")
@@ -114,8 +95,8 @@ def signup_batch_writer(customers: DataFrame, ledger: BatchLedger):
             rejected.select("request_id", F.lit(None).cast("bigint").alias("customer_id"), "reason"))
         added = numbered.select("customer_id", "first_name", "last_name", "email", "phone",
                                 F.col("received_at").alias("created_at"))
-        ledger.commit(batch_id, {"receipts": receipts, "progress": _progress(receipts, "customer_id"),
-                                 "rejected": rejected, "customers": _typed(added, CUSTOMERS)})
+        ledger.commit(batch_id, {"receipts": receipts, "progress": _progress(receipts, "customer_id", base),
+                                 "rejected": rejected, "customers": _typed(added, CUSTOMERS)}, handled="receipts")
     return process
 
 

@@ -75,11 +75,8 @@ def start_late_request_quarantine(spark: SparkSession, feed_path: str, checkpoin
     def process(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
             return
-        late = late_requests(rq.distinct_requests(batch))
-        earlier = ledger.read("quarantine", before=batch_id)
-        if earlier is not None:
-            late = late.join(earlier.select("request_id"), "request_id", "left_anti")
-        ledger.commit(batch_id, {"quarantine": late})
+        late = ledger.not_handled(late_requests(rq.distinct_requests(batch)), batch_id)
+        ledger.commit(batch_id, {"quarantine": late}, handled="quarantine")
 
     writer = (read_feed_stream(spark, feed_path, files_per_batch).writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint))

@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch versions, survive a restart and ignore replays."""
 
 import os
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,13 +95,39 @@ def test_window_counts_within_late_tolerance(spark, folder, scratch):
     split_feed(os.path.join(folder, "purchase_requests.parquet"), feed, 3)
     out = os.path.join(scratch, "out")
     start_purchase_window_counts(spark, feed, os.path.join(scratch, "ckpt"), out, files_per_batch=1).awaitTermination()
-    got = {r.window_start: (r.requests, r.amount) for r in latest_window_counts(BatchLedger(spark, out)).collect()}
+    got = {r.window_start: (r.requests, r.amount or 0) for r in latest_window_counts(BatchLedger(spark, out)).collect()}
     parsed = jobs.parse_purchase_requests(spark, folder).where(F.col("requested_at").isNotNull())
-    full = parsed.groupBy(F.window(F.col("requested_at").cast("timestamp"), "10 minutes").start.cast("timestamp_ntz").alias("w")) \
-        .agg(F.count(F.lit(1)).alias("n")).collect()
-    upper = {r.w: r.n for r in full}
-    assert got and all(n <= upper[w] for w, (n, _) in got.items())
-    assert sum(n for n, _ in got.values()) >= 0.9 * sum(upper.values())
+    # Every request must count unless it is over an hour older than the newest one before it in the file.
+    least, most, seen, newest = {}, {}, set(), None
+    for r in parsed.orderBy("request_id").collect():
+        if r.request_id in seen:
+            continue
+        seen.add(r.request_id)
+        window = r.requested_at.replace(minute=r.requested_at.minute // 10 * 10, second=0, microsecond=0)
+        late = newest is not None and newest - r.requested_at > timedelta(hours=1)
+        for bound in [most] if late else [most, least]:
+            n, amount = bound.get(window, (0, 0))
+            bound[window] = (n + 1, amount + (r.price or 0))
+        newest = max(newest or r.requested_at, r.requested_at)
+    assert least.keys() <= got.keys() <= most.keys()
+    for window, values in got.items():
+        assert all(low <= v <= high for low, v, high in zip(least.get(window, (0, 0)), values, most[window]))
+
+
+def test_work_per_batch_does_not_grow(spark, folder, scratch, monkeypatch):
+    """Late micro-batches of a stream read no more folders than early ones."""
+    store, feed = load_store(spark, folder), load(spark, folder, "purchase_requests")
+    ledger = BatchLedger(spark, os.path.join(scratch, "out"))
+    process, tried = checkout_batch_writer(store, ledger), []
+    monkeypatch.setattr(BatchLedger, "committed", None)  # the list of all batches is for readers only
+    look = BatchLedger._read_if_there
+    monkeypatch.setattr(BatchLedger, "_read_if_there", lambda *args: tried.append(args[1]) or look(*args))
+    counts = []
+    for batch in range(6):
+        tried.clear()
+        process(feed.where(F.col("request_id").between(batch * 10 + 1, batch * 10 + 12)), batch)
+        counts.append(len(tried))
+    assert len(set(counts[1:])) == 1
 
 
 def test_late_requests_job(spark, folder):
