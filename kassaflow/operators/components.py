@@ -9,9 +9,13 @@ one grouped aggregate, not a quadratic join.
 
 Keys held by a single record cannot link anything and are dropped before the
 rounds start, so the rounds only touch records that share a key with another;
-all other records are their own components. Each round's labels are written out
-(``materialize``) to cut lineage, and rounds continue until no label changes (no
+all other records are their own components. Rounds continue until no label changes (no
 iteration cap: the answer is always exact).
+
+Every table that is aggregated by a key and then joined on it is written out first
+(``materialize``). That cuts lineage, and it lets Spark split the join where one key or
+one component holds a large share of the records; it can't split a join whose input was
+grouped by the join key in the same job.
 """
 
 from __future__ import annotations
@@ -29,18 +33,18 @@ def connected_components(records: DataFrame, edges: DataFrame, record: str = "id
     ``key`` (one row per record and key it holds). Records without keys are their
     own components.
     """
-    edges = edges.select(F.col(record).alias("__r"), F.col("key").alias("__k")).distinct()
-    shared = edges.groupBy("__k").agg(F.count(F.lit(1)).alias("__holders")).where(F.col("__holders") >= 2)
-    edges = materialize(edges.join(shared.select("__k"), "__k", "left_semi"), "edges")
-    labels = edges.select("__r").distinct().select("__r", F.col("__r").alias("__label"))
-    labels = materialize(labels, "labels")
+    edges = materialize(edges.select(F.col(record).alias("__r"), F.col("key").alias("__k")).distinct(), "edges")
+    shared = materialize(edges.groupBy("__k").agg(F.count(F.lit(1)).alias("__holders")).where("__holders >= 2")
+                         .select("__k"), "shared_keys")
+    edges = materialize(edges.join(shared, "__k", "left_semi"), "edges")
+    labels = materialize(edges.select("__r").distinct().select("__r", F.col("__r").alias("__label")), "labels")
     while True:
-        key_labels = (edges.join(labels, "__r", "inner").groupBy("__k")
-                      .agg(F.min("__label").alias("__key_label")))
+        key_labels = materialize(edges.join(labels, "__r", "inner").groupBy("__k")
+                                 .agg(F.min("__label").alias("__key_label")), "key_labels")
         offered = (edges.join(key_labels, "__k", "inner").groupBy("__r")
                    .agg(F.min("__key_label").alias("__offer")))
-        proposed = labels.join(offered, "__r", "left").select(
-            "__r", F.least("__label", F.coalesce("__offer", "__label")).alias("__prop"), "__label")
+        proposed = materialize(labels.join(offered, "__r", "left").select(
+            "__r", F.least("__label", F.coalesce("__offer", "__label")).alias("__prop"), "__label"), "proposed")
         # Pointer jumping: a record's label is a record of the same component, so
         # taking that record's proposed label is also safe and halves chain lengths.
         jump = proposed.select(F.col("__r").alias("__target"), F.col("__prop").alias("__jump"))

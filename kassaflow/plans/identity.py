@@ -25,10 +25,15 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     edges = (keys.select("customer_id", F.col("email_key").alias("key"))
              .unionByName(keys.select("customer_id", F.col("phone_key").alias("key")))
              .where(F.col("key").isNotNull()))
-    clusters = connected_components(customers.select("customer_id"), edges, record="customer_id")
-    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return clusters.join(sizes, "component", "inner").select(
-        "customer_id", F.col("component").alias("cluster_id"), "cluster_size")
+    return _with_sizes(connected_components(customers.select("customer_id"), edges, record="customer_id")).select(
+        "customer_id", F.col("component").alias("cluster_id"), F.col("size").alias("cluster_size"))
+
+
+def _with_sizes(components: DataFrame) -> DataFrame:
+    """Add ``size``; both sides of the join are written, so that Spark can split it at a large component."""
+    components = materialize(components, "components")
+    sizes = materialize(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component_sizes")
+    return components.join(sizes, "component")
 
 
 def fuzzy_customer_matches(customers: DataFrame) -> DataFrame:
@@ -57,7 +62,6 @@ def fuzzy_customer_matches(customers: DataFrame) -> DataFrame:
     whole = keyed.select(F.concat_ws("|", "__name", "__c").alias("key")).distinct()
     edges = (variants.where("not needs_whole").select("customer_id", "key")
              .unionByName(variants.where("needs_whole").join(whole, "key", "left_semi").select("customer_id", "key")))
-    groups = connected_components(customers.select("customer_id"), edges, record="customer_id")
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("matches"))
-    return (groups.join(sizes.where(F.col("matches") >= 2), "component", "inner")
-            .select("customer_id", F.col("component").alias("match_id"), "matches"))
+    groups = _with_sizes(connected_components(customers.select("customer_id"), edges, record="customer_id"))
+    return groups.where("size >= 2").select(
+        "customer_id", F.col("component").alias("match_id"), F.col("size").alias("matches"))
