@@ -2,22 +2,19 @@
 
 ``row_number().over(Window.orderBy(...))`` moves every row to one task, and
 ``Window.partitionBy(key)`` puts a hot key (a corporate account holding a large
-share of all orders) into one task. Both fail at scale. Global positions, and the
-groups too large for one task, are numbered like ``zipWithIndex`` on DataFrames:
+share of all orders) into one task. Both fail at scale. Global positions are
+numbered like ``zipWithIndex`` on DataFrames:
 
 1. A global sort range-partitions the rows. The sort key always ends in a unique
-   column, so range boundaries can fall inside a hot group and split it.
+   column, so range boundaries can fall between rows that tie on the rest.
 2. ``monotonically_increasing_id`` tags each row with (partition, offset). The
    tagged rows are written once as parquet under the session's checkpoint folder
    (``materialize``), so the tags are fixed, lineage is cut, and later stages read
    them back instead of re-running the sort.
-3. A tiny table with one row per partition (rows per partition, and for grouped
-   numbering the carry-over of the group that continues from earlier partitions)
-   is built from the tags. Its size is bounded by the partition count, so it is
-   broadcast.
+3. A tiny table with the rows of each partition is built from the tags. Its size is
+   bounded by the partition count, so it is broadcast.
 
-Groups of ordinary size are numbered by a plain window over their group, which
-costs one shuffle; only groups above ``HOT_GROUP_ROWS`` take the split path.
+Places within groups are counted inside slices of a group (``with_group_sequence``).
 """
 
 from __future__ import annotations
@@ -30,6 +27,7 @@ from pyspark.sql import functions as F
 
 TAG = "__row_tag"
 PART = "__part"
+SLICE = "__slice"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row offset in its low 33 bits
 
 
@@ -94,16 +92,13 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return out.withColumn(name, position).drop(TAG, PART, "__offset")
 
 
-HOT_GROUP_ROWS = 2_000_000
-
-
 def with_group_sequence(
     df: DataFrame,
     group: Sequence[str],
+    slice_by: Column,
     order: Sequence[Column],
     name: str = "position",
     running: dict[str, Column] | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``name``: the 1-based place of each row within its group in ``order``.
 
@@ -111,75 +106,33 @@ def with_group_sequence(
     when all are NULL so far) is added in the same pass. ``group`` plus ``order``
     must be a total order, and group keys must not be NULL.
 
-    Rows are first counted per group (a map-side partial aggregate). Groups with at
-    most ``hot_rows`` rows are numbered by an ordinary window, one shuffle. Larger
-    groups, which would not fit one task, go through ``_split_group_sequence``,
-    which range-splits them across tasks. The table of hot groups is broadcast; it
-    has at most (rows / ``hot_rows``) entries.
+    ``slice_by`` cuts a group into slices: a value that is never NULL and never falls
+    along ``order``, such as the day of a time. Rows are numbered inside their slice,
+    and the rows and sums of the group's earlier slices are added. A task so holds one
+    slice of a group, however large the group is.
     """
     running = running or {}
-    keys = list(group)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
-    hot = materialize(sizes.where(F.col("__size") > hot_rows).select(*keys), "hot_groups")
-    any_hot = hot.limit(1).count() > 0
-    normal = df.join(F.broadcast(hot), keys, "left_anti") if any_hot else df
-
-    w = Window.partitionBy(*keys).orderBy(*order)
-    plain = normal.withColumn(name, F.row_number().over(w).cast("bigint"))
-    frame = w.rowsBetween(Window.unboundedPreceding, 0)
-    for out_name, value in running.items():
-        plain = plain.withColumn(out_name, F.coalesce(F.sum(value).over(frame), F.lit(0)))
-    if not any_hot:
-        return plain
-    heavy = df.join(F.broadcast(hot), keys, "left_semi")
-    split = _split_group_sequence(heavy, keys, order, name, running)
-    return plain.unionByName(split.select(*plain.columns))
-
-
-def _split_group_sequence(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column],
-    name: str,
-    running: dict[str, Column],
-) -> DataFrame:
-    """Group numbering that splits every group across tasks by a global range sort.
-
-    Counts and sums carried over from earlier partitions come from a table with at
-    most one row per partition: only a partition's first group can continue an
-    earlier one.
-    """
-    sort_order = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    tagged = tag_sorted(df, sort_order)
-    for out_name, value in running.items():
-        tagged = tagged.withColumn(f"__v_{out_name}", value)
-
-    keys = list(group) + [PART]
-    # Numbering inside one (group, partition) slice; slices never span tasks.
-    local_w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.withColumn("__n", F.count(F.lit(1)).over(local_w))
-    for out_name in running:
-        local = local.withColumn(f"__s_{out_name}", F.sum(f"__v_{out_name}").over(local_w))
-
-    slices = tagged.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__cnt"),
-        *[F.sum(f"__v_{n}").alias(f"__sum_{n}") for n in running])
-    before = Window.partitionBy(*group).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    carry = slices.select(
-        *keys,
-        F.sum("__cnt").over(before).alias("__carry_n"),
-        *[F.sum(f"__sum_{n}").over(before).alias(f"__carry_{n}") for n in running],
-    ).where(F.col("__carry_n") > 0)
-
-    out = local.join(F.broadcast(carry), keys, "left")
-    out = out.withColumn(name, (F.col("__n") + F.coalesce(F.col("__carry_n"), F.lit(0))).cast("bigint"))
-    for out_name in running:
-        total = F.coalesce(F.col(f"__s_{out_name}"), F.lit(0)) + F.coalesce(F.col(f"__carry_{out_name}"), F.lit(0))
-        out = out.withColumn(out_name, total)
-    helper = [TAG, PART, "__n", "__carry_n"]
-    for n in running:
-        helper += [f"__v_{n}", f"__s_{n}", f"__carry_{n}"]
-    return out.drop(*helper)
+    sliced = df.withColumn(SLICE, slice_by)
+    keys = [*group, SLICE]
+    in_slice = Window.partitionBy(*keys).orderBy(*order)
+    local = sliced.select(
+        "*", F.row_number().over(in_slice).alias("__n"),
+        *[F.sum(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)).alias(f"__sum_{out}")
+          for out, value in running.items()])
+
+    slices = sliced.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), *[F.sum(value).alias(f"__sum_{out}") for out, value in running.items()])
+    before = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = slices.select(
+        *keys, F.sum("__n").over(before).alias("__n_before"),
+        *[F.sum(f"__sum_{out}").over(before).alias(f"__before_{out}") for out in running])
+
+    def total(own: str, carried: str) -> Column:
+        return F.coalesce(F.col(own), F.lit(0)) + F.coalesce(F.col(carried), F.lit(0))
+
+    return local.join(earlier, keys).select(
+        *df.columns, total("__n", "__n_before").cast("bigint").alias(name),
+        *[total(f"__sum_{out}", f"__before_{out}").alias(out) for out in running])
 
 
 def assign_ids(df: DataFrame, order: Sequence[Column], base: Column | int, name: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """Sessionization of time-stamped rows per key, safe for a key holding a large share of rows.
 
-Keys with at most ``hot_rows`` rows are sessionized by an ordinary window per key.
-Larger keys are range-sorted by (key, time, tie-breaker), so they are split across
-tasks (see ``operators.sequence``). Inside each (key, partition) slice a window
-finds gaps; the first row of a slice looks back across the partition boundary
-through a carry table with at most one row per partition, which is broadcast.
-Every row is labelled with the start time of its session, so sessions that span
-partitions are merged by a plain grouped aggregate.
+Windows cover one key's rows of one day, so a busy key is spread over tasks. Two small
+tables with a row per key and day carry over what a day needs from earlier ones: the
+last time seen, and the start of the session that was open. Every row is labelled with
+the start time of its session, so sessions that span days are merged by a plain grouped
+aggregate.
 """
 
 from __future__ import annotations
@@ -15,64 +13,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassaflow.functions.time import from_wall_micros, wall_micros
-from kassaflow.operators.sequence import HOT_GROUP_ROWS, PART, TAG, materialize, tag_sorted
+from kassaflow.operators.sequence import materialize
 
+DAY_MICROS = 86_400_000_000
 
-def label_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int, name: str = "session_start",
-                   hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+
+def label_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int,
+                   name: str = "session_start") -> DataFrame:
     """Add ``name``: the ``ts`` of the first row of each row's session within ``key``.
 
     A new session starts at a key's first row and whenever the gap to the previous
     row (ordered by ``ts`` then ``tie``) exceeds ``gap_seconds``; a gap of exactly
     ``gap_seconds`` continues the session. ``ts`` and ``key`` must not be NULL.
     """
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("__size"))
-    hot = materialize(sizes.where(F.col("__size") > hot_rows).select(key), "hot_keys")
-    any_hot = hot.limit(1).count() > 0
-    normal = df.join(F.broadcast(hot), key, "left_anti") if any_hot else df
-    plain = _plain_sessions(normal, key, ts, tie, gap_seconds, name)
-    if not any_hot:
-        return plain
-    split = _split_sessions(df.join(F.broadcast(hot), key, "left_semi"), key, ts, tie, gap_seconds, name)
-    return plain.unionByName(split.select(*plain.columns))
-
-
-def _plain_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int, name: str) -> DataFrame:
-    us = wall_micros(ts)
-    w = Window.partitionBy(key).orderBy("__us", tie)
-    flagged = df.withColumn("__us", us).withColumn("__prev", F.lag("__us").over(w))
-    start = F.when(F.col("__prev").isNull() | (F.col("__us") - F.col("__prev") > F.lit(gap_seconds * 1_000_000)),
-                   F.col("__us"))
-    opened = F.max("__start_us").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    out = flagged.withColumn("__start_us", start).withColumn(name, from_wall_micros(opened))
-    return out.drop("__us", "__prev", "__start_us")
-
-
-def _split_sessions(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int, name: str) -> DataFrame:
-    tagged = tag_sorted(df, [F.col(key).asc(), F.col(ts).asc(), F.col(tie).asc()])
-    us = wall_micros(ts)
-    tagged = tagged.withColumn("__us", us)
-    in_slice = Window.partitionBy(key, PART).orderBy("__us", tie)
-
-    slices = tagged.groupBy(key, PART).agg(F.max("__us").alias("__last_us"))
-    before = Window.partitionBy(key).orderBy(PART)
-    carry_prev = (slices.select(key, PART, F.lag("__last_us").over(before).alias("__carry_prev"))
-                  .where(F.col("__carry_prev").isNotNull()))
-
-    flagged = (tagged.withColumn("__prev", F.lag("__us").over(in_slice))
-               .join(F.broadcast(carry_prev), [key, PART], "left"))
-    prev = F.coalesce(F.col("__prev"), F.col("__carry_prev"))
-    flagged = flagged.withColumn(
-        "__start_us", F.when(prev.isNull() | (F.col("__us") - prev > F.lit(gap_seconds * 1_000_000)), F.col("__us")))
-
-    # Latest session start seen so far inside the slice, else the latest one of earlier slices.
-    open_in_slice = F.max("__start_us").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
-    slice_starts = flagged.groupBy(key, PART).agg(F.max("__start_us").alias("__slice_start"))
-    carry_start = (slice_starts.select(
-        key, PART, F.max("__slice_start").over(before.rowsBetween(Window.unboundedPreceding, -1)).alias("__carry_start"))
-        .where(F.col("__carry_start").isNotNull()))
-    labelled = (flagged.withColumn("__open", open_in_slice)
-                .join(F.broadcast(carry_start), [key, PART], "left"))
-    start_us = F.coalesce(F.col("__open"), F.col("__carry_start"))
-    out = labelled.withColumn(name, from_wall_micros(start_us))
-    return out.drop(TAG, PART, "__us", "__prev", "__carry_prev", "__start_us", "__open", "__carry_start")
+    by_day = [key, "__day"]
+    in_day = Window.partitionBy(*by_day).orderBy("__us", tie)
+    days = Window.partitionBy(key).orderBy("__day")
+    rows = df.withColumn("__us", wall_micros(ts)).withColumn("__day", F.floor(F.col("__us") / DAY_MICROS))
+
+    last_seen = rows.groupBy(*by_day).agg(F.max("__us").alias("__last")).select(
+        *by_day, F.lag("__last").over(days).alias("__day_before"))
+    previous = F.coalesce("__previous", "__day_before")
+    starts = previous.isNull() | (F.col("__us") - previous > gap_seconds * 1_000_000)
+    flagged = materialize(
+        rows.withColumn("__previous", F.lag("__us").over(in_day)).join(last_seen, by_day)
+        .select(*df.columns, "__us", "__day", F.when(starts, F.col("__us")).alias("__start")), "session_starts")
+
+    still_open = flagged.groupBy(*by_day).agg(F.max("__start").alias("__latest")).select(
+        *by_day, F.max("__latest").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("__open"))
+    latest = F.max("__start").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    return flagged.withColumn("__latest", latest).join(still_open, by_day).select(
+        *df.columns, from_wall_micros(F.coalesce("__latest", "__open")).alias(name))

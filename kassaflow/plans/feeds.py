@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassaflow.functions.time import wall_micros
-from kassaflow.operators.sequence import HOT_GROUP_ROWS, PART, materialize, tag_sorted
+from kassaflow.operators.sequence import materialize
 from kassaflow.operators.sessions import label_sessions
 from kassaflow.sources.requests import PARSE_PURCHASE_REQUESTS_SQL, decode_purchases, distinct_requests
 
 SESSION_GAP_SECONDS = 30 * 60
 REPEAT_WINDOW_SECONDS = 5
+HOUR_MICROS = 3_600_000_000
 
 
 def purchase_sessions(purchase_feed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each customer's purchase requests split into sessions at gaps longer than ``gap_seconds``.
 
     Returns ``customer_id, session_start, session_end, requests, products``. Requests
-    are labelled with their session's start by ``label_sessions``, which splits a
-    customer with a large share of all requests across tasks; sessions are then a
+    are labelled with their session's start by ``label_sessions``; sessions are then a
     grouped aggregate.
     """
     # Decode once and keep the typed rows: a filter on decoded fields would otherwise be
@@ -34,8 +34,7 @@ def purchase_sessions(purchase_feed: DataFrame, gap_seconds: int = SESSION_GAP_S
         F.countDistinct("product_id").alias("products"))
 
 
-def repeated_purchase_requests(purchase_feed: DataFrame, seconds: int = REPEAT_WINDOW_SECONDS,
-                               hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def repeated_purchase_requests(purchase_feed: DataFrame, seconds: int = REPEAT_WINDOW_SECONDS) -> DataFrame:
     """Requests repeating an earlier request's exact body within ``seconds``.
 
     Returns ``request_id, earlier_request_id, seconds_apart``: the smallest id among
@@ -43,52 +42,25 @@ def repeated_purchase_requests(purchase_feed: DataFrame, seconds: int = REPEAT_W
     arrival times ordered by id). A sliding window over each body's arrivals finds
     candidates without pairing requests.
 
-    Bodies sent at most ``hot_rows`` times are windowed whole. A body sent more
-    often is range-sorted by (arrival, id) and split across tasks; each partition
-    also receives copies of the body's rows from the ``seconds`` before its first
-    row there (found through a table with one row per partition), so every window
-    still sees all its candidates.
+    Windows cover one body's arrivals of one hour, so a body sent very often is spread
+    over tasks. Requests from the last ``seconds`` of an hour are copied to the next
+    one, where they only serve as candidates.
     """
-    rows = distinct_requests(purchase_feed).where(F.col("body").isNotNull()).select(
-        "request_id", "body", wall_micros("received_at").alias("__us"))
-    sizes = rows.groupBy("body").agg(F.count(F.lit(1)).alias("__size"))
-    hot = materialize(sizes.where(F.col("__size") > hot_rows).select("body"), "hot_bodies")
-    any_hot = hot.limit(1).count() > 0
-    normal = rows.join(F.broadcast(hot), "body", "left_anti") if any_hot else rows
-    plain = _first_repeats(normal.withColumn("__target", F.lit(0)).withColumn("__halo", F.lit(False)), seconds)
-    if not any_hot:
-        return plain
-    split = _first_repeats(_with_halo(rows.join(F.broadcast(hot), "body", "left_semi"), seconds), seconds)
-    return plain.unionByName(split)
-
-
-def _with_halo(rows: DataFrame, seconds: int) -> DataFrame:
-    """Range-split rows by (body, arrival, id) into ``__target`` slices plus copied boundary rows."""
-    window_us = seconds * 1_000_000
-    tagged = tag_sorted(rows, [F.col("body"), F.col("__us"), F.col("request_id")])
-    firsts = tagged.groupBy("body", PART).agg(F.min("__us").alias("__first_us"))
-    spanning = (firsts.withColumn("__prev_part", F.lag(PART).over(Window.partitionBy("body").orderBy(PART)))
-                .where(F.col("__prev_part").isNotNull())
-                .select("body", F.col(PART).alias("__target"), "__first_us"))
-    halo = (tagged.join(F.broadcast(spanning), "body", "inner")
-            .where((F.col(PART) < F.col("__target")) & (F.col("__us") >= F.col("__first_us") - window_us))
-            .select("request_id", "body", "__us", "__target", F.lit(True).alias("__halo")))
-    own = tagged.select("request_id", "body", "__us", F.col(PART).alias("__target"), F.lit(False).alias("__halo"))
-    return own.unionByName(halo)
-
-
-def _first_repeats(rows: DataFrame, seconds: int) -> DataFrame:
-    """Earliest candidate per request within each (body, ``__target``) slice; halo rows only serve as candidates."""
-    window_us = seconds * 1_000_000
-    by_time = Window.partitionBy("body", "__target").orderBy("__us")
-    earlier = F.min(F.struct(F.col("request_id"), F.col("__us"))).over(by_time.rangeBetween(-window_us, -1))
-    same_time = F.min("request_id").over(Window.partitionBy("body", "__target", "__us"))
-    flagged = rows.select("request_id", "__us", "__halo", earlier.alias("__e"),
-                          F.when(same_time < F.col("request_id"), same_time).alias("__s")).where(~F.col("__halo"))
+    reach = seconds * 1_000_000
+    arrived = F.col("__us")
+    hour = F.floor(arrived / HOUR_MICROS)
+    rows = (distinct_requests(purchase_feed).where(F.col("body").isNotNull())
+            .select("request_id", "body", wall_micros("received_at").alias("__us"))
+            .select("*", F.explode(F.sequence(hour, F.floor((arrived + reach) / HOUR_MICROS))).alias("__hour")))
+    by_time = Window.partitionBy("body", "__hour").orderBy("__us")
+    earlier = F.min(F.struct("request_id", "__us")).over(by_time.rangeBetween(-reach, -1))
+    same_time = F.min("request_id").over(Window.partitionBy("body", "__hour", "__us"))
+    found = rows.select("request_id", "__us", "__hour", earlier.alias("__e"),
+                        F.when(same_time < F.col("request_id"), same_time).alias("__s")).where(F.col("__hour") == hour)
     chosen_id = F.least(F.col("__e.request_id"), F.col("__s"))
     apart = (F.when(chosen_id == F.col("__s"), F.lit(0.0))
               .otherwise((F.col("__us") - F.col("__e.__us")) / F.lit(1_000_000.0)))
-    return flagged.where(chosen_id.isNotNull()).select(
+    return found.where(chosen_id.isNotNull()).select(
         "request_id", chosen_id.alias("earlier_request_id"), apart.alias("seconds_apart"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassaflow.operators.product_list import product_lists
@@ -12,6 +12,11 @@ from kassaflow.operators.sequence import with_group_sequence, with_position
 from kassaflow.sources.store import Store
 
 MONEY_SUM = "decimal(38,2)"
+NO_DATE = 2**31 - 1  # beyond every day number
+
+
+def _day(time: str) -> Column:
+    return F.unix_date(F.to_date(time))
 
 
 def name_line_counts(order_details: DataFrame, products: DataFrame) -> DataFrame:
@@ -80,29 +85,37 @@ def dashboard_stats(store: Store) -> DataFrame:
         clients.scalar().alias("clients_count"), "orders_count", "total_revenue", top.scalar().alias("top_product"))
 
 
-def order_summary_rows(store: Store) -> DataFrame:
+SUMMARY_COLUMNS = ["order_id", "first_name", "last_name", "order_date", "total_amount", "status", "product_list"]
+
+
+def _known_orders(store: Store) -> DataFrame:
     orders = store.order_headers.select("order_id", "customer_id", "order_date", "total_amount", "status")
     people = store.customers.select("customer_id", "first_name", "last_name")
+    return orders.join(people, "customer_id", "inner").drop("customer_id")
+
+
+def order_summary_rows(store: Store) -> DataFrame:
+    """The rows of ``order_summary`` without their positions."""
     lists = product_lists(store.order_details, store.products)
-    known = orders.join(people, "customer_id", "inner")
-    return known.join(lists, "order_id", "left").select(
-        "order_id", "first_name", "last_name", "order_date", "total_amount", "status", "product_list")
+    return _known_orders(store).join(lists, "order_id", "left").select(*SUMMARY_COLUMNS)
 
 
 def order_summary(store: Store) -> DataFrame:
     """Admin order list: orders of known customers with names, product list and ``position``.
 
-    Position is newest first, NULL dates last, ties by order id.
+    Position is newest first, NULL dates last, ties by order id. Orders are numbered
+    before they meet their product lists, because a range sort reads its input twice.
     """
-    return with_position(order_summary_rows(store),
-                         [F.col("order_date").desc_nulls_last(), F.col("order_id").asc()])
+    numbered = with_position(_known_orders(store), [F.col("order_date").desc_nulls_last(), F.col("order_id").asc()])
+    lists = product_lists(store.order_details, store.products)
+    return numbered.join(lists, "order_id", "left").select(*SUMMARY_COLUMNS, "position")
 
 
 def customer_orders(store: Store, ids: Iterable[int] | None = None) -> DataFrame:
     """Purchase history of every customer id found on orders (no customer join), or of ``ids`` only.
 
     ``position`` numbers each customer's orders newest first, NULL dates last, ties
-    by order id; a customer too large for one task is split across tasks (see
+    by order id; each task numbers a customer's orders of one day (see
     ``with_group_sequence``). Orders are numbered from the order table alone, then
     joined to their product lists. With ``ids`` the filter reaches the order scan,
     and since positions are per customer the numbers are the same as without it.
@@ -111,7 +124,8 @@ def customer_orders(store: Store, ids: Iterable[int] | None = None) -> DataFrame
     if ids is not None:
         orders = orders.where(F.col("customer_id").isin(sorted({int(i) for i in ids})))
     orders = orders.select("customer_id", "order_id", "order_date", "total_amount", "status")
-    numbered = with_group_sequence(orders, ["customer_id"],
+    newest_day_first = F.coalesce(-_day("order_date"), F.lit(NO_DATE))
+    numbered = with_group_sequence(orders, ["customer_id"], newest_day_first,
                                    [F.col("order_date").desc_nulls_last(), F.col("order_id").asc()])
     lists = product_lists(store.order_details, store.products)
     out = numbered.join(lists, "order_id", "left")
@@ -160,7 +174,7 @@ def latest_order_per_customer(order_headers: DataFrame) -> DataFrame:
 def running_spend_per_customer(order_headers: DataFrame) -> DataFrame:
     """``customer_id, order_id, order_number, running_spend`` by order date (NULL first), then id."""
     orders = order_headers.where(F.col("customer_id").isNotNull()).select("customer_id", "order_id", "order_date", "total_amount")
-    out = with_group_sequence(orders, ["customer_id"],
+    out = with_group_sequence(orders, ["customer_id"], F.coalesce(_day("order_date"), F.lit(-NO_DATE)),
                               [F.col("order_date").asc_nulls_first(), F.col("order_id").asc()],
                               name="order_number", running={"running_spend": F.col("total_amount")})
     return out.select("customer_id", "order_id", "order_number",

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -27,11 +25,10 @@ def test_global_position_matches_sort(spark):
     assert got == {r.id: i for i, r in enumerate(rows, 1)}
 
 
-@pytest.mark.parametrize("hot_rows", [10**9, 300, 0])
-def test_group_sequence_with_hot_group(spark, hot_rows):
+def test_group_sequence_with_hot_group(spark):
     df = make_rows(spark)
-    got = with_group_sequence(df, ["g"], [F.col("v").asc_nulls_first(), F.col("id")], "seq",
-                              {"run": F.col("amount")}, hot_rows=hot_rows)
+    got = with_group_sequence(df, ["g"], F.coalesce(F.floor(F.col("v") / 4), F.lit(-1)),
+                              [F.col("v").asc_nulls_first(), F.col("id")], "seq", {"run": F.col("amount")})
     w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first(), "id")
     want = df.select("id", F.row_number().over(w).alias("seq"),
                      F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
@@ -49,8 +46,7 @@ def test_empty_input(spark):
     assert with_position(df, [F.col("id")]).count() == 0
 
 
-@pytest.mark.parametrize("hot_rows", [10**9, 500, 0])
-def test_sessions_match_gap_rule_with_hot_key(spark, hot_rows):
+def test_sessions_match_gap_rule_with_hot_key(spark):
     from datetime import datetime, timedelta
 
     from kassaflow.operators.sessions import label_sessions
@@ -64,7 +60,7 @@ def test_sessions_match_gap_rule_with_hot_key(spark, hot_rows):
         t[key] = t.get(key, base) + timedelta(seconds=step)
         rows.append((i, key, t[key]))
     df = spark.createDataFrame(rows, "id long, k long, ts timestamp_ntz").repartition(5)
-    got = {r.id: r.session_start for r in label_sessions(df, "k", "ts", "id", 1800, hot_rows=hot_rows).collect()}
+    got = {r.id: r.session_start for r in label_sessions(df, "k", "ts", "id", 1800).collect()}
     want = {}
     for key in {k for _, k, _ in rows}:
         start, prev = None, None
@@ -76,8 +72,7 @@ def test_sessions_match_gap_rule_with_hot_key(spark, hot_rows):
     assert got == want
 
 
-@pytest.mark.parametrize("hot_rows", [10**9, 100])
-def test_repeats_with_hot_body_across_partitions(spark, hot_rows):
+def test_repeats_with_hot_body_across_partitions(spark):
     from datetime import datetime, timedelta
 
     from kassaflow.plans.feeds import repeated_purchase_requests
@@ -93,7 +88,7 @@ def test_repeats_with_hot_body_across_partitions(spark, hot_rows):
         rows.append((i, t, t, body))
     feed = spark.createDataFrame(rows, REQUEST_FEED).repartition(6)
     got = {r.request_id: (r.earlier_request_id, round(r.seconds_apart, 6))
-           for r in repeated_purchase_requests(feed, hot_rows=hot_rows).collect()}
+           for r in repeated_purchase_requests(feed).collect()}
     want = {}
     for rid, recv, _, body in rows:
         cands = [(o, (recv - orecv).total_seconds()) for o, orecv, _, ob in rows
