@@ -90,20 +90,18 @@ def basket_pairs(order_details: DataFrame, products: DataFrame, min_orders: int
     2. Identical baskets are counted together (a map-side partial aggregate), and
        baskets with a single name are dropped. The catalogue is fixed while orders
        grow, so most orders repeat a basket seen before.
-    3. Pairs are generated once per distinct basket, inside its row, by array
-       functions, and summed with the basket's order count. There is no self-join
-       and no pair is formed per order.
+    3. Pairs are generated once per distinct basket and summed with the basket's order
+       count: first a row for each name, then one for each later name, so that no row
+       holds more than one basket's names. There is no self-join and no pair is formed
+       per order.
     """
     names = products.select("product_id", "name").where(F.col("name").isNotNull())
     baskets = (order_details.select("order_id", "product_id").join(names, "product_id", "inner")
                .groupBy("order_id").agg(F.array_sort(F.collect_set("name")).alias("__names")))
     weighted = baskets.where(F.size("__names") >= 2).groupBy("__names").agg(F.count(F.lit(1)).alias("__orders"))
-    n = F.size("__names")
-    pairs = F.flatten(F.transform(
-        "__names",
-        lambda a, i: F.transform(F.slice("__names", i + 2, F.greatest(n - i - 1, F.lit(0))),
-                                 lambda b: F.struct(a.alias("name_a"), b.alias("name_b")))))
-    exploded = weighted.select(F.explode(pairs).alias("__p"), "__orders").select("__p.name_a", "__p.name_b", "__orders")
+    firsts = weighted.select("__names", "__orders", F.posexplode("__names").alias("__place", "name_a"))
+    exploded = firsts.select(
+        "name_a", F.explode(F.slice("__names", F.col("__place") + 2, F.size("__names"))).alias("name_b"), "__orders")
     return (exploded.groupBy("name_a", "name_b").agg(F.sum("__orders").alias("orders"))
             .where(F.col("orders") >= min_orders))
 

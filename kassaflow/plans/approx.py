@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from kassaflow.operators.sequence import materialize
 from kassaflow.plans.orders import name_line_counts
 
-# Relative standard deviations asked of the HyperLogLog++ sketches. Spark rounds
-# them to 2^14 and 2^16 registers (true deviations of about 0.8% and 0.4%), leaving
-# a margin of about six and five standard deviations against the error each figure
+# 2^14 and 2^16 registers, standard deviations of about 0.8% and 0.4%. That leaves a
+# margin of about six and five standard deviations against the error each figure
 # tolerates (5% per product, 2% per day), even across 20,000 products or 730 days.
-BUYERS_PER_PRODUCT_RSD = 0.01
+BUYERS_PER_PRODUCT_LOG_REGISTERS = 14
 DAILY_BUYERS_RSD = 0.005
 # Greenwald-Khanna accuracy: relative rank error 1/accuracy, well inside 1% of n.
 QUANTILE_ACCURACY = 10_000
@@ -33,7 +32,7 @@ def approx_buyers_per_product(order_details: DataFrame, order_headers: DataFrame
     buyers = order_headers.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
     joined = lines.join(buyers, "order_id", "inner")
     return joined.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", BUYERS_PER_PRODUCT_RSD).alias("buyers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", BUYERS_PER_PRODUCT_LOG_REGISTERS)).alias("buyers"))
 
 
 def approx_daily_buyers(order_headers: DataFrame) -> DataFrame:

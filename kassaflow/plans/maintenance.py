@@ -1,4 +1,7 @@
-"""Table repair jobs: order totals from lines, the payment rule, and summary refresh."""
+"""Table repair jobs: order totals from lines, the payment rule, and summary refresh.
+
+Each job has two results, the changes and the updated table. Both come from one join, which is written once.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassaflow.operators.sequence import with_position
-from kassaflow.plans.orders import order_summary_rows
+from kassaflow.operators.sequence import materialize, with_position
+from kassaflow.plans.orders import SUMMARY_COLUMNS, order_summary_rows
 from kassaflow.sources.store import Store
 
 
@@ -31,7 +34,7 @@ def recompute_order_totals(order_headers: DataFrame, order_details: DataFrame,
     joined = order_headers.join(sums, "order_id", "left")
     is_chosen = F.lit(True) if picked is None else F.col("order_id").isin(picked)
     new_total = F.when(is_chosen, F.col("__line_sum").cast("decimal(18,2)")).otherwise(F.col("total_amount"))
-    joined = joined.withColumn("__new_total", new_total)
+    joined = materialize(joined.withColumn("__new_total", new_total), "order_totals")
     changes = joined.select("order_id", F.col("total_amount").alias("old_total"), F.col("__new_total").alias("new_total"))
     updated = joined.withColumn("total_amount", F.col("__new_total")).select(*order_headers.columns)
     return changes, updated
@@ -48,15 +51,12 @@ def mark_orders_paid(order_headers: DataFrame, payments: DataFrame) -> tuple[Dat
     paid = payments.select("order_id").distinct().withColumn("__paid", F.lit(True))
     joined = order_headers.join(paid, "order_id", "left")
     new_status = F.when(F.col("__paid"), F.lit("Paid")).otherwise(F.col("status"))
-    joined = joined.withColumn("__new_status", new_status)
+    joined = materialize(joined.withColumn("__new_status", new_status), "order_status")
     changes = joined.select("order_id", F.col("status").alias("old_status"), F.col("__new_status").alias("new_status"))
     updated = joined.withColumn("status", F.col("__new_status")).select(*order_headers.columns)
     return changes, updated
 
 
-SUMMARY_COLUMNS = ["order_id", "first_name", "last_name", "order_date", "total_amount", "status", "product_list"]
-
-
 def refresh_order_summary(store: Store, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bring a stored order summary up to date with the current tables.
 
@@ -77,7 +77,7 @@ def refresh_order_summary(store: Store, stored: DataFrame) -> tuple[DataFrame, D
     change = (F.when(F.col("order_id").isNull(), F.lit("delete"))
                .when(F.col("old_order_id").isNull(), F.lit("insert"))
                .when(~same, F.lit("update")))
-    merged = merged.withColumn("change", change)
+    merged = materialize(merged.withColumn("change", change), "summary_changes")
     changes = merged.where(F.col("change").isNotNull()).select(
         F.coalesce("order_id", "old_order_id").alias("order_id"), "change")
     kept = merged.where(F.col("order_id").isNotNull()).select(

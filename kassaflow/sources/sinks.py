@@ -39,13 +39,3 @@ def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema)
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
             .json(path))
-
-
-def write_store(store, folder: str) -> None:
-    """Write the five store tables of ``store`` as ``<folder>/<name>`` parquet folders.
-
-    ``folder`` must be new: tables are never rewritten in place, so a job never
-    overwrites the files it is reading.
-    """
-    for name in ("customers", "products", "order_headers", "order_details", "payments"):
-        write_parquet(getattr(store, name), f"{folder.rstrip('/')}/{name}")
