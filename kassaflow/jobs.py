@@ -442,13 +442,23 @@ def mark_orders_paid(spark: SparkSession, source: str, output: str | None = None
     return spark.read.parquet(f"{out}/changes")
 
 
+def store_order_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write an order summary that ``refresh_order_summary`` can keep up to date, under ``output`` as ``summary``."""
+    out = _out(spark, output, "stored_order_summary")
+    write_parquet(maintenance.order_summary_to_store(_store(spark, source)), f"{out}/summary")
+    return spark.read.parquet(f"{out}/summary").select(*orders.SUMMARY_COLUMNS, "position")
+
+
 def refresh_order_summary(spark: SparkSession, source: str, stored_summary: str, output: str | None = None) -> DataFrame:
-    """Refresh the summary stored at ``stored_summary``; writes ``summary`` and ``changes`` under ``output``."""
+    """Refresh the summary stored at ``stored_summary``; writes ``summary`` and ``changes`` under ``output``.
+
+    ``store_order_summary`` makes the first one; each written ``summary`` can be refreshed again.
+    """
     out = _out(spark, output, "order_summary_refresh")
     refreshed, changes = maintenance.refresh_order_summary(_store(spark, source), spark.read.parquet(stored_summary))
     write_parquet(refreshed, f"{out}/summary")
     write_parquet(changes, f"{out}/changes")
-    return spark.read.parquet(f"{out}/summary")
+    return spark.read.parquet(f"{out}/summary").select(*orders.SUMMARY_COLUMNS, "position")
 
 
 def snapshot_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

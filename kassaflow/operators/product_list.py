@@ -1,4 +1,4 @@
-"""Per-order list of product names, as the admin order list shows it."""
+"""Per-order list of product names, as the admin order list shows it, and a short key that tells if it changed."""
 
 from __future__ import annotations
 
@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _named_lines(order_details: DataFrame, products: DataFrame) -> DataFrame:
+    """``order_id, name`` of the lines that a product list shows."""
+    names = products.select("product_id", "name").where(F.col("name").isNotNull())
+    return order_details.select("order_id", "product_id").join(names, "product_id", "inner")
+
+
 def product_lists(order_details: DataFrame, products: DataFrame) -> DataFrame:
     """``order_id, product_list``: one name per line, sorted by code point, joined by ', '.
 
@@ -15,7 +21,16 @@ def product_lists(order_details: DataFrame, products: DataFrame) -> DataFrame:
     before any join to the (much smaller) order table, so the join sees one row
     per order instead of one per line.
     """
-    names = products.select("product_id", "name").where(F.col("name").isNotNull())
-    named = order_details.select("order_id", "product_id").join(names, "product_id", "inner")
-    return named.groupBy("order_id").agg(
+    return _named_lines(order_details, products).groupBy("order_id").agg(
         F.expr("listagg(name, ', ') WITHIN GROUP (ORDER BY name)").alias("product_list"))
+
+
+def list_keys(order_details: DataFrame, products: DataFrame) -> DataFrame:
+    """``order_id, list_key``: two sums over the halves of the names' hashes.
+
+    Orders with equal product lists have equal keys, whatever the order of their lines. A key has a fixed size,
+    so comparing keys costs less than building and comparing lists. Orders without a list get no row.
+    """
+    code = F.xxhash64("name")
+    return _named_lines(order_details, products).groupBy("order_id").agg(F.array(
+        F.sum(code.bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned(code, 32))).alias("list_key"))

@@ -10,8 +10,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kassaflow.operators.product_list import list_keys, product_lists
 from kassaflow.operators.sequence import materialize, with_position
-from kassaflow.plans.orders import SUMMARY_COLUMNS, order_summary_rows
+from kassaflow.plans.orders import SUMMARY_COLUMNS, known_orders, order_summary
 from kassaflow.sources.store import Store
 
 
@@ -57,31 +58,46 @@ def mark_orders_paid(order_headers: DataFrame, payments: DataFrame) -> tuple[Dat
     return changes, updated
 
 
+def order_summary_to_store(store: Store) -> DataFrame:
+    """The order summary with a ``list_key`` for each order, by which a later refresh sees changed product lists."""
+    return order_summary(store).join(list_keys(store.order_details, store.products), "order_id", "left")
+
+
 def refresh_order_summary(store: Store, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bring a stored order summary up to date with the current tables.
 
-    The current summary rows are compared with the stored ones by ``order_id``
-    (one shuffle-join): new orders are inserted, changed ones replaced, orders that
-    no longer qualify removed, and unchanged rows kept as stored. Positions are
-    then renumbered, since an inserted order moves every later one.
+    The current orders are compared with the stored ones by ``order_id``: new orders are inserted, changed ones
+    replaced, orders that no longer qualify removed, and unchanged rows kept as stored. Product lists are built
+    only for orders whose ``list_key`` differs from the stored one; a summary stored without keys gets all its
+    lists anew. Positions are then renumbered, since an inserted order moves every later one.
 
-    Returns ``(refreshed, changes)``; ``changes`` is ``order_id, change`` with
-    'insert', 'update' or 'delete' for rows that differ.
+    Returns ``(refreshed, changes)``. ``refreshed`` has the columns of ``order_summary_to_store``; ``changes`` is
+    ``order_id, change`` with 'insert', 'update' or 'delete' for rows that differ.
     """
-    fresh = order_summary_rows(store)
-    old = stored.select(*[F.col(c).alias(f"old_{c}") for c in SUMMARY_COLUMNS])
-    merged = fresh.join(old, fresh["order_id"] == old["old_order_id"], "full_outer")
+    if "list_key" not in stored.columns:
+        stored = stored.withColumn("list_key", F.lit(None).cast("array<bigint>"))
+    columns = [*SUMMARY_COLUMNS, "list_key"]
+    old = stored.select(*[F.col(c).alias(f"old_{c}") for c in columns])
+    current = known_orders(store).join(list_keys(store.order_details, store.products), "order_id", "left")
+    merged = materialize(current.join(old, current["order_id"] == old["old_order_id"], "full_outer"), "summary_orders")
+
+    same_list = F.col("list_key").eqNullSafe(F.col("old_list_key"))
+    relisted = merged.where(F.col("list_key").isNotNull() & ~same_list).select("order_id")
+    lists = product_lists(store.order_details.join(relisted, "order_id", "left_semi"), store.products)
+    merged = merged.join(lists, "order_id", "left").withColumn(
+        "product_list", F.when(F.col("list_key").isNotNull() & same_list, F.col("old_product_list"))
+        .otherwise(F.col("product_list")))
+
     same = F.lit(True)
     for c in SUMMARY_COLUMNS[1:]:
         same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
     change = (F.when(F.col("order_id").isNull(), F.lit("delete"))
                .when(F.col("old_order_id").isNull(), F.lit("insert"))
                .when(~same, F.lit("update")))
-    merged = materialize(merged.withColumn("change", change), "summary_changes")
-    changes = merged.where(F.col("change").isNotNull()).select(
-        F.coalesce("order_id", "old_order_id").alias("order_id"), "change")
-    kept = merged.where(F.col("order_id").isNotNull()).select(
-        *[F.when(F.col("change").isNull(), F.col(f"old_{c}")).otherwise(F.col(c)).alias(c) for c in SUMMARY_COLUMNS])
+    merged = materialize(merged.select(
+        F.coalesce("order_id", "old_order_id").alias("order_id"), *columns[1:], change.alias("change")), "summary_changes")
+    changes = merged.where(F.col("change").isNotNull()).select("order_id", "change")
+    kept = merged.where(~F.col("change").eqNullSafe("delete")).select(*columns)
     refreshed = with_position(kept, [F.col("order_date").desc_nulls_last(), F.col("order_id").asc()])
     return refreshed, changes
 

@@ -88,7 +88,8 @@ def dashboard_stats(store: Store) -> DataFrame:
 SUMMARY_COLUMNS = ["order_id", "first_name", "last_name", "order_date", "total_amount", "status", "product_list"]
 
 
-def _known_orders(store: Store) -> DataFrame:
+def known_orders(store: Store) -> DataFrame:
+    """Orders of known customers with the customer's name: an order summary without product lists."""
     orders = store.order_headers.select("order_id", "customer_id", "order_date", "total_amount", "status")
     people = store.customers.select("customer_id", "first_name", "last_name")
     return orders.join(people, "customer_id", "inner").drop("customer_id")
@@ -97,7 +98,7 @@ def _known_orders(store: Store) -> DataFrame:
 def order_summary_rows(store: Store) -> DataFrame:
     """The rows of ``order_summary`` without their positions."""
     lists = product_lists(store.order_details, store.products)
-    return _known_orders(store).join(lists, "order_id", "left").select(*SUMMARY_COLUMNS)
+    return known_orders(store).join(lists, "order_id", "left").select(*SUMMARY_COLUMNS)
 
 
 def order_summary(store: Store) -> DataFrame:
@@ -106,7 +107,7 @@ def order_summary(store: Store) -> DataFrame:
     Position is newest first, NULL dates last, ties by order id. Orders are numbered
     before they meet their product lists, because a range sort reads its input twice.
     """
-    numbered = with_position(_known_orders(store), [F.col("order_date").desc_nulls_last(), F.col("order_id").asc()])
+    numbered = with_position(known_orders(store), [F.col("order_date").desc_nulls_last(), F.col("order_id").asc()])
     lists = product_lists(store.order_details, store.products)
     return numbered.join(lists, "order_id", "left").select(*SUMMARY_COLUMNS, "position")
 

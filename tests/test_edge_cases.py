@@ -2,8 +2,10 @@
 
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
+from kassaflow.operators.product_list import product_lists
 from kassaflow.plans import intake, listings, maintenance, orders, reports
 from tests import fixture_store as fx
 
@@ -163,16 +165,35 @@ def test_dashboard_report_fallbacks(spark):
     assert tuple(row) == (0, 0, "0 ₸", "Нет данных")
 
 
-def test_summary_refresh_equals_rebuild(spark):
+@pytest.mark.parametrize("with_keys", [True, False])
+def test_summary_refresh_equals_rebuild(spark, with_keys):
     s = fx.store(spark)
-    earlier = s.replace(order_headers=s.order_headers.where(F.col("order_id") != 104),
-                        customers=s.customers.withColumn("last_name", F.lit("Old")))
-    stored = orders.order_summary(earlier)
+    line = spark.createDataFrame([(104, 13, 1, None, None), (101, 13, 1, None, None)], s.order_details.schema)
+    earlier = s.replace(
+        order_headers=s.order_headers.where("order_id != 104").union(
+            s.order_headers.where("order_id = 102").withColumn("order_id", F.lit(7).cast("long"))),
+        order_details=s.order_details.where("order_id != 102").union(line),
+        customers=s.customers.withColumn("last_name", F.when(F.col("customer_id") == 1, "Old").otherwise(F.col("last_name"))))
+    stored = (maintenance.order_summary_to_store if with_keys else orders.order_summary)(earlier)
     refreshed, changes = maintenance.refresh_order_summary(s, stored)
-    expected = sorted(tuple(r) for r in orders.order_summary(s).collect())
-    assert sorted(tuple(r) for r in refreshed.collect()) == expected
+    expected = maintenance.order_summary_to_store(s)
+    assert sorted(map(str, refreshed.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
     kinds = {r.order_id: r.change for r in changes.collect()}
-    assert kinds[104] == "insert" and kinds[100] == "update"
+    assert kinds == {7: "delete", 100: "update", 101: "update", 102: "update", 104: "insert"}
+
+
+def test_summary_refresh_lists_only_changed_orders(spark, monkeypatch):
+    s = fx.store(spark)
+    stored = maintenance.order_summary_to_store(s.replace(order_details=s.order_details.where("order_id != 102")))
+    listed = []
+
+    def recorded(lines, products):
+        listed.extend(r.order_id for r in lines.select("order_id").distinct().collect())
+        return product_lists(lines, products)
+
+    monkeypatch.setattr(maintenance, "product_lists", recorded)
+    maintenance.refresh_order_summary(s, stored)
+    assert listed == [102]
 
 
 def test_history_of_chosen_customers_keeps_positions(spark):
