@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch versions, survive a restart and ignore replays."""
 
 import os
+import time
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -17,14 +18,16 @@ from tests.compare import data_dir
 
 
 def split_feed(src: str, dest: str, parts: int) -> list[str]:
-    """Copy a feed file into ``parts`` files in file order, named so they sort in that order."""
+    """Copy a feed file into ``parts`` files in file order, a second apart: streams take files by their time."""
     table = pq.read_table(src)
     os.makedirs(dest)
     step = -(-table.num_rows // parts)
     paths = []
+    now = time.time()
     for i in range(parts):
         path = os.path.join(dest, f"part-{i:03d}.parquet")
         pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (now + i - parts, now + i - parts))
         paths.append(path)
     return paths
 
