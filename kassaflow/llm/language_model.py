@@ -71,6 +71,23 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """The most frequent words with their counts, in falling order: ``most`` at the most, and the end of a text.
+
+    Words of about equal counts are taken or left together, so only the words taken reach the driver. A sorted
+    limit would send it as many from every partition.
+    """
+    level = F.floor(F.log2("n") * 16)
+    least, taken = None, 0
+    for r in sorted(counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+        taken += r.words
+        if taken > most:
+            break
+        least = r.level
+    rows = counts.where((level >= F.lit(least)) | (F.octet_length("word") == 0)).collect()
+    return sorted(((bytes(r.word), r.n) for r in rows), key=lambda pair: (-pair[1], pair[0]))
+
+
 class Vocabulary:
     """Symbols, counts of the most frequent words, and the sizes of the buckets."""
 
@@ -231,8 +248,7 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
     buckets = np.zeros((BUCKETS, 2))
     for r in sizes:
         buckets[r.bucket] = r.n, r.types
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
-    vocabulary = Vocabulary([(bytes(r.word), r.n) for r in top], buckets, int(buckets[:, 0].sum()), int(buckets[:, 1].sum()))
+    vocabulary = Vocabulary(most_frequent(counts, KNOWN_WORDS), buckets, int(buckets[:, 0].sum()), int(buckets[:, 1].sum()))
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
     network = LogBilinear(vocabulary.unigram).flat()
     for part in range(PASSES):
