@@ -24,7 +24,9 @@ BLOCK_TAGS = frozenset(
 # Tags whose content is never part of the article.
 BOILERPLATE_TAGS = frozenset("aside button dialog footer form head menu nav search select title".split())
 # Elements whose content is not text of the page.
-RAW_TAGS = "script|style|noscript|template|iframe|object|svg|math|textarea|audio|video|canvas"
+RAW_TAGS = frozenset("template object svg math audio video canvas".split())
+# The same, and without an end tag they run to the end of the page.
+OPEN_ENDED_TAGS = "script|style|noscript|iframe|textarea"
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_TAGS = frozenset(["article", "main"])
 # Words in class, id and role names that mark boilerplate.
@@ -47,8 +49,10 @@ MOST_LINKS = 0.5
 LEAST_STOP_WORDS = 0.2
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW_TAGS})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)"
+    # A slash right after an unquoted value belongs to the value and leaves the tag open.
+    rf"<!--.*?(?:-->|\Z)|<({OPEN_ENDED_TAGS})\b(?!/>)[^>]*(?<![\s\"']/)>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)"
     r"((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+_RAW_ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in RAW_TAGS}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
 
@@ -83,11 +87,20 @@ def _blocks(page: str) -> list[_Block]:
             linked += len(text) * (in_link > 0)
 
     at = 0
-    for token in _TOKEN.finditer(page):
+    unclosed: set[str] = set()  # raw tags without an end tag in the rest of the page
+    while token := _TOKEN.search(page, at):
         if token.start() > at:
             add(page[at:token.start()])
         at = token.end()
         name = (token[3] or "").lower()
+        if name in RAW_TAGS:
+            if not token[2] and not token[4].endswith("/") and name not in unclosed:
+                end = _RAW_ENDS[name].search(page, at)
+                if end:
+                    at = end.end()
+                else:
+                    unclosed.add(name)
+            continue
         if name == "a":
             in_link = 0 if token[2] else 1
         elif name == "br":  # one is white space, two in a row end a paragraph

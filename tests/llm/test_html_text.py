@@ -24,3 +24,13 @@ def test_odd_pages(spark):
          (5, "u", "<!-- open"), (5, "u", "<p>a < b</p>")], "page_id long, url string, html string")
     assert [r.text for r in extract_text(pages).collect()] == ["", "", "plain <text", "deep", "", "a < b"]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_self_closed_and_unclosed_elements_do_not_hide_the_article():
+    for tag in ("<svg class=icon />", "<math/>", '<video src="a.mp4" />', "<canvas/>", '<object data="a"/>', "<SVG/>",
+                '<script src="a.js"/>', "<iframe/>", "<svg>", "<video src=a.mp4>"):
+        assert main_text(f"<article><p>{LONG}</p>{tag}<p>{LONG}</p></article>") == f"{LONG}\n{LONG}", tag
+    for hidden in ("<svg><text>no</text></svg>", "<svg/><svg><text>no</text></svg>", "<video src=a>no</video >",
+                   "<script src=/a/>no</script>"):
+        assert main_text(f"<article><p>{LONG}</p>{hidden}<p>{LONG}</p></article>") == f"{LONG}\n{LONG}", hidden
+    assert main_text(f"<article><p>{LONG}</p><script>var a = 1;<p>{LONG}</p></article>") == LONG
