@@ -7,12 +7,15 @@ the labels of whole documents train the passage that stands for each. A few word
 text as in a short one.
 
 The model is fitted on at most ``MOST_EXAMPLES`` labelled documents of either label, chosen by a hash of their
-id. Every document is then scored in full.
+id. Its bias is then moved from the odds of the labels in that sample to their odds among all labelled documents,
+so scores keep their meaning at every size of the input. Every document is then scored in full.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kassaflow.llm.arrow import slices
 from kassaflow.llm.decontamination import words_of
+from kassaflow.operators.sequence import materialize
 
 MOST_EXAMPLES = 2500
 PASSAGE_WORDS = 32
@@ -169,15 +173,20 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = MOST_EXAMP
 
     Labels other than 0 and 1 are ignored; a document labelled twice counts as toxic if any label says so.
     """
-    known = (labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-             .join(documents.select("doc_id").distinct(), "doc_id"))
+    known = materialize(labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+                        .join(documents.select("doc_id").distinct(), "doc_id"), "known_labels")
     order = F.xxhash64("doc_id")
     chosen = known.where("toxic = 1").orderBy(order, "doc_id").limit(most).union(
         known.where("toxic = 0").orderBy(order, "doc_id").limit(most))
     rows = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
             .dropDuplicates(["doc_id"]).collect())
     rows.sort(key=lambda r: r.doc_id)
-    return ToxicityModel().fit([r.text for r in rows], [r.toxic for r in rows])
+    model = ToxicityModel().fit([r.text for r in rows], [r.toxic for r in rows])
+    labelled = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    fitted = Counter(r.toxic for r in rows)
+    if len(fitted) == 2:
+        model.bias[1] += math.log(labelled[1] / labelled[0]) - math.log(fitted[1] / fitted[0])
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
