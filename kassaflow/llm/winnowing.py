@@ -1,9 +1,10 @@
 """Document fingerprints by winnowing, with DataFrame functions only.
 
-A text is a sequence of tokens: runs of non-space characters, cut after ``TOKEN_CHARS`` so that text without
-spaces has tokens too. Rolling hashes cover every ``GRAM`` consecutive tokens. Of every ``WINDOW`` consecutive
-hashes the smallest is kept, the rightmost on ties. Two texts that share ``GRAM + WINDOW - 1`` tokens in a row
-therefore share at least one kept hash.
+A text is a sequence of tokens: runs of at most ``WORD_CHARS`` non-space characters, and every single character
+of longer runs, so that text without spaces has a token at each position and an inserted character moves no
+other. Rolling hashes cover every ``GRAM`` consecutive tokens. Of every ``WINDOW`` consecutive hashes the smallest
+is kept, the rightmost on ties. Two texts that share ``GRAM + WINDOW - 1`` tokens in a row therefore share at
+least one kept hash.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from kassaflow.operators.sequence import with_position
 
 GRAM = 4
 WINDOW = 8
-TOKEN_CHARS = 16
+WORD_CHARS = 16
+
+_TOKEN = rf"(?<!\S)\S{{1,{WORD_CHARS}}}+(?!\S)|\S"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -35,7 +38,7 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     A text of fewer tokens than a gram has one hash over all of them; fewer hashes than a window are one window.
     An empty or null text has none.
     """
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"\S{{1,{TOKEN_CHARS}}}"), F.lit(0))
+    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), F.lit(0))
 
     def grams(own: Column) -> Column:
         last = F.size(own) - gram

@@ -71,6 +71,14 @@ def test_winnowing_keeps_the_lowest_hash_of_every_window(spark):
                               if texts[row.doc_id] and row.doc_id < 7 else len(every))
 
 
+def test_text_without_spaces_keeps_its_hashes_after_an_insertion(spark):
+    rng = random.Random(4)
+    text = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(400))  # random characters, made up for this test
+    rows = documents(spark, [text, "\u4E00" + text, "w1 w2 " + text[205:305]])
+    same, moved, part = ({h.hash for h in r.kept} for r in rows.orderBy("doc_id").select(fingerprint(F.col("text")).alias("kept")).collect())
+    assert len(same & moved) > 0.9 * len(same) and len(same & part) > 10
+
+
 def test_each_document_meets_the_next_by_id(spark):
     texts = ["a b c d e f g h", None, "", "x y z", "same text here", "same text here"]
     rows = documents(spark, texts).orderBy(F.desc("doc_id"))
