@@ -2,10 +2,15 @@
 
 Tokens are words (runs of anything but ASCII white space, A-Z lower-cased) and one end for each text.
 
-The network predicts a *symbol* from the ``CONTEXT`` symbols before it. The most frequent words are symbols of
-their own. All others share ``BUCKETS`` symbols by their last two bytes, and inside a bucket a word has its
-add-one share of the training counts, with one more share for everything unseen. Token probabilities
-therefore sum to one over any vocabulary.
+The network predicts a word from the ``CONTEXT`` tokens before it, in two steps. First comes a *symbol*: the most
+frequent words are symbols of their own, all others share ``BUCKETS`` symbols by their last two bytes. Then comes
+the word inside the bucket. Words with vectors of their own, whose number grows with the vocabulary
+(``own_words``), compete there with one entry for the rest. Inside the rest a word has its add-one share of the
+training counts, with one more share for everything unseen. Token probabilities therefore sum to one over any
+vocabulary.
+
+A token's *number* is that of its own vectors: first the most frequent words, then bucket by bucket the rest and
+the bucket's own words.
 
 1. Words are counted over all training texts (``count_words``); the counts stay a distributed table.
 2. Every task trains a copy of the network on its own texts; Spark averages the copies, weighted by tokens.
@@ -32,14 +37,16 @@ from kassaflow.llm.shingles import words_of
 from kassaflow.operators.sequence import materialize
 
 END = b""
-CONTEXT = 3
-WORDS = 256
-BUCKETS = 64
-SIZE = 16
+CONTEXT = 4
+WORDS = 320
+BUCKETS = 96
+SIZE = 32
 KNOWN_WORDS = 200_000
-NOISE = 32
+NOISE = 48
+INNER_NOISE = 8
 BATCH = 2048
 SCORE_BATCH = 512
+SCORE_TOKENS = 1 << 16
 RATE = 0.05
 PASSES = 2
 COUNTER_WORDS = 300_000
@@ -49,6 +56,14 @@ def bucket_of(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % BUCKETS
 
 
+def own_words(types: int) -> int:
+    """How many words of buckets have vectors of their own, among ``types`` distinct words.
+
+    It grows with the root, as each task sends its whole network to be averaged.
+    """
+    return int(16 * types ** 0.5)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, n`` over all rows of ``texts``; the empty word stands for the ends of texts."""
     def count(batches):
@@ -89,124 +104,174 @@ def most_frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
 
 
 class Vocabulary:
-    """Symbols, counts of the most frequent words, and the sizes of the buckets."""
+    """Numbers and counts of the most frequent words, and the sizes of the buckets."""
 
     def __init__(self, counts: list[tuple[bytes, int]], buckets: np.ndarray, tokens: int, types: int) -> None:
         """``counts``: the most frequent words first; ``buckets``: tokens and types of every bucket over all counts."""
-        own = [word for word, _ in counts[:WORDS - 1] if word != END]
+        frequent = [word for word, _ in counts[:WORDS - 1] if word != END]
+        own = sorted((bucket_of(word), i, word) for i, (word, _) in enumerate(counts[WORDS - 1:][:own_words(types)]) if word != END)
         self.places = {word: i for i, (word, _) in enumerate(counts)}
         self.counts = np.array([n for _, n in counts] or [0], np.float64)
-        symbol = {END: 0} | {word: i + 1 for i, word in enumerate(own)}
-        self.symbols = np.array([symbol.get(w, WORDS + bucket_of(w)) for w, _ in counts] or [0], np.int64)
+        self.members = np.bincount([b for b, _, _ in own], minlength=BUCKETS) + 1  # the rest is one of them
+        self.rests = WORDS + np.cumsum(self.members) - self.members
+        number = {END: 0} | {word: i + 1 for i, word in enumerate(frequent)}
+        number |= {word: WORDS + b + i + 1 for i, (b, _, word) in enumerate(own)}
+        self.numbers = np.array([number.get(w, self.rests[bucket_of(w)]) for w, _ in counts] or [0], np.int64)
         self.tokens, self.types = tokens, types
-        frequent = np.zeros(WORDS)
+        self.unigram = np.zeros(WORDS + self.members.sum())
         rest = buckets.astype(np.float64)
         for word, n in counts:
-            if word in symbol:
-                frequent[symbol[word]] = n
+            if word in number:
+                self.unigram[number[word]] = n
                 rest[bucket_of(word)] -= (n, 1)
-        self.bucket_shares = rest.sum(axis=1) + 1  # add-one denominators
-        self.unigram = np.r_[frequent, rest[:, 0]] + 0.5
+        self.rest_shares = rest.sum(axis=1) + 1  # add-one denominators
+        self.unigram[self.rests] = rest[:, 0]
+        self.unigram += 0.5
         self.unigram /= self.unigram.sum()
 
     def read(self, texts: list[str | None]):
-        """All tokens of ``texts``: place in ``counts`` or -1, symbol, and the texts' token counts; rare words by token."""
+        """All tokens of ``texts``: place in ``counts`` or -1, number, and the texts' token counts; rare words by token."""
         words = [[*words_of(t), END] for t in texts]
         lengths = np.array([len(w) for w in words])
         places = np.fromiter(map(self.places.get, chain.from_iterable(words), repeat(-1)), np.int64, lengths.sum())
-        symbols = self.symbols[places]
+        numbers = self.numbers[places]
         rare = np.flatnonzero(places < 0)
         flat = list(chain.from_iterable(words))
         rare_words = [flat[i] for i in rare.tolist()]
-        symbols[rare] = [0 if w == END else WORDS + bucket_of(w) for w in rare_words]
-        return places, symbols, lengths, rare, rare_words
+        numbers[rare] = [0 if w == END else self.rests[bucket_of(w)] for w in rare_words]
+        return places, numbers, lengths, rare, rare_words
 
 
 class LogBilinear:
-    """Context vectors, one matrix for each context place, output vectors and biases."""
+    """Context vectors, one matrix for each context place, and output vectors and biases of symbols and bucket members."""
 
     SYMBOLS = WORDS + BUCKETS
-    SHAPES = [(SYMBOLS + 1, SIZE), (CONTEXT, SIZE, SIZE), (SYMBOLS, SIZE), (SYMBOLS,)]
 
-    def __init__(self, unigram: np.ndarray | None = None, flat: np.ndarray | None = None, seed: int = 5) -> None:
+    def __init__(self, unigram: np.ndarray | None = None, flat: np.ndarray | None = None, seed: int = 5,
+                 members: np.ndarray | None = None) -> None:
+        """``members``: how many numbers each bucket has; one by default."""
+        self.members = np.ones(BUCKETS, np.int64) if members is None else members
+        self.firsts = np.cumsum(self.members) - self.members
+        inner = int(self.members.sum())
+        self.none = WORDS + inner  # stands before the start of a text
+        self.symbol = np.r_[np.arange(WORDS), np.repeat(np.arange(WORDS, self.SYMBOLS), self.members)]
+        shapes = [(self.none + 1, SIZE), (CONTEXT, SIZE, SIZE), (self.SYMBOLS, SIZE), (inner, SIZE), (self.SYMBOLS,), (inner,)]
         if flat is None:
             rng = np.random.default_rng(seed)
-            flat = np.concatenate([rng.normal(0, 0.1, int(np.prod(s))) for s in self.SHAPES[:3]] + [np.log(unigram)])
-        ends = np.cumsum([int(np.prod(s)) for s in self.SHAPES])
-        self.context, self.turns, self.output, self.bias = (
-            x.reshape(s).astype(np.float32) for x, s in zip(np.split(flat, ends[:-1]), self.SHAPES))
-        self.slopes = [np.full_like(x, 1e-6) for x in self.parameters()]
+            symbols, shares = self.shares(unigram)
+            flat = np.concatenate([rng.normal(0, 0.1, int(np.prod(x))) for x in shapes[:4]] + [np.log(symbols), np.log(shares)])
+        ends = np.cumsum([int(np.prod(x)) for x in shapes])
+        self.context, self.turns, self.output, self.inner, self.bias, self.inner_bias = (
+            x.reshape(shape).astype(np.float32) for x, shape in zip(np.split(flat, ends[:-1]), shapes))
+        self.squares = [np.full_like(x, 1e-6) for x in self.parameters()]
 
     def parameters(self) -> list[np.ndarray]:
-        return [self.context, self.turns, self.output, self.bias]
+        return [self.context, self.turns, self.output, self.inner, self.bias, self.inner_bias]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([x.ravel() for x in self.parameters()])
 
-    @classmethod
-    def histories(cls, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For every token the ``CONTEXT`` symbols before it in its text, nearest first; one symbol stands for none."""
-        place = np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        out = np.empty((CONTEXT, len(symbols)), np.int64)
+    def shares(self, unigram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The frequency of each symbol, and that of each bucket member inside its bucket."""
+        symbols = np.bincount(self.symbol, unigram, self.SYMBOLS)
+        return symbols, unigram[WORDS:] / symbols[self.symbol[WORDS:]]
+
+    def histories(self, numbers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For every token the ``CONTEXT`` numbers before it in its text, nearest first; one number stands for none."""
+        place = np.arange(len(numbers)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        out = np.empty((CONTEXT, len(numbers)), np.int64)
         for back in range(CONTEXT):
-            out[back] = np.where(place > back, np.roll(symbols, back + 1), cls.SYMBOLS)
+            out[back] = np.where(place > back, np.roll(numbers, back + 1), self.none)
         return out
 
-    def train(self, symbols: np.ndarray, lengths: np.ndarray, noise: np.ndarray, rng) -> None:
-        """One pass over the tokens: tell each from noise drawn from the unigram distribution, shared by a batch."""
-        histories = self.histories(symbols, lengths)
-        order = rng.permutation(len(symbols))
-        log_noise = np.log(NOISE * noise).astype(np.float32)
-        cumulative = np.cumsum(noise)
+    def train(self, numbers: np.ndarray, lengths: np.ndarray, unigram: np.ndarray, rng) -> None:
+        """One pass over the tokens: tell each symbol from noise shared by a batch, and each word from noise of its bucket."""
+        histories = self.histories(numbers, lengths)
+        order = rng.permutation(len(numbers))
+        noise, shares = self.shares(unigram)
+        log_noise, log_shares = np.log(NOISE * noise).astype(np.float32), np.log(INNER_NOISE * shares).astype(np.float32)
+        cumulative, inner_ends = np.cumsum(noise), np.cumsum(shares)  # the shares of a bucket sum to one
         for start in range(0, len(order), BATCH):
             rows = order[start:start + BATCH]
-            target, history = symbols[rows], histories[:, rows]
+            target, history = self.symbol[numbers[rows]], histories[:, rows]
             drawn = np.minimum(np.searchsorted(cumulative, rng.random(NOISE)), self.SYMBOLS - 1)
-            hidden = sum((self.context @ turn)[places] for turn, places in zip(self.turns, history))
-            real = (hidden * self.output[target]).sum(axis=1) + self.bias[target] - log_noise[target]
-            false = hidden @ self.output[drawn].T + self.bias[drawn] - log_noise[drawn]
-            real = -1 / (1 + np.exp(np.clip(real, -30, 30)))
-            false = 1 / (1 + np.exp(-np.clip(false, -30, 30)))
+            before = [self.context[places] for places in history]
+            hidden = sum(x @ turn for x, turn in zip(before, self.turns))
+            real = self._real((hidden * self.output[target]).sum(axis=1) + self.bias[target] - log_noise[target])
+            false = self._false(hidden @ self.output[drawn].T + self.bias[drawn] - log_noise[drawn])
             pull = real[:, None] * self.output[target] + false @ self.output[drawn]
-            to_output = self._sums(target, real[:, None] * hidden, self.SYMBOLS)
-            np.add.at(to_output, drawn, false.T @ hidden)
-            to_bias = np.bincount(target, real, self.SYMBOLS)
-            np.add.at(to_bias, drawn, false.sum(axis=0))
-            to_context, to_turns = np.zeros_like(self.context), np.empty_like(self.turns)
-            for i in range(CONTEXT):
-                gathered = self._sums(history[i], pull, self.SYMBOLS + 1)
-                to_turns[i] = self.context.T @ gathered
-                to_context += gathered @ self.turns[i].T
-            for values, square, slope in zip(self.parameters(), self.slopes, (to_context, to_turns, to_output, to_bias)):
-                slope = slope / len(rows)
-                square += slope ** 2
-                values -= RATE * slope / np.sqrt(square)
+            to_output = np.concatenate([real[:, None] * hidden, false.T @ hidden])
+            to_bias = np.concatenate([real, false.sum(axis=0)])
+
+            inside = np.flatnonzero(target >= WORDS)
+            inside = inside[self.members[target[inside] - WORDS] > 1]
+            if len(inside):
+                bucket, own, state = target[inside] - WORDS, numbers[rows[inside]] - WORDS, hidden[inside]
+                others = np.searchsorted(inner_ends, bucket[:, None] + rng.random((len(inside), INNER_NOISE)))
+                others = np.clip(others, self.firsts[bucket, None], (self.firsts + self.members - 1)[bucket, None])
+                tried = np.c_[own, others]
+                vectors = self.inner[tried]
+                scores = (vectors @ state[:, :, None])[:, :, 0] + self.inner_bias[tried] - log_shares[tried]
+                error = np.c_[self._real(scores[:, :1]), self._false(scores[:, 1:])]
+                pull[inside] += (error[:, None, :] @ vectors)[:, 0]
+                self._descend(3, 5, tried.ravel(), (error[:, :, None] * state[:, None, :]).reshape(-1, SIZE), error.ravel(), len(rows))
+            self._descend(2, 4, np.r_[target, drawn], to_output, to_bias, len(rows))
+            to_context = np.concatenate([pull @ turn.T for turn in self.turns])
+            slope = np.stack([x.T @ pull for x in before]) / len(rows)
+            self._descend(0, None, history.ravel(), to_context, None, len(rows))
+            self.squares[1] += slope ** 2
+            self.turns -= RATE * slope / np.sqrt(self.squares[1])
 
     @staticmethod
-    def _sums(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-        """Sums of ``rows`` by group number."""
-        order = np.argsort(groups.astype(np.int16), kind="stable")
-        counts = np.bincount(groups, minlength=size)
-        found = np.flatnonzero(counts)
-        out = np.zeros((size, rows.shape[1]), np.float32)
-        out[found] = np.add.reduceat(rows[order], (np.cumsum(counts) - counts)[found])
-        return out
+    def _real(scores: np.ndarray) -> np.ndarray:
+        return -1 / (1 + np.exp(np.clip(scores, -30, 30)))
 
-    def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Natural log probability of every symbol after its history, normalised over all symbols."""
-        histories = self.histories(symbols, lengths)
+    @staticmethod
+    def _false(scores: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
+
+    def _descend(self, vectors: int, biases: int | None, at: np.ndarray, slopes: np.ndarray, bias_slopes, count: int) -> None:
+        """One Adagrad step on the rows ``at`` of two parameters; slopes of the same row are summed."""
+        order = np.argsort(at, kind="stable")
+        at = at[order]
+        starts = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+        for which, slope in ((vectors, slopes), (biases, bias_slopes)):
+            if which is not None:
+                slope = np.add.reduceat(slope[order], starts) / np.float32(count)
+                square = self.squares[which][at[starts]] + slope ** 2
+                self.squares[which][at[starts]] = square
+                self.parameters()[which][at[starts]] -= RATE * slope / np.sqrt(square)
+
+    def log_probabilities(self, numbers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Natural log probability of every number after its history, normalised over all numbers."""
+        histories = self.histories(numbers, lengths)
         tables = [self.context @ turn for turn in self.turns]
-        out = np.empty(len(symbols))
+        out = np.empty(len(numbers))
         output = np.ascontiguousarray(np.c_[self.output, self.bias].T)  # the bias as weight of a constant input
-        ones = np.ones(self.SYMBOLS, np.float32)
-        for start in range(0, len(symbols), SCORE_BATCH):
-            stop = min(start + SCORE_BATCH, len(symbols))
-            hidden = np.ones((stop - start, SIZE + 1), np.float32)
-            hidden[:, :SIZE] = sum(t[h[start:stop]] for t, h in zip(tables, histories))
-            scores = hidden @ output
+        inner = np.c_[self.inner, self.inner_bias].T
+        for start in range(0, len(numbers), SCORE_TOKENS):
+            own = numbers[start:start + SCORE_TOKENS]
+            hidden = np.ones((len(own), SIZE + 1), np.float32)
+            hidden[:, :SIZE] = sum(t[h[start:start + SCORE_TOKENS]] for t, h in zip(tables, histories))
+            symbols = self.symbol[own]
+            logs = self._log_softmax(hidden, output, symbols)
+            order = np.argsort(symbols, kind="stable")
+            ends = np.searchsorted(symbols[order], np.arange(WORDS, self.SYMBOLS + 1))
+            for bucket in np.flatnonzero((np.diff(ends) > 0) & (self.members > 1)):
+                rows, first = order[ends[bucket]:ends[bucket + 1]], self.firsts[bucket]
+                logs[rows] += self._log_softmax(hidden[rows], inner[:, first:first + self.members[bucket]], own[rows] - WORDS - first)
+            out[start:start + SCORE_TOKENS] = logs
+        return out
+
+    @staticmethod
+    def _log_softmax(hidden: np.ndarray, output: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The log probability of column ``own`` in each row of ``hidden @ output``."""
+        out, ones = np.empty(len(own)), np.ones(output.shape[1], np.float32)
+        for start in range(0, len(own), SCORE_BATCH):
+            scores = hidden[start:start + SCORE_BATCH] @ output
             np.clip(scores, -80, 80, out=scores)  # within the range of exp; trained scores lie far inside
-            own = scores[np.arange(stop - start), symbols[start:stop]]
-            out[start:stop] = own - np.log(np.exp(scores, out=scores) @ ones)
+            chosen = scores[np.arange(len(scores)), own[start:start + SCORE_BATCH]]
+            out[start:start + SCORE_BATCH] = chosen - np.log(np.exp(scores, out=scores) @ ones)
         return out
 
 
@@ -216,11 +281,11 @@ def _train_round(texts: DataFrame, shared, flat: np.ndarray, part: int) -> np.nd
 
     def train(batches):
         vocabulary, tokens = shared.value, 0
-        model, rng = LogBilinear(flat=start.value), np.random.default_rng(part)
+        model, rng = LogBilinear(flat=start.value, members=vocabulary.members), np.random.default_rng(part)
         for slice_ in slices(batches, "text"):
-            _, symbols, lengths, _, _ = vocabulary.read(slice_.column("text").to_pylist())
-            model.train(symbols, lengths, vocabulary.unigram, rng)
-            tokens += len(symbols)
+            _, numbers, lengths, _, _ = vocabulary.read(slice_.column("text").to_pylist())
+            model.train(numbers, lengths, vocabulary.unigram, rng)
+            tokens += len(numbers)
         if tokens:  # cut in blocks, so that averaging is spread over tasks
             blocks = np.array_split(model.flat().astype(np.float64), 64)
             yield pa.RecordBatch.from_arrays(
@@ -250,7 +315,7 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
         buckets[r.bucket] = r.n, r.types
     vocabulary = Vocabulary(most_frequent(counts, KNOWN_WORDS), buckets, int(buckets[:, 0].sum()), int(buckets[:, 1].sum()))
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    network = LogBilinear(vocabulary.unigram).flat()
+    network = LogBilinear(vocabulary.unigram, members=vocabulary.members).flat()
     for part in range(PASSES):
         rows = texts.where(F.pmod(F.xxhash64("text"), F.lit(PASSES)) == part)
         network = _train_round(rows, shared, network, part)
@@ -268,15 +333,17 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     tokens, types = shared.value.tokens, shared.value.types
 
     def score(batches):
-        vocabulary, net = shared.value, LogBilinear(flat=network.value)
+        vocabulary = shared.value
+        net = LogBilinear(flat=network.value, members=vocabulary.members)
         gain = np.log10(vocabulary.counts + 1)
-        in_bucket = np.r_[np.zeros(WORDS), np.log10(vocabulary.bucket_shares)]
-        inside = np.where(vocabulary.symbols >= WORDS, gain, 0)
+        in_rest = np.zeros(len(vocabulary.unigram))
+        in_rest[vocabulary.rests] = np.log10(vocabulary.rest_shares)
+        inside = np.where(np.isin(vocabulary.numbers, vocabulary.rests), gain, 0)
         for part in slices(batches, "text", 1_000_000):
-            places, symbols, lengths, rare, rare_words = vocabulary.read(part.column("text").to_pylist())
+            places, numbers, lengths, rare, rare_words = vocabulary.read(part.column("text").to_pylist())
             known = places >= 0
             starts = np.cumsum(lengths) - lengths
-            logs = net.log_probabilities(symbols, lengths) / np.log(10) - in_bucket[symbols]
+            logs = net.log_probabilities(numbers, lengths) / np.log(10) - in_rest[numbers]
             logs += np.where(known, inside[places], 0)
             of = np.searchsorted(starts, rare, "right") - 1
             own = np.split(np.array(rare_words, object), np.searchsorted(of, np.arange(1, len(lengths))))
