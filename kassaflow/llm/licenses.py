@@ -1,10 +1,11 @@
 """Licence statements in documents, with DataFrame functions only.
 
 Two searches run over whole texts. Phrases are found wherever their words stand consecutively. Templates are
-found by an exact set-similarity join: every line whose words contain at least ``CONTAINMENT`` of a template's
-distinct words. For the join, words are ordered by how many documents hold them, rarest first. A line can
-only match if its prefix shares a word with the template's prefix, it is long enough, and enough words
-follow the shared one on both sides; only such pairs are compared in full.
+found by an exact set-similarity join with all windows of consecutive words, across line breaks too: a window is
+at most 1 / ``CONTAINMENT`` times as long as the template, contains at least ``CONTAINMENT`` of its distinct words
+and has the words that tell its licence from others. For the join, words are ordered by how many documents hold
+them, rarest first. A window can only match if it has a word of the template's prefix, so only the surroundings
+of such words are compared, in documents that hold enough words of some template.
 """
 
 from __future__ import annotations
@@ -64,11 +65,11 @@ def _places(words: Column, phrase: str, label: str) -> Column:
 
 
 def find_licenses(documents: DataFrame, phrases: dict[str, str] | None = None,
-                  templates: list[tuple[str, str]] | None = None, containment: float = CONTAINMENT) -> DataFrame:
+                  templates: list[tuple[str, ...]] | None = None, containment: float = CONTAINMENT) -> DataFrame:
     """``doc_id, n_words, places, phrase_labels, matches`` for every row of ``documents``.
 
     ``places`` has a struct (start, label) for each phrase found, ``matches`` a struct (label, containment) for each
-    template that some line contains, with the line's number. Both are empty where nothing is found and for null
+    template that some window contains, with the number of the line where it starts. Both are empty where nothing is found and for null
     texts. Repeated rows give repeated results; other columns are ignored. Phrases and templates are parameters
     of the job: a few hundred at most, not data.
     """
@@ -76,23 +77,26 @@ def find_licenses(documents: DataFrame, phrases: dict[str, str] | None = None,
     templates = TEMPLATES if templates is None else templates
     spark = documents.sparkSession
     sets = spark.range(1).select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), F.array_distinct(words_of(F.lit(text))).alias("words"))
-        for i, (label, text) in enumerate(templates)])).alias("t")).select("t.*").collect()
+        F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), F.array_distinct(words_of(F.lit(text))).alias("words"),
+                 F.size(words_of(F.lit(text))).alias("length"), F.lit("".join(pattern)).alias("pattern"))
+        for i, (label, text, *pattern) in enumerate(templates)])).alias("t")).select("t.*").collect()
     vocabulary = F.array(*map(F.lit, sorted({w for t in sets for w in t.words})))
-    least = min(math.ceil(containment * len(t.words)) for t in sets)
+    needed = {t.template: math.ceil(containment * len(t.words)) for t in sets}
+    spans = {t.template: math.ceil(t.length / containment) for t in sets}
+    longest = max(spans.values())
     maybe = "(?i)" + "|".join(_GAP.join(p.split()) for p in phrases)
 
     text = F.coalesce("text", F.lit(""))
     found = F.when(text.rlike(maybe), F.array_sort(F.concat(*[
         _places(F.col("words"), phrase, label) for phrase, label in phrases.items()]))).otherwise(F.array().cast("array<struct<start:long,label:string>>"))
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda line, i: F.struct(
-        i.alias("line"), F.array_intersect(vocabulary, words_of(line)).alias("words"))),
-        lambda line: F.size(line["words"]) >= least)
+    hopeful = F.lit(False)
+    for t in sets:
+        hopeful |= F.size(F.array_intersect("held", F.array(*map(F.lit, t.words)))) >= needed[t.template]
     read = materialize(
-        documents.select("doc_id", "text", words_of(text).alias("words"))
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), found.alias("places"), lines.alias("lines"),
+        documents.select("doc_id", text.alias("text"), words_of(text).alias("words"))
+        .select("doc_id", "text", F.size("words").cast("long").alias("n_words"), found.alias("places"),
                 F.array_intersect(vocabulary, F.col("words")).alias("held"))
-        .withColumn("row", F.monotonically_increasing_id()), "license_lines")
+        .withColumn("text", F.when(hopeful, F.col("text"))).withColumn("row", F.monotonically_increasing_id()), "license_texts")
 
     # At most one count for each word of the templates.
     counts = {r.word: r.n for r in read.select(F.explode("held").alias("word")).groupBy("word").agg(
@@ -100,24 +104,38 @@ def find_licenses(documents: DataFrame, phrases: dict[str, str] | None = None,
     order = {w: i for i, w in enumerate(sorted({w for t in sets for w in t.words}, key=lambda w: (counts.get(w, 0), w)))}
     prefixes = []
     for t in sets:
-        needed = math.ceil(containment * len(t.words))
         ranked = sorted(t.words, key=order.__getitem__)
-        prefixes += [(ranked[i], t.template, t.label, i, needed, t.words) for i in range(len(ranked) - needed + 1)]
+        prefixes += [(word, t.template, t.label, needed[t.template], spans[t.template], t.pattern, t.words)
+                     for word in ranked[:len(ranked) - needed[t.template] + 1]]
+    rare = sorted({p[0] for p in prefixes})
     prefixes = F.broadcast(spark.createDataFrame(
-        prefixes, "word string, template int, label string, template_place int, needed int, template_words array<string>"))
-
-    ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    ranked = F.array_sort(F.transform(F.col("line.words"), lambda w: F.struct(ranks[w].alias("rank"), w.alias("word"))))
-    size = F.size("line_words")
-    joined = (read.select("row", F.explode("lines").alias("line"))
-              .select("row", F.col("line.line").alias("line"), ranked.alias("line_words"))
-              .select("row", "line", "line_words", F.posexplode("line_words").alias("place", "own")).withColumn("word", F.col("own.word"))
-              .join(prefixes, "word")
-              .where((size >= F.col("needed")) & (F.col("place") <= size - F.col("needed"))
-                     & (F.size("template_words") - F.col("template_place") >= F.col("needed"))))
-    common = F.size(F.array_intersect(F.transform("line_words", lambda w: w["word"]), F.col("template_words")))
-    matches = (joined.where(common >= F.col("needed"))
-               .select("row", "line", "label", "template", (common / F.size("template_words")).alias("containment"))
+        prefixes, "word string, template int, label string, needed int, span int, pattern string, template_words array<string>"))
+
+    numbered = F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.transform(
+        words_of(line), lambda w: F.struct(w.alias("word"), i.alias("line")))))
+
+    def around(w: Column, i: Column) -> Column:
+        """The words that can share a window with word ``i``, and its place among them, from 1."""
+        first = F.greatest(i + 2 - longest, F.lit(1))
+        return F.when(w["word"].isin(rare), F.struct(
+            w["word"].alias("word"), (i + 2 - first).alias("place"), F.slice("words", first, 2 * longest - 1).alias("near")))
+
+    def window(start: Column) -> Column:
+        part = F.slice("near.word", start, F.col("span"))
+        told = (F.col("pattern") == "") | F.regexp_like(F.array_join(part, " "), F.col("pattern"))
+        return F.struct(F.when(told, F.size(F.array_intersect(part, F.col("template_words")))).otherwise(0).alias("common"),
+                        start.alias("start"))
+
+    first = F.greatest(F.col("place") - F.col("span") + 1, F.lit(1))
+    reach = F.slice("near.word", first, F.col("place") - first + F.col("span"))
+    matches = (read.where("text is not null").select("row", numbered.alias("words"))
+               .select("row", F.explode(F.filter(F.transform("words", around), lambda x: x.isNotNull())).alias("own"))
+               .select("row", "own.*").join(prefixes, "word")
+               .where(F.size(F.array_intersect(reach, F.col("template_words"))) >= F.col("needed"))
+               .withColumn("best", F.array_max(F.transform(F.sequence(first, F.col("place")), window)))
+               .where(F.col("best.common") >= F.col("needed"))
+               .select("row", "label", "template", (F.col("best.common") / F.size("template_words")).alias("containment"),
+                       F.get("near", F.col("best.start") - 1)["line"].alias("line"))
                .groupBy("row", "template", "label").agg(F.max("containment").alias("containment"), F.min("line").alias("line"))
                .groupBy("row").agg(F.collect_list(F.struct("label", "containment", "line")).alias("matches")))
     return read.join(matches, "row", "left").select(

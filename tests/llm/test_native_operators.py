@@ -46,9 +46,9 @@ def test_license_phrases_and_statements_equal_a_plain_search(spark):
         w = split(text)
         places = sorted((p, label) for phrase, label in phrases.items() for p in range(len(w)) if w[p:p + 2] == phrase.split())
         best = {}
-        for line in (text or "").split("\n"):
+        for start in range(len(w)):  # windows of 5 / 0.8 words, rounded up
             for n, (label, t) in enumerate(templates):
-                part = len(set(t.split()) & set(split(line))) / 5
+                part = len(set(t.split()) & set(w[start:start + 7])) / 5
                 if part >= 0.8:
                     best[n, label] = max(part, best.get((n, label), 0))
         assert got[i].n_words == len(w)
@@ -57,6 +57,22 @@ def test_license_phrases_and_statements_equal_a_plain_search(spark):
     assert find_licenses(documents(spark, []), phrases, templates).count() == 0
 
 
+def template_labels(spark, texts):
+    found = find_licenses(documents(spark, list(texts))).collect()
+    return {texts[r.doc_id]: {m.label for m in r.matches} for r in found}
+
+
+def test_wrapped_license_notices_are_found(spark):
+    texts = {
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": {"mpl"},
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+        "documentation files (the \"Software\"), to deal\nin the Software without restriction, including": {"mit"},
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
+        "the following conditions\nare met:": {"bsd"},
+    }
+    assert template_labels(spark, list(texts)) == texts
+
+
 def test_winnowing_keeps_the_lowest_hash_of_every_window(spark):
     rng = random.Random(9)
     texts = [" ".join(words(rng, n, 30)) for n in (1, 3, 4, 5, 11, 12, 90)] + ODD_TEXTS
