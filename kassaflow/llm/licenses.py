@@ -24,22 +24,26 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Opening statements of common licences.
+# Opening statements of common licences, some with a pattern for the words that tell them from other licences.
 TEMPLATES = [
-    ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", "Licensed under the Apache License, Version 2.0", r"\bapache\b"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
+            "General Public License as published by the Free Software Foundation", r"\bgnu general public\b"),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3",
+     r"\bgnu general public\b"),
     ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
-             "Lesser General Public License as published by the Free Software Foundation"),
+             "Lesser General Public License as published by the Free Software Foundation",
+     r"\b(lesser|library) general public\b"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the Software), to deal in the Software without restriction"),
-    ("mit", "Released under the MIT License"),
+    ("mit", "Released under the MIT License", r"\bmit\b"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+     r"\bmozilla\b"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+     r"\battribution\b(?! non)"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", r"\bby nc\b"),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
             "to this work"),
 ]

@@ -73,6 +73,18 @@ def test_wrapped_license_notices_are_found(spark):
     assert template_labels(spark, list(texts)) == texts
 
 
+def test_license_notices_get_no_label_of_a_similar_license(spark):
+    texts = {
+        "Licensed under the GNU General Public License, version 2.0": set(),
+        "Released under the Apache License": set(),
+        "Licensed under CC BY 4.0": set(),
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation": {"gpl"},
+        "It was released in May. Many people under the age of ten like the film, which got no license, with MIT staff": set(),
+    }
+    assert template_labels(spark, list(texts)) == texts
+
+
 def test_winnowing_keeps_the_lowest_hash_of_every_window(spark):
     rng = random.Random(9)
     texts = [" ".join(words(rng, n, 30)) for n in (1, 3, 4, 5, 11, 12, 90)] + ODD_TEXTS
