@@ -1,7 +1,7 @@
 """Entry points of the text-corpus operators: each takes ``(spark, source_folder)`` and reads whole tables.
 
 Tables are read as ``<folder>/<name>.parquet``: ``documents`` (doc_id, text, ...), ``labels`` (doc_id, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). Tokenizer files come from the folder in the
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Tokenizer files come from the folder in the
 environment variable ``TOKENIZER_DIR`` unless ``tokenizers`` names another.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow.llm.byte_bpe import encode_documents
+from kassaflow.llm.centroids import cluster_vectors
 from kassaflow.llm.decontamination import find_passages
 from kassaflow.llm.html_text import extract_text
 from kassaflow.llm.language_model import score_texts, train_language_model
@@ -22,6 +23,7 @@ from kassaflow.llm.sharding import shuffle_into_shards
 from kassaflow.llm.token_counts import count_tokens
 from kassaflow.llm.toxicity import fit_toxicity, score_toxicity
 from kassaflow.llm.winnowing import compare_with_next, likeness
+from kassaflow.operators.sequence import materialize
 
 TOKEN_LIMIT = 2048
 
@@ -119,3 +121,17 @@ def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         text_of("edited_kept").alias("edited_fingerprint"),
         likeness(F.col("kept.hash"), F.col("edited_kept.hash")).alias("near_edited"),
         likeness(F.col("kept.hash"), F.col("next_hashes")).alias("near_next"))
+
+
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster and distance, with its cluster's inertia, the whole inertia and a digest of the centroid."""
+    found = cluster_vectors(read(spark, folder, "embeddings"))
+    members = materialize(found.members, "clustered_vectors")
+    digests = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(found.centroids)],
+                                    "cluster int, components string")
+    # One row for each cluster.
+    clusters = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(digests, "cluster")
+    inertia = members.agg(F.sum("distance").alias("inertia"))
+    return members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", inertia.scalar().alias("inertia"),
+        F.sha2("components", 256).alias("centroid_sha256"))
