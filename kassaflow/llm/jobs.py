@@ -20,6 +20,7 @@ from kassaflow.llm.language_model import score_texts, train_language_model
 from kassaflow.llm.licenses import find_licenses
 from kassaflow.llm.near_duplicates import near_duplicate_groups
 from kassaflow.llm.sharding import shuffle_into_shards
+from kassaflow.llm.simhash import simhash_groups
 from kassaflow.llm.token_counts import count_tokens
 from kassaflow.llm.toxicity import fit_toxicity, score_toxicity
 from kassaflow.llm.winnowing import compare_with_next, likeness
@@ -135,3 +136,9 @@ def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return members.join(F.broadcast(clusters), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", inertia.scalar().alias("inertia"),
         F.sha2("components", 256).alias("centroid_sha256"))
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hexadecimal and its group of near-duplicates."""
+    return simhash_groups(read(spark, folder, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
