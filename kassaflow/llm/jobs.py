@@ -19,6 +19,7 @@ from kassaflow.llm.html_text import extract_text
 from kassaflow.llm.language_model import score_texts, train_language_model
 from kassaflow.llm.licenses import find_licenses
 from kassaflow.llm.near_duplicates import near_duplicate_groups
+from kassaflow.llm.ranked_search import build_index, search
 from kassaflow.llm.sharding import shuffle_into_shards
 from kassaflow.llm.simhash import simhash_groups
 from kassaflow.llm.token_counts import count_tokens
@@ -142,3 +143,9 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal and its group of near-duplicates."""
     return simhash_groups(read(spark, folder, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_search(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` documents that rank highest for each benchmark item."""
+    index = materialize(build_index(read(spark, folder, "documents")), "search_index")
+    return search(index, read(spark, folder, "benchmark"), k)
