@@ -1,14 +1,17 @@
 """Near-duplicates by SimHash: fingerprints at most three bits apart, found through Golay codewords.
 
 A fingerprint has 64 bits, one for each bit position that is set in over half of the text's shingle hashes. It is
-cut into three segments. Of three differing bits at most one segment can hold two or more, so two linked fingerprints
-have two segments that differ in at most one bit each. Such segments share a Golay codeword (see ``golay``), whose
-index is a key that survives the differing bit. The join then runs on pairs of segment keys:
+cut into three segments. A segment that differs in at most one bit still shares a Golay codeword (see ``golay``), so a
+codeword's index is a key that survives the differing bit. Three differing bits leave only two cases:
+
+- A segment is equal, and of the other two one differs in at most one bit.
+- Each segment differs in one bit. Then the first two have an equal half each.
+
+Either way some bits are equal at known places and some segment differs in at most one bit. There are ten such
+``KEYS``, each made of at least 21 equal bits and a codeword of 12 bits, so strangers hardly ever share one:
 
 1. Equal fingerprints are joined first; only distinct ones go on, however many copies a text has.
-2. Each fingerprint lives in three buckets, named by its nearest codewords for each two segments. It also visits the
-   buckets of its other near codewords, up to 36 for each two segments. A bitmap of the buckets that anyone lives in
-   (at most 6 MB at any size) keeps it from visiting empty ones.
+2. Each fingerprint enters the buckets of its keys, up to six for each kind, one for each near codeword.
 3. Members of a bucket are compared exactly. Only links that join two components leave a task, so a large cloud of
    near copies costs about one link each. Buckets above ``BLOCK_ROWS`` members are compared in pairs of blocks.
 
@@ -33,10 +36,22 @@ WIDTH = 3
 SEED = 42
 DIFFERING = 3
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and length
-PAIRS = ((0, 1), (0, 2), (1, 2))
-BUCKETS = len(PAIRS) << 24
+
+
+def _bits(first: int, length: int) -> int:
+    return (1 << length) - 1 << first
+
+
+def _key_kinds() -> list[tuple[int, int]]:
+    """(bits that must be equal, segment that gives the codeword) of each kind of key."""
+    kinds = [(_bits(*SEGMENTS[equal]), near) for equal in range(3) for near in range(3) if equal != near]
+    halves = [[_bits(first, 11), _bits(first + 11, length - 11)] for first, length in SEGMENTS[:2]]
+    return kinds + [(one | other, 2) for one in halves[0] for other in halves[1]]
+
+
+KEYS = _key_kinds()
 BLOCK_ROWS = 8192
-_BITMAP_BITS = 32768  # of one bitmap that Spark's bitmap functions build
+_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 def fingerprint(text: str | None) -> int:
@@ -70,36 +85,29 @@ def _fingerprints(batches):
 
 
 def bucket_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each fingerprint (uint64) its buckets, a row of 3 x 36 numbers, and which of these places are used.
+    """For each fingerprint (uint64) the buckets it enters, six for each kind of key, and which of them are used.
 
-    Places 0, 36 and 72 hold the buckets that the fingerprint lives in.
+    The first of each six belongs to the nearest codeword.
     """
-    segments = [codeword_indices((prints >> np.uint64(first) & np.uint64((1 << length) - 1)).astype(np.uint32))
-                for first, length in SEGMENTS]
+    near = [codeword_indices((prints >> np.uint64(first) & np.uint64(_bits(0, length))).astype(np.uint32))
+            for first, length in SEGMENTS]
     keys, used = [], []
-    for number, (one, two) in enumerate(PAIRS):
-        (a, with_a), (b, with_b) = segments[one], segments[two]
-        keys.append((number << 24 | a.astype(np.int64)[:, :, None] << 12 | b[:, None, :]).reshape(len(prints), -1))
-        used.append((with_a[:, :, None] & with_b[:, None, :]).reshape(len(prints), -1))
-    return np.hstack(keys), np.hstack(used)
+    for kind, (equal, segment) in enumerate(KEYS):
+        codewords, known = near[segment]
+        key = (prints & np.uint64(equal))[:, None] ^ (codewords + np.uint64((kind + 1) << 12)) * _ODD[0]
+        key *= _ODD[1]
+        keys.append(key ^ key >> np.uint64(32))
+        used.append(known)
+    return np.hstack(keys).view(np.int64), np.hstack(used)
 
 
-def _homes(batches):
+def _buckets(batches):
     for batch in batches:
-        if batch.num_rows:
-            keys, _ = bucket_keys(batch.column("fingerprint").to_numpy().view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(keys[:, ::keys.shape[1] // len(PAIRS)].ravel())], names=["bucket"])
-
-
-def _inhabited(distinct: DataFrame) -> np.ndarray:
-    """One bit for each bucket: whether any fingerprint lives there."""
-    bitmaps = (distinct.select("fingerprint").mapInArrow(_homes, "bucket long")
-               .groupBy(F.expr(f"bucket div {_BITMAP_BITS}").alias("part"))
-               .agg(F.bitmap_construct_agg(F.col("bucket") % _BITMAP_BITS).alias("bits"))).collect()
-    whole = np.zeros((BUCKETS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
-    for row in bitmaps:
-        whole[row.part] = np.frombuffer(row.bits, np.uint8)
-    return whole.ravel()
+        for start in range(0, batch.num_rows, 4096):
+            prints = batch.column("fingerprint").slice(start, 4096).to_numpy()
+            keys, used = bucket_keys(prints.view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[used]), pa.array(np.repeat(prints, used.sum(axis=1)))],
+                                             names=["bucket", "fingerprint"])
 
 
 def joining_links(prints: np.ndarray) -> list[tuple[int, int]]:
@@ -147,18 +155,7 @@ def _as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 def _near_links(distinct: DataFrame) -> DataFrame:
     """``one, other``: links that hold together all distinct fingerprints within the distance of each other."""
-    inhabited = distinct.sparkSession.sparkContext.broadcast(_inhabited(distinct))
-
-    def buckets(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, 4096):
-                prints = batch.column("fingerprint").slice(start, 4096).to_numpy()
-                keys, used = bucket_keys(prints.view(np.uint64))
-                used &= (inhabited.value[keys >> 3] >> (keys & 7).astype(np.uint8) & 1).astype(bool)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[used]), pa.array(np.repeat(prints, used.sum(axis=1)))], names=["bucket", "fingerprint"])
-
-    members = materialize(distinct.select("fingerprint").mapInArrow(buckets, "bucket long, fingerprint long"), "buckets")
+    members = materialize(distinct.select("fingerprint").mapInArrow(_buckets, "bucket long, fingerprint long"), "buckets")
     sizes = materialize(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "bucket_sizes")
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")

@@ -68,8 +68,8 @@ def test_every_pair_within_the_distance_meets_in_a_bucket():
     for _ in range(3):
         other ^= np.uint64(1) << rng.integers(0, 64, len(one)).astype(np.uint64)
     visited, used = bucket_keys(one)
-    lived_in = bucket_keys(other)[0][:, [0, 36, 72]]
-    assert (((visited[:, :, None] == lived_in[:, None, :]) & used[:, :, None]).any(axis=(1, 2))).all()
+    nearest = bucket_keys(other)[0][:, ::6]
+    assert (((visited[:, :, None] == nearest[:, None, :]) & used[:, :, None]).any(axis=(1, 2))).all()
 
 
 def test_a_crowded_bucket_is_compared_in_blocks(spark, monkeypatch):
