@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from kassaflow.llm.arrow import groups, slices
 from kassaflow.operators.sequence import materialize
 
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SHARD_BYTES = 8_000_000
 BLOCK = 128
 QUERY_BYTES = 1_000_000
@@ -66,6 +65,14 @@ def decompress(data: bytes) -> np.ndarray:
     return np.add.reduceat((octets & 127).astype(np.int64) << 7 * place, starts)
 
 
+def _sizes(batches):
+    """Documents with terms, and all their terms."""
+    for batch in batches:
+        lengths = [len(terms_of(text.as_py())) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([pa.array([sum(n > 0 for n in lengths)]), pa.array([sum(lengths)])],
+                                         names=["documents", "terms"])
+
+
 def _shard(doc_ids: list, texts: list, shard: int, documents: int, terms: int) -> pa.RecordBatch | None:
     """The index rows of one shard: its documents first, then the blocks of each term."""
     words = [terms_of(t) for t in texts]
@@ -109,8 +116,8 @@ def build_index(documents: DataFrame) -> DataFrame:
     shard's documents. Documents without terms, or null, are in no shard. Repeated rows are documents of their own.
     Other columns are ignored.
     """
-    length = F.regexp_count("text", F.lit(TERM))
-    size = documents.agg(F.count_if(length > 0).alias("documents"), F.sum(length).alias("terms")).first()
+    size = documents.select("text").mapInArrow(_sizes, "documents long, terms long").agg(
+        F.sum("documents").alias("documents"), F.sum("terms").alias("terms")).first()
 
     def index(batches):
         shards = count(TaskContext.get().partitionId() << 33)
