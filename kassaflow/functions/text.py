@@ -19,6 +19,9 @@ NOT_IN_STOCK = "Нет"
 NO_DATA = "Нет данных"
 NO_DETAILS = "Нет деталей"
 NO_PRODUCTS = "-"
+# The notice after a purchase: the order was paid by the given method, its status is now Paid.
+PAID_BY = "✅ Заказ успешно оплачен через "
+STATUS_IS_PAID = "Статус обновлен на Paid."
 
 
 def _col(c: Column | str) -> Column:
@@ -60,6 +63,11 @@ def or_placeholder(text: Column | str, placeholder: str) -> Column:
     return F.coalesce(F.nullif(_col(text), F.lit("")), F.lit(placeholder))
 
 
+def purchase_notice(method: Column | str) -> Column:
+    """The notice that a buyer sees after paying by ``method``, which is shown as sent."""
+    return F.concat(F.lit(PAID_BY), _col(method), F.lit("!\n" + STATUS_IS_PAID))
+
+
 def contains_term(columns: list[str], term: str, sep: str = "") -> Column:
     """True when the cells joined by ``sep`` (NULL cells skipped) contain ``term``, ignoring case.
 

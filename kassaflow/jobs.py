@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassaflow.plans import analytics, approx, feeds, identity, intake, listings, maintenance, models, orders, quality, reports
+from kassaflow.plans import analytics, approx, feeds, identity, intake, listings, maintenance, models, orders, quality, replay, reports
 from kassaflow.sources import requests as rq
 from kassaflow.sources.sinks import export_json_lines, fresh_folder, read_json_lines, write_parquet
 from kassaflow.sources.store import FEEDS, STORE_TABLES, Store, load, load_store, table_path
@@ -30,7 +30,8 @@ DEFAULT_CUSTOMER_IDS = (1, 2, 3, 999999999999)
 
 
 def _store(spark: SparkSession, source: str) -> Store:
-    return load_store(spark, source)
+    """The store tables with their declared columns only, for jobs that don't return or write whole rows."""
+    return load_store(spark, source, keep_extra=False)
 
 
 def _out(spark: SparkSession, output: str | None, label: str) -> str:
@@ -412,7 +413,7 @@ def checkout_batch(spark: SparkSession, source: str, output: str | None = None,
     ``order_headers_added`` and so on), so a large order history is not copied.
     """
     out = _out(spark, output, "checkout_batch")
-    result = intake.checkout(_store(spark, source), load(spark, source, "purchase_requests"))
+    result = intake.checkout(load_store(spark, source), load(spark, source, "purchase_requests"))
     write_parquet(result.receipts, f"{out}/receipts")
     receipts = spark.read.parquet(f"{out}/receipts")
     _write_table(result.store.order_headers, result.new_orders, f"{out}/order_headers", full_copy)
@@ -422,6 +423,44 @@ def checkout_batch(spark: SparkSession, source: str, output: str | None = None,
     return receipts
 
 
+def purchase_confirmations(spark: SparkSession, source: str) -> DataFrame:
+    """The notice for every purchase that checkout accepts, with the buyer's name and email."""
+    return reports.purchase_confirmations(_store(spark, source), load(spark, source, "purchase_requests"))
+
+
+def _write_store(store: Store, out: str) -> None:
+    for name in STORE_TABLES:
+        write_parquet(getattr(store, name), f"{out}/{name}.parquet")
+
+
+def replay_request_log(spark: SparkSession, source: str, output: str | None = None, feeds: str | None = None) -> DataFrame:
+    """Apply all four request feeds in arrival order; returns ``feed, request_id, entity_id, outcome``.
+
+    Writes the five store tables after the last request, as ``<table>.parquet`` like the source, and ``outcomes`` and
+    ``rejected`` under ``output``. The feeds are read from the folder ``feeds``, by default the source folder.
+    """
+    out = _out(spark, output, "replay_request_log")
+    result = replay.replay_request_log(load_store(spark, source), *[
+        load(spark, feeds or source, f"{feed}_requests", keep_extra=False) for feed in replay.FEED_ORDER])
+    write_parquet(result.outcomes, f"{out}/outcomes")
+    write_parquet(result.rejected, f"{out}/rejected")
+    _write_store(result.store, out)
+    return spark.read.parquet(f"{out}/outcomes")
+
+
+def merge_duplicate_customers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Merge customer records that share contacts; returns the merged customers with their records and orders.
+
+    Writes ``customers.parquet``, ``order_headers.parquet`` and ``replaced`` (old and surviving id) under ``output``.
+    """
+    out = _out(spark, output, "merge_duplicate_customers")
+    result = identity.merge_duplicate_customers(load(spark, source, "customers"), load(spark, source, "order_headers"))
+    write_parquet(result.customers, f"{out}/customers.parquet")
+    write_parquet(result.order_headers, f"{out}/order_headers.parquet")
+    write_parquet(result.replaced, f"{out}/replaced")
+    return result.merged
+
+
 def recompute_order_totals(spark: SparkSession, source: str, chosen=None, output: str | None = None) -> DataFrame:
     """Writes the repaired ``order_headers`` and ``changes``; returns the changes."""
     out = _out(spark, output, "recompute_order_totals")

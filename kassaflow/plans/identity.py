@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassaflow.functions.keys import folded_key, phone_key
@@ -36,6 +38,55 @@ def _with_sizes(components: DataFrame) -> DataFrame:
     return components.join(sizes, "component")
 
 
+@dataclass(frozen=True)
+class MergeResult:
+    """``merged``: one row per person with ``records`` and ``orders``; the two tables after the merge; and
+    ``replaced``: ``customer_id, surviving_id`` of every record that went into another."""
+
+    merged: DataFrame
+    customers: DataFrame
+    order_headers: DataFrame
+    replaced: DataFrame
+
+
+def merge_duplicate_customers(customers: DataFrame, order_headers: DataFrame) -> MergeResult:
+    """One record for each cluster of ``customer_identity_clusters``, with the orders of all its records.
+
+    The record keeps the cluster's smallest id and its earliest registration time. Names come together from the
+    newest record that has a first name, email and phone each from the newest record that has one, all other columns
+    from the newest record. Newest is the latest registration, an unknown time last, ties by largest id. Where no
+    record has a value, the newest one's stays, so a record without duplicates doesn't change. A cluster's contacts
+    all come from its own records, so a second merge finds nothing to do.
+
+    Orders of unknown or NULL customers keep their customer id.
+    """
+    clusters = materialize(customer_identity_clusters(customers).select("customer_id", "cluster_id"), "clusters")
+    age = F.struct(F.col("created_at").isNotNull().alias("dated"), "created_at", "customer_id")
+
+    def newest(value: Column | str, filled: str) -> Column:
+        """``value`` of the newest record with ``filled``; the newest of all where none has it."""
+        has_it = F.length(filled) > 0
+        return F.max_by(value, F.struct(F.coalesce(has_it, F.lit(False)).alias("filled"), age.alias("age")))
+
+    other = [c for c in customers.columns if c not in ("customer_id", "first_name", "last_name", "email", "phone", "created_at")]
+    records = customers.join(clusters, "customer_id").groupBy("cluster_id").agg(
+        newest(F.struct("first_name", "last_name"), "first_name").alias("name"),
+        newest("email", "email").alias("email"), newest("phone", "phone").alias("phone"),
+        F.min("created_at").alias("created_at"), F.count(F.lit(1)).alias("records"),
+        *[F.max_by(c, age).alias(c) for c in other])
+    per_customer = order_headers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    orders = per_customer.join(clusters, "customer_id").groupBy("cluster_id").agg(F.sum("orders").alias("orders"))
+    merged = materialize(records.join(orders, "cluster_id", "left").select(
+        F.col("cluster_id").alias("customer_id"), "name.first_name", "name.last_name", "email", "phone", "created_at",
+        *other, "records", F.coalesce("orders", F.lit(0)).alias("orders")), "merged_customers")
+
+    replaced = materialize(clusters.where("customer_id != cluster_id").select(
+        "customer_id", F.col("cluster_id").alias("surviving_id")), "replaced_customers")
+    moved = order_headers.join(replaced, "customer_id", "left").withColumn(
+        "customer_id", F.coalesce("surviving_id", "customer_id"))
+    return MergeResult(merged.drop(*other), merged.select(*customers.columns), moved.select(*order_headers.columns), replaced)
+
+
 def fuzzy_customer_matches(customers: DataFrame) -> DataFrame:
     """Customer records that are probably the same person: ``customer_id, match_id, matches``.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassaflow.functions.keys import ACCEPTED_METHODS, method_key
@@ -21,20 +21,20 @@ from kassaflow.sources import requests as rq
 from kassaflow.sources.store import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, PAYMENTS, PRODUCTS, Store
 
 
-def _largest(df: DataFrame, key: str):
+def largest(df: DataFrame, key: str):
     """Largest ``key`` in ``df`` (0 when empty) as a scalar subquery column."""
     return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
 
 
-def _with_new_ids(decoded: DataFrame, key: str, base) -> DataFrame:
-    """Accepted rows numbered after ``base`` by request id; rejected rows get a NULL ``key``.
+def with_new_ids(decoded: DataFrame, key: str, base, order: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """Accepted rows numbered after ``base`` in ``order`` (by request id); rejected rows get a NULL ``key``.
 
     The decoded requests are written out first: they feed several outputs
     (outcomes, rejections, appended rows) and are decoded only once.
     """
     decoded = materialize(decoded, "requests")
     accepted = decoded.where(F.col("reason").isNull())
-    numbered = assign_ids(accepted, [F.col("request_id").asc()], base, key)
+    numbered = assign_ids(accepted, [F.col(c).asc() for c in order], base, key)
     rejected = decoded.where(F.col("reason").isNotNull()).withColumn(key, F.lit(None).cast("bigint"))
     return numbered.unionByName(rejected)
 
@@ -56,7 +56,7 @@ def add_customers(customers: DataFrame, signup_feed: DataFrame) -> IntakeResult:
     No duplicate check: an email already present is inserted again.
     """
     decoded = rq.decode_signups(signup_feed)
-    rows = _with_new_ids(decoded, "customer_id", _largest(customers, "customer_id"))
+    rows = with_new_ids(decoded, "customer_id", largest(customers, "customer_id"))
     added = rows.where(F.col("reason").isNull()).select(
         "customer_id", "first_name", "last_name", "email", "phone",
         F.col("received_at").alias("created_at"))
@@ -69,7 +69,7 @@ def add_customers(customers: DataFrame, signup_feed: DataFrame) -> IntakeResult:
 def add_products(products: DataFrame, product_feed: DataFrame) -> IntakeResult:
     """Append accepted product requests with new ids; no range or duplicate-name check."""
     decoded = rq.decode_products(product_feed)
-    rows = _with_new_ids(decoded, "product_id", _largest(products, "product_id"))
+    rows = with_new_ids(decoded, "product_id", largest(products, "product_id"))
     added = rows.where(F.col("reason").isNull()).select("product_id", "name", "price", "stock")
     added = added.select([f.name for f in PRODUCTS.fields])
     table = products.unionByName(added, allowMissingColumns=True)
@@ -117,17 +117,22 @@ def validate_purchases(purchase_feed: DataFrame, customers: DataFrame, products:
     return validate_decoded_purchases(decoded, customers, products)
 
 
+def purchase_reason(unknown_customer: Column, unknown_product: Column) -> Column:
+    """The first failing check of ``CHECKOUT_CHECKS`` for decoded purchases, or NULL."""
+    method = F.col("method")
+    return (F.when(F.col("reason").isNotNull(), F.col("reason"))
+             .when(method.isNull() | (method == ""), F.lit("missing_method"))
+             .when(~method_key(method).isin(*ACCEPTED_METHODS), F.lit("bad_method"))
+             .when(F.col("price").isNull(), F.lit("bad_price"))
+             .when(unknown_customer, F.lit("unknown_customer"))
+             .when(unknown_product, F.lit("unknown_product")))
+
+
 def validate_decoded_purchases(decoded: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     people = customers.select("customer_id").withColumn("__customer", F.lit(True))
     items = products.select("product_id").withColumn("__product", F.lit(True))
     checked = decoded.join(people, "customer_id", "left").join(items, "product_id", "left")
-    method = F.col("method")
-    reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
-               .when(method.isNull() | (method == ""), F.lit("missing_method"))
-               .when(~method_key(method).isin(*ACCEPTED_METHODS), F.lit("bad_method"))
-               .when(F.col("price").isNull(), F.lit("bad_price"))
-               .when(F.col("__customer").isNull(), F.lit("unknown_customer"))
-               .when(F.col("__product").isNull(), F.lit("unknown_product")))
+    reason = purchase_reason(F.col("__customer").isNull(), F.col("__product").isNull())
     return checked.withColumn("reason", reason).drop("__customer", "__product")
 
 
@@ -174,7 +179,7 @@ def checkout_rows(validated: DataFrame, base_order_id) -> tuple[DataFrame, DataF
     from those same numbered rows. Stock is neither checked nor changed, and
     identical bodies under different request ids make separate orders.
     """
-    numbered = _with_new_ids(validated, "order_id", base_order_id)
+    numbered = with_new_ids(validated, "order_id", base_order_id)
     accepted = numbered.where(F.col("reason").isNull())
     receipts = numbered.select("request_id", "order_id", "reason")
     rejected = numbered.where(F.col("reason").isNotNull()).drop("order_id")
@@ -185,15 +190,20 @@ def _typed(df: DataFrame, schema) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def with_purchases(store: Store, orders: DataFrame, lines: DataFrame, payments: DataFrame) -> Store:
+    """``store`` with the new rows appended to its order, line and payment tables."""
+    return store.replace(
+        order_headers=store.order_headers.unionByName(_typed(orders, ORDER_HEADERS), allowMissingColumns=True),
+        order_details=store.order_details.unionByName(_typed(lines, ORDER_DETAILS), allowMissingColumns=True),
+        payments=store.payments.unionByName(_typed(payments, PAYMENTS), allowMissingColumns=True))
+
+
 def checkout(store: Store, purchase_feed: DataFrame) -> CheckoutResult:
     """Turn a batch of purchase requests into orders, lines and payments."""
     validated = validate_purchases(purchase_feed, store.customers, store.products)
-    receipts, orders, lines, payments, rejected = checkout_rows(validated, _largest(store.order_headers, "order_id"))
+    receipts, orders, lines, payments, rejected = checkout_rows(validated, largest(store.order_headers, "order_id"))
+    after = with_purchases(store, orders, lines, payments)
     orders, lines, payments = _typed(orders, ORDER_HEADERS), _typed(lines, ORDER_DETAILS), _typed(payments, PAYMENTS)
-    after = store.replace(
-        order_headers=store.order_headers.unionByName(orders, allowMissingColumns=True),
-        order_details=store.order_details.unionByName(lines, allowMissingColumns=True),
-        payments=store.payments.unionByName(payments, allowMissingColumns=True))
     return CheckoutResult(receipts, orders, lines, payments, after, rejected)
 
 

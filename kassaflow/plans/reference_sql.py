@@ -45,6 +45,7 @@ REFERENCE_SQL: dict[str, str] = {
     "search_order_report": reports.SEARCH_ORDER_REPORT_SQL,
     "search_stock_report": reports.SEARCH_STOCK_REPORT_SQL,
     "search_catalog": reports.SEARCH_CATALOG_SQL,
+    "purchase_confirmations": reports.PURCHASE_CONFIRMATIONS_SQL,
     "revenue_by_month": analytics.REVENUE_BY_MONTH_SQL,
     "daily_status_counts": analytics.DAILY_STATUS_COUNTS_SQL,
     "product_sales": analytics.PRODUCT_SALES_SQL,

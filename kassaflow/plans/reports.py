@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassaflow.functions import text as tx
+from kassaflow.plans import intake
 from kassaflow.plans import orders as order_plans
+from kassaflow.sources import requests
 from kassaflow.sources.store import Store
 
 
@@ -93,6 +95,18 @@ def dashboard_report(store: Store) -> DataFrame:
         tx.or_placeholder("top_product", tx.NO_DATA).alias("top_product"))
 
 
+def purchase_confirmations(store: Store, purchase_feed: DataFrame) -> DataFrame:
+    """``request_id, order_id, customer_id, display_name, email, message`` for each purchase that checkout accepts.
+
+    Order ids are those that ``plans.intake.checkout`` gives over the same tables and feed. The buyers' names are
+    looked up in one join; a buyer without an email keeps the row.
+    """
+    validated = intake.validate_purchases(purchase_feed, store.customers, store.products)
+    numbered = intake.with_new_ids(validated, "order_id", intake.largest(store.order_headers, "order_id"))
+    return numbered.where("reason is null").join(customer_profiles(store.customers), "customer_id").select(
+        "request_id", "order_id", "customer_id", "display_name", "email", tx.purchase_notice("method").alias("message"))
+
+
 def search_rows(report: DataFrame, term: str, columns: list[str], sep: str = "") -> DataFrame:
     """Rows of ``report`` whose ``columns`` joined by ``sep`` contain ``term``, ignoring case."""
     return report.where(tx.contains_term(columns, term, sep))
@@ -167,6 +181,15 @@ SELECT clients_count, orders_count, {_money_sql('coalesce(total_revenue, 0)')} A
 FROM ({order_plans.DASHBOARD_STATS_SQL})
 """
 
+PURCHASE_CONFIRMATIONS_SQL = f"""
+SELECT r.request_id, r.order_id, p.customer_id, c.display_name, c.email,
+       '✅ Заказ успешно оплачен через ' || p.method || '!' || chr(10) || 'Статус обновлен на Paid.' AS message
+FROM ({intake.CHECKOUT_BATCH_SQL}) r
+JOIN ({requests.PARSE_PURCHASE_REQUESTS_SQL}) p ON p.request_id = r.request_id
+JOIN ({CUSTOMER_PROFILES_SQL}) c ON c.customer_id = p.customer_id
+WHERE r.reason IS NULL
+"""
+
 SEARCH_CUSTOMER_REPORT_SQL = f"""
 SELECT * FROM ({CUSTOMER_REPORT_SQL})
 WHERE contains(lower(concat_ws('', ref, full_name, phone, email)), lower('ЕВА'))
