@@ -12,13 +12,16 @@ Run one from the command line with ``python -m kassaflow.jobs NAME SOURCE [key=v
 from __future__ import annotations
 
 import ast
+import secrets
 import sys
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassaflow.plans import analytics, approx, feeds, identity, intake, listings, maintenance, models, orders, quality, replay, reports
+from kassaflow.plans import (
+    analytics, approx, feeds, forecast, identity, intake, listings, maintenance, models, orders, pseudonyms, quality, replay,
+    reports)
 from kassaflow.sources import requests as rq
 from kassaflow.sources.sinks import export_json_lines, fresh_folder, read_json_lines, write_parquet
 from kassaflow.sources.store import FEEDS, STORE_TABLES, Store, load, load_store, table_path
@@ -281,6 +284,12 @@ def repeat_purchase_model(spark: SparkSession, source: str) -> DataFrame:
     return models.repeat_purchase_model(s.customers, s.order_headers, s.payments)
 
 
+def product_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Each product's weekly unit sales: the last four weeks against their forecast, and the next four."""
+    s = _store(spark, source)
+    return forecast.product_demand_forecast(s.products, s.order_headers, s.order_details)
+
+
 # ---------------------------------------------------------------- data quality
 
 def orphan_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -515,6 +524,23 @@ def snapshot_tables(spark: SparkSession, source: str, output: str | None = None)
     return reduce(DataFrame.unionByName, counts)
 
 
+def pseudonymised_store(spark: SparkSession, source: str, secret: str | None = None, output: str | None = None) -> DataFrame:
+    """Copy all nine tables without names and contacts; returns the new customers.
+
+    The tables are written as ``<table>.parquet`` under ``output``, so the copy can be used as a source folder. The
+    same ``secret`` gives the same tokens. Without one a random secret is drawn and forgotten.
+    """
+    out, secret = _out(spark, output, "pseudonymised_store"), secret or secrets.token_hex(32)
+    for name in STORE_TABLES + FEEDS:
+        table = load(spark, source, name)
+        if name == "customers":
+            table = pseudonyms.pseudonymised_customers(table, secret)
+        elif name == "signup_requests":
+            table = pseudonyms.pseudonymised_signups(table, secret)
+        write_parquet(table, f"{out}/{name}.parquet")
+    return load(spark, out, "customers")
+
+
 def order_summary_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the admin order list as JSON Lines under ``output``; returns the exported rows."""
     out = _out(spark, output, "order_summary_export")
