@@ -21,6 +21,30 @@ ONE_LETTER = {
 LATIN_VARIANTS = [("kh", "h"), ("q", "k"), ("w", "v"), ("y", "i"), ("j", "zh")]
 
 
+# Spellings on travel documents and cards that differ from the tables above.
+USUAL_LATIN = {"ю": "yu", "я": "ya", "й": "y", "ё": "yo"}
+# Latin letters written in Cyrillic, longest first.
+CYRILLIC = {
+    "shch": "щ", "zh": "ж", "kh": "х", "ts": "ц", "ch": "ч", "sh": "ш", "yu": "ю", "iu": "ю", "ya": "я", "ia": "я",
+    "yo": "ё", "a": "а", "b": "б", "c": "к", "d": "д", "e": "е", "f": "ф", "g": "г", "h": "х", "i": "и", "j": "ж",
+    "k": "к", "l": "л", "m": "м", "n": "н", "o": "о", "p": "п", "q": "қ", "r": "р", "s": "с", "t": "т", "u": "у",
+    "v": "в", "w": "в", "x": "кс", "y": "ы", "z": "з",
+}
+
+
+def in_other_script(text: Column) -> Column:
+    """``text`` with its Cyrillic letters written in Latin, or, where it has none, its Latin letters in Cyrillic."""
+    def written(letters: dict[str, str]) -> Column:
+        out = text
+        for one, other in letters.items():
+            for before, after in dict.fromkeys([(one, other), (one.capitalize(), other.capitalize()),
+                                                (one.upper(), other.upper())]):
+                out = F.replace(out, F.lit(before), F.lit(after))
+        return out
+
+    return F.when(text.rlike(r"\p{IsCyrillic}"), written(MULTI_LETTER | ONE_LETTER | USUAL_LATIN)).otherwise(written(CYRILLIC))
+
+
 def latin_letters(text: Column | str, keep_digits: bool = False) -> Column:
     """Lower-case Latin letters of ``text``: Cyrillic transliterated, accents and other characters dropped.
 
@@ -72,3 +96,13 @@ def typo_keys(key: Column) -> Column:
         F.lit("("), F.array_join(F.array_sort(F.array(F.substr(key, i, F.lit(1)), F.substr(key, i + 1, F.lit(1)))), ""),
         F.lit(")")), 2), False))
     return F.array_distinct(F.concat(F.array(entry(key, False)), blanked, dropped, swapped))
+
+
+def one_typo_apart(key: Column, other: Column) -> Column:
+    """Whether two keys are equal or one typo apart: the keys for which ``typo_keys`` meet. False for NULL."""
+    def swapped(k: Column) -> Column:
+        return F.transform(F.filter(typo_keys(k), lambda v: ~v["needs_whole"]), lambda v: v["text"])
+
+    typos = F.levenshtein(key, other, 2)
+    return F.coalesce(F.when(typos == 2, F.arrays_overlap(swapped(key), swapped(other))).otherwise(typos.isin(0, 1)),
+                      F.lit(False))

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow.plans import (
-    analytics, approx, feeds, forecast, identity, intake, listings, maintenance, models, orders, pseudonyms, quality, replay,
-    reports)
+    analytics, approx, feeds, forecast, history, identity, intake, listings, maintenance, matching, models, orders, pseudonyms, quality, replay,
+    reports, search)
 from kassaflow.sources import requests as rq
 from kassaflow.sources.sinks import export_json_lines, fresh_folder, read_json_lines, write_parquet
 from kassaflow.sources.store import FEEDS, STORE_TABLES, Store, load, load_store, table_path
@@ -178,6 +178,35 @@ def search_catalog(spark: SparkSession, source: str, term: str = "в налич
     return reports.search_catalog(load(spark, source, "products"), term)
 
 
+def search_index(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write an index of all text that the four searches look in; returns how many rows hold each three characters.
+
+    Everything goes to ``output``, from which ``search_stored`` answers any term.
+    """
+    out = _out(spark, output, "search_index")
+    return search.write_search_index(search.searched_reports(_store(spark, source)), out)
+
+
+def search_stored(spark: SparkSession, source: str, report: str = "orders", term: str = "kestral") -> DataFrame:
+    """The rows of ``report`` ('customers', 'orders', 'stock' or 'catalog') with ``term``, from the index in ``source``."""
+    return search.search_stored(spark, source, report, term)
+
+
+def customer_history_lookup(spark: SparkSession, source: str, ids=None, output: str | None = None) -> DataFrame:
+    """Store every customer's profile and purchase history, and return the pages of ``ids`` (of all by default).
+
+    ``stored_customer_pages`` opens further pages from the same ``output``.
+    """
+    out = _out(spark, output, "customer_history")
+    history.write_customer_histories(_store(spark, source), out)
+    return history.customer_pages(spark, out, ids)
+
+
+def stored_customer_pages(spark: SparkSession, source: str, ids=None) -> DataFrame:
+    """Profiles with purchase histories of the customers ``ids``, from what ``customer_history_lookup`` wrote to ``source``."""
+    return history.customer_pages(spark, source, ids)
+
+
 # ---------------------------------------------------------------- analytics
 
 def revenue_by_month(spark: SparkSession, source: str) -> DataFrame:
@@ -266,6 +295,27 @@ def fuzzy_customer_matches(spark: SparkSession, source: str) -> DataFrame:
     return identity.fuzzy_customer_matches(load(spark, source, "customers"))
 
 
+def customer_match_quality(spark: SparkSession, source: str) -> DataFrame:
+    """How well the fuzzy matching tells copies of customers, changed in known ways, from other people."""
+    return matching.customer_match_quality(load(spark, source, "customers", keep_extra=False))
+
+
+def duplicate_review_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Score the staff's list of possible duplicates with a model of their verdicts, beside the fixed rule.
+
+    Writes ``scores``, ``quality`` (precision and recall of both) and the ``model`` for later pairs under ``output``.
+    """
+    out = _out(spark, output, "duplicate_review")
+    pairs = load(spark, source, "reviewed_pairs", keep_extra=False)
+    scores, model = matching.duplicate_review_scores(pairs)
+    write_parquet(scores, f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
+    write_parquet(matching.review_quality(scores), f"{out}/quality")
+    if model is not None:
+        model.save(f"{out}/model")
+    return scores
+
+
 def customer_segments(spark: SparkSession, source: str) -> DataFrame:
     """Customers clustered into spending segments by recency, frequency and spend."""
     s = _store(spark, source)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassaflow.functions.keys import folded_key, phone_key
-from kassaflow.functions.names import typo_keys, latin_letters, name_key
+from kassaflow.functions.names import latin_letters, name_key, one_typo_apart, typo_keys
 from kassaflow.operators.components import connected_components
 from kassaflow.operators.sequence import materialize
 
@@ -87,6 +87,21 @@ def merge_duplicate_customers(customers: DataFrame, order_headers: DataFrame) ->
     return MergeResult(merged.drop(*other), merged.select(*customers.columns), moved.select(*order_headers.columns), replaced)
 
 
+def contact_keys(email: Column, phone: Column) -> Column:
+    """What a record can share with another: its email, the email's local part, its phone; without unknown ones."""
+    email = folded_key(email)
+    local = F.nullif(latin_letters(F.substring_index(email, "@", 1), keep_digits=True), F.lit(""))
+    return F.filter(F.array(F.concat(F.lit("e:"), email), F.concat(F.lit("l:"), local),
+                            F.concat(F.lit("p:"), phone_key(phone))), lambda c: c.isNotNull())
+
+
+def records_match(one: Column, other: Column) -> Column:
+    """Whether ``fuzzy_customer_matches`` would join two records (structs of names, email and phone) seen alone."""
+    names = [name_key(r["first_name"], r["last_name"]) for r in (one, other)]
+    contacts = [contact_keys(r["email"], r["phone"]) for r in (one, other)]
+    return F.arrays_overlap(*contacts) & one_typo_apart(*names)
+
+
 def fuzzy_customer_matches(customers: DataFrame) -> DataFrame:
     """Customer records that are probably the same person: ``customer_id, match_id, matches``.
 
@@ -99,11 +114,8 @@ def fuzzy_customer_matches(customers: DataFrame) -> DataFrame:
     ``match_id`` is the smallest id of the group; only groups of two or more
     records are returned.
     """
-    email = folded_key("email")
-    local = F.nullif(latin_letters(F.substring_index(email, "@", 1), keep_digits=True), F.lit(""))
-    contacts = F.filter(F.array(F.concat(F.lit("e:"), email), F.concat(F.lit("l:"), local),
-                                F.concat(F.lit("p:"), phone_key("phone"))), lambda c: c.isNotNull())
-    keyed = (customers.select("customer_id", name_key("first_name", "last_name").alias("__name"), contacts.alias("__contacts"))
+    keyed = (customers.select("customer_id", name_key("first_name", "last_name").alias("__name"),
+                              contact_keys(F.col("email"), F.col("phone")).alias("__contacts"))
              .where(F.col("__name").isNotNull()).select("customer_id", "__name", F.explode("__contacts").alias("__c")))
     shared = keyed.groupBy("__c").agg(F.countDistinct("customer_id").alias("__holders")).where("__holders > 1")
     # Name variants are only made for contacts that can link anything.

@@ -107,25 +107,35 @@ def purchase_confirmations(store: Store, purchase_feed: DataFrame) -> DataFrame:
         "request_id", "order_id", "customer_id", "display_name", "email", tx.purchase_notice("method").alias("message"))
 
 
-def search_rows(report: DataFrame, term: str, columns: list[str], sep: str = "") -> DataFrame:
-    """Rows of ``report`` whose ``columns`` joined by ``sep`` contain ``term``, ignoring case."""
-    return report.where(tx.contains_term(columns, term, sep))
+# The columns in which each report is searched, and what stands between them.
+SEARCHED = {
+    "customers": (["ref", "full_name", "phone", "email"], ""),
+    "orders": (["ref", "day", "full_name", "products", "total", "status"], ""),
+    "stock": (["name", "price", "stock"], ""),
+    "catalog": (["name", "price", "availability"], "\n"),
+}
+
+
+def search_rows(rows: DataFrame, report: str, term: str) -> DataFrame:
+    """Rows of ``report`` whose searched columns contain ``term``, ignoring case."""
+    columns, sep = SEARCHED[report]
+    return rows.where(tx.contains_term(columns, term, sep))
 
 
 def search_customer_report(customers: DataFrame, term: str = "ЕВА") -> DataFrame:
-    return search_rows(customer_report(customers), term, ["ref", "full_name", "phone", "email"])
+    return search_rows(customer_report(customers), "customers", term)
 
 
 def search_order_report(store: Store, term: str = "kestral") -> DataFrame:
-    return search_rows(order_report(store), term, ["ref", "day", "full_name", "products", "total", "status"])
+    return search_rows(order_report(store), "orders", term)
 
 
 def search_stock_report(products: DataFrame, term: str = "%") -> DataFrame:
-    return search_rows(stock_report(products), term, ["name", "price", "stock"])
+    return search_rows(stock_report(products), "stock", term)
 
 
 def search_catalog(products: DataFrame, term: str = "в наличии") -> DataFrame:
-    return search_rows(catalog_availability(products), term, ["name", "price", "availability"], sep="\n")
+    return search_rows(catalog_availability(products), "catalog", term)
 
 
 # Reference SQL (DuckDB) for the tests: the same results stated directly.

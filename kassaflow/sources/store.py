@@ -66,6 +66,11 @@ DELETE_FEED = T.StructType([
     T.StructField("product_ref", T.StringType()),
 ])
 
+REVIEWED_PAIRS = T.StructType(
+    [T.StructField("pair_id", T.LongType())]
+    + [T.StructField(f"{field}_{side}", T.StringType()) for side in "ab" for field in ("first_name", "last_name", "email", "phone")]
+    + [T.StructField("same_person", T.BooleanType())])
+
 SCHEMAS: dict[str, T.StructType] = {
     "customers": CUSTOMERS,
     "products": PRODUCTS,
@@ -76,6 +81,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "product_requests": REQUEST_FEED,
     "purchase_requests": REQUEST_FEED,
     "delete_requests": DELETE_FEED,
+    "reviewed_pairs": REVIEWED_PAIRS,
 }
 
 STORE_TABLES = ("customers", "products", "order_headers", "order_details", "payments")
@@ -99,7 +105,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, keep_extra:
 
 
 def load(spark: SparkSession, folder: str, name: str, keep_extra: bool = True) -> DataFrame:
-    """Read one of the nine known tables from ``folder`` with its declared schema."""
+    """Read one of the known tables from ``folder`` with its declared schema."""
     return read_table(spark, table_path(folder, name), SCHEMAS[name], keep_extra)
 
 
