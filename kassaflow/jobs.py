@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow.plans import (
-    analytics, approx, feeds, forecast, history, identity, intake, listings, maintenance, matching, models, orders, pseudonyms, quality, replay,
+    analytics, approx, changes, feeds, forecast, history, identity, intake, listings, maintenance, matching, models, orders, pseudonyms, quality, replay,
     reports, search)
 from kassaflow.sources import requests as rq
 from kassaflow.sources.sinks import export_json_lines, fresh_folder, read_json_lines, write_parquet
@@ -520,6 +520,56 @@ def merge_duplicate_customers(spark: SparkSession, source: str, output: str | No
     return result.merged
 
 
+def nightly_store_run(spark: SparkSession, source: str, output: str | None = None, feeds: str | None = None) -> DataFrame:
+    """Apply the request log, merge duplicate customers and publish the lists; returns the dashboard of each state.
+
+    One row for each ``state``: 'start', 'replayed' and 'merged'. Under ``output``, ``store`` holds the five tables
+    as they stand in the end, ``lists`` the three published lists, and ``outcomes``, ``rejected`` and ``replaced`` tell
+    what became of each request and customer record. Only the two tables that the merge changes are written twice.
+    """
+    out = _out(spark, output, "nightly_store_run")
+    start = load_store(spark, source)
+    replayed = replay.replay_request_log(start, *[
+        load(spark, feeds or source, f"{feed}_requests", keep_extra=False) for feed in replay.FEED_ORDER])
+    write_parquet(replayed.outcomes, f"{out}/outcomes")
+    write_parquet(replayed.rejected, f"{out}/rejected")
+    merged_tables, tables = ("customers", "order_headers"), {}
+    for name in STORE_TABLES:
+        folder = f"{out}/replayed" if name in merged_tables else f"{out}/store"
+        write_parquet(getattr(replayed.store, name), table_path(folder, name))
+        tables[name] = load(spark, folder, name)
+    replayed_store = Store(**tables)
+    merge = identity.merge_duplicate_customers(replayed_store.customers, replayed_store.order_headers)
+    write_parquet(merge.replaced, f"{out}/replaced")
+    for name in merged_tables:
+        write_parquet(getattr(merge, name), table_path(f"{out}/store", name))
+    merged = load_store(spark, f"{out}/store")
+
+    lists = {"customers_newest_first": listings.customers_newest_first(merged.customers),
+             "products_by_price": listings.products_by_price(merged.products), "order_summary": orders.order_summary(merged)}
+    for name, rows in lists.items():
+        write_parquet(rows, f"{out}/lists/{name}")
+    states = [orders.dashboard_refresh(store).select(F.lit(state).alias("state"), "*")
+              for state, store in (("start", start), ("replayed", replayed_store), ("merged", merged))]
+    write_parquet(reduce(DataFrame.union, states), f"{out}/dashboard")
+    return spark.read.parquet(f"{out}/dashboard")
+
+
+def write_store_changes(found: changes.StoreChanges, out: str) -> DataFrame:
+    """Write the summary and, for each table, its ``removed`` and ``added`` rows under ``out``; returns the summary."""
+    write_parquet(found.summary, f"{out}/summary")
+    for name in STORE_TABLES:
+        write_parquet(found.removed[name], f"{out}/removed/{name}")
+        write_parquet(found.added[name], f"{out}/added/{name}")
+    return found.summary.sparkSession.read.parquet(f"{out}/summary")
+
+
+def store_changes(spark: SparkSession, source: str, new: str, output: str | None = None) -> DataFrame:
+    """Compare the store in folder ``source`` with its later state in folder ``new``: rows removed and added by id."""
+    found = changes.store_changes(load_store(spark, source), load_store(spark, new))
+    return write_store_changes(found, _out(spark, output, "store_changes"))
+
+
 def recompute_order_totals(spark: SparkSession, source: str, chosen=None, output: str | None = None) -> DataFrame:
     """Writes the repaired ``order_headers`` and ``changes``; returns the changes."""
     out = _out(spark, output, "recompute_order_totals")
