@@ -25,6 +25,7 @@ from kassaflow.plans import (
 from kassaflow.sources import requests as rq
 from kassaflow.sources.sinks import export_json_lines, fresh_folder, read_json_lines, write_parquet
 from kassaflow.sources.store import FEEDS, STORE_TABLES, Store, load, load_store, table_path
+from kassaflow.streaming.dashboard import latest_figures, start_dashboard_stream
 from kassaflow.streaming.intake import start_checkout_stream, start_signup_stream
 from kassaflow.streaming.ledger import BatchLedger
 from kassaflow.streaming.monitors import latest_window_counts, start_late_request_quarantine, start_purchase_window_counts
@@ -690,6 +691,20 @@ def signup_stream(spark: SparkSession, source: str, output: str | None = None,
     return receipts if receipts is not None else spark.createDataFrame([], "request_id bigint, customer_id bigint, reason string")
 
 
+def dashboard_stream(spark: SparkSession, source: str, output: str | None = None, checkpoint: str | None = None,
+                     files_per_batch: int | None = None, continuous: bool = False) -> DataFrame:
+    """Keep the dashboard's figures current while customers, orders and lines arrive; returns the latest figures.
+
+    The job ends when all files are read. With ``continuous`` it goes on until its query is stopped, and a restart with
+    the same ``output`` and ``checkpoint`` resumes it.
+    """
+    out = _out(spark, output, "dashboard_stream")
+    tables = {name: table_path(source, name) for name in ("customers", "order_headers", "order_details")}
+    _run_stream(start_dashboard_stream(spark, tables, load(spark, source, "products", keep_extra=False),
+                                       checkpoint or f"{out}/_checkpoint", out, files_per_batch, available_now=not continuous))
+    return latest_figures(spark, out)
+
+
 def purchase_window_counts_stream(spark: SparkSession, source: str, output: str | None = None,
                                   checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Run the ten-minute purchase monitor over the feed; returns the final count per window."""

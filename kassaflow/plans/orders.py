@@ -28,10 +28,19 @@ def name_line_counts(order_details: DataFrame, products: DataFrame) -> DataFrame
     """
     per_product = order_details.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"))
+    return _by_name(per_product, products)
+
+
+def _by_name(per_product: DataFrame, products: DataFrame) -> DataFrame:
     named = per_product.join(products.select("product_id", "name"), "product_id", "inner")
     return named.groupBy("name").agg(F.sum("lines").cast("bigint").alias("line_count"))
 
 
+def top_by_lines(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """``name, line_count`` from lines counted by product (``product_id, lines``), best-selling name first."""
+    return _by_name(per_product, products).orderBy(F.col("line_count").desc(), F.col("name").asc_nulls_first())
+
+
 def top_products_k(order_details: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` names with most lines: ``rank, name, line_count``; ties by name, NULL first."""
     ranked = name_line_counts(order_details, products).orderBy(

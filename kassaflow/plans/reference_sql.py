@@ -28,6 +28,7 @@ REFERENCE_SQL: dict[str, str] = {
     "top_products_k": orders.TOP_PRODUCTS_K_SQL,
     "dashboard_stats": orders.DASHBOARD_STATS_SQL,
     "dashboard_refresh": orders.DASHBOARD_REFRESH_SQL,
+    "dashboard_stream": orders.DASHBOARD_REFRESH_SQL,
     "order_summary": orders.ORDER_SUMMARY_SQL,
     "customer_orders": orders.CUSTOMER_ORDERS_SQL,
     "order_status_counts": orders.ORDER_STATUS_COUNTS_SQL,

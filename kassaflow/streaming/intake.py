@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kassaflow.operators.sequence import assign_ids, materialize
 from kassaflow.plans import intake as batch_intake
@@ -28,21 +29,26 @@ from kassaflow.sources.store import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, PAY
 from kassaflow.streaming.ledger import BatchLedger
 
 
-def read_feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A request feed folder (or file) as a stream, with the feed schema."""
-    reader = spark.readStream.schema(REQUEST_FEED)
+def read_table_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A table's folder (or file) as a stream in file order, with the given schema."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder, name = feed_path.rstrip("/").rsplit("/", 1)
-    if name.endswith(".parquet") and _is_file(spark, feed_path):
-        # A single-file feed: watch its folder, restricted to that file name.
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    if name.endswith(".parquet") and _is_file(spark, path, schema):
+        # A single-file table: watch its folder, restricted to that file name.
         return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(feed_path)
+    return reader.parquet(path)
+
+
+def read_feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A request feed folder (or file) as a stream, with the feed schema."""
+    return read_table_stream(spark, feed_path, REQUEST_FEED, files_per_batch)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
+def _is_file(spark: SparkSession, path: str, schema: StructType) -> bool:
     """True when ``path`` names one parquet file rather than a folder of them."""
-    files = spark.read.schema(REQUEST_FEED).parquet(path).inputFiles()
+    files = spark.read.schema(schema).parquet(path).inputFiles()
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
