@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +36,13 @@ BOILERPLATE_NAMES = re.compile(
     r"notice|alert|popup|modal|overlay|footer|masthead|nav\w*|menu|pagination|pager|related|recommend\w*|share|"
     r"sharing|social|sidebar|subscribe|newsletter|signup|login|toolbar|widget|contentinfo|complementary|"
     r"navigation|search)(?=$|[\s_-])", re.I)
+# Inside an article an id is mostly a place to link to, so only these mark boilerplate there.
+BOILERPLATE_IDS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|sidebar|newsletter|footer)(?=$|[\s_-])", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that a new one ends although they have no end tag, as long as they are in the same list or table.
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",), "td": ("td", "th"),
+            "th": ("td", "th"), "tr": ("tr", "td", "th")}
+LISTS = frozenset("ul ol menu dl table select".split())
 STOP_WORDS = frozenset((
     "a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their "
     "they this to was were which will with you "  # English
@@ -53,7 +61,7 @@ _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({OPEN_ENDED_TAGS})\b(?!/>)[^>]*(?<![\s\"']/)>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)"
     r"((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
 _RAW_ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in RAW_TAGS}
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
 
 
@@ -64,23 +72,73 @@ class _Block:
         self.text, self.linked, self.region, self.inside, self.boilerplate = text, linked, region, inside, boilerplate
 
 
+def _is_marked(name: str, attributes: str, inside: bool) -> bool:
+    """Whether an element's tag or names mark it as boilerplate; ``inside``: it stands in an article."""
+    if name in BOILERPLATE_TAGS or name == "header" and not inside:
+        return True
+    if name in ("html", "body", "article", "main"):
+        return False
+    for kind, *values in _NAMES.findall(attributes):
+        is_id = kind.lower() == "id"
+        if is_id and name in HEADINGS:
+            continue
+        if (BOILERPLATE_IDS if is_id and inside else BOILERPLATE_NAMES).search("".join(values)):
+            return True
+    return False
+
+
+class _Open:
+    """An open element: whether it is boilerplate or in an article, its region, and whether its text is left out."""
+
+    __slots__ = ("name", "boilerplate", "inside", "region", "hidden")
+
+    def __init__(self, name: str, boilerplate: bool, inside: bool, region: int, hidden: bool) -> None:
+        self.name, self.boilerplate, self.inside, self.region, self.hidden = name, boilerplate, inside, region, hidden
+
+
+class _Stack:
+    """The open elements. Each one is looked at once when it is closed, and end tags without a start cost nothing."""
+
+    def __init__(self) -> None:
+        self.open = [_Open("", False, False, 0, False)]
+        self.count: Counter[str] = Counter()
+
+    def push(self, element: _Open) -> None:
+        self.open.append(element)
+        self.count[element.name] += 1
+
+    def close(self, names: tuple[str, ...], within: frozenset[str] = frozenset()) -> None:
+        """Close the innermost element of ``names`` and all inside it, unless one of ``within`` is nearer."""
+        if any(self.count[name] for name in names):
+            for depth in range(len(self.open) - 1, 0, -1):
+                if self.open[depth].name in names:
+                    self.count.subtract(e.name for e in self.open[depth:])
+                    del self.open[depth:]
+                    return
+                if self.open[depth].name in within:
+                    return
+
+
 def _blocks(page: str) -> list[_Block]:
     """The page's non-empty blocks in order."""
     found: list[_Block] = []
-    open_tags: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # name, boilerplate, in content, region
+    stack = _Stack()
     parts: list[str] = []
     linked, in_link, regions, breaks = 0, 0, 0, 0
+    owner = stack.open[-1]  # the element that holds the text so far
 
     def close() -> None:
         nonlocal parts, linked, breaks
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
-            _, boilerplate, inside, region = open_tags[-1]
-            found.append(_Block(text, linked, region, inside, boilerplate))
+            found.append(_Block(text, linked, owner.region, owner.inside, owner.boilerplate))
         parts, linked, breaks = [], 0, 0
 
     def add(text: str) -> None:
-        nonlocal linked, breaks
+        nonlocal linked, breaks, owner
+        if stack.open[-1].hidden:
+            return
+        owner = stack.open[-1]
         parts.append(text)
         if not text.isspace():
             breaks = 0
@@ -111,27 +169,24 @@ def _blocks(page: str) -> list[_Block]:
         elif name in BLOCK_TAGS:
             close()
             in_link = 0
-        if not name or name in VOID_TAGS or name == "p":
+        if not name or name in VOID_TAGS:
             continue
         if token[2]:
-            for depth in range(len(open_tags) - 1, 0, -1):
-                if open_tags[depth][0] == name:
-                    if name not in BLOCK_TAGS and open_tags[depth][1]:
-                        close()
-                    del open_tags[depth:]
-                    break
-        elif name in BLOCK_TAGS or name == "span":
-            _, boilerplate, inside, region = open_tags[-1]
-            names = " ".join(filter(None, (x for m in _NAMES.findall(token[4]) for x in m)))
-            marked = (name in BOILERPLATE_TAGS or name == "header" and not inside
-                      or name not in ("html", "body", "article", "main") and bool(BOILERPLATE_NAMES.search(names)))
-            if marked and not boilerplate and name == "span":
-                close()
+            stack.close((name,))
+            continue
+        is_block = name in BLOCK_TAGS
+        if is_block:
+            stack.close(("p",), BLOCK_TAGS)
+            if name in ENDED_BY:
+                stack.close(ENDED_BY[name], LISTS)
+        top = stack.open[-1]
+        marked = _is_marked(name, token[4], top.inside)
+        # Of the elements inside a line only those that matter, and others of their name, are kept track of.
+        if (is_block or marked or stack.count[name]) and not token[4].endswith("/"):
             if name in CONTENT_TAGS or marked:
                 regions += 1
-                region = regions
-            if not token[4].endswith("/"):
-                open_tags.append((name, boilerplate or marked, inside or name in CONTENT_TAGS, region))
+            stack.push(_Open(name, top.boilerplate or marked, top.inside or name in CONTENT_TAGS,
+                             regions if name in CONTENT_TAGS or marked else top.region, top.hidden or marked and not is_block))
     if at < len(page):
         add(page[at:])
     close()

@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from kassaflow.llm.html_text import extract_text, main_text
 
 LONG = "The story of the town is told by the people who have lived in it for all of their years and more."
@@ -34,3 +38,29 @@ def test_self_closed_and_unclosed_elements_do_not_hide_the_article():
                    "<script src=/a/>no</script>"):
         assert main_text(f"<article><p>{LONG}</p>{hidden}<p>{LONG}</p></article>") == f"{LONG}\n{LONG}", hidden
     assert main_text(f"<article><p>{LONG}</p><script>var a = 1;<p>{LONG}</p></article>") == LONG
+
+
+@pytest.mark.parametrize("part,text", [
+    ('<p class="advert">Buy now</p>', None), ('<p class="cookie-notice">Accept', None),
+    ("<p>See <a class='sponsored' href=x>our offer</a> the rest</p>", "See the rest"),
+    ("<p>Open <a class=share>link</p><p>Next</p>", "Open\nNext"),
+    ('<h2 id="search">Search</h2>', "Search"), ('<h2 id="related">Related</h2>', "Related"),
+    ('<section id="notice"><p>A notice period</p></section>', "A notice period"),
+    ('<section class="notice"><p>Shop closed</p></section>', None), ('<div id="comments"><p>First!</p></div>', None),
+    ("<ul><li class=share>Tweet<li>One<li>Two</ul>", "One\nTwo"),
+    ("<table><tr><td class=ad>Ad<td>Cell<tr><td>More</table>", "Cell\nMore"),
+    ("<ul><li>Outer<ul><li class=ad>Ad</ul><li>Last</ul>", "Outer\nLast"),
+])
+def test_parts_of_an_article(part, text):
+    assert main_text(f"<article><p>{LONG}</p>{part}<p>{LONG}</p></article>") == "\n".join(filter(None, [LONG, text, LONG]))
+
+
+@pytest.mark.parametrize("piece", ["<li>item</b>", "<div>x</i>", "<b class=ad>x</i>", "<p><i>x</b>", "<tr><td>x</a>"])
+def test_time_grows_with_the_page(piece):
+    def seconds(count):
+        start = time.process_time()
+        main_text(piece * count)
+        return time.process_time() - start
+
+    small = min(seconds(4000) for _ in range(3))
+    assert min(seconds(32000) for _ in range(2)) < 20 * small + 0.05
