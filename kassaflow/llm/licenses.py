@@ -42,7 +42,13 @@ TEMPLATES = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
      r"\bmozilla\b"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
-     r"\battribution\b(?! non)"),
+     r"\battribution\b(?! (?:non|share ?alike|no ?deriv))"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+     r"\battribution share ?alike\b"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+     r"\battribution no ?deriv"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+     r"\battribution non ?commercial 4"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0", r"\bby nc\b"),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
             "to this work"),

@@ -169,7 +169,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     marks = nodes.select("node", "n", "signature")
 
     members = nodes.select("node", F.posexplode("bands").alias("place", "band"))
-    buckets = members.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    # This and other grouped sides are written before they are joined, so that Spark can split the join at a hot key.
+    buckets = materialize(members.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("size"))
+                          .where("size > 1"), "bucket_hubs")
     members = materialize(members.join(buckets, "band"), "buckets")
 
     texts = documents.select("doc_id", text_key().alias("text_key"), "text")
@@ -216,7 +218,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
              .join(classes, "set_key", "left").join(component, "node", "left"))
     named = materialize(named.select("doc_id", "text_key", "n_shingles", F.coalesce("component", "row").alias("group")),
                         "named")
-    lowest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    lowest = materialize(named.groupBy("group").agg(F.min("doc_id").alias("component_id")), "group_names")
     return named.join(lowest, "group").select(
         "doc_id", "text_key", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 

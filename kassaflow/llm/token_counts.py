@@ -86,8 +86,9 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache: str | None =
     shared = spark.sparkContext.broadcast(definition)
 
     def stored() -> DataFrame:
-        return (read_cache(spark, cache).where(F.col("tokenizer_key") == version)
-                .groupBy("content_key").agg(F.max("n_tokens").alias("n_tokens")))
+        """Written before it is joined, so that Spark can split the join at a text that many documents share."""
+        return materialize(read_cache(spark, cache).where(F.col("tokenizer_key") == version)
+                           .groupBy("content_key").agg(F.max("n_tokens").alias("n_tokens")), "known_counts")
 
     def encode(batches):
         counter = _counter(shared.value)

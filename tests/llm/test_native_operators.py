@@ -80,6 +80,10 @@ def test_license_notices_get_no_label_of_a_similar_license(spark):
         "Licensed under CC BY 4.0": set(),
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation": {"gpl"},
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": {"cc-by"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"cc-by-sa"},
+        "This work is licensed under a Creative Commons\nAttribution-NoDerivatives 4.0 International License": {"cc-by-nd"},
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": {"cc-by-nc"},
         "It was released in May. Many people under the age of ten like the film, which got no license, with MIT staff": set(),
     }
     assert template_labels(spark, list(texts)) == texts
