@@ -117,7 +117,10 @@ def fuzzy_customer_matches(customers: DataFrame) -> DataFrame:
     keyed = (customers.select("customer_id", name_key("first_name", "last_name").alias("__name"),
                               contact_keys(F.col("email"), F.col("phone")).alias("__contacts"))
              .where(F.col("__name").isNotNull()).select("customer_id", "__name", F.explode("__contacts").alias("__c")))
-    shared = keyed.groupBy("__c").agg(F.countDistinct("customer_id").alias("__holders")).where("__holders > 1")
+    keyed = materialize(keyed, "contacts")
+    # Both sides are written first, so that Spark can split the join at a contact that many records share.
+    shared = materialize(keyed.groupBy("__c").agg(F.countDistinct("customer_id").alias("__holders"))
+                         .where("__holders > 1"), "contact_holders")
     # Name variants are only made for contacts that can link anything.
     keyed = materialize(keyed.join(shared.select("__c"), "__c", "left_semi"), "shared_contacts")
     variants = (keyed.select("customer_id", "__c", F.explode(typo_keys(F.col("__name"))).alias("__v"))

@@ -69,3 +69,26 @@ def test_components_split_a_hot_contact_and_a_large_cluster(spark, scratch, low_
     assert any("SortMergeJoin(skew=true)" in p for p in plans["proposed"])
     assert any("SortMergeJoin(skew=true)" in p for p in plans["labels"][1:])
     assert "SortMergeJoin(skew=true)" in final_plan(identity._with_sizes(found))
+
+
+class Planned(Exception):
+    """Carries the plan of a table that a job was about to write."""
+
+
+def test_fuzzy_matching_splits_a_hot_contact(spark, scratch, low_thresholds, monkeypatch):
+    write = identity.materialize
+
+    def stop_at_join(df, label="stage"):
+        if label == "shared_contacts":
+            raise Planned(final_plan(df))
+        return write(df, label)
+
+    monkeypatch.setattr(identity, "materialize", stop_at_join)
+    # Made-up people: half of them share one phone.
+    people = written(spark, spark.range(ROWS).select(
+        F.col("id").alias("customer_id"), F.lit("A").alias("first_name"), F.md5(F.col("id").cast("string")).alias("last_name"),
+        F.lit(None).cast("string").alias("email"),
+        F.when(F.col("id") % 2 == 0, "7010000000").otherwise((7020000000 + F.floor(F.col("id") / 4)).cast("string")).alias("phone")),
+        f"{scratch}/people")
+    with pytest.raises(Planned, match=r"SortMergeJoin\(skew=true\)"):
+        identity.fuzzy_customer_matches(people)
