@@ -126,22 +126,25 @@ def joining_links(prints: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _links(batches):
-    """Links within each run of rows with equal (bucket, first, second)."""
-    held, held_key = [], None
+    """Links within each run of rows with an equal ``group``."""
+    held, held_group = [], None  # the last run, which the next batch may go on with
     for batch in batches:
-        prints = batch.column("fingerprint").to_numpy().view(np.uint64)
-        keys = np.array([batch.column(c).to_numpy() for c in ("bucket", "first", "second")]).T
-        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        if not batch.num_rows:
+            continue
+        groups, prints = batch.column("group").to_numpy(), batch.column("fingerprint").to_numpy().view(np.uint64)
+        cuts = np.flatnonzero(groups[1:] != groups[:-1]) + 1
+        starts, ends = np.r_[0, cuts], np.r_[cuts, len(prints)]
         links = []
-        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(prints)]):
-            if start == end:
-                continue
-            key = tuple(keys[start])
-            if held and key != held_key:
-                links += joining_links(np.concatenate(held))
-                held = []
-            held_key = key
-            held.append(prints[start:end])
+        if held and groups[0] != held_group:
+            links += joining_links(np.concatenate(held))
+            held = []
+        if len(cuts):
+            links += joining_links(np.concatenate([*held, prints[:ends[0]]]))
+            for run in (np.flatnonzero(ends[1:-1] - starts[1:-1] > 1) + 1).tolist():
+                links += joining_links(prints[starts[run]:ends[run]])
+            held = []
+        held.append(prints[starts[-1]:].copy())
+        held_group = groups[-1]
         if links:
             yield _as_batch(links)
     if held:
@@ -154,17 +157,22 @@ def _as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _near_links(distinct: DataFrame) -> DataFrame:
-    """``one, other``: links that hold together all distinct fingerprints within the distance of each other."""
+    """``one, other``: links that hold together all distinct fingerprints within the distance of each other.
+
+    Buckets are counted first. Few are crowded, so this small table is joined without moving the members, which are
+    shuffled once: by bucket, or by pair of blocks in a crowded one.
+    """
     members = materialize(distinct.select("fingerprint").mapInArrow(_buckets, "bucket long, fingerprint long"), "buckets")
-    sizes = materialize(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "bucket_sizes")
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
+    crowded = materialize(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > BLOCK_ROWS),
+                          "crowded_buckets")
+    blocks = F.coalesce(F.ceil(F.col("size") / BLOCK_ROWS), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
-    side = ["bucket", "first", "second"]
+    pair = F.xxhash64("bucket", F.least("own", "block"), F.greatest("own", "block"))
     return materialize(
-        members.join(sizes, "bucket").select("bucket", "fingerprint", own.alias("own"),
-                                             F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
-        .select("bucket", F.least("own", "block").alias("first"), F.greatest("own", "block").alias("second"), "fingerprint")
-        .repartition(*side).sortWithinPartitions(*side).mapInArrow(_links, "one long, other long"), "links")
+        members.join(crowded, "bucket", "left").select("bucket", "fingerprint", "size", own.alias("own"),
+                                                       F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+        .select(F.when(F.col("size").isNull(), F.col("bucket")).otherwise(pair).alias("group"), "fingerprint")
+        .repartition("group").sortWithinPartitions("group").mapInArrow(_links, "one long, other long"), "links")
 
 
 def simhash_groups(documents: DataFrame) -> DataFrame:
