@@ -350,8 +350,7 @@ def orphan_rows(spark: SparkSession, source: str) -> DataFrame:
 
 def unused_products(spark: SparkSession, source: str) -> DataFrame:
     """Products no order line uses."""
-    s = _store(spark, source)
-    return quality.unused_products(s.products, s.order_details)
+    return quality.unused_products(load(spark, source, "products"), load(spark, source, "order_details", keep_extra=False))
 
 
 def out_of_stock_sales(spark: SparkSession, source: str) -> DataFrame:

@@ -116,26 +116,25 @@ SEARCHED = {
 }
 
 
-def search_rows(rows: DataFrame, report: str, term: str) -> DataFrame:
-    """Rows of ``report`` whose searched columns contain ``term``, ignoring case."""
-    columns, sep = SEARCHED[report]
-    return rows.where(tx.contains_term(columns, term, sep))
+def search_rows(report: DataFrame, term: str, columns: list[str], sep: str = "") -> DataFrame:
+    """Rows of ``report`` whose ``columns`` joined by ``sep`` contain ``term``, ignoring case."""
+    return report.where(tx.contains_term(columns, term, sep))
 
 
 def search_customer_report(customers: DataFrame, term: str = "ЕВА") -> DataFrame:
-    return search_rows(customer_report(customers), "customers", term)
+    return search_rows(customer_report(customers), term, *SEARCHED["customers"])
 
 
 def search_order_report(store: Store, term: str = "kestral") -> DataFrame:
-    return search_rows(order_report(store), "orders", term)
+    return search_rows(order_report(store), term, *SEARCHED["orders"])
 
 
 def search_stock_report(products: DataFrame, term: str = "%") -> DataFrame:
-    return search_rows(stock_report(products), "stock", term)
+    return search_rows(stock_report(products), term, *SEARCHED["stock"])
 
 
 def search_catalog(products: DataFrame, term: str = "в наличии") -> DataFrame:
-    return search_rows(catalog_availability(products), "catalog", term)
+    return search_rows(catalog_availability(products), term, *SEARCHED["catalog"])
 
 
 # Reference SQL (DuckDB) for the tests: the same results stated directly.

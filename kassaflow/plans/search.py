@@ -73,4 +73,4 @@ def search_stored(spark: SparkSession, folder: str, report: str, term: str) -> D
         if len(stretches) <= _MOST_SPANS:
             rows = rows.where(F.col("stretch").isin(*stretches)) if stretches else rows.limit(0)
         rows = rows.join(ids, F.col(ID[report]) == F.col("id"), "left_semi")
-    return reports.search_rows(rows.drop("stretch"), report, term)
+    return reports.search_rows(rows.drop("stretch"), term, *reports.SEARCHED[report])

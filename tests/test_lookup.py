@@ -38,7 +38,7 @@ def test_every_term_finds_the_rows_of_its_search(spark, index, report):
     for term in TERMS:
         got = jobs.search_stored(spark, index[0], report, term)
         assert got.columns == rows.columns
-        assert Counter(got.collect()) == Counter(reports.search_rows(rows, report, term).collect()), term
+        assert Counter(got.collect()) == Counter(reports.search_rows(rows, term, *reports.SEARCHED[report]).collect()), term
 
 
 def test_a_term_reads_its_own_entries(spark, index):
