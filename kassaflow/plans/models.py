@@ -12,17 +12,18 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import Normalizer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassaflow.functions.time import days_between
-from kassaflow.operators.sequence import assign_ids, materialize
+from kassaflow.operators.sequence import assign_ids, materialize, with_position
 
 SEGMENTS = 4
 SEED = 7
+PRIOR_BUYERS = 1000
 
 
 def _days(later, earlier):
@@ -83,46 +84,65 @@ def purchase_counts(order_headers: DataFrame, order_details: DataFrame, products
     return known.join(buyers, "order_id").groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def product_recommendations(order_headers: DataFrame, order_details: DataFrame, products: DataFrame,
-                            k: int = 10, rank: int = 16, seed: int = SEED) -> DataFrame:
-    """Top ``k`` products each buyer has not bought yet, from implicit-feedback ALS.
+def _taste_groups(counts: DataFrame, groups: int, rank: int, seed: int) -> DataFrame:
+    """``customer_id, taste``: buyers grouped by what they buy, from 0 to ``groups`` - 1.
 
-    Returns ``customer_id, product_id, name, score, rank``. Customer and product ids
-    are mapped to dense integers (ALS needs int ids) by distributed numbering.
-    Candidates per customer are ``k`` plus the number of products they already
-    bought, taken in a few groups of similar purchase breadth, so that after removing
-    bought products exactly ``k`` remain whenever the catalogue has that many.
+    Implicit-feedback ALS gives each buyer a vector, and k-means groups their directions. ALS needs int ids, so
+    customers and products are numbered first.
     """
-    counts = materialize(purchase_counts(order_headers, order_details, products), "purchases")
     users = assign_ids(counts.select("customer_id").distinct(), [F.col("customer_id")], 0, "__u")
     items = assign_ids(counts.select("product_id").distinct(), [F.col("product_id")], 0, "__i")
-    ratings = (counts.join(users, "customer_id").join(items, "product_id")
-               .select(F.col("__u").cast("int").alias("__u"), F.col("__i").cast("int").alias("__i"),
-                       F.col("lines").cast("float").alias("__r")))
-    ratings = materialize(ratings, "ratings")
+    ratings = materialize(counts.join(users, "customer_id").join(items, "product_id").select(
+        F.col("__u").cast("int").alias("__u"), F.col("__i").cast("int").alias("__i"),
+        F.col("lines").cast("float").alias("__r")), "ratings")
     model = ALS(userCol="__u", itemCol="__i", ratingCol="__r", implicitPrefs=True, rank=rank, maxIter=10,
-                regParam=0.1, alpha=10.0, seed=seed, coldStartStrategy="drop").fit(ratings)
-
-    breadth = ratings.groupBy("__u").agg(F.count(F.lit(1)).alias("__bought"))
-    # Groups of customers whose purchase breadth is below 2**g; each group asks for
-    # k + 2**g candidates, enough to leave k after removing what they bought.
-    group = F.ceil(F.log2(F.col("__bought") + 1)).cast("int")
-    breadth = materialize(breadth.withColumn("__g", group), "breadth")
-    groups = sorted(r["__g"] for r in breadth.select("__g").distinct().collect())
-    n_items = items.count()
-    recs = None
-    for g in groups:
-        subset = breadth.where(F.col("__g") == g).select("__u")
-        wanted = min(n_items, k + 2 ** g)
-        part = model.recommendForUserSubset(subset, wanted)
-        recs = part if recs is None else recs.unionByName(part)
-    scored = recs.select("__u", F.explode("recommendations").alias("__rec")).select(
-        "__u", F.col("__rec.__i").alias("__i"), F.col("__rec.rating").alias("score"))
-    unseen = scored.join(ratings.select("__u", "__i"), ["__u", "__i"], "left_anti")
-    w = Window.partitionBy("__u").orderBy(F.col("score").desc(), F.col("__i"))
+                regParam=0.1, alpha=10.0, seed=seed).fit(ratings)
+    vectors = materialize(model.userFactors.select(
+        F.col("id").cast("bigint").alias("__u"), array_to_vector("features").alias("__raw")), "tastes")
+    grouping = Pipeline(stages=[Normalizer(inputCol="__raw", outputCol="__x"),
+                                KMeans(featuresCol="__x", predictionCol="taste", k=groups, seed=seed)])
+    return grouping.fit(vectors).transform(vectors).join(users, "__u").select("customer_id", "taste")
+
+
+def product_recommendations(order_headers: DataFrame, order_details: DataFrame, products: DataFrame, k: int = 10,
+                            groups: int = 8, rank: int = 16, seed: int = SEED) -> DataFrame:
+    """The ``k`` products each buyer is likeliest to buy among those not bought yet.
+
+    Returns ``customer_id, product_id, name, score, rank``. ``score`` is the share of buyers of similar taste who
+    bought the product, drawn towards its share among all buyers as if ``PRIOR_BUYERS`` more of them belonged to
+    the group. One half of the purchases forms the groups and the other half is counted in them: a group formed
+    by chance purchases so shows no preference for them, and without real tastes the best sellers remain.
+
+    Each group has one ranked list of products. A buyer of n products reads its first n + ``k`` places, which hold
+    at least ``k`` new ones if the catalogue does, so no buyer is compared with the whole catalogue.
+    """
+    counts = materialize(purchase_counts(order_headers, order_details, products), "purchases")
+    forming = F.pmod(F.xxhash64("customer_id", "product_id"), F.lit(2)) == 0
+    shown = counts.where(forming)
+    tastes = counts.select("customer_id", F.lit(0).alias("taste")).limit(0) if shown.isEmpty() else _taste_groups(shown, groups, rank, seed)
+    # Buyers whose purchases all lie in the counted half are a group of their own.
+    buyers = materialize(counts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("__bought")).join(tastes, "customer_id", "left")
+                         .withColumn("taste", F.coalesce("taste", F.lit(groups))), "buyers")
+
+    sizes = buyers.groupBy("taste").agg(F.count(F.lit(1)).alias("__size"))
+    sold = materialize(counts.where(~forming).join(buyers.select("customer_id", "taste"), "customer_id")
+                       .groupBy("taste", "product_id").agg((2 * F.count(F.lit(1))).alias("__n")), "sold")
+    overall = counts.groupBy("product_id").agg((F.count(F.lit(1)) / F.greatest(F.lit(buyers.count()), F.lit(1))).alias("__share"))
+    every = overall.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(groups)))).join(F.broadcast(sizes), "taste")
+    scored = every.join(sold, ["taste", "product_id"], "left").select(
+        "taste", "product_id",
+        ((F.coalesce("__n", F.lit(0)) + PRIOR_BUYERS * F.col("__share")) / (F.col("__size") + PRIOR_BUYERS)).alias("score"))
+    placed = with_position(scored, [F.col("taste"), F.col("score").desc(), F.col("product_id")], "__place")
+    first = placed.groupBy("taste").agg(F.min("__place").alias("__first"))
+    lists = materialize(placed.join(F.broadcast(first), "taste").withColumn(
+        "__place", F.col("__place") - F.col("__first") + 1).drop("__first"), "ranked_products")
+
+    wanted = buyers.select("customer_id", "taste", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__bought") + k)).alias("__place"))
+    unseen = wanted.join(lists, ["taste", "__place"]).join(counts, ["customer_id", "product_id"], "left_anti")
+    w = Window.partitionBy("customer_id").orderBy("__place")
     top = unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    named = top.join(users, "__u").join(items, "__i").join(products.select("product_id", "name"), "product_id", "left")
-    return named.select("customer_id", "product_id", "name", F.col("score").cast("double"), F.col("rank").cast("int"))
+    return top.join(products.select("product_id", "name"), "product_id", "left").select(
+        "customer_id", "product_id", "name", "score", F.col("rank").cast("int"))
 
 
 HORIZON_DAYS = 90
