@@ -4,12 +4,14 @@ Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased
 are all its sequences of ten consecutive words; a shorter item is one window. Each task turns its
 documents into shards of at most ``SHARD_WORDS`` words, builds an FM-index over each, and searches all
 windows at once, so the only data that moves is the benchmark. A benchmark too large to send to every
-task is searched in blocks.
+task is searched in blocks, one pass over the documents for each; only one block is held at a time.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,16 @@ from pyspark.sql import functions as F
 
 from kassaflow.llm.arrow import slices
 from kassaflow.llm.fm_index import FMIndex
+from kassaflow.operators.sequence import materialize
 
 WINDOW = 10
 SHARD_WORDS = 1_000_000
 BLOCK_BYTES = 16_000_000
 
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_FOUND = "spans array<struct<start:long,end:long>>, items array<string>"
+_EARLIER = "__earlier_hits"
+
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                     for b in range(256))
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -84,14 +91,70 @@ def spans_of(hit: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def _blocks(benchmark: DataFrame):
-    """The benchmark's windows as broadcast variables, each from about ``BLOCK_BYTES`` of item text at most."""
+def _spans_column(hit: np.ndarray) -> list[dict[str, int]]:
+    return [{"start": a, "end": b} for a, b in spans_of(hit)]
+
+
+def _marked(found: list[tuple[np.ndarray, set[str]]], hits: pa.Array) -> list[tuple[np.ndarray, set[str]]]:
+    """``found`` with the spans and items of earlier blocks of the benchmark added."""
+    for (hit, items), earlier in zip(found, hits.to_pylist()):
+        for block in earlier or ():
+            items.update(block["items"])
+            for span in block["spans"]:
+                hit[span["start"]:span["end"]] = True
+    return found
+
+
+def _search(documents: DataFrame, benchmark: DataFrame, answer: Callable, schema) -> DataFrame:
+    """What ``answer`` makes of each batch of rows and, for each row, its words inside windows and the items found.
+
+    The benchmark is searched in blocks of about ``BLOCK_BYTES`` of item text. For all but the last one, the hits
+    are written by the digest of the text they stand in, and the block is released before the next is read.
+    """
+    spark = documents.sparkSession
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = size // BLOCK_BYTES + 1
-    for block in range(count):
+    count = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+
+    def load(block: int):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == block).collect()
-        yield benchmark.sparkSession.sparkContext.broadcast(Windows([(r.item, r.text) for r in rows]))
+        return spark.sparkContext.broadcast(Windows([(r.item, r.text) for r in rows]))
+
+    def hits_in(windows):
+        def search(batches):
+            for part in slices(batches, "text", 8_000_000):
+                found = windows.value.search(part.column("text").to_pylist())
+                rows = [i for i, (hit, _) in enumerate(found) if hit.any()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("digest").take(pa.array(rows, pa.int64())),
+                     pa.array([_spans_column(found[i][0]) for i in rows], _SPANS),
+                     pa.array([sorted(found[i][1]) for i in rows], pa.list_(pa.string()))], names=["digest", "spans", "items"])
+        return search
+
+    digest = F.sha2("text", 256)
+    written = []
+    for block in range(count - 1):
+        windows = load(block)
+        hits = documents.select(digest.alias("digest"), "text").mapInArrow(
+            hits_in(windows), f"digest string, {_FOUND}").dropDuplicates(["digest"])
+        written.append(materialize(hits, "benchmark_hits"))
+        windows.destroy()
+    last, split = load(count - 1), count > 1
+    if split:
+        # One row for each text and block; written first, so that the join splits a text that many rows share.
+        earlier = materialize(reduce(DataFrame.union, written).groupBy("digest").agg(
+            F.collect_list(F.struct("spans", "items")).alias(_EARLIER)), "benchmark_hits")
+        documents = documents.withColumn("__digest", digest).join(
+            earlier.withColumnRenamed("digest", "__digest"), "__digest", "left").drop("__digest")
+
+    def search(batches):
+        for part in slices(batches, "text", 8_000_000):
+            found = last.value.search(part.column("text").to_pylist())
+            if split:
+                found = _marked(found, part.column(_EARLIER))
+                part = part.drop_columns([_EARLIER])
+            yield answer(part, found)
+
+    return documents.mapInArrow(search, schema)
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -102,25 +165,14 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits; an item without words finds nothing; items that share an id count as one, a null id as an empty one.
     Repeated rows give repeated results. Other columns are ignored.
     """
-    windows = list(_blocks(benchmark))
+    def answer(part, found):
+        return pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), pa.array([len(h) for h, _ in found], pa.int64()),
+             pa.array([_spans_column(h) for h, _ in found], _SPANS),
+             pa.array([sorted(i) for _, i in found], pa.list_(pa.string()))],
+            names=["doc_id", "n_words", "spans", "items"])
 
-    def search(batches):
-        for part in slices(batches, "text", 8_000_000):
-            texts = part.column("text").to_pylist()
-            found = windows[0].value.search(texts)
-            for block in windows[1:]:
-                for (hit, items), (more, others) in zip(found, block.value.search(texts)):
-                    hit |= more
-                    items |= others
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(h) for h, _ in found], pa.int64()),
-                 pa.array([[{"start": a, "end": b} for a, b in spans_of(h)] for h, _ in found],
-                          pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                 pa.array([sorted(i) for _, i in found], pa.list_(pa.string()))],
-                names=["doc_id", "n_words", "spans", "items"])
-
-    return documents.select("doc_id", "text").mapInArrow(
-        search, "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>")
+    return _search(documents.select("doc_id", "text"), benchmark, answer, f"doc_id long, n_words long, {_FOUND}")
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
@@ -139,27 +191,22 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Documents without hits stay as they are. A document that holds nothing else is dropped. ``n_chars``, where
     the table has it, follows the new text; other columns are unchanged.
     """
-    windows = list(_blocks(benchmark))
     names = documents.columns
 
-    def remove(batches):
-        for part in slices(batches, "text", 8_000_000):
-            texts = part.column("text").to_pylist()
-            hits = [h for h, _ in windows[0].value.search(texts)]
-            for block in windows[1:]:
-                hits = [h | more for h, (more, _) in zip(hits, block.value.search(texts))]
-            changed = [i for i, h in enumerate(hits) if h.any()]
-            if changed:
-                lengths = part.column("n_chars").to_pylist() if "n_chars" in names else None
-                for i in changed:
-                    texts[i] = without_spans(texts[i], spans_of(hits[i]))
-                    if lengths:
-                        lengths[i] = len(texts[i])
-                columns = {n: part.column(n) for n in names} | {"text": pa.array(texts, part.schema.field("text").type)}
-                if lengths:
-                    columns["n_chars"] = pa.array(lengths, part.schema.field("n_chars").type)
-                kept = [not (h.any() and not words_of(t)) for h, t in zip(hits, texts)]
-                part = pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns)).filter(pa.array(kept))
-            yield part
-
-    return documents.mapInArrow(remove, documents.schema)
+    def answer(part, found):
+        changed = [i for i, (hit, _) in enumerate(found) if hit.any()]
+        if not changed:
+            return part
+        texts = part.column("text").to_pylist()
+        lengths = part.column("n_chars").to_pylist() if "n_chars" in names else None
+        for i in changed:
+            texts[i] = without_spans(texts[i], spans_of(found[i][0]))
+            if lengths:
+                lengths[i] = len(texts[i])
+        columns = {n: part.column(n) for n in names} | {"text": pa.array(texts, part.schema.field("text").type)}
+        if lengths:
+            columns["n_chars"] = pa.array(lengths, part.schema.field("n_chars").type)
+        kept = [not (hit.any() and not words_of(text)) for (hit, _), text in zip(found, texts)]
+        return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns)).filter(pa.array(kept))
+
+    return _search(documents, benchmark, answer, documents.schema)

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from kassaflow.llm.decontamination import Windows, find_passages, remove_passages, words_of
 from kassaflow.llm.fm_index import FMIndex, suffix_order
@@ -32,7 +33,9 @@ def test_index_finds_every_occurrence():
     assert sorted(suffix_order(text)) == list(range(len(text)))
 
 
-def test_passages_equal_a_plain_search(spark):
+@pytest.mark.parametrize("block_bytes", [16_000_000, 300])
+def test_passages_equal_a_plain_search(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr("kassaflow.llm.decontamination.BLOCK_BYTES", block_bytes)
     rng = random.Random(6)
     items = [(i, " ".join(words(rng, rng.choice([3, 10, 25])))) for i in range(12)] + [(99, None), (98, "?!"), (3, "a b c")]
     texts = list(ODD_TEXTS)
@@ -43,6 +46,7 @@ def test_passages_equal_a_plain_search(spark):
             cut = rng.randrange(len(passage))
             parts += [", ".join(passage[cut // 3:]).upper(), " ".join(words(rng, 5))]
         texts.append(" ".join(parts))
+    texts += texts[-3:]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = {r.doc_id: r for r in find_passages(documents(spark, texts), benchmark).collect()}
     for i, text in enumerate(texts):
@@ -59,12 +63,15 @@ def test_shards_cut_inside_a_text_lose_nothing(monkeypatch):
     assert hit.tolist() == [False] * 3 + [True] * 11 + [False] and found == {"1"}
 
 
-def test_removal_cuts_only_the_passage(spark):
+@pytest.mark.parametrize("block_bytes", [16_000_000, 40])
+def test_removal_cuts_only_the_passage(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr("kassaflow.llm.decontamination.BLOCK_BYTES", block_bytes)
     passage = "one two three four five six seven eight nine ten eleven"
     benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
     rows = documents(spark, [f"Before, it. {passage.title()}! After it.", "clean  text ", None, passage, ""])
     left = {r.doc_id: r for r in remove_passages(rows, benchmark).collect()}
     assert left[0].text == "Before, it.\n! After it." and left[0].n_chars == len(left[0].text)
     assert left[1].text == "clean  text " and left[2].text is None and left[4].text == "" and 3 not in left
+    assert remove_passages(rows, benchmark).columns == rows.columns
     assert remove_passages(rows, benchmark.limit(0)).count() == 5
     assert find_passages(rows.limit(0), benchmark).count() == 0
