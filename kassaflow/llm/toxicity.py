@@ -171,7 +171,8 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> ToxicityModel:
     """Fit on the documents that ``labels`` (doc_id, toxic) names, at most ``most`` with each label.
 
-    Labels other than 0 and 1 are ignored; a document labelled twice counts as toxic if any label says so.
+    Labels other than 0 and 1 are ignored; a document labelled twice counts as toxic if any label says so. Of
+    several texts under one ``doc_id`` the smallest is learned.
     """
     known = materialize(labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
                         .join(documents.select("doc_id").distinct(), "doc_id"), "known_labels")
@@ -179,7 +180,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = MOST_EXAMP
     chosen = known.where("toxic = 1").orderBy(order, "doc_id").limit(most).union(
         known.where("toxic = 0").orderBy(order, "doc_id").limit(most))
     rows = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-            .dropDuplicates(["doc_id"]).collect())
+            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect())
     rows.sort(key=lambda r: r.doc_id)
     model = ToxicityModel().fit([r.text for r in rows], [r.toxic for r in rows])
     labelled = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
