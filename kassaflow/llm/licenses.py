@@ -5,7 +5,9 @@ found by an exact set-similarity join with all windows of consecutive words, acr
 at most 1 / ``CONTAINMENT`` times as long as the template, contains at least ``CONTAINMENT`` of its distinct words
 and has the words that tell its licence from others. For the join, words are ordered by how many documents hold
 them, rarest first. A window can only match if it has a word of the template's prefix, so only the surroundings
-of such words are compared, in documents that hold enough words of some template.
+of such words are compared, in documents that hold enough words of some template. The word's position in that order
+bounds the match: taken as the rarest common word, it leaves only the template's words from there on, and enough of
+those must stand around it.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kassaflow.llm import license_texts
 from kassaflow.operators.sequence import materialize
 
 CONTAINMENT = 0.8
@@ -24,7 +27,7 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Opening statements of common licences, some with a pattern for the words that tell them from other licences.
+# Statements and short texts of common licences, some with a pattern for the words that tell them from other licences.
 TEMPLATES = [
     ("apache", "Licensed under the Apache License, Version 2.0", r"\bapache\b"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
@@ -52,6 +55,9 @@ TEMPLATES = [
     ("cc-by-nc", "Licensed under CC BY-NC 4.0", r"\bby nc\b"),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
             "to this work"),
+    ("mit", license_texts.MIT),
+    ("isc", license_texts.ISC),
+    ("bsd", license_texts.BSD),
 ]
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -93,7 +99,6 @@ def find_licenses(documents: DataFrame, phrases: dict[str, str] | None = None,
     vocabulary = F.array(*map(F.lit, sorted({w for t in sets for w in t.words})))
     needed = {t.template: math.ceil(containment * len(t.words)) for t in sets}
     spans = {t.template: math.ceil(t.length / containment) for t in sets}
-    longest = max(spans.values())
     maybe = "(?i)" + "|".join(_GAP.join(p.split()) for p in phrases)
 
     text = F.coalesce("text", F.lit(""))
@@ -115,19 +120,24 @@ def find_licenses(documents: DataFrame, phrases: dict[str, str] | None = None,
     prefixes = []
     for t in sets:
         ranked = sorted(t.words, key=order.__getitem__)
-        prefixes += [(word, t.template, t.label, needed[t.template], spans[t.template], t.pattern, t.words)
-                     for word in ranked[:len(ranked) - needed[t.template] + 1]]
-    rare = sorted({p[0] for p in prefixes})
+        prefixes += [(word, t.template, t.label, needed[t.template], spans[t.template], t.pattern, ranked, ranked[position:])
+                     for position, word in enumerate(ranked[:len(ranked) - needed[t.template] + 1])]
+    reaches: dict[str, int] = {}  # the longest window that each word can open a match in
+    for word, _, _, _, span, *_ in prefixes:
+        reaches[word] = max(span, reaches.get(word, 0))
+    reach_of = F.create_map(*[F.lit(x) for pair in reaches.items() for x in pair])
     prefixes = F.broadcast(spark.createDataFrame(
-        prefixes, "word string, template int, label string, needed int, span int, pattern string, template_words array<string>"))
+        prefixes, "word string, template int, label string, needed int, span int, pattern string, "
+                  "template_words array<string>, words_from_here array<string>"))
 
     numbered = F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.transform(
         words_of(line), lambda w: F.struct(w.alias("word"), i.alias("line")))))
 
     def around(w: Column, i: Column) -> Column:
         """The words that can share a window with word ``i``, and its place among them, from 1."""
+        longest = reach_of[w["word"]]
         first = F.greatest(i + 2 - longest, F.lit(1))
-        return F.when(w["word"].isin(rare), F.struct(
+        return F.when(w["word"].isin(list(reaches)), F.struct(
             w["word"].alias("word"), (i + 2 - first).alias("place"), F.slice("words", first, 2 * longest - 1).alias("near")))
 
     def window(start: Column) -> Column:
@@ -141,8 +151,11 @@ def find_licenses(documents: DataFrame, phrases: dict[str, str] | None = None,
     matches = (read.where("text is not null").select("row", numbered.alias("words"))
                .select("row", F.explode(F.filter(F.transform("words", around), lambda x: x.isNotNull())).alias("own"))
                .select("row", "own.*").join(prefixes, "word")
-               .where(F.size(F.array_intersect(reach, F.col("template_words"))) >= F.col("needed"))
-               .withColumn("best", F.array_max(F.transform(F.sequence(first, F.col("place")), window)))
+               .where(F.size(F.array_intersect(reach, F.col("words_from_here"))) >= F.col("needed"))
+               # A window that opens with another word holds no more of the template than the next one that doesn't.
+               .withColumn("best", F.array_max(F.transform(F.filter(
+                   F.sequence(first, F.col("place")),
+                   lambda start: F.array_contains("template_words", F.get("near.word", start - 1))), window)))
                .where(F.col("best.common") >= F.col("needed"))
                .select("row", "label", "template", (F.col("best.common") / F.size("template_words")).alias("containment"),
                        F.get("near", F.col("best.start") - 1)["line"].alias("line"))

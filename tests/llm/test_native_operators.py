@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from kassaflow.llm import license_texts
 from kassaflow.llm.licenses import find_licenses
 from kassaflow.llm.sharding import shuffle_into_shards, write_shards
 from kassaflow.llm.winnowing import GRAM, WINDOW, compare_with_next, fingerprint, likeness
@@ -69,6 +70,9 @@ def test_wrapped_license_notices_are_found(spark):
         "documentation files (the \"Software\"), to deal\nin the Software without restriction, including": {"mit"},
         "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
         "the following conditions\nare met:": {"bsd"},
+        "Copyright (c) 2020 A. Person\n" + license_texts.ISC: {"isc"},
+        license_texts.MIT[200:] + " " + "more words " * 50: {"mit"},  # without its opening sentence
+        "more words " * 50 + license_texts.BSD[150:].replace("\n", "\n * "): {"bsd"},
     }
     assert template_labels(spark, list(texts)) == texts
 
