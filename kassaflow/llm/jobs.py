@@ -115,14 +115,14 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Winnowed fingerprints of each document and of an edited copy, and how alike they are."""
-    def text_of(kept: str):
-        return F.array_join(F.transform(f"{kept}.hash", lambda h: F.hex(h)), " ")
+    def text_of(hashes: str):
+        return F.array_join(F.transform(hashes, lambda h: F.hex(h)), " ")
 
     return compare_with_next(read(spark, folder, "documents")).select(
-        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), text_of("kept").alias("fingerprint"),
-        text_of("edited_kept").alias("edited_fingerprint"),
-        likeness(F.col("kept.hash"), F.col("edited_kept.hash")).alias("near_edited"),
-        likeness(F.col("kept.hash"), F.col("next_hashes")).alias("near_next"))
+        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), text_of("hashes").alias("fingerprint"),
+        text_of("edited_hashes").alias("edited_fingerprint"),
+        likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
+        likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"))
 
 
 def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:

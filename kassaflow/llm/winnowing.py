@@ -1,10 +1,8 @@
 """Document fingerprints by winnowing, with DataFrame functions only.
 
-A text is a sequence of tokens: runs of at most ``WORD_CHARS`` non-space characters, and every single character
-of longer runs, so that text without spaces has a token at each position and an inserted character moves no
-other. Rolling hashes cover every ``GRAM`` consecutive tokens. Of every ``WINDOW`` consecutive hashes the smallest
-is kept, the rightmost on ties. Two texts that share ``GRAM + WINDOW - 1`` tokens in a row therefore share at
-least one kept hash.
+Every ``GRAM`` consecutive characters of a text have a hash. Of every ``WINDOW`` consecutive hashes the smallest is
+kept, the rightmost on ties. Two texts that share ``GRAM + WINDOW - 1`` characters in a row therefore share at least
+one kept hash, whatever stands before them and whether or not the text has spaces.
 """
 
 from __future__ import annotations
@@ -16,11 +14,10 @@ from pyspark.sql import functions as F
 
 from kassaflow.operators.sequence import with_position
 
-GRAM = 4
-WINDOW = 8
-WORD_CHARS = 16
+GRAM = 16
+WINDOW = 64
 
-_TOKEN = rf"(?<!\S)\S{{1,{WORD_CHARS}}}+(?!\S)|\S"
+_PLACE = (1 << 28) - 1  # the bits of a mark that tell its place; a row's array of hashes is never longer
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -28,40 +25,36 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _turned(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
+def _lowest(marks: Column, window: int) -> Column:
+    """The smallest of every ``window`` consecutive marks; fewer marks than that are one window."""
+    covered = 1
 
+    def spread(own: Column) -> Column:
+        return F.transform(own, lambda mark, i: F.least(mark, *[F.get(own, i + step) for step in steps]))
 
-def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """The kept hashes of ``text`` in order, as structs (hash, place); place is the gram's first token, from 0.
+    while covered < window:  # each pass joins up to four of the stretches covered so far
+        steps = sorted({min(n * covered, window - covered) for n in (1, 2, 3)})
+        marks = _let(marks, spread)
+        covered += steps[-1]
+    return _let(marks, lambda own: F.slice(own, 1, F.greatest(F.size(own) - window + 1, F.lit(1))))
 
-    A text of fewer tokens than a gram has one hash over all of them; fewer hashes than a window are one window.
-    An empty or null text has none.
-    """
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), F.lit(0))
 
-    def grams(own: Column) -> Column:
-        last = F.size(own) - gram
-        def at(i: Column) -> Column:
-            out = _turned(own[i], (gram - 1) * 7)
-            for j in range(1, gram):
-                out = out.bitwiseXOR(_turned(own[i + j], (gram - 1 - j) * 7))
-            return out
-        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(at(i).alias("hash"), (-i).alias("back")))
-                      ).when(F.size(own) > 0, F.array(F.struct(F.xxhash64(own).alias("hash"), F.lit(0).alias("back"))))
+def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
+    """The kept hashes of ``text`` in order, as structs (hash, place); place is the gram's first character, from 0.
 
-    def lowest(own: Column) -> Column:
-        windows = F.greatest(F.size(own) - window, F.lit(0))
-        return F.when(F.size(own) > 0, F.transform(
-            F.sequence(F.lit(1), windows + 1), lambda i: F.array_min(F.slice(own, i, window))))
+    A text of fewer characters than a gram has one hash over all of them; fewer hashes than a window are one window.
+    An empty or null text has none. Hashes are compared by their first 36 bits.
+    """
+    # A match starts at each character, but never between the two halves of one outside the basic plane.
+    grams = F.regexp_extract_all(text, F.lit(rf"(?s)(?![\x{{DC00}}-\x{{DFFF}}])(?=(.{{{gram}}}))"), F.lit(1))
+    grams = F.when(F.char_length(text) >= gram, grams).when(text != "", F.array(text)).otherwise(F.array().cast("array<string>"))
 
-    def changes(own: Column) -> Column:
-        return F.filter(own, lambda x, i: (i == 0) | (x["back"] != F.get(own, i - 1)["back"]))
+    def kept(hashes: Column) -> Column:
+        marks = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(F.lit(_PLACE) - i))
+        places = F.transform(F.array_distinct(_lowest(marks, window)), lambda m: (F.lit(_PLACE) - m.bitwiseAND(F.lit(_PLACE))).cast("int"))
+        return F.transform(places, lambda place: F.struct(F.get(hashes, place).alias("hash"), place.alias("place")))
 
-    hashes = F.transform(tokens, lambda t: F.xxhash64(t))
-    kept = _let(_let(_let(hashes, grams), lowest), changes)
-    return F.coalesce(F.transform(kept, lambda x: F.struct(x["hash"].alias("hash"), (-x["back"]).alias("place"))),
-                      F.array().cast("array<struct<hash:long,place:int>>"))
+    return _let(F.transform(grams, lambda g: F.xxhash64(g)), kept)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -79,8 +72,8 @@ def edited_text(text: Column, following: Column) -> Column:
 def compare_with_next(documents: DataFrame) -> DataFrame:
     """Each document's fingerprint beside those of its edited text and of the next document by ``doc_id``.
 
-    Returns ``doc_id, n_chars, edited_text, kept, edited_kept, next_hashes`` for every row; ``kept`` and
-    ``edited_kept`` are fingerprints. After the last document comes the first. Null texts count as empty. Where
+    Returns ``doc_id, n_chars, edited_text, hashes, edited_hashes, next_hashes`` for every row, each the hashes of a
+    fingerprint in order. After the last document comes the first. Null texts count as empty. Where
     rows share a ``doc_id``, the next document of the one before is the one of them with the smallest text, and
     all have the same next document; a null ``doc_id`` comes first. Other columns are ignored.
 
@@ -89,8 +82,9 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     """
     # A key that is never null lets the grouping and the join after it share one shuffle.
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    # Both joins below read the same two columns, so the texts are shuffled once for both.
-    texts = documents.select(key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    # Both joins below read the same columns, so each text is hashed and shuffled once for both.
+    texts = documents.select(key.alias("key"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "hashes", fingerprint(F.col("text"))["hash"])
     ids = with_position(
         documents.groupBy("doc_id").agg(F.floor(F.max(F.coalesce(F.char_length("text"), F.lit(0))) / 4).alias("quarter")),
         [F.col("doc_id").asc_nulls_first()]).withColumn("key", key)
@@ -99,13 +93,11 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
                         (F.col("position") % F.lit(max(count, 1)) + 1).alias("position"))
     starts = (texts.join(ids.select("key", "position").join(before, "position").drop("position"), "key")
               .select("previous", F.struct(
-                  F.left("text", F.col("quarter").cast("int")).alias("start"),
-                  fingerprint(F.col("text"))["hash"].alias("hashes")).alias("next"))
+                  F.left("text", F.col("quarter").cast("int")).alias("start"), "hashes").alias("next"))
               .groupBy("previous").agg(F.min("next").alias("next")))
     return (texts.join(starts, F.col("key") == F.col("previous"))
-            .select(F.nullif("key", F.lit("")).cast(documents.schema["doc_id"].dataType).alias("doc_id"), "text",
+            .select(F.nullif("key", F.lit("")).cast(documents.schema["doc_id"].dataType).alias("doc_id"), "text", texts["hashes"],
                     edited_text(F.col("text"), F.col("next.start")).alias("edited_text"),
                     F.col("next.hashes").alias("next_hashes"))
             .select("doc_id", F.char_length("text").cast("long").alias("n_chars"), "edited_text",
-                    fingerprint(F.col("text")).alias("kept"), fingerprint(F.col("edited_text")).alias("edited_kept"),
-                    "next_hashes"))
+                    "hashes", fingerprint(F.col("edited_text"))["hash"].alias("edited_hashes"), "next_hashes"))

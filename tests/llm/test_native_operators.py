@@ -2,6 +2,7 @@ import collections
 import random
 import re
 
+import xxhash
 from pyspark.sql import functions as F
 
 from kassaflow.llm import license_texts
@@ -95,30 +96,34 @@ def test_license_notices_get_no_label_of_a_similar_license(spark):
 
 def test_winnowing_keeps_the_lowest_hash_of_every_window(spark):
     rng = random.Random(9)
-    texts = [" ".join(words(rng, n, 30)) for n in (1, 3, 4, 5, 11, 12, 90)] + ODD_TEXTS
-    rows = documents(spark, texts).select("doc_id", fingerprint(F.col("text"), window=1).alias("all"),
-                                          fingerprint(F.col("text")).alias("kept")).collect()
-    for row in rows:
-        every = [h.hash for h in row["all"]]
-        want = sorted({min(range(s, min(s + WINDOW, len(every))), key=lambda i: (every[i], -i))
-                       for s in range(max(len(every) - WINDOW, 0) + 1)}) if every else []
-        assert [(k.place, k.hash) for k in row.kept] == [(i, every[i]) for i in want]
-        assert len(every) == (max(len((texts[row.doc_id] or "").split()) - GRAM, 0) + 1
-                              if texts[row.doc_id] and row.doc_id < 7 else len(every))
-
-
-def test_text_without_spaces_keeps_its_hashes_after_an_insertion(spark):
+    texts = [" ".join(words(rng, n, 30)) for n in (1, 3, 4, 5, 11, 12, 90)] + ODD_TEXTS + ["ab" * 200, "🙂x🙂🙂" * 40]
+    for gram, window in ((GRAM, WINDOW), (3, 7), (5, 1)):
+        rows = documents(spark, texts).select("doc_id", fingerprint(F.col("text"), gram, window).alias("kept")).collect()
+        grams = [[t[i:i + gram] for i in range(max(len(t) - gram, 0) + 1)] if t else [] for t in (t or "" for t in texts)]
+        for row in rows:
+            # XXH64 with Spark's seed, as a signed number; compared by its first 36 bits.
+            every = [xxhash.xxh64_intdigest(g.encode(), 42) for g in grams[row.doc_id]]
+            every = [h - (1 << 64) if h >> 63 else h for h in every]
+            want = sorted({min(range(s, min(s + window, len(every))), key=lambda i: (every[i] >> 28, -i))
+                           for s in range(max(len(every) - window, 0) + 1)}) if every else []
+            assert [(k.place, k.hash) for k in row.kept] == [(i, every[i]) for i in want]
+
+
+def test_fingerprints_find_moved_passages_and_outlast_typos(spark):
     rng = random.Random(4)
-    text = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(400))  # random characters, made up for this test
-    rows = documents(spark, [text, "\u4E00" + text, "w1 w2 " + text[205:305]])
-    same, moved, part = ({h.hash for h in r.kept} for r in rows.orderBy("doc_id").select(fingerprint(F.col("text")).alias("kept")).collect())
-    assert len(same & moved) > 0.9 * len(same) and len(same & part) > 10
+    text = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(4000))  # random characters, made up for this test
+    spaced = " ".join(words(rng, 600))
+    typos = spaced[:700] + "#" + spaced[701:1500] + spaced[1502:]
+    rows = documents(spark, [text, "\u4E00" + text, "w1 w2 " + text[205:605], spaced, typos])
+    same, moved, part, whole, changed = (
+        {h.hash for h in r.kept} for r in rows.orderBy("doc_id").select(fingerprint(F.col("text")).alias("kept")).collect())
+    assert len(same & moved) > 0.9 * len(same) and len(same & part) > 5 and len(whole & changed) > 0.8 * len(whole)
 
 
 def test_each_document_meets_the_next_by_id(spark):
     texts = ["a b c d e f g h", None, "", "x y z", "same text here", "same text here"]
     rows = documents(spark, texts).orderBy(F.desc("doc_id"))
-    got = {r.doc_id: r for r in compare_with_next(rows).withColumn("near", likeness(F.col("kept.hash"), F.col("next_hashes"))).collect()}
+    got = {r.doc_id: r for r in compare_with_next(rows).withColumn("near", likeness(F.col("hashes"), F.col("next_hashes"))).collect()}
     for i, text in enumerate(texts):
         text, following = text or "", texts[(i + 1) % len(texts)] or ""
         quarter = len(text) // 4
