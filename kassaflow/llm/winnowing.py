@@ -49,12 +49,12 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     grams = F.regexp_extract_all(text, F.lit(rf"(?s)(?![\x{{DC00}}-\x{{DFFF}}])(?=(.{{{gram}}}))"), F.lit(1))
     grams = F.when(F.char_length(text) >= gram, grams).when(text != "", F.array(text)).otherwise(F.array().cast("array<string>"))
 
-    def kept(hashes: Column) -> Column:
-        marks = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(F.lit(_PLACE) - i))
+    def kept(own: Column) -> Column:
+        marks = F.transform(own, lambda g, i: F.xxhash64(g).bitwiseAND(F.lit(~_PLACE)).bitwiseOR(F.lit(_PLACE) - i))
         places = F.transform(F.array_distinct(_lowest(marks, window)), lambda m: (F.lit(_PLACE) - m.bitwiseAND(F.lit(_PLACE))).cast("int"))
-        return F.transform(places, lambda place: F.struct(F.get(hashes, place).alias("hash"), place.alias("place")))
+        return F.transform(places, lambda place: F.struct(F.xxhash64(F.get(own, place)).alias("hash"), place.alias("place")))
 
-    return _let(F.transform(grams, lambda g: F.xxhash64(g)), kept)
+    return _let(grams, kept)
 
 
 def likeness(one: Column, other: Column) -> Column:
