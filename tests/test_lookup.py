@@ -71,3 +71,14 @@ def test_one_page_reads_one_bucket_without_a_shuffle(spark, scratch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "Exchange" not in plan and plan.count("SelectedBucketsCount: 1 out of 8") == 2
+
+
+def test_one_entry_lists_all_rows_with_a_gram(spark, scratch):
+    rows = spark.createDataFrame([(1, "Lamp 😀é", "5 ₸", "1"), (1, "Lamp 😀é", "5 ₸", "1"), (None, "lamp", "5 ₸", None), (2, "", None, None)],
+                                 "product_id bigint, name string, price string, stock string")
+    matches = {r.gram: r.matches for r in search.write_search_index({"stock": rows.coalesce(1)}, scratch + "/index").collect()}
+    assert matches["lam"] == 3 and matches[" 😀é"] == 2 and matches["p5 "] == 1
+    assert spark.read.parquet(scratch + "/index/stock/grams").count() == len(matches)
+    for term in ("LAMP", "😀É5", "5 ₸1", "lamps"):
+        got = search.search_stored(spark, scratch + "/index", "stock", term)
+        assert Counter(got.collect()) == Counter(reports.search_rows(rows, term, *reports.SEARCHED["stock"]).collect()), term
