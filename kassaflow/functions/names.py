@@ -53,12 +53,12 @@ def latin_letters(text: Column | str, keep_digits: bool = False) -> Column:
     c = F.lower(F.col(text) if isinstance(text, str) else text)
     c = F.regexp_replace(c, r"\p{M}", "")
     for cyr, lat in MULTI_LETTER.items():
-        c = F.regexp_replace(c, cyr, lat)
+        c = F.replace(c, F.lit(cyr), F.lit(lat))
     singles = {k: v for k, v in ONE_LETTER.items() if v}
-    c = F.translate(c, "".join(singles), "".join(singles.values()))
-    c = F.regexp_replace(c, "[ъь]", "")
+    silent = [k for k, v in ONE_LETTER.items() if not v]  # letters without a counterpart are dropped
+    c = F.translate(c, "".join([*singles, *silent]), "".join(singles.values()))
     for variant, canonical in LATIN_VARIANTS:
-        c = F.regexp_replace(c, variant, canonical)
+        c = F.replace(c, F.lit(variant), F.lit(canonical))
     c = F.regexp_replace(c, "[^a-z0-9 ]" if keep_digits else "[^a-z ]", "")
     return F.regexp_replace(c, r"([a-z])\1+", "$1")
 

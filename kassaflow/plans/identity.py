@@ -95,11 +95,28 @@ def contact_keys(email: Column, phone: Column) -> Column:
                             F.concat(F.lit("p:"), phone_key(phone))), lambda c: c.isNotNull())
 
 
+def _keys_match(name: Column, other_name: Column, contacts: Column, other_contacts: Column) -> Column:
+    return F.arrays_overlap(contacts, other_contacts) & one_typo_apart(name, other_name)
+
+
 def records_match(one: Column, other: Column) -> Column:
     """Whether ``fuzzy_customer_matches`` would join two records (structs of names, email and phone) seen alone."""
     names = [name_key(r["first_name"], r["last_name"]) for r in (one, other)]
     contacts = [contact_keys(r["email"], r["phone"]) for r in (one, other)]
-    return F.arrays_overlap(*contacts) & one_typo_apart(*names)
+    return _keys_match(*names, *contacts)
+
+
+def with_match(pairs: DataFrame, one: str, other: str, name: str) -> DataFrame:
+    """``pairs`` with ``name``: whether ``records_match`` holds for the records in columns ``one`` and ``other``.
+
+    The records' keys become columns first. Comparing two names refers to their keys once for every letter, and each
+    reference to an expression would make the key anew.
+    """
+    keyed = pairs.select("*", *[key.alias(f"__{part}_{side}") for side, r in enumerate((F.col(one), F.col(other)))
+                                for part, key in (("name", name_key(r["first_name"], r["last_name"])),
+                                                  ("contacts", contact_keys(r["email"], r["phone"])))])
+    return keyed.select(*pairs.columns, _keys_match(
+        *[F.col(f"__{part}_{side}") for part in ("name", "contacts") for side in (0, 1)]).alias(name))
 
 
 def fuzzy_customer_matches(customers: DataFrame) -> DataFrame:

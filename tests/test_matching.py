@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from kassaflow import jobs
-from kassaflow.plans.identity import fuzzy_customer_matches, records_match
+from kassaflow.plans.identity import fuzzy_customer_matches, records_match, with_match
 from kassaflow.plans.matching import FIELDS, SAME_PERSON, changed_copies, duplicate_review_scores, pair_features
 from kassaflow.sources.store import CUSTOMERS, load
 from tests.compare import data_dir
@@ -75,3 +75,14 @@ def test_undecided_pairs_only(spark):
     pairs = load(spark, data_dir("sf0.001"), "reviewed_pairs").withColumn("same_person", F.lit(None).cast("boolean"))
     scores, model = duplicate_review_scores(pairs)
     assert model is None and {r.chance for r in scores.collect()} == {0.5}
+
+
+def test_keys_of_a_pair_are_made_once(spark):
+    record = "struct<first_name: string, last_name: string, email: string, phone: string>"
+    pairs = spark.createDataFrame([(("Ann", "Bell", "a@x.example", "1"), ("Bell", "Anm", "a@x.example", None)),
+                                   (("Ann", "Bell", "a@x.example", "1"), ("Carl", "Bell", "a@x.example", "1")),
+                                   ((None, None, "a@x.example", "1"), (None, None, "a@x.example", "1"))],
+                                  f"one {record}, other {record}")
+    tested = with_match(pairs, "one", "other", "match")
+    assert [r.match for r in tested.collect()] == [True, False, False]
+    assert tested._jdf.queryExecution().optimizedPlan().toString().count("translate(") == 6  # three texts of each record
