@@ -8,22 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassaflow.functions.keys import ACCEPTED_METHODS, folded_key, method_key
+from kassaflow.operators.sequence import materialize
 from kassaflow.sources.store import Store
 
 MONEY_SUM = "decimal(38,2)"
 
 
+def _ids_by_block(ids: DataFrame, name: str) -> DataFrame:
+    """``block, name``: the distinct ``ref_id`` of every 64 neighbouring numbers as the bits of one."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("ref_id").bitwiseAND(F.lit(63)).cast("int"))
+    return ids.where("ref_id is not null").groupBy(F.shiftright("ref_id", 6).alias("block")).agg(F.bit_or(bit).alias(name))
+
+
 def orphan_rows(store: Store) -> DataFrame:
     """``kind, ref_id, referring_rows`` for references to customers, orders or products that do not exist.
 
-    Each check counts the referring rows per referenced id first (partial
-    aggregation), then anti-joins the small per-id table against the key column.
+    Each check compares the ids of both tables in blocks of 64, so that a task holds few rows however many orders there
+    are. The referring rows are then counted for the missing ids only.
     """
     def missing(kind: str, referring: DataFrame, ref: str, target: DataFrame, key: str) -> DataFrame:
-        counts = (referring.where(F.col(ref).isNotNull()).groupBy(F.col(ref).alias("ref_id"))
-                  .agg(F.count(F.lit(1)).alias("referring_rows")))
-        keys = target.select(F.col(key).alias("ref_id"))
-        return counts.join(keys, "ref_id", "left_anti").select(F.lit(kind).alias("kind"), "ref_id", "referring_rows")
+        refs = referring.select(F.col(ref).alias("ref_id"))
+        both = _ids_by_block(refs, "used").join(
+            _ids_by_block(target.select(F.col(key).alias("ref_id")), "existing"), "block", "left")
+        absent = F.col("used").bitwiseAND(F.bitwise_not(F.coalesce("existing", F.lit(0).cast("bigint"))))
+        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("absent", i) == 1)
+        ids = materialize(both.select("block", absent.alias("absent")).where("absent != 0")
+                          .select("block", F.explode(places).alias("place"))
+                          .select((F.shiftleft("block", 6) + F.col("place")).alias("ref_id")), "missing_ids")
+        return refs.join(ids, "ref_id", "left_semi").groupBy("ref_id").agg(
+            F.count(F.lit(1)).alias("referring_rows")).select(F.lit(kind).alias("kind"), "ref_id", "referring_rows")
 
     checks = [
         missing("order_without_customer", store.order_headers, "customer_id", store.customers, "customer_id"),

@@ -201,3 +201,17 @@ def test_history_of_chosen_customers_keeps_positions(spark):
     every = {r.order_id: r.position for r in orders.customer_orders(s).collect()}
     chosen = {r.order_id: r.position for r in orders.customer_orders(s, [1, 42]).collect()}
     assert chosen == {100: every[100], 101: every[101]}
+
+
+def test_orphans_are_found_in_blocks_of_ids(spark):
+    from kassaflow.plans import quality
+    from kassaflow.sources.store import SCHEMAS, STORE_TABLES, Store
+
+    ids = [-65, -64, -1, 0, 63, 64, 127, 2**62]
+    rows = {"customers": [(i, *[None] * 5) for i in (-64, 0, 127)], "products": [],
+            "order_headers": [(n, i, None, None, None) for n, i in enumerate([*ids, 63, None])],
+            "order_details": [], "payments": [(9, None, None), (10, None, None), (10, None, None)]}
+    store = Store(**{name: spark.createDataFrame(rows[name], SCHEMAS[name]) for name in STORE_TABLES})
+    want = {("order_without_customer", i, 1 + (i == 63)) for i in ids if i not in (-64, 0, 127)}
+    assert {tuple(r) for r in quality.orphan_rows(store).collect()} == want | {("payment_without_order", 10, 2)}
+    assert quality._ids_by_block(spark.range(-64, 6400).toDF("ref_id"), "used").count() == 101
