@@ -45,6 +45,8 @@ KNOWN_WORDS = 200_000
 NOISE = 48
 INNER_NOISE = 8
 BATCH = 2048
+RUN = 16
+CELL = 16
 SCORE_BATCH = 512
 SCORE_TOKENS = 1 << 16
 RATE = 0.05
@@ -133,10 +135,10 @@ class Vocabulary:
         """All tokens of ``texts``: place in ``counts`` or -1, number, and the texts' token counts; rare words by token."""
         words = [[*words_of(t), END] for t in texts]
         lengths = np.array([len(w) for w in words])
-        places = np.fromiter(map(self.places.get, chain.from_iterable(words), repeat(-1)), np.int64, lengths.sum())
+        flat = list(chain.from_iterable(words))
+        places = np.fromiter(map(self.places.get, flat, repeat(-1)), np.int64, len(flat))
         numbers = self.numbers[places]
         rare = np.flatnonzero(places < 0)
-        flat = list(chain.from_iterable(words))
         rare_words = [flat[i] for i in rare.tolist()]
         numbers[rare] = [0 if w == END else self.rests[bucket_of(w)] for w in rare_words]
         return places, numbers, lengths, rare, rare_words
@@ -164,6 +166,7 @@ class LogBilinear:
         self.context, self.turns, self.output, self.inner, self.bias, self.inner_bias = (
             x.reshape(shape).astype(np.float32) for x, shape in zip(np.split(flat, ends[:-1]), shapes))
         self.squares = [np.full_like(x, 1e-6) for x in self.parameters()]
+        self.seen = np.zeros(self.none + 1, np.int64)
 
     def parameters(self) -> list[np.ndarray]:
         return [self.context, self.turns, self.output, self.inner, self.bias, self.inner_bias]
@@ -185,62 +188,114 @@ class LogBilinear:
         return out
 
     def train(self, numbers: np.ndarray, lengths: np.ndarray, unigram: np.ndarray, rng) -> None:
-        """One pass over the tokens: tell each symbol from noise shared by a batch, and each word from noise of its bucket."""
-        histories = self.histories(numbers, lengths)
-        order = rng.permutation(len(numbers))
+        """One pass over the tokens: tell each symbol from noise shared by a batch, and each word from noise of its bucket.
+
+        A batch holds runs of neighbouring tokens from all over the texts, so that a token's context vector is read and
+        changed once for the run, not once for each token after it.
+        """
+        starts = np.cumsum(lengths) - lengths
+        runs = -(-(len(numbers) + CONTEXT * len(lengths)) // RUN)
+        line = np.full(CONTEXT + runs * RUN, self.none)  # all texts, each after CONTEXT places without a token
+        line[np.arange(len(numbers)) + CONTEXT * np.repeat(np.arange(1, len(starts) + 1), lengths)] = numbers
+        line = np.lib.stride_tricks.sliding_window_view(line, CONTEXT + RUN)[::RUN]
+        order = rng.permutation(runs)
         noise, shares = self.shares(unigram)
         log_noise, log_shares = np.log(NOISE * noise).astype(np.float32), np.log(INNER_NOISE * shares).astype(np.float32)
         cumulative, inner_ends = np.cumsum(noise), np.cumsum(shares)  # the shares of a bucket sum to one
-        for start in range(0, len(order), BATCH):
-            rows = order[start:start + BATCH]
-            target, history = self.symbol[numbers[rows]], histories[:, rows]
+        for start in range(0, len(order), BATCH // RUN):
+            run = line[order[start:start + BATCH // RUN]]
+            own = run[:, CONTEXT:].ravel()
+            tokens = np.flatnonzero(own != self.none)
+            if not len(tokens):
+                continue
+            own = own.take(tokens)
+            target = self.symbol.take(own)
             drawn = np.minimum(np.searchsorted(cumulative, rng.random(NOISE)), self.SYMBOLS - 1)
-            before = [self.context[places] for places in history]
-            hidden = sum(x @ turn for x, turn in zip(before, self.turns))
-            real = self._real((hidden * self.output[target]).sum(axis=1) + self.bias[target] - log_noise[target])
-            false = self._false(hidden @ self.output[drawn].T + self.bias[drawn] - log_noise[drawn])
-            pull = real[:, None] * self.output[target] + false @ self.output[drawn]
-            to_output = np.concatenate([real[:, None] * hidden, false.T @ hidden])
-            to_bias = np.concatenate([real, false.sum(axis=0)])
-
-            inside = np.flatnonzero(target >= WORDS)
-            inside = inside[self.members[target[inside] - WORDS] > 1]
-            if len(inside):
-                bucket, own, state = target[inside] - WORDS, numbers[rows[inside]] - WORDS, hidden[inside]
-                others = np.searchsorted(inner_ends, bucket[:, None] + rng.random((len(inside), INNER_NOISE)))
-                others = np.clip(others, self.firsts[bucket, None], (self.firsts + self.members - 1)[bucket, None])
-                tried = np.c_[own, others]
-                vectors = self.inner[tried]
-                scores = (vectors @ state[:, :, None])[:, :, 0] + self.inner_bias[tried] - log_shares[tried]
-                error = np.c_[self._real(scores[:, :1]), self._false(scores[:, 1:])]
-                pull[inside] += (error[:, None, :] @ vectors)[:, 0]
-                self._descend(3, 5, tried.ravel(), (error[:, :, None] * state[:, None, :]).reshape(-1, SIZE), error.ravel(), len(rows))
-            self._descend(2, 4, np.r_[target, drawn], to_output, to_bias, len(rows))
-            to_context = np.concatenate([pull @ turn.T for turn in self.turns])
-            slope = np.stack([x.T @ pull for x in before]) / len(rows)
-            self._descend(0, None, history.ravel(), to_context, None, len(rows))
+            context = self.context.take(run.ravel(), 0)
+            turned = (context @ np.concatenate(self.turns, axis=1)).reshape(-1, CONTEXT + RUN, CONTEXT, SIZE)
+            hidden = sum(turned[:, CONTEXT - back:-back, back - 1] for back in range(1, CONTEXT + 1)).reshape(-1, SIZE).take(tokens, 0)
+            wanted, noisy = self.output.take(target, 0), self.output.take(drawn, 0)
+            real = self._real(np.einsum("ns,ns->n", hidden, wanted) + (self.bias - log_noise).take(target))
+            false = self._false(hidden @ noisy.T + (self.bias - log_noise).take(drawn))
+            pull = real[:, None] * wanted + false @ noisy
+            self._train_inside(own, target, hidden, pull, log_shares, inner_ends, rng)
+            self._descend(2, 4, np.r_[target, drawn], np.concatenate([real[:, None] * hidden, false.T @ hidden]),
+                          np.r_[real, false.sum(axis=0)], len(tokens))
+            pulls = np.zeros((len(run) * RUN, SIZE), np.float32)
+            pulls[tokens] = pull
+            after = np.zeros_like(turned)  # for each place, the pulls of the tokens after it
+            for back in range(1, CONTEXT + 1):
+                after[:, CONTEXT - back:-back, back - 1] = pulls.reshape(-1, RUN, SIZE)
+            after = after.reshape(len(context), -1)
+            slope = (context.T @ after).reshape(SIZE, CONTEXT, SIZE).transpose(1, 0, 2) / np.float32(len(tokens))
+            self._descend(0, None, run.ravel(), after @ self.turns.transpose(0, 2, 1).reshape(-1, SIZE), None, len(tokens))
             self.squares[1] += slope ** 2
             self.turns -= RATE * slope / np.sqrt(self.squares[1])
 
+    def _train_inside(self, own: np.ndarray, target: np.ndarray, hidden: np.ndarray, pull: np.ndarray,
+                      log_shares: np.ndarray, inner_ends: np.ndarray, rng) -> None:
+        """Tell the batch's words from others of their buckets; adds to ``pull``.
+
+        Up to ``CELL`` words of one bucket share their noise, so that they are compared with it by one matrix product.
+        """
+        inside = np.flatnonzero(target >= WORDS)
+        inside = inside[self.members.take(target.take(inside) - WORDS) > 1]
+        if not len(inside):
+            return
+        inside = inside[np.argsort(target.take(inside).astype(np.uint16), kind="stable")]
+        bucket, mine, state = target.take(inside) - WORDS, own.take(inside) - WORDS, hidden.take(inside, 0)
+        sizes = np.bincount(bucket, minlength=BUCKETS)
+        cells = -(-sizes // CELL)
+        slot = np.arange(len(inside)) + ((np.cumsum(cells) - cells) * CELL - (np.cumsum(sizes) - sizes)).take(bucket)
+        of = np.repeat(np.arange(BUCKETS), cells)[:, None]
+        others = np.searchsorted(inner_ends, of + rng.random((len(of), INNER_NOISE)))
+        others = np.clip(others, self.firsts[of], (self.firsts + self.members - 1)[of])
+        bias = self.inner_bias - log_shares
+        states, filled = np.zeros((len(of) * CELL, SIZE), np.float32), np.zeros(len(of) * CELL, np.float32)
+        states[slot], filled[slot] = state, 1
+        states, vectors, wanted = states.reshape(-1, CELL, SIZE), self.inner.take(others, 0), self.inner.take(mine, 0)
+        real = self._real(np.einsum("ns,ns->n", state, wanted) + bias.take(mine))
+        false = self._false(states @ vectors.transpose(0, 2, 1) + bias.take(others)[:, None]) * filled.reshape(-1, CELL, 1)
+        pull[inside] += real[:, None] * wanted + (false @ vectors).reshape(-1, SIZE).take(slot, 0)
+        slopes = np.concatenate([real[:, None] * state, (false.transpose(0, 2, 1) @ states).reshape(-1, SIZE)])
+        self._descend(3, 5, np.r_[mine, others.ravel()], slopes, np.r_[real, false.sum(axis=1).ravel()], len(own))
+
     @staticmethod
     def _real(scores: np.ndarray) -> np.ndarray:
-        return -1 / (1 + np.exp(np.clip(scores, -30, 30)))
+        return np.tanh(scores / 2) / 2 - np.float32(0.5)
 
     @staticmethod
     def _false(scores: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
+        return np.tanh(scores / 2) / 2 + np.float32(0.5)
 
     def _descend(self, vectors: int, biases: int | None, at: np.ndarray, slopes: np.ndarray, bias_slopes, count: int) -> None:
         """One Adagrad step on the rows ``at`` of two parameters; slopes of the same row are summed."""
-        order = np.argsort(at, kind="stable")
-        at = at[order]
-        starts = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+        # Places among the distinct rows, without a sort: of equal rows, the one that stays in ``seen`` stands for all.
+        each = np.arange(len(at))
+        self.seen[at] = each
+        distinct = at[self.seen.take(at) == each]
+        self.seen[distinct] = np.arange(len(distinct))
+        place = self.seen.take(at)
         for which, slope in ((vectors, slopes), (biases, bias_slopes)):
             if which is not None:
-                slope = np.add.reduceat(slope[order], starts) / np.float32(count)
-                square = self.squares[which][at[starts]] + slope ** 2
-                self.squares[which][at[starts]] = square
-                self.parameters()[which][at[starts]] -= RATE * slope / np.sqrt(square)
+                slope = self._sums(place, slope, len(distinct))
+                slope /= np.float32(count)
+                square = self.squares[which].take(distinct, 0)
+                square += slope * slope
+                self.squares[which][distinct] = square
+                slope *= np.float32(RATE)
+                slope /= np.sqrt(square, out=square)
+                self.parameters()[which][distinct] -= slope
+
+    @staticmethod
+    def _sums(place: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+        """The sum of the ``values`` (numbers or rows) with each ``place`` below ``size``."""
+        if values.ndim == 1:
+            return np.bincount(place, values, size).astype(np.float32)
+        pairs = values.view(np.complex64)  # adds two numbers at a time
+        out = np.zeros((size, pairs.shape[1]), np.complex64)
+        np.add.at(out.reshape(-1), (place[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])).ravel(), pairs.ravel())
+        return out.view(np.float32)
 
     def log_probabilities(self, numbers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Natural log probability of every number after its history, normalised over all numbers."""
@@ -267,9 +322,13 @@ class LogBilinear:
     def _log_softmax(hidden: np.ndarray, output: np.ndarray, own: np.ndarray) -> np.ndarray:
         """The log probability of column ``own`` in each row of ``hidden @ output``."""
         out, ones = np.empty(len(own)), np.ones(output.shape[1], np.float32)
+        states, vectors = hidden[:, :SIZE], output[:SIZE]
+        largest = np.abs(output[SIZE]).max() + np.sqrt(
+            np.einsum("ns,ns->n", states, states).max() * np.einsum("sn,sn->n", vectors, vectors).max())
         for start in range(0, len(own), SCORE_BATCH):
             scores = hidden[start:start + SCORE_BATCH] @ output
-            np.clip(scores, -80, 80, out=scores)  # within the range of exp; trained scores lie far inside
+            if not largest < 80:  # no score can lie further from zero; exp has room for 80
+                np.clip(scores, -80, 80, out=scores)
             chosen = scores[np.arange(len(scores)), own[start:start + SCORE_BATCH]]
             out[start:start + SCORE_BATCH] = chosen - np.log(np.exp(scores, out=scores) @ ones)
         return out
