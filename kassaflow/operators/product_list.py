@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,12 +25,30 @@ def product_lists(order_details: DataFrame, products: DataFrame) -> DataFrame:
         F.expr("listagg(name, ', ') WITHIN GROUP (ORDER BY name)").alias("product_list"))
 
 
+def _key(low: Column, high: Column) -> Column:
+    return F.shiftleft(high, 32).bitwiseXOR(low)
+
+
+def _halves(name: Column) -> tuple[Column, Column]:
+    """The low and the high half of a name's hash, whose sums can't overflow."""
+    code = F.xxhash64(name)
+    return code.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(code, 32)
+
+
 def list_keys(order_details: DataFrame, products: DataFrame) -> DataFrame:
-    """``order_id, list_key``: two sums over the halves of the names' hashes.
+    """``order_id, list_key``: one number made of two sums, over the halves of the names' hashes.
 
     Orders with equal product lists have equal keys, whatever the order of their lines. A key has a fixed size,
     so comparing keys costs less than building and comparing lists. Orders without a list get no row.
     """
-    code = F.xxhash64("name")
-    return _named_lines(order_details, products).groupBy("order_id").agg(F.array(
-        F.sum(code.bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned(code, 32))).alias("list_key"))
+    low, high = _halves(F.col("name"))
+    return _named_lines(order_details, products).groupBy("order_id").agg(_key(F.sum(low), F.sum(high)).alias("list_key"))
+
+
+def keyed_product_lists(order_details: DataFrame, products: DataFrame) -> DataFrame:
+    """``order_id, product_list, list_key`` as in ``product_lists`` and ``list_keys``, from one grouping of the lines."""
+    def total(half: int) -> Column:
+        return F.aggregate("names", F.lit(0).cast("bigint"), lambda sum_, name: sum_ + _halves(name)[half])
+
+    names = _named_lines(order_details, products).groupBy("order_id").agg(F.array_sort(F.collect_list("name")).alias("names"))
+    return names.select("order_id", F.array_join("names", ", ").alias("product_list"), _key(total(0), total(1)).alias("list_key"))

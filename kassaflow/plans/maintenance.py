@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kassaflow.operators.product_list import list_keys, product_lists
-from kassaflow.operators.sequence import materialize, with_position
-from kassaflow.plans.orders import SUMMARY_COLUMNS, known_orders, order_summary
+from kassaflow.operators.product_list import keyed_product_lists, list_keys, product_lists
+from kassaflow.operators.sequence import materialize
+from kassaflow.plans.orders import SUMMARY_COLUMNS, numbered_orders
 from kassaflow.sources.store import Store
 
 
@@ -60,7 +60,8 @@ def mark_orders_paid(order_headers: DataFrame, payments: DataFrame) -> tuple[Dat
 
 def order_summary_to_store(store: Store) -> DataFrame:
     """The order summary with a ``list_key`` for each order, by which a later refresh sees changed product lists."""
-    return order_summary(store).join(list_keys(store.order_details, store.products), "order_id", "left")
+    lists = keyed_product_lists(store.order_details, store.products)
+    return numbered_orders(store).join(lists, "order_id", "left").select(*SUMMARY_COLUMNS, "position", "list_key")
 
 
 def refresh_order_summary(store: Store, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -69,37 +70,45 @@ def refresh_order_summary(store: Store, stored: DataFrame) -> tuple[DataFrame, D
     The current orders are compared with the stored ones by ``order_id``: new orders are inserted, changed ones
     replaced, orders that no longer qualify removed, and unchanged rows kept as stored. Product lists are built
     only for orders whose ``list_key`` differs from the stored one; a summary stored without keys gets all its
-    lists anew. Positions are then renumbered, since an inserted order moves every later one.
+    lists anew. Positions are numbered anew, since an inserted order moves every later one.
+
+    Rows are kept short on their way: orders are numbered before they meet their product lists, keys are compared
+    by themselves, and of a stored row only its list and a hash of the other values are joined.
 
     Returns ``(refreshed, changes)``. ``refreshed`` has the columns of ``order_summary_to_store``; ``changes`` is
     ``order_id, change`` with 'insert', 'update' or 'delete' for rows that differ.
     """
-    if "list_key" not in stored.columns:
-        stored = stored.withColumn("list_key", F.lit(None).cast("array<bigint>"))
-    columns = [*SUMMARY_COLUMNS, "list_key"]
-    old = stored.select(*[F.col(c).alias(f"old_{c}") for c in columns])
-    current = known_orders(store).join(list_keys(store.order_details, store.products), "order_id", "left")
-    merged = materialize(current.join(old, current["order_id"] == old["old_order_id"], "full_outer"), "summary_orders")
-
-    same_list = F.col("list_key").eqNullSafe(F.col("old_list_key"))
-    relisted = merged.where(F.col("list_key").isNotNull() & ~same_list).select("order_id")
+    current = numbered_orders(store)
+    if dict(stored.dtypes).get("list_key") != "bigint":
+        stored = stored.withColumn("list_key", F.lit(None).cast("bigint"))
+    keys = (current.select("order_id").join(list_keys(store.order_details, store.products), "order_id")
+            .join(stored.select("order_id", F.col("list_key").alias("old_key")), "order_id", "left"))
+    keys = materialize(keys.select("order_id", "list_key", (~F.col("list_key").eqNullSafe(F.col("old_key"))).alias("relisted")),
+                       "list_keys")
+    relisted = keys.where("relisted").select("order_id")
     lists = product_lists(store.order_details.join(relisted, "order_id", "left_semi"), store.products)
-    merged = merged.join(lists, "order_id", "left").withColumn(
-        "product_list", F.when(F.col("list_key").isNotNull() & same_list, F.col("old_product_list"))
-        .otherwise(F.col("product_list")))
 
-    same = F.lit(True)
-    for c in SUMMARY_COLUMNS[1:]:
-        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    values = SUMMARY_COLUMNS[1:-1]
+
+    def code(rows: DataFrame) -> Column:
+        """A hash of a row's values; NULLs count by their column, which a hash of the values alone would skip."""
+        typed = [rows[c].cast(current.schema[c].dataType) for c in values]
+        return F.xxhash64(F.array(*[c.isNull() for c in typed]), *typed)
+
+    old = stored.select(F.col("order_id").alias("old_order_id"), code(stored).alias("old_code"),
+                        F.col("product_list").alias("old_list"))
+    merged = current.join(keys, "order_id", "left").join(lists, "order_id", "left")
+    merged = merged.withColumn("code", code(merged)).join(old, F.col("order_id") == F.col("old_order_id"), "full_outer")
+    merged = merged.withColumn("product_list", F.when(F.col("relisted"), F.col("product_list"))
+                               .when(F.col("list_key").isNotNull(), F.col("old_list")))
+    same = (F.col("code") == F.col("old_code")) & F.col("product_list").eqNullSafe(F.col("old_list"))
     change = (F.when(F.col("order_id").isNull(), F.lit("delete"))
-               .when(F.col("old_order_id").isNull(), F.lit("insert"))
-               .when(~same, F.lit("update")))
-    merged = materialize(merged.select(
-        F.coalesce("order_id", "old_order_id").alias("order_id"), *columns[1:], change.alias("change")), "summary_changes")
+              .when(F.col("old_order_id").isNull(), F.lit("insert"))
+              .when(~same, F.lit("update")))
+    merged = materialize(merged.select(F.coalesce("order_id", "old_order_id").alias("order_id"), *values, "product_list",
+                                       "position", "list_key", change.alias("change")), "summary_changes")
     changes = merged.where(F.col("change").isNotNull()).select("order_id", "change")
-    kept = merged.where(~F.col("change").eqNullSafe("delete")).select(*columns)
-    refreshed = with_position(kept, [F.col("order_date").desc_nulls_last(), F.col("order_id").asc()])
-    return refreshed, changes
+    return merged.where(~F.col("change").eqNullSafe("delete")).drop("change"), changes
 
 
 # Reference SQL (DuckDB) for the tests: the same results stated directly (every order chosen).

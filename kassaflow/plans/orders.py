@@ -104,6 +104,11 @@ def known_orders(store: Store) -> DataFrame:
     return orders.join(people, "customer_id", "inner").drop("customer_id")
 
 
+def numbered_orders(store: Store) -> DataFrame:
+    """``known_orders`` with their ``position``: newest first, NULL dates last, ties by order id."""
+    return with_position(known_orders(store), [F.col("order_date").desc_nulls_last(), F.col("order_id").asc()])
+
+
 def order_summary_rows(store: Store) -> DataFrame:
     """The rows of ``order_summary`` without their positions."""
     lists = product_lists(store.order_details, store.products)
@@ -116,9 +121,8 @@ def order_summary(store: Store) -> DataFrame:
     Position is newest first, NULL dates last, ties by order id. Orders are numbered
     before they meet their product lists, because a range sort reads its input twice.
     """
-    numbered = with_position(known_orders(store), [F.col("order_date").desc_nulls_last(), F.col("order_id").asc()])
     lists = product_lists(store.order_details, store.products)
-    return numbered.join(lists, "order_id", "left").select(*SUMMARY_COLUMNS, "position")
+    return numbered_orders(store).join(lists, "order_id", "left").select(*SUMMARY_COLUMNS, "position")
 
 
 def customer_orders(store: Store, ids: Iterable[int] | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from kassaflow.operators.product_list import product_lists
+from kassaflow.operators.product_list import keyed_product_lists, list_keys, product_lists
 from kassaflow.plans import intake, listings, maintenance, orders, reports
 from tests import fixture_store as fx
 
@@ -196,6 +196,33 @@ def test_summary_refresh_lists_only_changed_orders(spark, monkeypatch):
     assert listed == [102]
 
 
+def test_summary_refresh_writes_product_lists_once(spark, monkeypatch):
+    """Orders are numbered and compared without their lists, which are the longest values of a row."""
+    from kassaflow.operators import sequence
+
+    s, written, materialize = fx.store(spark), [], sequence.materialize
+    stored = materialize(maintenance.order_summary_to_store(s), "stored")
+
+    def recorded(df, label="stage"):
+        written.append([c for c in df.columns if c.endswith("product_list")])
+        return materialize(df, label)
+
+    for module in (maintenance, sequence):
+        monkeypatch.setattr(module, "materialize", recorded)
+    _, changes = maintenance.refresh_order_summary(s, stored)
+    assert changes.count() == 0
+    assert sum(map(len, written)) == 1
+
+
+def test_product_list_keys_ignore_the_order_of_lines_but_not_repeats(spark):
+    products = spark.createDataFrame([(1, "b"), (2, "a"), (3, None)], "product_id long, name string")
+    lines = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 1), (3, 1), (3, 1), (4, 2), (4, 2), (5, 3)], "order_id long, product_id long")
+    keyed = {r.order_id: (r.product_list, r.list_key) for r in keyed_product_lists(lines, products).collect()}
+    assert {i: text for i, (text, _) in keyed.items()} == {1: "a, b", 2: "a, b", 3: "b, b", 4: "a, a"}
+    assert {r.order_id: r.list_key for r in list_keys(lines, products).collect()} == {i: key for i, (_, key) in keyed.items()}
+    assert len({key for _, key in keyed.values()}) == 3
+
+
 def test_history_of_chosen_customers_keeps_positions(spark):
     s = fx.store(spark)
     every = {r.order_id: r.position for r in orders.customer_orders(s).collect()}
