@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kassaflow.llm import license_texts
 from kassaflow.llm.licenses import find_licenses
 from kassaflow.llm.sharding import shuffle_into_shards, write_shards
-from kassaflow.llm.winnowing import GRAM, WINDOW, compare_with_next, fingerprint, likeness
+from kassaflow.llm.winnowing import (GRAM, WINDOW, compare_with_next, edited_fingerprint, fingerprint, lasting_hashes,
+                                     likeness)
 from tests.llm.corpora import ODD_TEXTS, documents, words
 
 
@@ -109,6 +110,19 @@ def test_winnowing_keeps_the_lowest_hash_of_every_window(spark):
             assert [(k.place, k.hash) for k in row.kept] == [(i, every[i]) for i in want]
 
 
+def test_an_edited_end_leaves_the_fingerprint_before_it(spark):
+    rng = random.Random(4)
+    starts = ["".join(rng.choices(letters, k=n)) for letters in ("ab", "abcdefgh \U0001F600é", "a") for n in (0, 3, 9, 10, 11, 12, 40, 300)]
+    rows = [(start, start + rng.choice(("", "a", "ba" * 9)), start + end) for start in starts for end in ("", "b", "aab" * 20)]
+    text, edited, same = F.col("text"), F.col("edited"), F.char_length("start")
+    got = (spark.createDataFrame(rows, "start string, text string, edited string").withColumn("kept", fingerprint(text, 4, 7))
+           .select("start", lasting_hashes(F.col("kept"), same, 4, 7).alias("lasting"), "kept", "edited")
+           .select("start", "lasting", fingerprint(edited, 4, 7)["hash"].alias("whole"), edited_fingerprint(
+               edited, same, F.col("kept.hash"), F.col("lasting"), 4, 7).alias("joined")).collect())
+    assert all(r.joined == r.whole for r in got)
+    assert all(r.lasting > 40 for r in got if len(r.start) == 300)  # so the long unchanged start isn't hashed again
+
+
 def test_fingerprints_find_moved_passages_and_outlast_typos(spark):
     rng = random.Random(4)
     text = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(4000))  # random characters, made up for this test
