@@ -20,13 +20,9 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     The two key spaces are kept apart by a prefix. ``cluster_id`` is the smallest
     customer id of the cluster.
     """
-    keys = customers.select(
-        "customer_id",
-        F.concat(F.lit("e:"), folded_key("email")).alias("email_key"),
-        F.concat(F.lit("p:"), phone_key("phone")).alias("phone_key"))
-    edges = (keys.select("customer_id", F.col("email_key").alias("key"))
-             .unionByName(keys.select("customer_id", F.col("phone_key").alias("key")))
-             .where(F.col("key").isNotNull()))
+    # Both keys come from one array: a filter on the exploded column doesn't make the keys a second time.
+    keys = F.array(F.concat(F.lit("e:"), folded_key("email")), F.concat(F.lit("p:"), phone_key("phone")))
+    edges = customers.select("customer_id", F.explode(keys).alias("key")).where(F.col("key").isNotNull())
     return _with_sizes(connected_components(customers.select("customer_id"), edges, record="customer_id")).select(
         "customer_id", F.col("component").alias("cluster_id"), F.col("size").alias("cluster_size"))
 

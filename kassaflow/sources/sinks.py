@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from kassaflow.operators.sequence import checkpoint_folder
@@ -23,6 +26,16 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent ``steps``, run at the same time; the first error is raised once all have ended.
+
+    The last tasks of one step leave cores idle, which the other steps then use.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def export_json_lines(df: DataFrame, path: str) -> None:
     """Write one JSON object per row; NULL fields are written as JSON null, not left out.
 

@@ -100,3 +100,8 @@ def test_a_body_is_one_json_object_and_nothing_else(spark):
     assert [rows[i].reason for i in (1, 2, 3, 9, 10)] == ["bad_json"] * 5
     assert [rows[i].first_name for i in (4, 5, 6, 7, 8)] == [
         "A", "B", "12345678901234567890123456789012345678901234567890", '{"b":1,"a":2}', "100.0"]
+
+
+def test_each_number_is_parsed_once(spark):
+    plan = rq.decode_purchases(feed(spark, ['{"customerId": "1"}']))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 3  # customer, product and price

@@ -2,11 +2,14 @@
 
 import json
 import os
+import threading
 
+import pytest
 from pyspark.sql import functions as F
 
 from kassaflow import jobs
 from kassaflow.plans import orders
+from kassaflow.sources.sinks import run_together
 from kassaflow.sources.store import load, load_store
 from tests.compare import data_dir
 
@@ -112,3 +115,15 @@ def test_write_jobs_keep_columns_the_schema_does_not_know(spark, scratch):
         assert written.where(F.col("note") == name).count() == load(spark, folder, name).count()
     unused = jobs.unused_products(spark, source)
     assert "note" in unused.columns and unused.where("note is null").count() == 0
+
+
+def test_steps_run_together(spark):
+    both = threading.Barrier(2, timeout=60)  # passes only while two steps are under way
+
+    def step(n):
+        both.wait()
+        return spark.range(n).count()
+
+    assert run_together(spark, lambda: step(2), lambda: step(3)) == [2, 3]
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: 1 / 0, lambda: spark.range(1).count())
